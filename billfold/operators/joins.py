@@ -1,0 +1,39 @@
+"""Combining frames: nullable join keys, group totals, sides of unknown size and unions."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner, left, semi or anti join in which null keys match. The key columns are those of `left`."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group to the row.
+
+    A window would move a whole group into one task. A join can be broadcast or split at run time.
+    """
+    return join_null_safe(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
+def overall(rows: DataFrame, aggregate: Column) -> Column:
+    """One aggregate over all of `rows`, as a scalar subquery."""
+    return rows.agg(aggregate).scalar()
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Hint a broadcast of narrow `rows` if their counted size allows it; otherwise they are shuffled."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
