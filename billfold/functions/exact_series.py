@@ -1,18 +1,24 @@
 """Iterative rules on one series at a time, as Arrow-batched functions.
 
 Both rules turn on exact ties between sums of squares, which outgrow Spark's widest decimal. A series is
-therefore passed as whole numbers in text form and handled with Python's unbounded integers. The helpers
-are nested, so that Spark ships them by value and executors need no copy of this package.
+therefore passed as whole numbers in text form and handled with Python's unbounded integers.
 """
 
 import math
+import sys
+from collections.abc import Callable
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+# Ships this module with the tasks, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CLIPPED = pa.struct(
     [
         ("rounds", pa.int32()),
@@ -28,54 +34,58 @@ _SEGMENTS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("m
 
 def clip_outliers(series: Column, deviations: int) -> Column:
     """Remove all values over `deviations` population deviations from the mean, until none is left."""
+    return _per_series(series, partial(_clip, deviations=deviations), _CLIPPED)
+
 
-    def clip(values: list[int]) -> tuple[int, int, int, float, float, float]:
-        kept, passes = values, 0
-        while True:
-            count, whole = len(kept), sum(kept)
-            scatter = count * sum(value * value for value in kept) - whole * whole
-            reach = math.isqrt(deviations**2 * scatter)
-            near = [value for value in kept if abs(count * value - whole) <= reach]
-            if len(near) == count:
-                spread, removed = math.sqrt(scatter) / count, float(sum(values) - whole)
-                return passes, count, len(values) - count, whole / count, spread, removed
-            kept, passes = near, passes + 1
+def split_levels(series: Column, min_points: int, min_gain_percent: int) -> Column:
+    """Binary segmentation: the (start, stop, mean) of each segment in order, with `stop` excluded."""
+    return _per_series(series, partial(_split, min_points=min_points, percent=min_gain_percent), _SEGMENTS)
 
-    @F.arrow_udf(from_arrow_type(_CLIPPED))
-    def clip_batch(batch: pa.Array) -> pa.Array:
-        return pa.array([clip(list(map(int, texts))) for texts in batch.to_pylist()], _CLIPPED)
 
-    return clip_batch(series)
+def _per_series(series: Column, rule: Callable[[list[int]], object], result_type: pa.DataType) -> Column:
+    @F.arrow_udf(from_arrow_type(result_type))
+    def apply_rule(batch: pa.Array) -> pa.Array:
+        return pa.array([rule(list(map(int, texts))) for texts in batch.to_pylist()], result_type)
 
+    return apply_rule(series)
+
+
+def _scatter(values: list[int]) -> int:
+    """The sum of squared differences from the mean, times the number of values."""
+    return len(values) * sum(value * value for value in values) - sum(values) ** 2
+
+
+def _clip(values: list[int], deviations: int) -> tuple[int, int, int, float, float, float]:
+    kept, passes = values, 0
+    while True:
+        count, whole, scatter = len(kept), sum(kept), _scatter(kept)
+        reach = math.isqrt(deviations**2 * scatter)
+        near = [value for value in kept if abs(count * value - whole) <= reach]
+        if len(near) == count:
+            spread, removed = math.sqrt(scatter) / count, float(sum(values) - whole)
+            return passes, count, len(values) - count, whole / count, spread, removed
+        kept, passes = near, passes + 1
+
+
+def _split(values: list[int], min_points: int, percent: int) -> list[tuple[int, int, float]]:
+    sums = [0, *accumulate(values)]
+    least_gain = (_scatter(values) * percent, len(values) * 100)
+    segments, undecided = [], [(0, len(values))]
+    while undecided:
+        start, stop = undecided.pop()
+        cut = _best_cut(sums, start, stop, min_points, least_gain)
+        if cut is None:
+            segments.append((start, stop, (sums[stop] - sums[start]) / (stop - start)))
+        else:
+            undecided += [(cut, stop), (start, cut)]
+    return segments
 
-def split_levels(series: Column, min_points: int, min_gain_percent: int) -> Column:
-    """Binary segmentation: the (start, stop, mean) of each segment in order, with `stop` excluded."""
 
-    def best_cut(sums: list[int], start: int, stop: int, gain: int, per: int) -> int | None:
-        """The earliest cut that lowers the error most, if by more than `gain / per`."""
-        best, size, whole = None, stop - start, sums[stop] - sums[start]
-        for left in range(min_points, size - min_points + 1):
-            cut_gain = (size * (sums[start + left] - sums[start]) - left * whole) ** 2
-            cut_per = size * left * (size - left)
-            if cut_gain * per > gain * cut_per:
-                best, gain, per = start + left, cut_gain, cut_per
-        return best
-
-    def split(values: list[int]) -> list[tuple[int, int, float]]:
-        count, sums = len(values), [0, *accumulate(values)]
-        scatter = count * sum(value * value for value in values) - sums[-1] ** 2
-        segments, undecided = [], [(0, count)]
-        while undecided:
-            start, stop = undecided.pop()
-            cut = best_cut(sums, start, stop, scatter * min_gain_percent, count * 100)
-            if cut is None:
-                segments.append((start, stop, (sums[stop] - sums[start]) / (stop - start)))
-            else:
-                undecided += [(cut, stop), (start, cut)]
-        return segments
-
-    @F.arrow_udf(from_arrow_type(_SEGMENTS))
-    def split_batch(batch: pa.Array) -> pa.Array:
-        return pa.array([split(list(map(int, texts))) for texts in batch.to_pylist()], _SEGMENTS)
-
-    return split_batch(series)
+def _best_cut(sums: list[int], start: int, stop: int, min_points: int, to_beat: tuple[int, int]) -> int | None:
+    """The earliest cut that lowers the error most, if by more than the fraction `to_beat`."""
+    best, size, whole = None, stop - start, sums[stop] - sums[start]
+    for left in range(min_points, size - min_points + 1):
+        gain = (size * (sums[start + left] - sums[start]) - left * whole) ** 2, size * left * (size - left)
+        if gain[0] * to_beat[1] > to_beat[0] * gain[1]:
+            best, to_beat = start + left, gain
+    return best

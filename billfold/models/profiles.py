@@ -15,10 +15,10 @@ from billfold.session import materialized
 from billfold.sources.storage import publish
 
 CLUSTERS = 4
+SAMPLE_SIZE = 4_096
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 _MIN_AMOUNTS_PER_WEEKDAY = 2
-_SAMPLE_SIZE = 4_096
 _RESTARTS = 10
 _MAX_ITERATIONS = 100
 _STANDSTILL = 1e-6
@@ -44,10 +44,12 @@ def weekly_profiles(clean: DataFrame) -> DataFrame:
     return means.select(*SERIES_KEY, *(F.round(F.col(day) / week, 14).alias(day) for day in WEEKDAYS))
 
 
-def cluster_profiles(clean: DataFrame, path: str, clusters: int = CLUSTERS) -> DataFrame:
+def cluster_profiles(
+    clean: DataFrame, path: str, clusters: int = CLUSTERS, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """Write each cluster's mean profile and size to `path`; return each series' cluster and distance."""
     profiles = materialized(weekly_profiles(clean))
-    centres = _starting_centres(profiles, clusters)
+    centres = _starting_centres(profiles, clusters, sample_size)
     for _ in range(_MAX_ITERATIONS):
         assigned = profiles.withColumn("cluster_id", _nearest(centres))
         summary = _cluster_means(assigned)
@@ -78,9 +80,9 @@ def _nearest(centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _starting_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
+def _starting_centres(profiles: DataFrame, clusters: int, sample_size: int) -> np.ndarray:
     """The best of several k-means runs on a sample, one of which starts from equal cuts by weekend share."""
-    rows = profiles.orderBy(F.xxhash64(*SERIES_KEY)).limit(_SAMPLE_SIZE).select(*WEEKDAYS).collect()
+    rows = profiles.orderBy(F.xxhash64(*SERIES_KEY)).limit(sample_size).select(*WEEKDAYS).collect()
     if not rows:
         return np.zeros((1, len(WEEKDAYS)))
     sample = np.array(sorted(rows, key=lambda row: (row.saturday + row.sunday, *row)))

@@ -2,8 +2,8 @@
 
 A slice fixes any of service, SKU, project, region and team. Its excess is its cost on the spike day minus
 its mean daily cost in the weeks before, so the excesses of slices that fix the same dimensions add up to
-the spike's. The explanation is the smallest such set of slices that covers most of the excess, and among
-equally small ones the most specific.
+the spike's. The explanation is the smallest such set of slices that covers most of the excess while leaving
+out most of the spend that did not rise, and among equally small sets the most specific.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -72,10 +72,14 @@ def find_spikes(costs: DataFrame) -> DataFrame:
 
 
 def _slice_excesses(leaves: DataFrame, spikes: DataFrame) -> DataFrame:
-    """Every slice of every spike that cost more than usual. `subset` has a bit for each open dimension."""
+    """Every slice of every spike, with its excess and its `steady` spend, which did not rise.
+
+    `subset` has a bit for each dimension that the slice leaves open.
+    """
     spike = [*_SPIKE_KEY, *_SPIKE_VALUES]
     days_back = spikes.withColumn("age", F.explode(F.sequence(F.lit(0), "baseline_days")))
     periods = days_back.withColumn("day", F.date_sub("spike_day", F.col("age")))
+    has_risen = F.col("on_day") * F.col("baseline_days") > F.abs("earlier") * (1 + _MIN_RISE)
     spike_leaves = (
         join_null_safe(leaves, periods, [*_BILL_KEY, "day"])
         .groupBy(*spike, *DIMENSIONS)
@@ -83,6 +87,7 @@ def _slice_excesses(leaves: DataFrame, spikes: DataFrame) -> DataFrame:
             total_or_zero(F.when(F.col("age") == 0, F.col("cost"))).alias("on_day"),
             total_or_zero(F.when(F.col("age") > 0, F.col("cost"))).alias("earlier"),
         )
+        .withColumn("steady", F.when(~has_risen, F.abs("earlier")))
     )
     subsets = [
         [*spike, *(name for place, name in enumerate(DIMENSIONS) if subset >> place & 1)]
@@ -93,14 +98,15 @@ def _slice_excesses(leaves: DataFrame, spikes: DataFrame) -> DataFrame:
         F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS)).alias("dimensions"),
         total("on_day").cast("double").alias("slice_cost"),
         total("earlier").cast("double").alias("earlier"),
+        total_or_zero("steady").alias("steady"),
     )
-    excess = F.col("slice_cost") - F.col("earlier") / F.col("baseline_days")
-    return slices.withColumn("excess", excess).where(F.col("excess") > 0)
+    return slices.withColumn("excess", F.col("slice_cost") - F.col("earlier") / F.col("baseline_days"))
 
 
 def _smallest_cover(slices: DataFrame, coverage: float) -> DataFrame:
     share = F.col("excess") / (F.col("day_cost") - F.col("baseline"))
-    largest_first = Window.partitionBy(*_SPIKE_KEY, "subset").orderBy(F.desc("excess"), *DIMENSIONS)
+    same_dimensions = Window.partitionBy(*_SPIKE_KEY, "subset")
+    largest_first = same_dimensions.orderBy(F.desc("excess"), *DIMENSIONS)
     larger = largest_first.rowsBetween(Window.unboundedPreceding, -1)
     covers = (
         slices.withColumns(
@@ -108,12 +114,18 @@ def _smallest_cover(slices: DataFrame, coverage: float) -> DataFrame:
                 "place": F.row_number().over(largest_first),
                 "share": share,
                 "covered": F.zeroifnull(F.sum(share).over(larger)),
+                "all_steady": F.sum("steady").over(same_dimensions),
             }
         )
         .where(F.col("covered") < coverage)
-        .withColumn("slices", F.count("*").over(Window.partitionBy(*_SPIKE_KEY, "subset")))
+        .withColumns(
+            {
+                "slices": F.count("*").over(same_dimensions),
+                "is_vague": F.sum("steady").over(same_dimensions) * 2 > F.col("all_steady"),
+            }
+        )
     )
-    best_first = Window.partitionBy(*_SPIKE_KEY).orderBy("slices", F.bit_count("subset"), "subset")
+    best_first = Window.partitionBy(*_SPIKE_KEY).orderBy("is_vague", "slices", F.bit_count("subset"), "subset")
     best = covers.withColumn("preference", F.rank().over(best_first)).where(F.col("preference") == 1)
     return best.select(
         *_SPIKE_KEY, "day_cost", "baseline", "place", "dimensions", *DIMENSIONS, "slice_cost", "excess", "share"

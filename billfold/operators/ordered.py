@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billfold.operators.joins import join_null_safe
-from billfold.session import materialized
+from billfold.session import materialized, task_count
 
 HOT_GROUP_ROWS_SETTING = "spark.billfold.hotGroupRows"
 
@@ -72,9 +72,10 @@ class OrderedGroups:
         if not hot_hashes:
             return cls(keys, order, rows)
         is_hot = group_hash.isin(hot_hashes)
-        sliced = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        ranges = rows.where(is_hot).repartitionByRange(task_count(rows.sparkSession), *keys, *order)
         # Range bounds come from a sample, so slice numbers hold only once they are written down.
-        return cls(keys, order, rows.where(~is_hot), materialized(sliced))
+        sliced = materialized(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(keys, order, rows.where(~is_hot), sliced)
 
     def look_back(self, **folds: Fold) -> Self:
         """Add a column for each fold, taken over the rows before the current one."""

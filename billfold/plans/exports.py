@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from billfold.domain import GCP
 from billfold.functions.dates import instant, utc_day
-from billfold.functions.money import total
-from billfold.sources.landing import LandingFolder, as_file_day
+from billfold.functions.money import MONEY, total
+from billfold.operators.joins import broadcast_if_small
+from billfold.session import cached
+from billfold.sources.landing import SHARD_NAME_FORMAT, LandingFolder, as_file_day
 from billfold.sources.storage import publish
-from billfold.sources.tables import GCP_CHARGE_FIELDS
 
-LINES_PER_SHARD = 1_000_000
+LINES_PER_SHARD = 500_000
 
 _ISO_8601 = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
+_TOTALLED_FIELDS = f"usage_start_time timestamp, cost {MONEY}, credits array<struct<amount: {MONEY}>>"
+_EXPORT_KEY = ["source_system", "file_day"]
 
 
 def export_gcp_ledger(
@@ -26,27 +29,34 @@ def export_gcp_ledger(
 ) -> None:
     """Land the ledger as one JSON object per line, in shards per account and export day.
 
-    The files form one delivery per account at `run_time`, ready for the GCP load. Rows without an export
-    time belong to no file and are written to `set_aside_path`.
+    The files form one delivery per account at `run_time`, ready for the GCP load. A busy day gets as many
+    shards, and so tasks, as it needs. Rows without an export time are written to `set_aside_path`.
     """
     publish(ledger.where(F.isnull("export_time")), set_aside_path)
     charge = F.struct(*(name for name in ledger.columns if name != "source_system"))
-    lines = ledger.where(F.isnotnull("export_time")).select(
-        "source_system",
-        instant(run_time).alias("delivered_at"),
-        as_file_day(utc_day("export_time")).alias("file_day"),
-        F.to_json(charge, _ISO_8601).alias("payload"),
-    )
-    landing.write(GCP, lines, lines_per_shard)
+    rows = ledger.where(F.isnotnull("export_time")).withColumn("file_day", as_file_day(utc_day("export_time")))
+    days = rows.groupBy(_EXPORT_KEY).agg(F.ceil(F.count("*") / lines_per_shard).alias("shards"))
+    # The partition number spreads identical rows, and unlike a random number it is the same on a retry.
+    salted = rows.withColumn("salt", F.xxhash64(charge, F.spark_partition_id()))
+    shard = F.pmod("salt", F.coalesce("shards", F.lit(1)))
+    with cached(days.where(F.col("shards") > 1)) as busy_days:
+        lines = salted.join(broadcast_if_small(busy_days, busy_days.count()), _EXPORT_KEY, "left").withColumns(
+            {
+                "provider": F.lit(GCP),
+                "delivered_at": instant(run_time),
+                "file_name": F.format_string(SHARD_NAME_FORMAT, "file_day", shard),
+            }
+        )
+        landing.put(lines, F.to_json(charge, _ISO_8601))
 
 
 def exported_totals(landing: LandingFolder) -> DataFrame:
     """Read exported files back and total them per account and export day, to compare with the ledger."""
     charge = F.col("charge")
-    lines = landing.read(GCP).withColumn("charge", F.from_json("payload", GCP_CHARGE_FIELDS, _ISO_8601))
-    return lines.groupBy("source_system", "file_day").agg(
+    lines = landing.read(GCP).withColumn("charge", F.from_json("payload", _TOTALLED_FIELDS, _ISO_8601))
+    return lines.groupBy(_EXPORT_KEY).agg(
         F.count("*").alias("line_count"),
-        F.sum(F.coalesce(F.array_size(charge["credits"]), F.lit(0))).alias("credit_count"),
+        F.sum(F.zeroifnull(F.array_size(charge["credits"]))).alias("credit_count"),
         total(charge["cost"]).alias("cost"),
         F.min(charge["usage_start_time"]).alias("first_usage"),
         F.max(charge["usage_start_time"]).alias("last_usage"),

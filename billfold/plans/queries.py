@@ -18,16 +18,50 @@ from billfold.operators.upsert import UNTOUCHED, action_of_run
 from billfold.operators.versions import keyed
 from billfold.plans import exports, loads, maintenance
 from billfold.plans.backfill import backfill_gcp
+from billfold.plans.dry_runs import landed_files, scratch_zones
 from billfold.plans.loads import Stage
+from billfold.quality.feeds import stored_files, stored_payloads
 from billfold.session import materialized, scratch_dir
-from billfold.sources.landing import LandingFolder, LandingTables, StoredFetches, file_day_of
+from billfold.sources.landing import LandingFolder, LandingTables, StoredFetches, export_shards, file_day_of
 from billfold.sources.tables import CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_LINE_ITEMS, RAW_DATA
 from billfold.sources.zones import Zones
 
 
-def scratch_zones(spark: SparkSession) -> Zones:
-    """Empty zones that last until the application ends."""
-    return Zones.at(spark, scratch_dir(spark, "zones"))
+def aws_billing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table after loading the AWS response files of all accounts into it."""
+    return _clean_after_load(spark, data_dir, AWS)
+
+
+def gcp_billing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table after loading all GCP export files in pick-one mode, which can drop spend."""
+    return _clean_after_load(spark, data_dir, GCP, GcpMode.PICK_ONE)
+
+
+def gcp_billing_load_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table after loading all GCP export files without loss of spend."""
+    return _clean_after_load(spark, data_dir, GCP, GcpMode.LOSSLESS)
+
+
+def multi_cloud_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals per zone after loading both providers' files into empty zones."""
+    zones = scratch_zones(spark)
+    loads.load_landed(landed_files(spark, data_dir), zones, RUN_TIME)
+    return as_doubles(loads.control_totals(zones))
+
+
+def aws_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and digest of each payload in the raw zone after landing all AWS response files."""
+    return stored_payloads(_raw_after_landing(spark, data_dir, AWS))
+
+
+def gcp_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and bytes of each file in the raw zone after landing all GCP export files."""
+    return stored_files(_raw_after_landing(spark, data_dir, GCP))
+
+
+def gcp_export_for_date(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The lines of the GCP export files that one run date picks up."""
+    return export_shards(landed_files(spark, data_dir, [GCP]), run_date)
 
 
 def billing_to_top_services(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -142,3 +176,18 @@ def gcp_export_write(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = LandingFolder(spark, f"{folder}/landing")
     exports.export_gcp_ledger(GCP_LINE_ITEMS.read(spark, data_dir), landing, f"{folder}/set_aside", RUN_TIME)
     return as_doubles(exports.exported_totals(landing))
+
+
+def _clean_after_load(
+    spark: SparkSession, data_dir: str, provider: str, mode: GcpMode = GcpMode.PICK_ONE
+) -> DataFrame:
+    landing, zones = landed_files(spark, data_dir, [provider]), scratch_zones(spark)
+    maintenance.adopt_clean(CLEAN_SPENDINGS.read(spark, data_dir), zones)
+    loads.load_landed(landing, zones, RUN_TIME, providers=[provider], mode=mode)
+    return as_doubles(zones.clean.read().select(*COST_COLUMNS))
+
+
+def _raw_after_landing(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
+    landing, zones = landed_files(spark, data_dir, [provider]), scratch_zones(spark)
+    loads.load_landed(landing, zones, RUN_TIME, providers=[provider], through=Stage.RAW)
+    return zones.raw.read()

@@ -19,7 +19,7 @@ from billfold.operators.joins import broadcast_if_small, join_null_safe, union_a
 from billfold.operators.upsert import upsert
 from billfold.operators.validation import valid_only
 from billfold.operators.versions import TIE_BREAK, keyed, lowest_first
-from billfold.session import cached
+from billfold.session import cached, task_count
 from billfold.sources.landing import from_provider
 from billfold.sources.storage import BatchTable, in_partitions_of
 from billfold.sources.zones import ADOPTED_BATCH, Zones, stamped
@@ -36,22 +36,14 @@ def land(deliveries: DataFrame, zones: Zones, run_time: datetime) -> None:
     payload = F.col("payload")
     has_content = F.when(F.col("provider") == GCP, ~is_blank(payload)).otherwise(payload != "")
     rows = deliveries.drop("record_id").where(has_content).withColumn("delivery_day", utc_day("delivered_at"))
+    if zones.raw.batches():
+        rows = _of_new_files(rows, zones.raw.read())
+        if rows.isEmpty():
+            return
     batch = max(zones.raw.last_batch(), zones.conform.last_batch(), ADOPTED_BATCH) + 1
-    if not zones.raw.batches():
-        zones.raw.write(stamped(rows, batch, run_time), batch, rebalance=False)
-        return
-
-    with cached(rows.select(*_FILE_KEY, "delivery_day").distinct()) as files:
-        file_count, first_day, last_day = files.agg(
-            F.count("*"), F.min("delivery_day"), F.max("delivery_day")
-        ).first()
-        known = zones.raw.read().where(F.col("delivery_day").between(F.lit(first_day), F.lit(last_day)))
-        with cached(join_null_safe(files, known.select(*_FILE_KEY).distinct(), _FILE_KEY, "anti")) as new:
-            new_count = new.count()
-            if new_count < file_count:
-                rows = join_null_safe(rows, broadcast_if_small(new, new_count), _FILE_KEY, "semi")
-            if new_count:
-                zones.raw.write(stamped(rows, batch, run_time), batch, rebalance=False)
+    # Landed files are many and small; without this, the raw zone's would be too.
+    gathered = rows.coalesce(task_count(rows.sparkSession))
+    zones.raw.write(stamped(gathered, batch, run_time), batch, rebalance=False)
 
 
 def conform(zones: Zones, run_time: datetime, mode: GcpMode) -> None:
@@ -132,6 +124,17 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", month_of("start_date"))
 
 
+def _of_new_files(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """The rows whose file is not in `raw`, of which only the same delivery days are scanned."""
+    day = F.col("delivery_day")
+    first_day, last_day = rows.agg(F.min(day), F.max(day)).first()
+    known_files = raw.where(day.between(F.lit(first_day), F.lit(last_day))).select(*_FILE_KEY).distinct()
+    known_count = known_files.count()
+    if not known_count:
+        return rows
+    return join_null_safe(rows, broadcast_if_small(known_files, known_count), _FILE_KEY, "anti")
+
+
 def _with_history(table: BatchTable, batches: Sequence[int], needs_history: Column | None = None) -> DataFrame:
     """The rows of `batches`, and the rows of earlier batches for the same accounts and days."""
     new = table.read(batches)

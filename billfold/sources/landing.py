@@ -9,9 +9,9 @@ Every kind of landing gives the same columns, with one row per AWS response page
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 from typing import Protocol
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,23 @@ from billfold.functions.dates import utc_day
 from billfold.functions.json_text import is_blank
 from billfold.operators.fetches import looks_like_array, split_fetches
 from billfold.operators.joins import union_all
+from billfold.session import task_count
+from billfold.sources import layout
 from billfold.sources.folders import Folder
-from billfold.sources.tables import AWS_COST_REPORTS, GCP_EXPORT_LINES, batch_limit
+from billfold.sources.storage import no_rows
+from billfold.sources.tables import AWS_COST_REPORTS, GCP_EXPORT_LINES, stream_options
 
-_FOLDER_LEVELS = ("file_day", "account", "delivered")
+_DELIVERY_SCHEMA = """
+    provider string, source_system string, delivered_at timestamp, file_day string, file_name string,
+    payload string, record_id bigint
+"""
+_FILE_KEY = ("provider", "file_day", "source_system", "delivered_at", "file_name")
 _FILE_SCHEMA = "value string, file_day string, account string, delivered string"
 _STAMP_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # A GCP export shard is named by its day, a twelve-digit shard number and the suffix.
+SHARD_NAME_FORMAT = "%s%012d.json"
 _SHARD_NAME = r"\A\d{8}(\d{12})\.json\z"
 
 
@@ -59,15 +69,6 @@ def as_file_day(day: Column) -> Column:
     return F.date_format(day, "yyyyMMdd")
 
 
-def folder_levels() -> list[Column]:
-    """The values of a row's three landing folder levels, from file_day, source_system and delivered_at."""
-    return [
-        F.col("file_day"),
-        F.url_encode("source_system").alias("account"),
-        F.date_format("delivered_at", _STAMP_PATTERN).alias("delivered"),
-    ]
-
-
 def export_shards(landing: Landing, run_date: date) -> DataFrame:
     """The non-blank lines of the GCP export shards that belong to a run date, with their shard number."""
     shard = F.regexp_extract("file_name", _SHARD_NAME, 1).try_cast("bigint")
@@ -86,48 +87,45 @@ class LandingFolder:
     spark: SparkSession
     root: str
 
-    def provider_dir(self, provider: str) -> str:
-        """The folder that holds all of a provider's files."""
-        return f"{self.root}/{provider}"
-
     def delivery_dir(self, provider: str, run_date: date, account: str, delivered_at: datetime) -> str:
         """The folder in which a fetcher should put the files of one delivery."""
-        # Spark unescapes a folder name once, and only as ASCII; the reader undoes the inner escaping.
-        label = quote(quote(account, safe=""))
-        moment = delivered_at.astimezone(UTC) if delivered_at.tzinfo else delivered_at
-        return (
-            f"{self.provider_dir(provider)}/file_day={file_day_of(provider, run_date)}"
-            f"/account={label}/delivered={moment:%Y%m%dT%H%M%S.%fZ}"
-        )
+        file_day = file_day_of(provider, run_date)
+        return f"{self.root}/{layout.delivery_path(provider, file_day, account, delivered_at)}"
 
     def read(self, provider: str, run_date: date | None = None) -> DataFrame:
         """Read landed files. With a run date, the folders of other days are not even listed."""
-        base = Folder(self.spark, self.provider_dir(provider))
+        base = Folder(self.spark, self.root) / provider
         folder = base if run_date is None else base / f"file_day={file_day_of(provider, run_date)}"
-        reader = self.spark.read.schema(_FILE_SCHEMA)
         if folder.exists():
-            files = reader.option("basePath", base.path).text(folder.path, wholetext=provider == AWS)
-        else:
-            files = reader.text([])
-        return _from_files(files, provider).withColumn("record_id", F.monotonically_increasing_id())
-
-    def write(self, provider: str, rows: DataFrame, rows_per_file: int) -> None:
-        """Land each row's `payload` as a line in the folder of its file_day, source_system and delivered_at.
-
-        Writing a delivery again replaces its files; other deliveries stay.
-        """
-        files = rows.select("payload", *folder_levels()).hint("rebalance", *_FOLDER_LEVELS)
-        writer = files.write.mode("overwrite").partitionBy(*_FOLDER_LEVELS)
-        writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
-        writer.text(self.provider_dir(provider))
+            reader = self.spark.read.schema(_FILE_SCHEMA).option("basePath", base.path)
+            files = reader.text(folder.path, wholetext=provider == AWS)
+            # Without any file, Spark would not know the folder levels as columns.
+            if not files.select("value").isEmpty():
+                return _from_files(files, provider).withColumn("record_id", F.monotonically_increasing_id())
+        return no_rows(self.spark, _DELIVERY_SCHEMA)
 
     def stream(self, provider: str, max_files: int | None = None) -> DataFrame:
-        """Follow a provider's folder as a stream, without `record_id`. A file is never split in two batches."""
-        Folder(self.spark, self.provider_dir(provider)).create()
-        reader = self.spark.readStream.schema(_FILE_SCHEMA).options(**batch_limit(max_files))
-        # Spark would otherwise ignore a file whose modification time is a week behind the newest one.
-        reader = reader.option("maxFileAge", "36500d")
-        return _from_files(reader.text(self.provider_dir(provider), wholetext=provider == AWS), provider)
+        """Follow a provider's folder as a stream, without `record_id`. No file spans two micro-batches."""
+        folder = Folder(self.spark, self.root) / provider
+        folder.create()
+        if self.spark.conf.get(_LISTING_TASKS, None) is None:
+            # By default, Spark looks up the files of each micro-batch with one task per file.
+            self.spark.conf.set(_LISTING_TASKS, task_count(self.spark))
+        reader = self.spark.readStream.schema(_FILE_SCHEMA).options(**stream_options(max_files))
+        return _from_files(reader.text(folder.path, wholetext=provider == AWS), provider)
+
+    def put(self, deliveries: DataFrame, payload: Column | str = "payload") -> int:
+        """Write rows with a landing's columns as the files they stand for, and return how many there are.
+
+        The tasks write the files themselves, because Spark's text writer would choose its own names and
+        add a line break to every AWS page. `payload` is evaluated after the shuffle.
+        """
+        files = deliveries.repartition(task_count(self.spark), *_FILE_KEY).sortWithinPartitions(*_FILE_KEY)
+        content = F.concat(payload, F.when(F.col("provider") == GCP, "\n").otherwise(""))
+        pieces = files.select(*_FILE_KEY, content.cast("binary").alias("content"))
+        write = partial(layout.write_files, Folder(self.spark, self.root).uri())
+        written = pieces.withColumn("delivered_at", F.unix_micros("delivered_at")).mapInArrow(write, "files long")
+        return written.agg(F.sum("files")).first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -139,18 +137,20 @@ class LandingTables:
 
     def read(self, provider: str, run_date: date | None = None) -> DataFrame:
         """Read a provider's table. A run date becomes a filter on the scan."""
-        if provider == AWS:
-            rows = AWS_COST_REPORTS.read_spread(self.spark, self.data_dir)
-            if run_date is not None:
-                rows = rows.where(F.col("run_date") == F.lit(run_date))
-            file_day, file_name = as_file_day(F.col("run_date")), F.concat("report_id", F.lit(".json"))
-        else:
-            rows = GCP_EXPORT_LINES.read_spread(self.spark, self.data_dir)
-            if run_date is not None:
-                rows = rows.where(F.col("file_name").startswith(file_day_of(GCP, run_date)))
-            file_day, file_name = F.substring("file_name", 1, 8), F.col("file_name")
-        record_id = F.col("report_id" if provider == AWS else "line_id")
-        return _deliveries(rows.withColumn("record_id", record_id), provider, file_day, file_name)
+        return self._pages(run_date) if provider == AWS else self._lines(run_date)
+
+    def _pages(self, run_date: date | None) -> DataFrame:
+        rows = AWS_COST_REPORTS.read_spread(self.spark, self.data_dir)
+        if run_date is not None:
+            rows = rows.where(F.col("run_date") == F.lit(run_date))
+        file_name = F.concat("report_id", F.lit(".json"))
+        return _deliveries(rows, AWS, as_file_day(F.col("run_date")), file_name, F.col("report_id"))
+
+    def _lines(self, run_date: date | None) -> DataFrame:
+        rows = GCP_EXPORT_LINES.read_spread(self.spark, self.data_dir)
+        if run_date is not None:
+            rows = rows.where(F.col("file_name").startswith(file_day_of(GCP, run_date)))
+        return _deliveries(rows, GCP, F.substring("file_name", 1, 8), F.col("file_name"), F.col("line_id"))
 
 
 @dataclass(frozen=True)
@@ -168,14 +168,15 @@ class StoredFetches:
         rows = self.fetches.where(is_export if provider == GCP else ~is_export)
         if run_date is not None:
             rows = rows.where(utc_day("updated_at") == F.lit(run_date))
-        rows = split_fetches(rows).withColumns(
-            {"delivered_at": F.col("updated_at"), "record_id": F.monotonically_increasing_id()}
-        )
-        file_day = as_file_day(F.date_sub(utc_day("updated_at"), int(provider == GCP)))
-        return _deliveries(rows, provider, file_day, F.concat(F.lit("fetch-"), "raw_id"))
+        rows = split_fetches(rows).withColumnRenamed("updated_at", "delivered_at")
+        file_day = as_file_day(F.date_sub(utc_day("delivered_at"), int(provider == GCP)))
+        file_name = F.concat(F.lit("fetch-"), "raw_id")
+        return _deliveries(rows, provider, file_day, file_name, F.monotonically_increasing_id())
 
 
-def _deliveries(rows: DataFrame, provider: str, file_day: Column, file_name: Column) -> DataFrame:
+def _deliveries(
+    rows: DataFrame, provider: str, file_day: Column, file_name: Column, record_id: Column
+) -> DataFrame:
     return rows.select(
         F.lit(provider).alias("provider"),
         "source_system",
@@ -183,18 +184,26 @@ def _deliveries(rows: DataFrame, provider: str, file_day: Column, file_name: Col
         file_day.alias("file_day"),
         file_name.alias("file_name"),
         "payload",
-        "record_id",
+        record_id.alias("record_id"),
     )
 
 
 def _from_files(files: DataFrame, provider: str) -> DataFrame:
-    # Spark reports a file name as part of a URI, where a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return files.select(
         F.lit(provider).alias("provider"),
-        F.coalesce(F.url_decode("account"), F.lit("")).alias("source_system"),
+        _unescaped(F.col("account")).alias("source_system"),
         F.to_timestamp("delivered", _STAMP_PATTERN).alias("delivered_at"),
-        "file_day",
-        file_name.alias("file_name"),
+        _unescaped(F.col("file_day")).alias("file_day"),
+        # Spark reports the name as part of a URI, which escapes it once more.
+        _unescaped(_url_decoded(F.col("_metadata.file_name"))).alias("file_name"),
         F.col("value").alias("payload"),
     )
+
+
+def _url_decoded(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo percent-encoding. A name that was not encoded stays as it is."""
+    return F.coalesce(_url_decoded(name), name, F.lit(""))

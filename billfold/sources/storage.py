@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
@@ -20,6 +20,12 @@ NO_BATCH = -1
 _COMPLETE = "_COMPLETE"
 
 
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins and unions with it fall away."""
+    row = F.lit(None).cast(StructType.fromDDL(columns)).alias("row")
+    return spark.range(0).select(row).select("row.*").limit(0)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the table at `path`, replacing its last contents, and read them back."""
     rows.write.mode("overwrite").parquet(path)
@@ -48,7 +54,7 @@ class _Table:
 
     def empty(self) -> DataFrame:
         """No rows, in the declared schema."""
-        return self._conformed(self.folder.spark.range(0).select().limit(0))
+        return no_rows(self.folder.spark, self.columns)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns from `rows`. As in an SQL insert, an omitted column is null."""

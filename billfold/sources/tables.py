@@ -12,9 +12,11 @@ MICRO_BATCH_BYTES = 256 * 2**30
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def batch_limit(max_files: int | None) -> dict[str, int]:
+def stream_options(max_files: int | None) -> dict[str, int | str]:
     """File-stream options that bound a micro-batch by a number of files, or else by bytes."""
-    return {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MICRO_BATCH_BYTES}
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MICRO_BATCH_BYTES}
+    # Spark would otherwise ignore a file whose modification time is a week behind the newest one.
+    return {**limit, "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class InputTable:
 
     def stream(self, spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
         """Follow the table's files as a stream."""
-        reader = spark.readStream.schema(self.schema).options(**batch_limit(max_files))
+        reader = spark.readStream.schema(self.schema).options(**stream_options(max_files))
         # A file stream accepts a single file only when it is named by a glob.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
@@ -76,25 +78,27 @@ AWS_LINE_ITEMS = InputTable(
     """,
 )
 
-# The fields of one GCP charge, in the ledger and in an export line alike.
-GCP_CHARGE_FIELDS = """
+GCP_LINE_ITEMS = InputTable(
+    "gcp_line_items",
+    """
+    source_system string,
     billing_account_id string,
-    service struct<id:string, description:string>,
-    sku struct<id:string, description:string>,
+    service struct<id: string, description: string>,
+    sku struct<id: string, description: string>,
     usage_start_time timestamp,
     usage_end_time timestamp,
-    project struct<id:string, number:string, name:string,
-                   ancestors:array<struct<resource_name:string, display_name:string>>>,
-    labels array<struct<key:string, value:string>>,
-    location struct<location:string, country:string, region:string>,
-    resource struct<name:string>,
+    project struct<id: string, number: string, name: string,
+                   ancestors: array<struct<resource_name: string, display_name: string>>>,
+    labels array<struct<key: string, value: string>>,
+    location struct<location: string, country: string, region: string>,
+    resource struct<name: string>,
     export_time timestamp,
     cost decimal(28,10),
     currency string,
     currency_conversion_rate double,
-    usage struct<amount:double, unit:string, amount_in_pricing_units:double, pricing_unit:string>,
-    credits array<struct<name:string, type:string, amount:decimal(28,10)>>,
-    invoice struct<month:string>,
+    usage struct<amount: double, unit: string, amount_in_pricing_units: double, pricing_unit: string>,
+    credits array<struct<name: string, type: string, amount: decimal(28,10)>>,
+    invoice struct<month: string>,
     cost_type string
-"""
-GCP_LINE_ITEMS = InputTable("gcp_line_items", f"source_system string, {GCP_CHARGE_FIELDS}")
+    """,
+)

@@ -5,33 +5,21 @@ other statements that it reads as if they were tables.
 """
 
 import re
-from dataclasses import dataclass
 from pathlib import Path
-from typing import Self
-
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
+STATEMENT_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
-@dataclass(frozen=True)
-class Statements:
-    """SQL files by name."""
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
-    files: dict[str, Path]
 
-    @classmethod
-    def find(cls, *more_roots: Path) -> Self:
-        """The statements of this package, and those under any further folders."""
-        roots = (Path(__file__).parent, *more_roots)
-        return cls({path.stem: path for root in roots for path in sorted(root.glob("*/sql/*.sql"))})
+def statement(name: str) -> str:
+    """One self-contained statement, with those that it uses as common table expressions."""
+    texts = {part: STATEMENT_FILES[part].read_text() for part in _in_order_of_use(name)}
+    body = texts.pop(name)
+    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in texts.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{body})" if texts else body
 
-    def sql(self, name: str) -> str:
-        """One self-contained statement, with those that it uses as common table expressions."""
-        *used, _ = self._in_order_of_use(name)
-        if not used:
-            return self.files[name].read_text()
-        definitions = ",\n".join(f"{other} AS (\n{self.files[other].read_text()})" for other in used)
-        return f"WITH {definitions}\nSELECT * FROM (\n{self.files[name].read_text()})"
 
-    def _in_order_of_use(self, name: str) -> list[str]:
-        direct = [other for line in _USES.findall(self.files[name].read_text()) for other in line.split(", ")]
-        return [*dict.fromkeys(step for other in direct for step in self._in_order_of_use(other)), name]
+def _in_order_of_use(name: str) -> list[str]:
+    lines = _USES.findall(STATEMENT_FILES[name].read_text())
+    return [*(part for line in lines for used in line.split(", ") for part in _in_order_of_use(used)), name]

@@ -6,19 +6,28 @@ in a scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billfold.domain import CLEAN_KEY
+from billfold.domain import AWS, CLEAN_KEY, GCP
 from billfold.functions.money import as_doubles
+from billfold.plans.dry_runs import landed_files, scratch_zones
 from billfold.plans.maintenance import adopt_clean
 from billfold.session import scratch_dir
 from billfold.sources.tables import AWS_LINE_ITEMS, CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_LINE_ITEMS
-from billfold.sources.zones import Zones
 from billfold.streaming import refresh, sessions, spend
 
 
+def stream_aws_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table once the stream has loaded all landed AWS response files."""
+    return as_doubles(_clean_after_stream(spark, data_dir, AWS).select(*CLEAN_KEY, "amount", "version_at"))
+
+
+def stream_gcp_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table once the stream has loaded all landed GCP export files."""
+    return as_doubles(_clean_after_stream(spark, data_dir, GCP).select(*CLEAN_KEY, "amount", "line_count"))
+
+
 def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after following the conform zone as a stream."""
-    folder = scratch_dir(spark, "clean-stream")
-    zones = Zones.at(spark, f"{folder}/zones")
+    zones, folder = scratch_zones(spark), scratch_dir(spark, "clean-stream")
     adopt_clean(CLEAN_SPENDINGS.read(spark, data_dir), zones)
     for query in refresh.follow_conform(CONFORM_SPENDINGS.stream(spark, data_dir), zones, folder):
         query.awaitTermination()
@@ -58,3 +67,9 @@ def stream_resource_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "session-stream")
     sessions.follow_resource_sessions(AWS_LINE_ITEMS.stream(spark, data_dir), folder).awaitTermination()
     return as_doubles(sessions.resource_sessions(spark, folder).current())
+
+
+def _clean_after_stream(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
+    landing, zones = landed_files(spark, data_dir, [provider]), scratch_zones(spark)
+    refresh.follow_landing(landing, provider, zones, scratch_dir(spark, "checkpoint")).awaitTermination()
+    return zones.clean.read()
