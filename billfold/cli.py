@@ -47,19 +47,21 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         LandingFolder(spark, args.landing),
         _zones(spark, args),
         args.run_time,
-        providers=[args.provider] if args.provider else PROVIDERS,
+        providers=args.providers,
         accounts=args.accounts,
         run_date=args.run_date,
         mode=args.mode,
         through=loads.Stage[args.through.upper()],
         strict=args.strict,
+        strict_widths=args.strict_widths,
     )
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a provider's files as a stream, reading only those that are new since the checkpoint."""
+    """Load landed files as a stream, reading only those that are new since the checkpoint."""
     landing, zones = LandingFolder(spark, args.landing), _zones(spark, args)
-    follow_landing(landing, args.provider, zones, args.checkpoint, interval=args.interval).awaitTermination()
+    query = follow_landing(landing, zones, args.checkpoint, providers=args.providers, interval=args.interval)
+    query.awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,7 +77,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace conform and clean with what the raw zone alone yields."""
+    """Replace conform and clean with what the raw zone alone yields, by default losslessly."""
     maintenance.rebuild_from_raw(_zones(spark, args), args.run_time, args.mode)
 
 
@@ -134,23 +136,24 @@ def _parser() -> argparse.ArgumentParser:
         "--run-date": {**day, "help": "pick up only this scheduled day's files"},
         "--as-of": {**day, "default": now.date(), "help": "last day of the range; default: today"},
         "--between": {**day, "nargs": 2, "help": "first and last day"},
-        "--provider": {"choices": PROVIDERS, "help": "default: both"},
-        "provider": {"choices": PROVIDERS},
+        "--providers": {"nargs": "+", "choices": PROVIDERS, "default": PROVIDERS, "help": "default: both"},
         "account": {"help": "account label"},
         "--accounts": {"nargs": "+", "metavar": "LABEL", "help": "default: all"},
-        "--mode": {"type": GcpMode, "choices": list(GcpMode), "default": GcpMode.PICK_ONE},
+        "--mode": {"type": GcpMode, "choices": list(GcpMode), "default": GcpMode.PICK_ONE, "help": "for GCP lines"},
         "--through": {"choices": [stage.name.lower() for stage in loads.Stage], "default": "clean"},
         "--strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
+        "--strict-widths": {"action": "store_true", "help": "fail on text too long for a relational copy"},
         "--row-limit": {"type": int, "default": PANEL_ROWS, "help": "rows of panels 1 and 2; 0 for all"},
         "--format": {"choices": list(EXTRACT_FORMATS), "default": "parquet"},
     }
     zones = ("--zones", "--raw", "--conform", "--clean", "--account-buckets")
-    selection = ("--provider", "--accounts", "--run-date")
+    selection = ("--providers", "--accounts", "--run-date")
+    loading = ("--run-time", "--mode", "--through", "--strict", "--strict-widths")
     commands: dict[str, tuple[Command, Sequence[str]]] = {
         "setup": (_setup, zones),
         "adopt": (_adopt, (*zones, "--data", "--run-time", "--mode")),
-        "load": (_load, (*zones, "--landing", *selection, "--run-time", "--mode", "--through", "--strict")),
-        "follow": (_follow, ("provider", *zones, "--landing", "--checkpoint", "--interval")),
+        "load": (_load, (*zones, "--landing", *selection, *loading)),
+        "follow": (_follow, (*zones, "--landing", "--providers", "--checkpoint", "--interval")),
         "backfill": (_backfill, (*zones, "--landing", "--between", "--run-time")),
         "merge": (_merge, (*zones, "--accounts", "--run-time")),
         "rebuild": (_rebuild, (*zones, "--run-time", "--mode")),
@@ -167,4 +170,5 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for option in option_names:
             subparser.add_argument(option, **options[option])
+    subparsers.choices["rebuild"].set_defaults(mode=GcpMode.LOSSLESS)
     return parser

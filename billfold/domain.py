@@ -22,6 +22,9 @@ UNKNOWN_REGION = "region"
 # Widths, in characters, that a relational copy of the zones declares for its text columns.
 COLUMN_WIDTHS = {"resource_group": 40, "source_system": 10, "tags": 20, "region": 20}
 
+# The hour (UTC) at which the daily loads fetch.
+FETCH_HOUR = 2
+
 # Dashboard settings: days to look back, services to chart, rows per panel and the spend that shows red.
 RANGE_DAYS = 30
 TOP_SERVICES = 5

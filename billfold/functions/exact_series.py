@@ -1,14 +1,14 @@
 """Iterative rules on one series at a time, as Arrow-batched functions.
 
-Both rules turn on exact ties between sums of squares, which outgrow Spark's widest decimal. A series is
-therefore passed as whole numbers in text form and handled with Python's unbounded integers.
+Both rules turn on exact ties between sums of squares, which outgrow Spark's widest decimal. A series of
+decimals is therefore handled as Python's unbounded integers, and results are in units of its last place.
 """
 
 import math
 import sys
 from collections.abc import Callable
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -45,7 +45,9 @@ def split_levels(series: Column, min_points: int, min_gain_percent: int) -> Colu
 def _per_series(series: Column, rule: Callable[[list[int]], object], result_type: pa.DataType) -> Column:
     @F.arrow_udf(from_arrow_type(result_type))
     def apply_rule(batch: pa.Array) -> pa.Array:
-        return pa.array([rule(list(map(int, texts))) for texts in batch.to_pylist()], result_type)
+        units = batch.values.view(pa.decimal128(38, 0)).cast(pa.string()).to_pylist()
+        bounds = pairwise(batch.offsets.to_pylist())
+        return pa.array([rule(list(map(int, units[start:stop]))) for start, stop in bounds], result_type)
 
     return apply_rule(series)
 

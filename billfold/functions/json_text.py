@@ -41,7 +41,7 @@ def with_value(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def parse_value(text: Column, schema: str = "variant") -> Column:
     """Read one whole JSON value as `schema`, or null. A part of another type is null on its own."""
     frame = F.try_parse_json(_framed(text)).try_cast(f"struct<body:array<{schema}>,closed:boolean>")
-    return F.transform(F.array(frame), _only_value)[0]
+    return _applied_to(frame, _only_value)
 
 
 def with_object(
@@ -54,11 +54,14 @@ def with_object(
     an unexpected type, or for which `has_exact_numbers` is false, are read again by `parse_value`.
     """
     allow_repeated_fields(rows.sparkSession)
+
+    def trusted_reading(frame: Column) -> Column:
+        first_reading = _only_value(frame)
+        trusted = frame["unexpected"].isNull() & has_exact_numbers(first_reading)
+        return F.when(trusted, first_reading).otherwise(parse_value(text, schema))
+
     frame_schema = f"body array<{schema}>, closed boolean, unexpected string"
-    framed = with_value(rows, name, F.from_json(_framed(text), frame_schema, _STRICT))
-    first_reading = _only_value(F.col(name))
-    trusted = F.col(name)["unexpected"].isNull() & has_exact_numbers(first_reading)
-    return with_value(framed, name, F.when(trusted, first_reading).otherwise(parse_value(text, schema)))
+    return with_value(rows, name, _applied_to(F.from_json(_framed(text), frame_schema, _STRICT), trusted_reading))
 
 
 def survives_double(number: Column) -> Column:
@@ -68,6 +71,11 @@ def survives_double(number: Column) -> Column:
     return value.isNull() | is_short
 
 
+def _applied_to(value: Column, function: Callable[[Column], Column]) -> Column:
+    """`function(value)`, with `value` evaluated once however often the function refers to it."""
+    return F.transform(F.array(value), function)[0]
+
+
 def _framed(text: Column) -> Column:
     return F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
 

@@ -46,17 +46,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def in_units(amount: Column) -> Column:
-    """An amount as a whole number of its last decimal place."""
-    return (amount * 10**SCALE).cast(_WHOLE_NUMBER)
-
-
 def prorate(amount: Column, part: Column, whole: Column) -> Column:
     """`amount * part / whole` for whole numbers `0 <= part <= whole`, rounded half up to ten places.
 
     Spark gives a quotient of wide decimals only six places, so this works in whole units of the last place.
     """
-    units = in_units(F.abs(amount))
+    units = (F.abs(amount) * 10**SCALE).cast(_WHOLE_NUMBER)
     rounded_rest = _floor_divide(units % whole * part * 2 + whole, whole * 2)
     share_units = _floor_divide(units, whole) * part + rounded_rest
     share = F.concat(share_units.cast("string"), F.lit(f"E-{SCALE}")).cast(MONEY)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from billfold.functions.dates import utc_hour
 from billfold.functions.ledger import is_positive_finite
 from billfold.functions.statistics import grid_quantiles
-from billfold.operators.joins import join_null_safe
 from billfold.operators.line_items import distinct_items
+from billfold.operators.relations import join_null_safe
 from billfold.sources.storage import publish
 
 SUSPECT_SCORE = 6.0

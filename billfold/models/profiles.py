@@ -5,6 +5,9 @@ all profiles, each as one aggregation of a few rows per task, until the centres
 chosen by hash and the sums are exact, so the outcome does not depend on partitioning.
 """
 
+import math
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +24,8 @@ WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 _MIN_AMOUNTS_PER_WEEKDAY = 2
 _RESTARTS = 10
 _MAX_ITERATIONS = 100
-_STANDSTILL = 1e-6
+# The centres stand still once none moves by more than this part of the least distance between two of them.
+_STANDSTILL = 1e-4
 
 
 def weekly_profiles(clean: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def cluster_profiles(
         assigned = profiles.withColumn("cluster_id", _nearest(centres))
         summary = _cluster_means(assigned)
         means = np.array([row["profile"] for row in sorted(summary.collect())])
-        if len(means) == 0 or (means.shape == centres.shape and np.abs(means - centres).max() < _STANDSTILL):
+        if len(means) < 2 or _stand_still(centres, means):
             break
         centres = means
     # One row per cluster.
@@ -66,6 +70,11 @@ def cluster_profiles(
     )
 
 
+def _stand_still(centres: np.ndarray, means: np.ndarray) -> bool:
+    spacing = min(math.dist(one, other) for one, other in combinations(means, 2))
+    return len(means) == len(centres) and max(map(math.dist, centres, means)) <= spacing * _STANDSTILL
+
+
 def _cluster_means(assigned: DataFrame) -> DataFrame:
     means = (F.sum(F.col(day).cast("decimal(16,14)")).cast("double") / F.count("*") for day in WEEKDAYS)
     return assigned.groupBy("cluster_id").agg(F.array(*means).alias("profile"), F.count("*").alias("size"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from billfold.functions.dates import by_calendar_day, utc_day
 from billfold.functions.ledger import TEAM_LABEL, label
 from billfold.functions.money import total, total_or_zero
-from billfold.operators.joins import join_null_safe
+from billfold.operators.relations import join_null_safe, subsets_of, with_group_totals
 from billfold.session import materialized
 
 DIMENSIONS = ("service", "sku_id", "project_id", "region", "team")
@@ -72,7 +72,7 @@ def find_spikes(costs: DataFrame) -> DataFrame:
 
 
 def _slice_excesses(leaves: DataFrame, spikes: DataFrame) -> DataFrame:
-    """Every slice of every spike, with its excess and its `steady` spend, which did not rise.
+    """Every slice of every spike that has an excess, with its `steady` spend, which did not rise.
 
     `subset` has a bit for each dimension that the slice leaves open.
     """
@@ -89,18 +89,17 @@ def _slice_excesses(leaves: DataFrame, spikes: DataFrame) -> DataFrame:
         )
         .withColumn("steady", F.when(~has_risen, F.abs("earlier")))
     )
-    subsets = [
-        [*spike, *(name for place, name in enumerate(DIMENSIONS) if subset >> place & 1)]
-        for subset in range(1, 2 ** len(DIMENSIONS))
-    ]
-    slices = spike_leaves.groupingSets(subsets, *spike, *DIMENSIONS).agg(
+    with_totals = with_group_totals(spike_leaves, _SPIKE_KEY, total_or_zero("steady").alias("all_steady"))
+    groupings = [[*spike, "all_steady", *fixed] for fixed in subsets_of(DIMENSIONS) if fixed]
+    slices = with_totals.groupingSets(groupings, *spike, "all_steady", *DIMENSIONS).agg(
         F.grouping_id().alias("subset"),
         F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS)).alias("dimensions"),
         total("on_day").cast("double").alias("slice_cost"),
         total("earlier").cast("double").alias("earlier"),
         total_or_zero("steady").alias("steady"),
     )
-    return slices.withColumn("excess", F.col("slice_cost") - F.col("earlier") / F.col("baseline_days"))
+    excess = F.col("slice_cost") - F.col("earlier") / F.col("baseline_days")
+    return slices.withColumn("excess", excess).where(F.col("excess") > 0)
 
 
 def _smallest_cover(slices: DataFrame, coverage: float) -> DataFrame:
@@ -114,7 +113,6 @@ def _smallest_cover(slices: DataFrame, coverage: float) -> DataFrame:
                 "place": F.row_number().over(largest_first),
                 "share": share,
                 "covered": F.zeroifnull(F.sum(share).over(larger)),
-                "all_steady": F.sum("steady").over(same_dimensions),
             }
         )
         .where(F.col("covered") < coverage)

@@ -4,17 +4,16 @@ A series has at most one point per calendar day, so it stays small however much
 spreads the series over the tasks in one shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.domain import CLEAN_KEY, SERIES_KEY, SERVICE_KEY
 from billfold.functions import exact_series
 from billfold.functions.dates import by_calendar_day
-from billfold.functions.json_text import with_value
-from billfold.functions.money import SCALE, in_units, total
+from billfold.functions.money import SCALE, total
 
 # Floating-point noise must not turn a distance of exactly the limit into an anomaly.
-_TIE_MARGIN = 1 + 1e-13
+_DOUBLE_NOISE = 1e-14
 
 
 def service_points(clean: DataFrame) -> DataFrame:
@@ -25,24 +24,26 @@ def service_points(clean: DataFrame) -> DataFrame:
 
 def anomalies(clean: DataFrame, days_back: int = 28, min_history: int = 14, deviations: float = 3) -> DataFrame:
     """The daily costs that lie over `deviations` standard deviations from their series' recent mean."""
-    recent = by_calendar_day("start_date", *SERIES_KEY).rangeBetween(-days_back, -1)
-    days = (
-        clean.where(F.isnotnull("amount"))
-        .select(*CLEAN_KEY, "amount", F.collect_list("amount").over(recent).alias("history"))
-        .where(F.size("history") >= min_history)
+    by_day = by_calendar_day("start_date", *SERIES_KEY)
+    recent = by_day.rangeBetween(-days_back, -1)
+    days = clean.where(F.isnotnull("amount")).withColumn("value", F.col("amount").cast("double"))
+    compared = days.withColumns(
+        {
+            "history_days": F.count("*").over(recent).cast("int"),
+            "mean": F.avg("value").over(recent),
+            "spread": F.stddev_samp("value").over(recent),
+            "latest": F.lag("amount").over(by_day),
+        }
     )
-    # Offsets from one past amount are exact, so a constant history has a spread of exactly zero.
-    anchor, count, mean = F.get("history", 0), F.size("history"), F.col("mean_offset")
-    offsets = with_value(days, "offsets", F.transform("history", lambda past: (past - anchor).cast("double")))
-    centred = with_value(offsets, "mean_offset", _array_sum(F.col("offsets")) / count)
-    squares = F.transform("offsets", lambda offset: (offset - mean) * (offset - mean))
-    measured = with_value(centred, "spread", F.sqrt(_array_sum(squares) / (count - 1)))
-    distance = (F.col("amount") - anchor).cast("double") - mean
-    return measured.where(F.abs(distance) > F.col("spread") * deviations * _TIE_MARGIN).select(
+    # A constant history is compared in exact decimals, so that the smallest departure from it counts.
+    is_constant, mean, spread = F.col("spread") == 0, F.col("mean"), F.col("spread")
+    distance = F.when(is_constant, F.col("amount") - F.col("latest")).otherwise(F.col("value") - mean)
+    limit = F.when(is_constant, 0).otherwise(spread * deviations + (F.abs(mean) + spread) * _DOUBLE_NOISE)
+    return compared.where((F.col("history_days") >= min_history) & (F.abs(distance) > limit)).select(
         *CLEAN_KEY,
         "amount",
-        count.alias("history_days"),
-        (anchor.cast("double") + mean).alias("baseline"),
+        "history_days",
+        F.when(is_constant, F.col("latest")).otherwise(mean).alias("baseline"),
         "spread",
         F.when(distance > 0, "up").otherwise("down").alias("direction"),
     )
@@ -50,8 +51,9 @@ def anomalies(clean: DataFrame, days_back: int = 28, min_history: int = 14, devi
 
 def clipped_baselines(clean: DataFrame, deviations: int = 3) -> DataFrame:
     """Each series' normal daily cost, after setting far-off amounts aside again and again until none is left."""
-    series = clean.where(F.isnotnull("amount")).groupBy(*SERIES_KEY).agg(F.collect_list(_units()).alias("units"))
-    fitted = series.withColumn("fit", exact_series.clip_outliers(F.col("units"), deviations))
+    known = clean.where(F.isnotnull("amount"))
+    series = known.groupBy(*SERIES_KEY).agg(F.collect_list("amount").alias("amounts"))
+    fitted = series.withColumn("fit", exact_series.clip_outliers(F.col("amounts"), deviations))
     amounts = ((F.col("fit")[name] / 10**SCALE).alias(name) for name in ("baseline", "spread", "removed_amount"))
     return fitted.select(*SERIES_KEY, "fit.rounds", "fit.kept_days", "fit.removed_days", *amounts)
 
@@ -61,9 +63,9 @@ def level_segments(clean: DataFrame, min_points: int = 7, min_gain_percent: int
 
     A cut must leave `min_points` on both sides and remove over `min_gain_percent` of the starting error.
     """
-    points = F.sort_array(F.collect_list(F.struct("start_date", _units().alias("units"))))
+    points = F.sort_array(F.collect_list(F.struct("start_date", "amount")))
     series = service_points(clean).groupBy(*SERVICE_KEY).agg(points.alias("series"))
-    cut = exact_series.split_levels(F.col("series.units"), min_points, min_gain_percent)
+    cut = exact_series.split_levels(F.col("series.amount"), min_points, min_gain_percent)
     segments = series.select(*SERVICE_KEY, F.col("series.start_date").alias("days"), cut.alias("segments"))
     start, stop = F.col("segment.start"), F.col("segment.stop")
     return segments.select("*", F.posexplode_outer("segments").alias("position", "segment")).select(
@@ -96,11 +98,3 @@ def linear_trends(clean: DataFrame, min_points: int = 14) -> DataFrame:
         )
     )
     return fits.where(F.col("points") >= min_points)
-
-
-def _units() -> Column:
-    return in_units(F.col("amount")).cast("string")
-
-
-def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

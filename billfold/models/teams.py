@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billfold.functions.dates import instant
 from billfold.functions.ledger import TEAM_LABEL, label
-from billfold.operators.joins import join_null_safe, overall
+from billfold.operators.relations import join_null_safe, overall
 from billfold.sources.storage import publish
 
 CHARGE_KEY = ("source_system", "project_id", "service", "sku_id")

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.domain import DELIVERY_KEY
 from billfold.functions.dates import parse_day
 from billfold.functions.json_text import survives_double, with_object, with_value
 from billfold.functions.money import parse_amount
-from billfold.operators.validation import reject_reason, rejected_only, unreadable, valid_only
+from billfold.operators.validation import reject_reason, unreadable, valid_only
 
 # The parts of a cost response that the loads read. Dates and amounts stay text until they are validated.
 RESPONSE_SCHEMA = """struct<
@@ -20,37 +19,36 @@ RESPONSE_SCHEMA = """struct<
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Unnest each `payload` into its groups, valid or not, without a shuffle.
+    """Unnest each `payload` into its groups, without a shuffle.
 
-    The other columns of `pages` are kept beside start_date, end_date, resource_group, region, amount and
-    `reason`, which is null for a valid group. An unreadable page gives a single row.
+    A valid group gives a row with start_date, end_date, resource_group, region and amount, beside the other
+    columns of `pages`. A page's invalid groups give one row per `reason`, with their number as `rejects`
+    and the page's `payload`; so does an unreadable page.
     """
     kept = [name for name in pages.columns if name != "payload"]
-    response, day, group = F.col("response"), F.col("day"), F.col("group")
-    days = with_object(pages, "response", F.col("payload"), RESPONSE_SCHEMA, _has_exact_amounts).select(
+    response, reason, reasons = F.col("response"), F.col("reason"), F.col("reasons")
+    responses = with_object(pages, "response", F.col("payload"), RESPONSE_SCHEMA, _has_exact_amounts)
+    page_reason = reject_reason(bad_payload=response["ResultsByTime"].isNull())
+    groups = with_value(responses, "groups", _groups(response)).select(
         *kept,
-        response["ResultsByTime"].isNull().alias("bad_payload"),
-        F.get(response["GroupDefinitions"], 0)["Key"].eqNullSafe("REGION").cast("int").alias("service_index"),
-        F.explode_outer(F.transform(response["ResultsByTime"], _typed_day)).alias("day"),
+        "payload",
+        page_reason.alias("page_reason"),
+        F.col("groups.reason").alias("reasons"),
+        F.posexplode_outer("groups").alias("position", "group"),
     )
-    groups = days.select("*", F.posexplode_outer(day["groups"]).alias("position", "group"))
-    amount_text = _amount_text(group)
-    service = F.get(group["Keys"], F.col("service_index"))
-    reason = reject_reason(
-        bad_payload=F.col("bad_payload"),
-        bad_time=day["start"].isNull() | day["bad_end"],
-        missing_service=service.isNull(),
-        bad_amount=unreadable(amount_text, F.col("amount")),
-    )
-    items = groups.where(F.col("position").isNotNull() | F.col("bad_payload"))
-    return with_value(items, "amount", parse_amount(amount_text)).select(
-        *kept,
-        day["start"].alias("start_date"),
-        day["end"].alias("end_date"),
-        service.alias("resource_group"),
-        F.get(group["Keys"], 1 - F.col("service_index")).alias("region"),
-        "amount",
-        reason.alias("reason"),
+    is_group = F.isnotnull("position")
+    first_of_its_reason = ~is_group | (F.array_position(reasons, reason) == F.col("position") + 1)
+    like_groups = F.size(reasons) - F.size(F.array_remove(reasons, reason))
+    return (
+        groups.withColumn("reason", F.coalesce("page_reason", "group.reason"))
+        .where(F.when(reason.isNull(), is_group).otherwise(first_of_its_reason))
+        .select(
+            *kept,
+            *(f"group.{name}" for name in ("start_date", "end_date", "resource_group", "region", "amount")),
+            reason,
+            F.when(reason.isNotNull(), F.when(is_group, like_groups).otherwise(1)).cast("bigint").alias("rejects"),
+            F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
+        )
     )
 
 
@@ -59,23 +57,45 @@ def valid_groups(pages: DataFrame) -> DataFrame:
     return valid_only(parse_pages(pages))
 
 
-def rejects(groups: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per page and reason among the parsed `groups`, with their number and the page's payload."""
-    counts = rejected_only(groups).groupBy("record_id", "reason").agg(F.count("*").alias("rejects"))
-    return pages.join(counts, "record_id").select(*DELIVERY_KEY, "record_id", "reason", "rejects", "payload")
+def _groups(response: Column) -> Column:
+    """All groups of a response, typed and judged, in one array."""
+    service_index = F.get(response["GroupDefinitions"], 0)["Key"].eqNullSafe("REGION").cast("int")
+
+    def typed(day: Column, group: Column) -> Column:
+        return F.struct(
+            day["start"].alias("start_date"),
+            day["end"].alias("end_date"),
+            F.get(group["Keys"], service_index).alias("resource_group"),
+            F.get(group["Keys"], 1 - service_index).alias("region"),
+            parse_amount(_amount_text(group)).alias("amount"),
+            _amount_text(group).alias("amount_text"),
+            day["end_text"].alias("end_text"),
+        )
+
+    days = F.transform(F.filter(response["ResultsByTime"], lambda day: day["Groups"].isNotNull()), _typed_day)
+    by_day = F.transform(days, lambda day: F.transform(day["groups"], lambda group: typed(day, group)))
+    return F.transform(F.flatten(by_day), _judged)
 
 
 def _typed_day(day: Column) -> Column:
     period = day["TimePeriod"]
-    end = parse_day(period["End"])
     return F.struct(
         parse_day(period["Start"]).alias("start"),
-        end.alias("end"),
-        unreadable(period["End"], end).alias("bad_end"),
+        parse_day(period["End"]).alias("end"),
+        period["End"].alias("end_text"),
         day["Groups"].alias("groups"),
     )
 
 
+def _judged(group: Column) -> Column:
+    reason = reject_reason(
+        bad_time=group["start_date"].isNull() | unreadable(group["end_text"], group["end_date"]),
+        missing_service=group["resource_group"].isNull(),
+        bad_amount=unreadable(group["amount_text"], group["amount"]),
+    )
+    return group.withField("reason", reason)
+
+
 def _amount_text(group: Column) -> Column:
     return group["Metrics"]["BlendedCost"]["Amount"]
 

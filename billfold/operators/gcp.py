@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billfold.domain import CLEAN_KEY, DELIVERY_KEY, GcpMode
+from billfold.domain import CLEAN_KEY, GcpMode
 from billfold.functions.dates import parse_instant, utc_day
 from billfold.functions.json_text import is_blank, survives_double, with_object, with_value
 from billfold.functions.money import parse_amount, total
-from billfold.operators.validation import reject_reason, rejected_only, unreadable, valid_only
+from billfold.operators.validation import reject_reason, unreadable, valid_only
 from billfold.operators.versions import fields_of, lowest_first, newest_first, with_default_region
 
 # The parts of an export line that the loads read. Times and cost stay text until they are validated.
@@ -30,7 +30,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse each non-blank `payload`, valid or not, without a shuffle.
 
     The other columns of `lines` are kept beside usage_start, usage_end, service, sku_id, project_id,
-    region and cost. `reason` and `payload` are null for a valid line.
+    region and cost. An invalid line has a `reason`, 1 as `rejects`, and its `payload`.
     """
     kept = [name for name in lines.columns if name != "payload"]
     payload, line, typed = F.col("payload"), F.col("line"), F.col("typed")
@@ -58,6 +58,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         line["location"]["region"].alias("region"),
         typed["cost"].alias("cost"),
         reason.alias("reason"),
+        F.when(reason.isNotNull(), 1).cast("bigint").alias("rejects"),
         F.when(reason.isNotNull(), payload).alias("payload"),
     )
 
@@ -67,12 +68,6 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return valid_only(parse_lines(lines))
 
 
-def rejects(parsed_lines: DataFrame) -> DataFrame:
-    """One row per rejected line, with its reason and text."""
-    one = F.lit(1).cast("bigint").alias("rejects")
-    return rejected_only(parsed_lines).select(*DELIVERY_KEY, "record_id", "reason", one, "payload")
-
-
 def picked_lines(lines: DataFrame) -> DataFrame:
     """One line per hour, service and project: the newest, then the lowest SKU, region, end and cost."""
     winner = F.min(newest_first("delivered_at", LINE_TIE_BREAK)).alias("winner")

@@ -1,5 +1,7 @@
 """Daily costs computed from the providers' typed line items."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +21,24 @@ def distinct_items(aws_items: DataFrame, *columns: str) -> DataFrame:
     return aws_items.select("line_item_id", *columns).distinct()
 
 
-def aws_daily_costs(aws_items: DataFrame, days: DateRange | None = None) -> DataFrame:
-    """Blended cost by account, day, service and region, as an AWS cost response reports it.
+def aws_daily_costs(
+    aws_items: DataFrame,
+    days: DateRange | None = None,
+    dimensions: Sequence[str] = ("service", "region"),
+    metric: str = "blended_cost",
+) -> DataFrame:
+    """A cost `metric` by account, day and `dimensions`, by default as an AWS cost response reports it.
 
-    An item counts wholly on the day it starts. `days` limits the result to a range.
+    An item counts wholly on the day it starts. `days` limits the result to a range. The service is
+    returned as `resource_group`.
     """
     in_scope = F.isnotnull("usage_start") if days is None else days.has_instant("usage_start")
     dated = aws_items.where(in_scope).withColumn("start_date", utc_day("usage_start"))
     return (
-        distinct_items(dated, "source_system", "start_date", "service", "region", "blended_cost")
-        .groupBy(
-            "source_system",
-            "start_date",
-            F.date_add("start_date", 1).alias("end_date"),
-            F.col("service").alias("resource_group"),
-            "region",
-        )
-        .agg(total("blended_cost").alias("amount"), F.count("*").alias("items"))
+        distinct_items(dated, "source_system", "start_date", *dimensions, metric)
+        .groupBy("source_system", "start_date", F.date_add("start_date", 1).alias("end_date"), *dimensions)
+        .agg(total(metric).alias("amount"), F.count("*").alias("items"))
+        .withColumnRenamed("service", "resource_group")
     )
 
 

@@ -13,12 +13,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from billfold.operators.joins import join_null_safe
+from billfold.functions.money import TOTAL
+from billfold.operators.relations import join_null_safe
 from billfold.session import materialized, task_count
 
 HOT_GROUP_ROWS_SETTING = "spark.billfold.hotGroupRows"
 
-_DEFAULT_HOT_GROUP_ROWS = 2_000_000
+_DEFAULT_HOT_GROUP_ROWS = 500_000
 _SAMPLES_PER_HOT_GROUP = 200
 # A group that is not among this many largest holds under a thousandth of the rows, and is simply not sliced.
 _MOST_SLICED_GROUPS = 1_000
@@ -50,6 +51,15 @@ def greatest(value: Column) -> Fold:
     return Fold(value, F.max, F.max, F.greatest)
 
 
+def sum_of(amount: Column) -> Fold:
+    """The exact sum of an amount, or null without values."""
+
+    def add(near: Column, far: Column) -> Column:
+        return F.coalesce(near.cast(TOTAL) + far.cast(TOTAL), near, far)
+
+    return Fold(amount, F.sum, F.sum, add)
+
+
 def count_where(condition: Column) -> Fold:
     """The number of rows that meet a condition."""
     return Fold(condition, F.count_if, F.sum, lambda near, far: near + F.zeroifnull(far))

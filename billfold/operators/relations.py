@@ -1,7 +1,8 @@
-"""Combining frames: nullable join keys, group totals, sides of unknown size and unions."""
+"""Relational helpers: nullable join keys, group totals, sides of unknown size, unions and grouping sets."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +38,8 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def subsets_of(columns: Sequence[str]) -> list[tuple[str, ...]]:
+    """Every subset of `columns`, for grouping sets that cube over only some of their columns."""
+    return [subset for size in range(len(columns) + 1) for subset in combinations(columns, size)]

@@ -13,8 +13,10 @@ WITH pages AS (
     FROM days
 ), typed AS (
     SELECT *, item ->> '$.Metrics.BlendedCost.Amount' AS amount_text,
-           CASE WHEN regexp_full_match(start_text, '\d{4}-\d\d-\d\d') THEN try_cast(start_text AS DATE) END AS start_date,
-           CASE WHEN regexp_full_match(end_text, '\d{4}-\d\d-\d\d') THEN try_cast(end_text AS DATE) END AS end_date,
+           CASE WHEN regexp_full_match(start_text, '\d{4}-\d\d-\d\d')
+                THEN try_cast(start_text AS DATE) END AS start_date,
+           CASE WHEN regexp_full_match(end_text, '\d{4}-\d\d-\d\d')
+                THEN try_cast(end_text AS DATE) END AS end_date,
            CASE WHEN swapped THEN item ->> '$.Keys[1]' ELSE item ->> '$.Keys[0]' END AS resource_group,
            CASE WHEN swapped THEN item ->> '$.Keys[0]' ELSE item ->> '$.Keys[1]' END AS region,
            CASE WHEN regexp_full_match(amount_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')

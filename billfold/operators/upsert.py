@@ -36,12 +36,11 @@ def upsert(stored: DataFrame, updates: DataFrame, run_time: datetime) -> DataFra
     A new key is inserted with an id that derives from the key. A match takes the new amount, even a null,
     and keeps its id, created_at, end_date and tags. Nothing is deleted. `last_action` and `previous_amount`
     tell what the run at `updated_at` did; merging again at the same run time leaves them as they are.
-    Inserts are backdated if `updates` has a `created_at` column.
+    Inserts are backdated if `updates` has an `inserted_at` column.
     """
     stored_values = [name for name in stored.columns if name not in CLEAN_KEY]
     old, new, now = F.col("old"), F.col("new"), instant(run_time)
-    if "created_at" not in updates.columns:
-        updates = updates.withColumn("created_at", now)
+    updates = updates.withColumn("created_at", F.col("inserted_at") if "inserted_at" in updates.columns else now)
     pairs = _packed(stored, stored_values, "old").join(
         _packed(updates, [*_FIRST_VALUES, *_LATEST_VALUES], "new"), list(CLEAN_KEY), "full"
     )

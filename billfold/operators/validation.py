@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MISSING_ACCOUNT = "missing_account"
-BAD_PAYLOAD = "bad_payload"
-BAD_TIME = "bad_time"
-MISSING_SERVICE = "missing_service"
-BAD_AMOUNT = "bad_amount"
+from billfold.domain import DELIVERY_KEY
+
+# Why a payload, group or line is rejected. It gets the first reason that applies.
+REJECT_REASONS = ("missing_account", "bad_payload", "bad_time", "missing_service", "bad_amount")
+# Why a conform version is rejected.
 NULL_KEY = "null_key"
 
 
@@ -15,17 +15,10 @@ class InvalidInputError(ValueError):
     """Landed input holds a bad value and the caller asked for all or nothing."""
 
 
-def reject_reason(
-    *, bad_payload: Column, bad_time: Column, missing_service: Column, bad_amount: Column
-) -> Column:
-    """The first fault that applies to an item, or null for a valid one."""
-    return (
-        F.when(F.col("source_system").isNull(), MISSING_ACCOUNT)
-        .when(bad_payload, BAD_PAYLOAD)
-        .when(bad_time, BAD_TIME)
-        .when(missing_service, MISSING_SERVICE)
-        .when(bad_amount, BAD_AMOUNT)
-    )
+def reject_reason(**faults: Column) -> Column:
+    """The first reason whose condition holds, or null for a valid item. Every item needs an account."""
+    faults["missing_account"] = F.isnull("source_system")
+    return F.coalesce(*(F.when(faults[reason], reason) for reason in sorted(faults, key=REJECT_REASONS.index)))
 
 
 def unreadable(text: Column, value: Column) -> Column:
@@ -35,9 +28,9 @@ def unreadable(text: Column, value: Column) -> Column:
 
 def valid_only(items: DataFrame) -> DataFrame:
     """The parsed items that have no reject reason."""
-    return items.where(F.col("reason").isNull()).drop("reason", "payload")
+    return items.where(F.col("reason").isNull()).drop("reason", "rejects", "payload")
 
 
 def rejected_only(items: DataFrame) -> DataFrame:
-    """The parsed items that have a reject reason."""
-    return items.where(F.col("reason").isNotNull())
+    """The rejects among the parsed items of a landing, as quarantine rows."""
+    return items.where(F.isnotnull("reason")).select(*DELIVERY_KEY, "record_id", "reason", "rejects", "payload")

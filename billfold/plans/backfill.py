@@ -36,7 +36,7 @@ def backfill_gcp(landing: Landing, zones: Zones, run_time: datetime, delivered:
         return
     lines = zones.gcp_lines.read()
     outcome = replay_weekly_loads(lines, first_week).withColumns(
-        {"created_at": start_of_day("first_week"), "provider": F.lit(GCP), "revision": F.lit(pending[-1])}
+        {"inserted_at": start_of_day("first_week"), "provider": F.lit(GCP), "revision": F.lit(pending[-1])}
     )
     zones.clean.replace_partitions(upsert(zones.clean.read_partitions_of(lines), outcome, run_time))
     other_work_pending = ADOPTED_BATCH in pending or zones.raw.has_partition(pending, "provider", AWS)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from billfold.domain import CLEAN_KEY, PROVIDERS, GcpMode
 from billfold.functions.dates import DateRange
 from billfold.functions.money import TOTAL, total
-from billfold.operators.joins import union_all
+from billfold.operators.relations import union_all
 from billfold.plans import steps
 from billfold.plans.maintenance import finish_compaction
-from billfold.quality.landed import require_valid
+from billfold.quality.landed import require_valid, require_widths
 from billfold.reports.dashboard import top_services_by_day
 from billfold.sources.landing import Landing, read_all
 from billfold.sources.zones import Zones
@@ -38,6 +38,7 @@ def load_landed(
     mode: GcpMode = GcpMode.PICK_ONE,
     through: Stage = Stage.CLEAN,
     strict: bool = False,
+    strict_widths: bool = False,
 ) -> None:
     """Load landed bills into the zones. Running it again, or after a stop, adds nothing twice.
 
@@ -51,12 +52,15 @@ def load_landed(
         mode: How GCP lines become daily costs.
         through: The last zone to write.
         strict: Raise `InvalidInputError` before writing anything, where bad input would be quarantined.
+        strict_widths: Raise it for text beyond `COLUMN_WIDTHS`. The zones themselves hold any length.
     """
     deliveries = read_all(landing, providers, run_date)
     if accounts is not None:
         deliveries = deliveries.where(F.col("source_system").isin(list(accounts)))
     if strict:
         require_valid(deliveries)
+    if strict_widths:
+        require_widths(deliveries)
     load(deliveries, zones, run_time, mode=mode, through=through)
 
 

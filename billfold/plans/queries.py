@@ -13,7 +13,8 @@ from billfold.defaults import AS_OF, RESTATED_FROM, RUN_DATE, RUN_TIME
 from billfold.domain import AWS, CLEAN_KEY, COST_COLUMNS, GCP, PROVIDERS, VERSION_COLUMNS, GcpMode
 from billfold.functions.dates import DateRange, instant, utc_day
 from billfold.functions.money import as_doubles
-from billfold.operators.joins import union_all
+from billfold.operators.aws import valid_groups
+from billfold.operators.relations import union_all
 from billfold.operators.upsert import UNTOUCHED, action_of_run
 from billfold.operators.versions import keyed
 from billfold.plans import exports, loads, maintenance
@@ -23,7 +24,7 @@ from billfold.plans.loads import Stage
 from billfold.quality.feeds import stored_files, stored_payloads
 from billfold.session import materialized, scratch_dir
 from billfold.sources.landing import LandingFolder, LandingTables, StoredFetches, export_shards, file_day_of
-from billfold.sources.tables import CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_LINE_ITEMS, RAW_DATA
+from billfold.sources.tables import AWS_LINE_ITEMS, CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_LINE_ITEMS, RAW_DATA
 from billfold.sources.zones import Zones
 
 
@@ -178,6 +179,13 @@ def gcp_export_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(exports.exported_totals(landing))
 
 
+def aws_report_write(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
+    """The daily costs that the AWS load reads from the response files that line items are written to."""
+    landing = LandingFolder(spark, scratch_dir(spark, "landing"))
+    exports.export_aws_responses(AWS_LINE_ITEMS.read(spark, data_dir), landing, run_date, RUN_TIME)
+    return as_doubles(valid_groups(landing.read(AWS)).select(*CLEAN_KEY, "end_date", "amount"))
+
+
 def _clean_after_load(
     spark: SparkSession, data_dir: str, provider: str, mode: GcpMode = GcpMode.PICK_ONE
 ) -> DataFrame:

@@ -1,0 +1,4 @@
+-- uses: month_to_date_costs
+SELECT start_date, resource_group, source_system, region, end_date, amount
+FROM month_to_date_costs
+WHERE resource_group IS NOT NULL

@@ -8,18 +8,18 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.domain import AWS, CLEAN_KEY, DELIVERY_KEY, GCP, GcpMode
 from billfold.functions.dates import month_of, utc_day
 from billfold.functions.json_text import is_blank
 from billfold.operators import aws, gcp
-from billfold.operators.joins import broadcast_if_small, join_null_safe, union_all
+from billfold.operators.relations import broadcast_if_small, join_null_safe, union_all
 from billfold.operators.upsert import upsert
-from billfold.operators.validation import valid_only
-from billfold.operators.versions import TIE_BREAK, keyed, lowest_first
-from billfold.session import cached, task_count
+from billfold.operators.validation import rejected_only, valid_only
+from billfold.operators.versions import TIE_BREAK, keyed
+from billfold.session import cached
 from billfold.sources.landing import from_provider
 from billfold.sources.storage import BatchTable, in_partitions_of
 from billfold.sources.zones import ADOPTED_BATCH, Zones, stamped
@@ -41,9 +41,7 @@ def land(deliveries: DataFrame, zones: Zones, run_time: datetime) -> None:
         if rows.isEmpty():
             return
     batch = max(zones.raw.last_batch(), zones.conform.last_batch(), ADOPTED_BATCH) + 1
-    # Landed files are many and small; without this, the raw zone's would be too.
-    gathered = rows.coalesce(task_count(rows.sparkSession))
-    zones.raw.write(stamped(gathered, batch, run_time), batch, rebalance=False)
+    zones.raw.write(stamped(rows, batch, run_time), batch, rebalance=False)
 
 
 def conform(zones: Zones, run_time: datetime, mode: GcpMode) -> None:
@@ -70,13 +68,12 @@ def derive_daily_costs(
 
     with ExitStack() as caches:
         if zones.raw.has_partition(raw_batches, "provider", AWS):
-            pages = from_provider(raw, AWS)
-            groups = caches.enter_context(cached(aws.parse_pages(pages)))
-            rejects.append(aws.rejects(groups, pages))
+            groups = caches.enter_context(cached(aws.parse_pages(from_provider(raw, AWS))))
+            rejects.append(rejected_only(groups))
             versions.append(valid_only(groups).withColumnRenamed("delivered_at", "version_at"))
         if zones.raw.has_partition(raw_batches, "provider", GCP):
             lines = caches.enter_context(cached(gcp.parse_lines(from_provider(raw, GCP))))
-            rejects.append(gcp.rejects(lines))
+            rejects.append(rejected_only(lines))
             dated = valid_only(lines).withColumn("start_date", utc_day("usage_start"))
             store(zones.gcp_lines, with_month(dated), batch)
             sums = gcp.daily_costs(_with_history(zones.gcp_lines, [batch]), mode)
@@ -112,11 +109,11 @@ def version_order() -> Column:
 
 def winning_versions(versions: DataFrame) -> DataFrame:
     """One conform version per clean key: AWS before GCP before adopted rows, and then the newest."""
-    ranked = keyed(versions).withColumn("age", -version_order())
-    values = ("provider", *TIE_BREAK, "version_at", "revision", "line_count")
-    winner = F.min(lowest_first("provider", "age", *values[1:])).alias("winner")
-    winners = ranked.groupBy(*CLEAN_KEY).agg(winner)
-    return winners.select(*CLEAN_KEY, *(f"winner.{name}" for name in values))
+    order = (F.asc_nulls_last("provider"), version_order().desc(), *map(F.asc_nulls_last, TIE_BREAK))
+    place = F.row_number().over(Window.partitionBy(*CLEAN_KEY).orderBy(*order))
+    # Spark applies this filter within each task too, so only one version of a hot key leaves a task.
+    winners = keyed(versions).withColumn("place", place).where(F.col("place") == 1)
+    return winners.select(*CLEAN_KEY, *TIE_BREAK, "provider", "version_at", "revision", "line_count")
 
 
 def with_month(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from billfold.domain import DELIVERY_KEY
 from billfold.functions.dates import hours_between, utc_day
-from billfold.operators.joins import with_group_totals
+from billfold.operators.relations import with_group_totals
 
 _FEED_KEY = ("provider", "source_system")
 _DIGEST_PARTS = 4

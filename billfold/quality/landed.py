@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billfold.domain import AWS, COLUMN_WIDTHS, DELIVERY_KEY, GCP
 from billfold.functions.json_text import allow_repeated_fields, parse_value, with_value
 from billfold.operators import aws, gcp
-from billfold.operators.joins import overall, union_all
+from billfold.operators.relations import overall, union_all
 from billfold.operators.validation import InvalidInputError, rejected_only, valid_only
 from billfold.session import cached, materialized
 from billfold.sources.landing import from_provider
@@ -15,14 +15,18 @@ from billfold.sources.storage import publish
 
 def rejected_input(deliveries: DataFrame) -> DataFrame:
     """What the loads cannot use: one row per record and reason, with its count and original payload."""
-    pages, lines = from_provider(deliveries, AWS), from_provider(deliveries, GCP)
-    return aws.rejects(aws.parse_pages(pages), pages).unionByName(gcp.rejects(gcp.parse_lines(lines)))
+    return union_all(map(rejected_only, _parse_both(deliveries)))
 
 
 def require_valid(deliveries: DataFrame) -> None:
     """Raise `InvalidInputError` if any page, group or line would be rejected."""
-    items = union_all(parsed.select(*DELIVERY_KEY, "reason") for parsed in _parse_both(deliveries))
-    _raise_on_reject(items)
+    _raise_on_any(rejected_input(deliveries))
+
+
+def require_widths(deliveries: DataFrame) -> None:
+    """Raise `InvalidInputError` if any value is too long for its column's declared width."""
+    if found := overlong_values(deliveries).first():
+        raise InvalidInputError(f"{found.value!r} of {found.source_system} is too long for {found.column_name}")
 
 
 def gate_deliveries(deliveries: DataFrame, folder: str, *, fail: bool = False) -> DataFrame:
@@ -31,19 +35,18 @@ def gate_deliveries(deliveries: DataFrame, folder: str, *, fail: bool = False) -
     Writes `verdicts`, with the reasons for each refusal, and the typed items of the accepted deliveries as
     `aws_groups` and `gcp_lines`. With `fail`, a refusal raises `InvalidInputError` and nothing is written.
     """
-    parsed_groups, parsed_lines = _parse_both(deliveries.select(*DELIVERY_KEY, "payload"))
+    parsed_groups, parsed_lines = _parse_both(deliveries)
     with cached(parsed_groups) as groups, cached(parsed_lines) as lines:
-        is_valid = F.isnull("reason").alias("is_valid")
-        items = union_all(parsed.select(*DELIVERY_KEY, "reason", is_valid) for parsed in (groups, lines))
+        items = union_all([groups, lines]).withColumn("is_valid", F.isnull("reason"))
         if fail:
-            _raise_on_reject(items)
+            _raise_on_any(rejected_only(items))
         # The landed rows take part as well, so that a delivery without any item gets a verdict.
         verdicts = (
             union_all([items, deliveries.select(*DELIVERY_KEY)])
             .groupBy(*DELIVERY_KEY)
             .agg(
                 F.count_if("is_valid").alias("valid_items"),
-                F.count("reason").alias("invalid_items"),
+                F.zeroifnull(F.sum("rejects")).alias("invalid_items"),
                 (F.count("reason") == 0).alias("accepted"),
                 F.sort_array(F.collect_set("reason")).alias("reasons"),
             )
@@ -72,12 +75,11 @@ def overlong_values(deliveries: DataFrame) -> DataFrame:
 def field_profile(lines: DataFrame) -> DataFrame:
     """How often, where and when each top-level field occurs with each JSON type, in all object payloads."""
     allow_repeated_fields(lines.sparkSession)
-    objects = with_value(lines, "fields", parse_value(F.col("payload"), "map<string,variant>"))
-    entries = objects.where(F.isnotnull("fields")).select(
-        "source_system", "delivered_at", F.posexplode_outer("fields").alias("position", "field", "value")
-    )
+    objects = with_value(lines, "line", parse_value(F.col("payload"))).where(_is_object(F.col("line")))
+    fields = lines.sparkSession.tvf.variant_explode_outer(F.col("line").outer())
+    entries = objects.lateralJoin(fields).withColumnRenamed("key", "field")
     # Each object has exactly one entry at position 0 or, if it is empty, at none. These count the objects.
-    opens_object = F.coalesce("position", F.lit(0)) == 0
+    opens_object = F.zeroifnull("pos") == 0
     accounts = entries.groupBy("field", _json_type(F.col("value")).alias("json_type"), "source_system").agg(
         F.count("*").alias("line_count"),
         F.count_if(opens_object).alias("objects"),
@@ -103,8 +105,8 @@ def _parse_both(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return aws.parse_pages(from_provider(deliveries, AWS)), gcp.parse_lines(from_provider(deliveries, GCP))
 
 
-def _raise_on_reject(items: DataFrame) -> None:
-    count, first = rejected_only(items).agg(F.count("*"), F.min(F.struct(*DELIVERY_KEY, "reason"))).first()
+def _raise_on_any(rejects: DataFrame) -> None:
+    count, first = rejects.agg(F.sum("rejects"), F.min(F.struct(*DELIVERY_KEY, "reason"))).first()
     if count:
         raise InvalidInputError(
             f"{count} invalid item(s), such as {first.reason} in the {first.provider} delivery"
@@ -112,13 +114,15 @@ def _raise_on_reject(items: DataFrame) -> None:
         )
 
 
+def _is_object(value: Column) -> Column:
+    return value.try_cast("struct<>").isNotNull()
+
+
 def _json_type(value: Column) -> Column:
-    sql_type = F.schema_of_variant(value)
+    """Objects and arrays are told by a cast, which is much cheaper than working out their whole schema."""
+    scalar_types = F.create_map(*map(F.lit, ("VOID", "null", "STRING", "string", "BOOLEAN", "boolean")))
     return (
-        F.when(F.is_variant_null(value), "null")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type == "STRING", "string")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .otherwise("number")
+        F.when(_is_object(value), "object")
+        .when(value.try_cast("array<variant>").isNotNull(), "array")
+        .otherwise(F.coalesce(F.try_element_at(scalar_types, F.schema_of_variant(value)), F.lit("number")))
     )

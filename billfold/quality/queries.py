@@ -11,7 +11,13 @@ from billfold.quality import feeds, landed, restatements, stored
 from billfold.session import scratch_dir
 from billfold.sources.landing import LandingTables, read_all
 from billfold.sources.storage import publish
-from billfold.sources.tables import AWS_COST_REPORTS, CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_EXPORT_LINES
+from billfold.sources.tables import (
+    AWS_COST_REPORTS,
+    AWS_LINE_ITEMS,
+    CLEAN_SPENDINGS,
+    CONFORM_SPENDINGS,
+    GCP_EXPORT_LINES,
+)
 
 
 def invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +59,11 @@ def gcp_spend_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(restatements.gcp_spend_loss(lines))
 
 
+def aws_unfetched_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much AWS spend month-to-date fetching never brings in, and why."""
+    return as_doubles(restatements.aws_unfetched_spend(AWS_LINE_ITEMS.read(spark, data_dir)))
+
+
 def aws_restatement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much AWS daily amounts still move at each age."""
     groups = aws.valid_groups(AWS_COST_REPORTS.read_spread(spark, data_dir))

@@ -1,14 +1,15 @@
 """Audits of what restated and competing amounts do to reported spend."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billfold.domain import CLEAN_KEY
-from billfold.functions.dates import instant, month_of, utc_day
-from billfold.functions.money import total, total_or_zero
+from billfold.domain import CLEAN_KEY, FETCH_HOUR
+from billfold.functions.dates import instant, month_of, start_of_day, utc_day
+from billfold.functions.money import ratio, total, total_or_zero
 from billfold.operators import gcp
+from billfold.operators.line_items import distinct_items
 from billfold.operators.versions import (
     TIE_BREAK,
     amount_per_instant,
@@ -40,6 +41,29 @@ def gcp_spend_loss(lines: DataFrame) -> DataFrame:
     return months.withColumn("lost", F.col("billed") - F.col("in_clean"))
 
 
+def aws_unfetched_spend(aws_items: DataFrame, fetch_hour: int = FETCH_HOUR) -> DataFrame:
+    """Per account and month: the AWS spend that month-to-date fetching never brings in.
+
+    A run asks for its month up to the day before, so the run on a month's last day is the last to ask for
+    that month. It misses that day itself, and whatever is issued for earlier days after it has fetched.
+    """
+    cost, day = F.col("blended_cost"), utc_day("usage_start")
+    last_fetch = start_of_day(F.last_day(day)) + F.lit(timedelta(hours=fetch_hour))
+    missed = F.when(day == F.last_day(day), "on_last_day").when(F.col("issued_at") > last_fetch, "issued_late")
+    billed = aws_items.where(F.isnotnull("usage_start")).withColumns({"month": month_of(day), "missed": missed})
+    months = (
+        distinct_items(billed, "source_system", "month", "missed", "blended_cost")
+        .groupBy("source_system", "month")
+        .agg(
+            total_or_zero(cost).alias("billed"),
+            total_or_zero(F.when(F.col("missed") == "on_last_day", cost)).alias("on_last_day"),
+            total_or_zero(F.when(F.col("missed") == "issued_late", cost)).alias("issued_late"),
+        )
+    )
+    unfetched = F.col("on_last_day") + F.col("issued_late")
+    return months.withColumns({"unfetched": unfetched, "unfetched_share": ratio(unfetched, F.col("billed"))})
+
+
 def drift_by_age(groups: DataFrame) -> DataFrame:
     """How often and how far AWS amounts still move at each age in days, per account."""
     versions = amount_per_instant(groups.where(F.isnotnull("amount")), "delivered_at", _AWS_TIE_BREAK)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billfold.domain import CLEAN_KEY
 from billfold.functions.dates import by_calendar_day
 from billfold.functions.money import or_zero
-from billfold.operators.joins import overall
+from billfold.operators.relations import overall
 from billfold.operators.validation import NULL_KEY
 from billfold.operators.versions import has_clean_key, latest_costs, with_default_region
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billfold.functions.ledger import TEAM_LABEL, label, usage_month
 from billfold.functions.money import or_zero, ratio, total, total_or_zero
 from billfold.operators.components import connected_components
-from billfold.operators.joins import with_group_totals
+from billfold.operators.relations import with_group_totals
 from billfold.session import materialized
 
 _BILL_KEY = ("source_system", "month", "currency")

@@ -7,9 +7,9 @@ from billfold.domain import AWS, GCP
 from billfold.functions.dates import MICROS_PER_DAY, utc_day
 from billfold.functions.ledger import is_positive_finite
 from billfold.functions.money import TOTAL, prorate, total, total_or_zero
-from billfold.operators.joins import union_all
 from billfold.operators.line_items import distinct_items
 from billfold.operators.ordered import OrderedGroups, nearest
+from billfold.operators.relations import union_all
 from billfold.session import materialized
 
 _QUOTE_KEY = ["currency", "usage_start_time"]

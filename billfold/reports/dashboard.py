@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from billfold.domain import PANEL_ROWS, SERVICE_KEY, TOP_SERVICES
 from billfold.functions.dates import DateRange
 from billfold.functions.money import ratio, total
-from billfold.operators.joins import overall, union_all
+from billfold.operators.relations import overall, union_all
 from billfold.sources.storage import publish
 from billfold.sources.zones import within
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from billfold.domain import RANGE_DAYS, RED_THRESHOLD
 from billfold.functions.dates import DateRange, by_calendar_day, hours_between, month_of, utc_day
 from billfold.functions.money import ratio, total
-from billfold.operators.joins import overall
 from billfold.operators.line_items import distinct_items
+from billfold.operators.relations import overall
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB per account and day.
 _SKETCH_BITS = 14

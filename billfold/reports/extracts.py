@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billfold.domain import CLEAN_KEY, SERIES_KEY
+from billfold.domain import COST_COLUMNS, SERIES_KEY
 from billfold.functions.dates import DateRange, month_of
 from billfold.functions.money import total
+from billfold.operators.relations import subsets_of
+from billfold.sources.storage import publish
 from billfold.sources.zones import within
 
 _CSV_OPTIONS = {
@@ -24,10 +26,7 @@ def write_account_extract(
 ) -> DataFrame:
     """Write one account's daily costs for a range of days to `path`, and return them as written."""
     rows = within(clean, days).where(F.col("source_system") == account)
-    rows = rows.select(*CLEAN_KEY, "end_date", "tags", "amount")
-    options = EXTRACT_FORMATS[file_format]
-    rows.write.save(path, file_format, "overwrite", **options)
-    return clean.sparkSession.read.load(path, file_format, rows.schema, **options)
+    return publish(rows.select(*COST_COLUMNS), path, file_format, **EXTRACT_FORMATS[file_format])
 
 
 def drill_down_cube(clean: DataFrame) -> DataFrame:
@@ -42,11 +41,8 @@ def drill_down_cube(clean: DataFrame) -> DataFrame:
     series_months = clean.groupBy(*SERIES_KEY, month_of("start_date").alias("month")).agg(
         total("amount").alias("amount"), F.count("*").alias("row_count"), F.bit_or(day_bit).alias("days")
     )
-    subsets = [
-        [name for place, name in enumerate(SERIES_KEY) if subset >> place & 1]
-        for subset in range(2 ** len(SERIES_KEY))
-    ]
-    months = series_months.groupingSets([[*names, "month"] for names in subsets], *SERIES_KEY, "month").agg(
+    groupings = [[*names, "month"] for names in subsets_of(SERIES_KEY)]
+    months = series_months.groupingSets(groupings, *SERIES_KEY, "month").agg(
         F.grouping_id().alias("subset"), *sums, F.bit_count(F.bit_or("days")).alias("active_days")
     )
     slice_key = ["subset", *SERIES_KEY]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billfold.functions.dates import in_previous_month
 from billfold.functions.ledger import credit_amount, is_positive_finite, usage_month
 from billfold.functions.money import ratio, total, total_or_zero
-from billfold.operators.joins import join_null_safe
+from billfold.operators.relations import join_null_safe
 
 
 def invoice_totals(ledger: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from billfold.domain import RANGE_DAYS, RED_THRESHOLD, SERIES_KEY, SERVICE_KEY, TOP_SERVICES
 from billfold.functions.dates import DateRange, by_calendar_day, in_previous_month, month_of
 from billfold.functions.money import TOTAL, ratio, total, total_or_zero
-from billfold.operators.joins import overall
+from billfold.operators.relations import overall
 from billfold.sources.zones import within
 
 

@@ -20,7 +20,7 @@ from billfold.domain import AWS, GCP, PROVIDERS
 from billfold.functions.dates import utc_day
 from billfold.functions.json_text import is_blank
 from billfold.operators.fetches import looks_like_array, split_fetches
-from billfold.operators.joins import union_all
+from billfold.operators.relations import union_all
 from billfold.session import task_count
 from billfold.sources import layout
 from billfold.sources.folders import Folder
@@ -59,6 +59,11 @@ def from_provider(deliveries: DataFrame, provider: str) -> DataFrame:
     return deliveries.where(F.col("provider") == provider)
 
 
+def in_fewer_tasks(files: DataFrame) -> DataFrame:
+    """Landed files are many and small. Read by few tasks, they do not turn into as many small raw files."""
+    return files.coalesce(task_count(files.sparkSession))
+
+
 def file_day_of(provider: str, run_date: date) -> str:
     """The file day that a run picks up: AWS answers on the day, GCP has exported the day before."""
     return f"{run_date - timedelta(1) if provider == GCP else run_date:%Y%m%d}"
@@ -101,7 +106,8 @@ class LandingFolder:
             files = reader.text(folder.path, wholetext=provider == AWS)
             # Without any file, Spark would not know the folder levels as columns.
             if not files.select("value").isEmpty():
-                return _from_files(files, provider).withColumn("record_id", F.monotonically_increasing_id())
+                numbered = _from_files(files, provider).withColumn("record_id", F.monotonically_increasing_id())
+                return in_fewer_tasks(numbered)
         return no_rows(self.spark, _DELIVERY_SCHEMA)
 
     def stream(self, provider: str, max_files: int | None = None) -> DataFrame:

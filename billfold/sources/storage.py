@@ -18,6 +18,8 @@ from billfold.sources.folders import Folder
 NO_BATCH = -1
 
 _COMPLETE = "_COMPLETE"
+# Groups of accounts that may be written side by side even where a partition would fit into one task.
+_WRITE_LANES = 8
 
 
 def no_rows(spark: SparkSession, columns: str) -> DataFrame:
@@ -26,10 +28,11 @@ def no_rows(spark: SparkSession, columns: str) -> DataFrame:
     return spark.range(0).select(row).select("row.*").limit(0)
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as the table at `path`, replacing its last contents, and read them back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def publish(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> DataFrame:
+    """Write `rows` as the table at `path`, in place of its last version, and read them back."""
+    spark = rows.sparkSession
+    rows.write.save(_table_path(Folder(spark, path)), file_format, "overwrite", **options)
+    return spark.read.load(path, file_format, rows.schema, **options)
 
 
 def in_partitions_of(rows: DataFrame, partition_columns: Sequence[str]) -> Column:
@@ -41,6 +44,15 @@ def in_partitions_of(rows: DataFrame, partition_columns: Sequence[str]) -> Colum
     return label.isin([row[0] for row in rows.select(*partition_columns).distinct().select(label).collect()])
 
 
+def _table_path(folder: Folder) -> str:
+    """The path of a folder that is safe to overwrite: one that holds nothing but a table written by Spark."""
+    if not (folder / "_SUCCESS").exists():
+        strangers = [name for name in folder.find("[!_.]*") if not name.startswith("part-") and "=" not in name]
+        if strangers:
+            raise FileExistsError(f"{folder.path} holds {strangers[0]}, which is not part of a table.")
+    return folder.path
+
+
 @dataclass(frozen=True)
 class _Table:
     folder: Folder
@@ -68,8 +80,9 @@ class _Table:
     def _writer(self, rows: DataFrame, *, rebalance: bool, overwrite: str) -> DataFrameWriter:
         rows = self._conformed(rows)
         if rebalance:
-            # Gathers each partition into few files, yet spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Gathers a small partition into one file, and splits a large one or a hot account as needed.
+            in_lanes = rows.withColumn("lane", F.pmod(F.xxhash64("source_system"), _WRITE_LANES))
+            rows = in_lanes.hint("rebalance", *self.partition_by, "lane").drop("lane")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
         return writer.partitionBy(*self.partition_by)
 
@@ -113,7 +126,7 @@ class BatchTable(_Table):
         """Make `rows`, which must not be read from this table, its only batch."""
         whole = _Table(self.folder, f"{self.columns}, batch bigint", ("batch", *self.partition_by))
         numbered = rows.withColumn("batch", F.lit(batch))
-        whole._writer(numbered, rebalance=rebalance, overwrite="static").parquet(self.folder.path)
+        whole._writer(numbered, rebalance=rebalance, overwrite="static").parquet(_table_path(self.folder))
         self._batch(batch).mark(_COMPLETE)
 
     def _batch(self, number: int) -> Folder:
@@ -150,4 +163,4 @@ class PartitionedTable(_Table, ABC):
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole contents."""
-        self._writer(self.placed(rows), rebalance=True, overwrite="static").parquet(self.folder.path)
+        self._writer(self.placed(rows), rebalance=True, overwrite="static").parquet(_table_path(self.folder))

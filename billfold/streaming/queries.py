@@ -71,5 +71,5 @@ def stream_resource_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_after_stream(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     landing, zones = landed_files(spark, data_dir, [provider]), scratch_zones(spark)
-    refresh.follow_landing(landing, provider, zones, scratch_dir(spark, "checkpoint")).awaitTermination()
+    refresh.follow_landing(landing, zones, scratch_dir(spark, "stream"), providers=[provider]).awaitTermination()
     return zones.clean.read()

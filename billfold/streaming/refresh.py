@@ -1,21 +1,22 @@
 """Streams that keep the zones, and the panel that reads them, current."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billfold.domain import CLEAN_KEY, GcpMode
+from billfold.domain import CLEAN_KEY, PROVIDERS, GcpMode
 from billfold.functions.money import TOTAL, total
-from billfold.operators.joins import union_all
+from billfold.operators.relations import union_all
 from billfold.operators.upsert import upsert
 from billfold.operators.versions import keyed, keyless_versions, latest_costs
 from billfold.plans.loads import load
 from billfold.plans.maintenance import as_versions
 from billfold.session import cached
 from billfold.sources.folders import Folder
-from billfold.sources.landing import LandingFolder
+from billfold.sources.landing import LandingFolder, in_fewer_tasks
 from billfold.sources.storage import in_partitions_of
 from billfold.sources.zones import Zones
 from billfold.streaming.sinks import WITHDRAWN, LiveTable, start_stream, with_schedule
@@ -23,23 +24,25 @@ from billfold.streaming.sinks import WITHDRAWN, LiveTable, start_stream, with_sc
 
 def follow_landing(
     landing: LandingFolder,
-    provider: str,
     zones: Zones,
     checkpoint_dir: str,
     *,
+    providers: Sequence[str] = PROVIDERS,
     max_files: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Load a provider's files as they land, with the steps of the batch load. The zones are the only state.
+    """Load files as they land, with the steps of the batch load. The zones are the only state.
 
     GCP lines are summed losslessly, and a key whose lines were all replaced leaves the clean zone: if it
     stayed, the table would depend on the order in which files arrive.
     """
 
-    def apply(deliveries: DataFrame, _batch: int) -> None:
+    def apply(files: DataFrame, _batch: int) -> None:
+        deliveries = in_fewer_tasks(files)
         load(deliveries, zones, datetime.now(UTC), mode=GcpMode.LOSSLESS, drop_replaced_gcp_keys=True)
 
-    return start_stream(landing.stream(provider, max_files), apply, checkpoint_dir, interval)
+    arrivals = union_all(landing.stream(provider, max_files) for provider in providers)
+    return start_stream(arrivals, apply, checkpoint_dir, interval)
 
 
 def follow_conform(

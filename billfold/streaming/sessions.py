@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billfold.functions.dates import utc_day, week_of
 from billfold.functions.money import TOTAL, total_or_zero
-from billfold.operators.joins import union_all
 from billfold.operators.ordered import OrderedGroups, greatest
+from billfold.operators.relations import union_all
 from billfold.session import cached
 from billfold.sources.folders import Folder
 from billfold.sources.storage import BatchTable
@@ -62,7 +62,8 @@ def follow_resource_sessions(aws_items: DataFrame, folder: str, *, interval: str
             # Adding items to sessions must not happen twice, so the outcome is written down before it is
             # applied, and a replay applies what was written.
             if planned.batches() != [batch]:
-                planned.replace_all(_changes(table.current(F.col("week") >= F.lit(first_week)), pieces), batch)
+                stored = table.current(F.col("week") >= F.lit(first_week))
+                planned.replace_all(_changes(stored, pieces), batch, rebalance=False)
         table.upsert(planned.read())
 
     usage = aws_items.where(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from billfold.functions.dates import week_of
-from billfold.operators.joins import join_null_safe, union_all
+from billfold.operators.relations import join_null_safe, union_all
 from billfold.sources.folders import Folder
 from billfold.sources.storage import PartitionedTable
 

@@ -6,15 +6,16 @@ before they reach the state store, so a large account does not hold up a micro-b
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billfold.domain import RED_THRESHOLD
 from billfold.functions.dates import hours_between, utc_day
 from billfold.functions.ledger import credit_amount
-from billfold.functions.money import TOTAL, total, total_or_zero
-from billfold.operators.joins import join_null_safe
+from billfold.functions.money import TOTAL, or_zero, total, total_or_zero
+from billfold.operators.ordered import OrderedGroups, sum_of
+from billfold.operators.relations import join_null_safe
 from billfold.session import cached
 from billfold.sources.folders import Folder
 from billfold.streaming.sinks import WITHDRAWN, LiveTable, start_stream
@@ -135,10 +136,12 @@ def follow_threshold_alerts(
 
 def threshold_crossings(instants: DataFrame, threshold: int) -> DataFrame:
     """From one `cost` per start instant: when each day's running cost first reaches `threshold`, if ever."""
-    running = F.sum("cost").over(Window.partitionBy(*_ALERT_KEY).orderBy("usage_start"))
+    days = OrderedGroups.of(instants, _ALERT_KEY, ["usage_start"]).look_back(earlier=sum_of(F.col("cost")))
+    running = or_zero(F.col("earlier").cast(TOTAL)) + F.col("cost")
     crossing = F.min(F.when(F.col("running") >= threshold, F.struct("usage_start", "running")))
     return (
-        instants.withColumn("running", running)
+        days.rows()
+        .withColumn("running", running)
         .groupBy(*_ALERT_KEY)
         .agg(
             crossing["usage_start"].alias("crossed_at"),

@@ -24,8 +24,8 @@ def test_from_landed_files_to_dashboard_and_extract(spark, landing, tmp_path):
     run(f"load --landing {landing.root} --run-date 2024-05-02 --mode lossless --run-time 2024-05-02T03:00")
     assert values(spark.read.parquet(f"{tmp_path}/mart"), "amount", "updated_at") == [(1, at(2, 3)), (6, at(2, 3))]
 
-    run(f"follow gcp --landing {landing.root} --checkpoint {tmp_path}/checkpoint")
-    for command in ("compact", "merge", "rebuild --mode lossless", f"backfill --landing {landing.root}"):
+    run(f"follow --landing {landing.root} --checkpoint {tmp_path}/checkpoint")
+    for command in ("compact", "merge", "rebuild", f"backfill --landing {landing.root}"):
         run(command)
     run(f"dashboard --output {tmp_path}/panels --as-of 2024-05-03")
     run(f"extract acme --output {tmp_path}/extract --between 2024-05-01 2024-05-01 --format csv")

@@ -96,6 +96,16 @@ def test_a_strict_load_fails_before_writing(landing, zones):
     assert not data_files(zones.raw)
 
 
+def test_long_text_loads_unless_widths_are_enforced(landing, zones):
+    land_lines(landing, 2, gcp_line(0, 1, "é" * 40))
+    land_lines(landing, 3, gcp_line(0, 1, "é" * 41))
+    load_landed(landing, zones, RUN_TIME, run_date=may(2), strict_widths=True, through=Stage.RAW)
+    with pytest.raises(InvalidInputError, match="too long for resource_group"):
+        load_landed(landing, zones, RUN_TIME, strict_widths=True)
+    load_landed(landing, zones, RUN_TIME)
+    assert zones.clean.read().count() == 2
+
+
 def test_an_old_delivery_that_lands_late_does_not_win(landing, zones):
     land_page(landing, 4, one_cost(3))
     load_landed(landing, zones, at(5))

@@ -6,15 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from billfold.domain import COST_COLUMNS, GCP, GcpMode
-from billfold.operators.versions import latest_costs
+from billfold.defaults import AS_OF
+from billfold.domain import CLEAN_KEY, COST_COLUMNS, GCP, GcpMode
+from billfold.functions.dates import DateRange
+from billfold.operators.line_items import aws_daily_costs
+from billfold.operators.versions import keyed, latest_costs
 from billfold.plans import maintenance
-from billfold.plans.exports import export_gcp_ledger
+from billfold.plans.exports import export_aws_responses, export_gcp_ledger
 from billfold.plans.loads import load_landed
 from billfold.plans.queries import gcp_export_write
 from billfold.sources.folders import Folder
 from billfold.sources.landing import export_shards
-from billfold.sources.tables import CONFORM_SPENDINGS, GCP_LINE_ITEMS
+from billfold.sources.tables import AWS_LINE_ITEMS, CONFORM_SPENDINGS, GCP_LINE_ITEMS
 from billfold.statements import statement
 from tests.building import (
     RUN_TIME,
@@ -130,3 +133,12 @@ def test_a_busy_day_is_sharded_and_found_by_the_next_run_even_when_exported_twic
     lines = values(export_shards(landing, may(2)), "payload", "shard")
     assert len(lines) == 90 and {shard for _, shard in lines} == {0, 1, 2}
     assert json.loads(lines[0][0]) == {"export_time": "2024-05-01T00:00:00.000000+00:00"}
+
+
+def test_paged_responses_made_from_line_items_load_to_their_daily_costs(spark, landing, zones, awkward_dir):
+    items = AWS_LINE_ITEMS.read(spark, awkward_dir)
+    export_aws_responses(items, landing, AS_OF, RUN_TIME, groups_per_page=5)
+    load_landed(landing, zones, RUN_TIME, run_date=AS_OF)
+    expected = keyed(aws_daily_costs(items, DateRange.month_before_run(AS_OF)))
+    assert values(keyed(zones.conform.read()), *CLEAN_KEY, "amount") == values(expected, *CLEAN_KEY, "amount")
+    assert zones.raw.read().where("source_system = 'gcloud'").count() > 3

@@ -37,7 +37,7 @@ def test_the_newest_version_wins_and_ties_go_to_the_lowest(spark):
 def test_an_upsert_changes_only_the_amount_and_stamp_of_a_match(spark, zones):
     adopt_clean(costs(spark, [cost(1, 1, tags="old"), cost(2, 2), cost(3, 3)]), zones)
     changes = [cost(1, 10, tags="new", end_date=may(9)), cost(2, None), cost(4, 4, tags="new")]
-    updates = as_versions(costs(spark, changes)).drop("created_at")
+    updates = as_versions(costs(spark, changes))
     merged = upsert(zones.clean.read(), updates, RUN_TIME)
     columns = ("start_date", "end_date", "tags", "amount", "previous_amount", "created_at", "updated_at")
     assert values(merged, *columns, "last_action") == [

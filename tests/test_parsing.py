@@ -41,10 +41,10 @@ def test_group_definitions_tell_which_key_is_the_service(spark):
 
 def test_an_element_of_another_type_does_not_spoil_its_neighbours(spark):
     page = aws_page(7, aws_day(1, aws_group("1"), 5, None, {"Keys": "Compute"}, aws_group("2")))
-    assert values(aws.parse_pages(payloads(spark, [page])), "amount", "reason") == [
-        (1, None),
-        (2, None),
-        *[(None, "missing_service")] * 3,
+    assert values(aws.parse_pages(payloads(spark, [page])), "amount", "reason", "rejects", "payload") == [
+        (1, None, None, None),
+        (2, None, None, None),
+        (None, "missing_service", 3, page),
     ]
 
 

@@ -71,6 +71,13 @@ def test_an_extract_keeps_odd_text(spark, tmp_path, file_format):
     assert values(written, *COST_COLUMNS) == values(costs(spark, mine), *COST_COLUMNS)
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        extracts.write_account_extract(costs(spark, []), "acme", DateRange(may(1), may(2)), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_shared_cost_without_a_paying_project_stays_unallocated(spark):
     def charge(account, project, amount):
         row = {"source_system": account, "usage_start_time": at(1), "cost": Decimal(amount)}

@@ -93,7 +93,7 @@ def test_files_of_one_delivery_may_land_apart(spark, awkward_dir, landing, zones
     deliveries, checkpoint = LandingTables(spark, awkward_dir).read(provider), str(tmp_path / "checkpoint")
     for wave in range(3):
         landing.put(deliveries.where(f"pmod(hash(source_system, delivered_at, file_name), 3) = {wave}"))
-        refresh.follow_landing(landing, provider, zones, checkpoint).awaitTermination()
+        refresh.follow_landing(landing, zones, checkpoint).awaitTermination()
         forget_last_commit(checkpoint)
     clean = as_doubles(zones.clean.read().select(*CLEAN_KEY, "amount", detail))
     assert_same_rows(clean, run_sql(statement(f"stream_{provider}_refresh"), awkward_dir))
@@ -102,7 +102,7 @@ def test_files_of_one_delivery_may_land_apart(spark, awkward_dir, landing, zones
 
 
 def test_a_running_stream_picks_up_files_in_a_folder_that_began_empty(landing, zones, tmp_path):
-    query = refresh.follow_landing(landing, GCP, zones, str(tmp_path / "checkpoint"), interval="1 second")
+    query = refresh.follow_landing(landing, zones, str(tmp_path / "checkpoint"), interval="1 second")
     try:
         query.processAllAvailable()
         land_lines(landing, 2, gcp_line(0, 1, region="south"))
