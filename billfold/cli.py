@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from billfold.catalog import QUERIES
 from billfold.domain import PANEL_ROWS, PROVIDERS, GcpMode
 from billfold.functions.dates import DateRange
+from billfold.operators.upsert import enforce_clean_key
 from billfold.plans import loads, maintenance
 from billfold.plans.backfill import backfill_gcp
 from billfold.reports.dashboard import refresh_dashboard
@@ -38,7 +39,7 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     zones, fetches = _zones(spark, args), StoredFetches(RAW_DATA.read(spark, args.data))
     maintenance.adopt_conform(CONFORM_SPENDINGS.read(spark, args.data), zones)
     loads.load_landed(fetches, zones, args.run_time, mode=args.mode, through=loads.Stage.CONFORM)
-    maintenance.adopt_clean(CLEAN_SPENDINGS.read(spark, args.data), zones)
+    maintenance.adopt_clean(enforce_clean_key(CLEAN_SPENDINGS.read(spark, args.data)), zones)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +100,8 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one account's daily costs of the last 30 days, or of other days."""
     days = DateRange(*args.between) if args.between else DateRange.trailing(args.as_of)
-    write_account_extract(_zones(spark, args).clean.read(), args.account, days, args.output, args.format)
+    rows = _zones(spark, args).clean.read_account(args.account)
+    write_account_extract(rows, args.account, days, args.output, args.format)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

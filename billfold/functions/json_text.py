@@ -22,7 +22,7 @@ _STRICT = {
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    return F.btrim(line, F.lit(" \t")) == ""
 
 
 def allow_repeated_fields(spark: SparkSession) -> None:

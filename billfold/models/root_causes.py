@@ -21,7 +21,7 @@ BASELINE_DAYS = 28
 _BILL_KEY = ("source_system", "currency")
 _SPIKE_KEY = (*_BILL_KEY, "spike_day")
 _SPIKE_VALUES = ("baseline_days", "day_cost", "baseline")
-_MIN_BASELINE_DAYS = 14
+_MIN_ACTIVE_DAYS = 10
 _MIN_DEVIATIONS = 3
 _MIN_RISE = 0.5
 
@@ -48,7 +48,7 @@ def explain_spikes(ledger: DataFrame, coverage: float = 0.8) -> DataFrame:
 def find_spikes(costs: DataFrame) -> DataFrame:
     """The days on which an account's `cost` is three deviations and half above its recent daily mean.
 
-    Days without charges count as zero, from the account's first day on.
+    Days without charges count as zero, from the account's first day on, but ten recent days must have some.
     """
     by_day = by_calendar_day("day", *_BILL_KEY)
     before, cost = by_day.rangeBetween(-BASELINE_DAYS, -1), F.col("day_cost")
@@ -59,6 +59,7 @@ def find_spikes(costs: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "baseline_days": days,
+                "active_days": F.count("*").over(before),
                 "baseline": F.try_divide(F.zeroifnull(F.sum(cost).over(before)), days),
                 "mean_square": F.try_divide(F.zeroifnull(F.sum(cost * cost).over(before)), days),
             }
@@ -67,7 +68,7 @@ def find_spikes(costs: DataFrame) -> DataFrame:
     baseline = F.col("baseline")
     deviation = F.sqrt(F.greatest(F.col("mean_square") - baseline * baseline, F.lit(0.0)))
     is_spike = cost - baseline > F.greatest(deviation * _MIN_DEVIATIONS, F.abs(baseline) * _MIN_RISE)
-    spikes = daily.where((F.col("baseline_days") >= _MIN_BASELINE_DAYS) & is_spike)
+    spikes = daily.where((F.col("active_days") >= _MIN_ACTIVE_DAYS) & is_spike)
     return spikes.select(*_BILL_KEY, F.col("day").alias("spike_day"), *_SPIKE_VALUES)
 
 

@@ -8,7 +8,7 @@ from billfold.functions.json_text import allow_repeated_fields, parse_value, wit
 
 def looks_like_array(payload: Column) -> Column:
     """Whether a payload opens a JSON array."""
-    return F.ltrim(payload, F.lit(" \t\r\n")).startswith("[")
+    return F.btrim(payload, F.lit(" \t\r\n")).startswith("[")
 
 
 def split_fetches(fetches: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ _DEFAULT_HOT_GROUP_ROWS = 500_000
 _SAMPLES_PER_HOT_GROUP = 200
 # A group that is not among this many largest holds under a thousandth of the rows, and is simply not sliced.
 _MOST_SLICED_GROUPS = 1_000
+# Slices are dealt to tasks by hash, which is only even if each task gets several.
+_SLICES_PER_TASK = 4
 _SLICE = "_slice"
 
 
@@ -67,7 +69,7 @@ def count_where(condition: Column) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and ordered within each group by `order`, which must not tie."""
+    """Rows grouped by `keys` and ordered within each group by `order`, nulls last, without ties."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -75,25 +77,29 @@ class OrderedGroups:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Find the hot groups of `rows` from a sample, and slice them."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame | None = None) -> Self:
+        """Find the hot groups of `rows` from a sample, and slice them.
+
+        If `rows` are an aggregate, pass what was aggregated as `source`: it can be sampled without a shuffle.
+        """
         group_hash = F.xxhash64(*keys)
-        hot_hashes = _hot_group_hashes(rows, group_hash)
+        hot_hashes = _hot_group_hashes(rows if source is None else source, group_hash)
         if not hot_hashes:
             return cls(keys, order, rows)
         is_hot = group_hash.isin(hot_hashes)
-        ranges = rows.where(is_hot).repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+        ascending = map(F.asc_nulls_last, [*keys, *order])
+        ranges = rows.where(is_hot).repartitionByRange(task_count(rows.sparkSession) * _SLICES_PER_TASK, *ascending)
         # Range bounds come from a sample, so slice numbers hold only once they are written down.
         sliced = materialized(ranges.withColumn(_SLICE, F.spark_partition_id()))
         return cls(keys, order, rows.where(~is_hot), sliced)
 
     def look_back(self, **folds: Fold) -> Self:
         """Add a column for each fold, taken over the rows before the current one."""
-        return self._scan(folds, F.asc)
+        return self._scan(folds, F.asc_nulls_last)
 
     def look_ahead(self, **folds: Fold) -> Self:
         """Add a column for each fold, taken over the rows after the current one."""
-        return self._scan(folds, F.desc)
+        return self._scan(folds, F.desc_nulls_first)
 
     def where(self, condition: Column) -> Self:
         """Keep the rows that meet a condition."""
@@ -119,7 +125,7 @@ class OrderedGroups:
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*order)
         scanned = _fold_passed_rows(self.sliced, folds, in_slice)
         carried = self._carried_values(folds, in_slice, direction(_SLICE))
-        # One row per hot group and slice: at most the sliced groups plus the shuffle partitions.
+        # One row per hot group and slice: at most the sliced groups plus the number of slices.
         joined = join_null_safe(scanned, F.broadcast(carried), [*self.keys, _SLICE])
         whole = {name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()}
         return replace(self, ordinary=ordinary, sliced=joined.withColumns(whole).drop("_carried"))

@@ -71,16 +71,13 @@ def latest_costs(conform: DataFrame) -> DataFrame:
     return latest.select(*CLEAN_KEY, *fields_of("winner", *TIE_BREAK, "updated_at"), "versions")
 
 
-def amount_per_instant(versions: DataFrame, stamp: str, tie_break: Sequence[str] = TIE_BREAK) -> DataFrame:
-    """One amount per clean key and `stamp`."""
-    winner = F.min(lowest_first(*tie_break))
-    return keyed(versions).groupBy(*CLEAN_KEY, stamp).agg(winner["amount"].alias("amount"))
-
-
 def version_history(conform: DataFrame) -> DataFrame:
     """Each amount that a daily cost has had, numbered, with the period during which it was current."""
+    versions = keyed(conform).select(*CLEAN_KEY, "updated_at", *TIE_BREAK, "id")
     history = (
-        OrderedGroups.of(amount_per_instant(conform, "updated_at"), CLEAN_KEY, ["updated_at"])
+        OrderedGroups.of(versions, CLEAN_KEY, ["updated_at", *TIE_BREAK, "id"])
+        .look_back(previous_at=nearest(F.col("updated_at")))
+        .where(~F.col("updated_at").eqNullSafe(F.col("previous_at")))
         .look_back(previous=nearest(F.struct("amount")))
         .where(differs_from(F.col("previous"), F.col("amount")))
         .look_back(earlier_versions=count_where(F.lit(True)))

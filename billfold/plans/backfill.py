@@ -10,6 +10,7 @@ from billfold.functions.dates import DateRange, start_of_day, utc_day, week_of
 from billfold.functions.money import total
 from billfold.operators import gcp
 from billfold.operators.upsert import upsert
+from billfold.operators.validation import valid_only
 from billfold.plans import steps
 from billfold.plans.loads import Stage, load
 from billfold.sources.landing import Landing
@@ -34,7 +35,7 @@ def backfill_gcp(landing: Landing, zones: Zones, run_time: datetime, delivered:
     pending = zones.conform.batches(after=zones.clean.last_merged())
     if not pending:
         return
-    lines = zones.gcp_lines.read()
+    lines = valid_only(zones.gcp_lines.read())
     outcome = replay_weekly_loads(lines, first_week).withColumns(
         {"inserted_at": start_of_day("first_week"), "provider": F.lit(GCP), "revision": F.lit(pending[-1])}
     )

@@ -60,7 +60,10 @@ def merge_versions(
 
 
 def rebuild_from_raw(zones: Zones, run_time: datetime, mode: GcpMode = GcpMode.LOSSLESS) -> None:
-    """Replace conform and clean, whatever state they are in, with what the raw zone alone yields."""
+    """Replace conform and clean, whatever state they are in, with what the raw zone alone yields.
+
+    If a rebuild is stopped, run it again before the next load.
+    """
     raw_batches = zones.raw.batches()
     if not raw_batches:
         raise ValueError("The raw zone has never been loaded, so there is nothing to rebuild from.")
@@ -90,7 +93,7 @@ def compact_conform(zones: Zones) -> DataFrame:
 def finish_compaction(zones: Zones) -> None:
     """Put compacted rows in the place of the conform zone, if a compaction has yet to do so."""
     if zones.compacted.batches() and not (zones.compacted.folder / _PUBLISHED).exists():
-        zones.conform.replace_all(zones.compacted.read(), zones.compacted.last_batch(), rebalance=False)
+        zones.conform.replace_all(zones.compacted.read(), zones.compacted.last_batch())
         zones.compacted.folder.mark(_PUBLISHED)
 
 

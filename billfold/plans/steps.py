@@ -21,7 +21,7 @@ from billfold.operators.validation import rejected_only, valid_only
 from billfold.operators.versions import TIE_BREAK, keyed
 from billfold.session import cached
 from billfold.sources.landing import from_provider
-from billfold.sources.storage import BatchTable, in_partitions_of
+from billfold.sources.storage import BatchTable
 from billfold.sources.zones import ADOPTED_BATCH, Zones, stamped
 
 _FILE_KEY = (*DELIVERY_KEY, "file_name")
@@ -35,13 +35,13 @@ def land(deliveries: DataFrame, zones: Zones, run_time: datetime) -> None:
     """
     payload = F.col("payload")
     has_content = F.when(F.col("provider") == GCP, ~is_blank(payload)).otherwise(payload != "")
-    rows = deliveries.drop("record_id").where(has_content).withColumn("delivery_day", utc_day("delivered_at"))
+    rows = deliveries.drop("record_id").withColumn("delivery_day", utc_day("delivered_at"))
     if zones.raw.batches():
         rows = _of_new_files(rows, zones.raw.read())
-        if rows.isEmpty():
+        if rows.where(has_content).isEmpty():
             return
     batch = max(zones.raw.last_batch(), zones.conform.last_batch(), ADOPTED_BATCH) + 1
-    zones.raw.write(stamped(rows, batch, run_time), batch, rebalance=False)
+    zones.raw.write(stamped(rows.where(has_content), run_time), batch)
 
 
 def conform(zones: Zones, run_time: datetime, mode: GcpMode) -> None:
@@ -72,15 +72,15 @@ def derive_daily_costs(
             rejects.append(rejected_only(groups))
             versions.append(valid_only(groups).withColumnRenamed("delivered_at", "version_at"))
         if zones.raw.has_partition(raw_batches, "provider", GCP):
-            lines = caches.enter_context(cached(gcp.parse_lines(from_provider(raw, GCP))))
-            rejects.append(rejected_only(lines))
-            dated = valid_only(lines).withColumn("start_date", utc_day("usage_start"))
-            store(zones.gcp_lines, with_month(dated), batch)
-            sums = gcp.daily_costs(_with_history(zones.gcp_lines, [batch]), mode)
+            lines = gcp.parse_lines(from_provider(raw, GCP))
+            day = F.when(F.isnull("reason"), utc_day("usage_start"))
+            store(zones.gcp_lines, with_month(lines.withColumn("start_date", day)), batch)
+            rejects.append(rejected_only(zones.gcp_lines.read([batch]).where(F.isnull("month"))))
+            sums = gcp.daily_costs(valid_only(_with_history(zones.gcp_lines, [batch])), mode)
             versions.append(sums.withColumns({"provider": F.lit(GCP), "revision": F.lit(batch)}))
         store(zones.quarantine, union_all(rejects), batch)
         # Written last: its completion is what tells the next run that this step is done.
-        store(zones.conform, stamped(with_month(union_all(versions)), batch, run_time), batch)
+        store(zones.conform, stamped(with_month(union_all(versions)), run_time), batch)
 
 
 def merge(zones: Zones, run_time: datetime, *, drop_replaced_gcp_keys: bool = False) -> None:
@@ -139,9 +139,13 @@ def _with_history(table: BatchTable, batches: Sequence[int], needs_history: Colu
     if not earlier_batches:
         return new
     condition = F.lit(True) if needs_history is None else needs_history
-    touched = new.where(condition)
-    earlier = table.read(earlier_batches).where(condition & in_partitions_of(touched, ["month"]))
-    return new.unionByName(earlier.join(touched.select(_ACCOUNT_DAY).distinct(), _ACCOUNT_DAY, "semi"))
+    touched = new.where(condition).select(_ACCOUNT_DAY).dropna().distinct()
+    accounts_by_day = dict(touched.groupBy("start_date").count().collect())
+    months = {day.replace(day=1) for day in accounts_by_day}
+    on_touched_days = F.col("month").isin(months) & F.col("start_date").isin(set(accounts_by_day))
+    earlier = table.read(earlier_batches).where(condition & on_touched_days)
+    sized = broadcast_if_small(touched, sum(accounts_by_day.values()))
+    return new.unionByName(earlier.join(sized, _ACCOUNT_DAY, "semi"))
 
 
 def _without_replaced_keys(clean_rows: DataFrame, new_versions: DataFrame) -> DataFrame:

@@ -10,14 +10,7 @@ from billfold.functions.dates import instant, month_of, start_of_day, utc_day
 from billfold.functions.money import ratio, total, total_or_zero
 from billfold.operators import gcp
 from billfold.operators.line_items import distinct_items
-from billfold.operators.versions import (
-    TIE_BREAK,
-    amount_per_instant,
-    fields_of,
-    keyed,
-    lowest_first,
-    newest_first,
-)
+from billfold.operators.versions import TIE_BREAK, fields_of, keyed, lowest_first, newest_first
 from billfold.session import materialized
 
 _AWS_TIE_BREAK = ("end_date", "amount")
@@ -66,7 +59,8 @@ def aws_unfetched_spend(aws_items: DataFrame, fetch_hour: int = FETCH_HOUR) -> D
 
 def drift_by_age(groups: DataFrame) -> DataFrame:
     """How often and how far AWS amounts still move at each age in days, per account."""
-    versions = amount_per_instant(groups.where(F.isnotnull("amount")), "delivered_at", _AWS_TIE_BREAK)
+    amount = F.min(lowest_first(*_AWS_TIE_BREAK))["amount"].alias("amount")
+    versions = keyed(groups.where(F.isnotnull("amount"))).groupBy(*CLEAN_KEY, "delivered_at").agg(amount)
     # A key now has one row for each time its account was fetched.
     previous = F.lag("amount").over(Window.partitionBy(*CLEAN_KEY).orderBy("delivered_at"))
     changes = versions.withColumn("change", F.col("amount") - previous).where(F.isnotnull("change"))

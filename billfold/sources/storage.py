@@ -6,11 +6,11 @@ Both rely on Spark's own writers and expect one writing job at a time.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from billfold.sources.folders import Folder
@@ -18,6 +18,8 @@ from billfold.sources.folders import Folder
 NO_BATCH = -1
 
 _COMPLETE = "_COMPLETE"
+# More than any bigint, so that new ids also lie above those of adopted rows.
+_IDS_PER_BATCH = 10**19
 # Groups of accounts that may be written side by side even where a partition would fit into one task.
 _WRITE_LANES = 8
 
@@ -44,6 +46,10 @@ def in_partitions_of(rows: DataFrame, partition_columns: Sequence[str]) -> Colum
     return label.isin([row[0] for row in rows.select(*partition_columns).distinct().select(label).collect()])
 
 
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str = "static") -> None:
+    rows.write.option("partitionOverwriteMode", scope).parquet(path, "overwrite", list(partition_by))
+
+
 def _table_path(folder: Folder) -> str:
     """The path of a folder that is safe to overwrite: one that holds nothing but a table written by Spark."""
     if not (folder / "_SUCCESS").exists():
@@ -58,6 +64,8 @@ class _Table:
     folder: Folder
     columns: str
     partition_by: Sequence[str] = ()
+    # Whether to shuffle before a write, for tables of which every task would otherwise write many small files.
+    rebalance: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -68,23 +76,19 @@ class _Table:
         """No rows, in the declared schema."""
         return no_rows(self.folder.spark, self.columns)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """Select the declared columns from `rows`. As in an SQL insert, an omitted column is null."""
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of `rows`, ready to be written. As in an SQL insert, an omitted column is null."""
         given = set(rows.columns)
         casts = [
             f"cast({field.name if field.name in given else 'null'} as {field.dataType.simpleString()})"
             for field in self.schema
         ]
-        return rows.selectExpr(*casts).toDF(*self.schema.names)
-
-    def _writer(self, rows: DataFrame, *, rebalance: bool, overwrite: str) -> DataFrameWriter:
-        rows = self._conformed(rows)
-        if rebalance:
-            # Gathers a small partition into one file, and splits a large one or a hot account as needed.
-            in_lanes = rows.withColumn("lane", F.pmod(F.xxhash64("source_system"), _WRITE_LANES))
-            rows = in_lanes.hint("rebalance", *self.partition_by, "lane").drop("lane")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        return writer.partitionBy(*self.partition_by)
+        typed = rows.selectExpr(*casts).toDF(*self.schema.names)
+        if not self.rebalance:
+            return typed
+        # Gathers a small partition into one file, and splits a large one or a hot account as needed.
+        in_lanes = typed.withColumn("lane", F.pmod(F.xxhash64("source_system"), _WRITE_LANES))
+        return in_lanes.hint("rebalance", *self.partition_by, "lane").drop("lane")
 
 
 @dataclass(frozen=True)
@@ -92,7 +96,8 @@ class BatchTable(_Table):
     """An append-only table with one numbered subfolder per batch.
 
     A batch counts only once it is marked complete, so what a stopped job left behind is never read, and
-    writing the same number again replaces it.
+    writing the same number again replaces it. If the table has an `id`, a row that comes without one gets an
+    id above those of all earlier batches.
     """
 
     def batches(self, after: int = NO_BATCH) -> list[int]:
@@ -117,18 +122,25 @@ class BatchTable(_Table):
         """Whether any of the batches has rows with that value in its first partition column."""
         return any((self._batch(number) / f"{column}={value}").exists() for number in batches)
 
-    def write(self, rows: DataFrame, batch: int, *, rebalance: bool = True) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as a batch."""
-        self._writer(rows, rebalance=rebalance, overwrite="static").parquet(self._batch(batch).path)
+        _overwrite(self._numbered(rows, batch), self._batch(batch).path, self.partition_by)
         self._batch(batch).mark(_COMPLETE)
 
-    def replace_all(self, rows: DataFrame, batch: int, *, rebalance: bool = True) -> None:
+    def replace_all(self, rows: DataFrame, batch: int) -> None:
         """Make `rows`, which must not be read from this table, its only batch."""
-        whole = _Table(self.folder, f"{self.columns}, batch bigint", ("batch", *self.partition_by))
-        numbered = rows.withColumn("batch", F.lit(batch))
-        whole._writer(numbered, rebalance=rebalance, overwrite="static").parquet(_table_path(self.folder))
+        whole = self._numbered(rows, batch).withColumn("batch", F.lit(batch))
+        _overwrite(whole, _table_path(self.folder), ["batch", *self.partition_by])
         self._batch(batch).mark(_COMPLETE)
 
+    def _numbered(self, rows: DataFrame, batch: int) -> DataFrame:
+        arranged = self._arranged(rows)
+        if "id" not in self.schema.names:
+            return arranged
+        # Drawn after the last shuffle, where a task that is run again cannot repeat another's numbers.
+        new_id = F.lit(Decimal(batch * _IDS_PER_BATCH)) + F.monotonically_increasing_id()
+        return arranged.withColumn("id", F.coalesce("id", new_id))
+
     def _batch(self, number: int) -> Folder:
         return self.folder / f"batch={number}"
 
@@ -137,6 +149,8 @@ class BatchTable(_Table):
 class PartitionedTable(_Table, ABC):
     """A table that is changed by rewriting only the partitions concerned."""
 
+    rebalance: bool = True
+
     def is_empty(self) -> bool:
         """Whether the table has no partition yet."""
         return not self.folder.find(f"{self.partition_by[0]}=*")
@@ -159,8 +173,8 @@ class PartitionedTable(_Table, ABC):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into. Old files go only once all new ones are written."""
-        self._writer(self.placed(rows), rebalance=True, overwrite="dynamic").parquet(self.folder.path)
+        _overwrite(self._arranged(self.placed(rows)), self.folder.path, self.partition_by, "dynamic")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole contents."""
-        self._writer(self.placed(rows), rebalance=True, overwrite="static").parquet(_table_path(self.folder))
+        _overwrite(self._arranged(self.placed(rows)), _table_path(self.folder), self.partition_by)

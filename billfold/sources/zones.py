@@ -4,17 +4,16 @@
 - conform keeps every version of every daily cost.
 - clean keeps one row per day, service, account and region. The reports read it.
 
-Beside them, quarantine keeps what could not be loaded; gcp_lines keeps the typed hourly lines, so that a
+Beside them, quarantine keeps what could not be loaded; gcp_lines keeps the parsed hourly lines, so that a
 restated day can be summed again without parsing old payloads; and compacted keeps the rows that survived
 the last compaction of conform.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
-from decimal import Decimal
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.functions.dates import DateRange, instant, month_of
@@ -37,9 +36,15 @@ RAW_COLUMNS = f"""
     id decimal(38,0), {_STAMPS}, source_system string, delivered_at timestamp, delivery_day date,
     file_name string, payload string, provider string
 """
+# `record_id` is the id of the raw or conform row that was refused.
+QUARANTINE_COLUMNS = """
+    provider string, source_system string, delivered_at timestamp, record_id decimal(38,0),
+    reason string, rejects bigint, payload string
+"""
+# A rejected line has no start_date or month, so these lie in a partition of their own.
 GCP_LINE_COLUMNS = f"""
-    source_system string, delivered_at timestamp, usage_start timestamp, usage_end timestamp,
-    service string, sku_id string, project_id string, region string, cost {MONEY}, start_date date, month date
+    {QUARANTINE_COLUMNS}, usage_start timestamp, usage_end timestamp, service string, sku_id string,
+    project_id string, region string, cost {MONEY}, start_date date, month date
 """
 CONFORM_COLUMNS = f"id decimal(38,0), {_STAMPS}, {_DAILY_COST}, month date"
 COMPACTED_COLUMNS = f"{CONFORM_COLUMNS}, run_length bigint, first_seen_at timestamp"
@@ -47,20 +52,11 @@ CLEAN_COLUMNS = f"""
     id string, {_STAMPS}, {_DAILY_COST}, last_action string, previous_amount {TOTAL},
     month date, account_bucket int
 """
-# `record_id` is the id of the raw or conform row that was refused.
-QUARANTINE_COLUMNS = """
-    provider string, source_system string, delivered_at timestamp, record_id decimal(38,0),
-    reason string, rejects bigint, payload string
-"""
 
 
-def stamped(rows: DataFrame, batch: int, run_time: datetime) -> DataFrame:
-    """Give the rows of a new batch their audit stamps, and ids above those of all earlier batches."""
-    first_id = F.lit(Decimal(batch * 10**19))
-    now = instant(run_time)
-    return rows.withColumns(
-        {"id": first_id + F.monotonically_increasing_id(), "created_at": now, "updated_at": now}
-    )
+def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Give new rows their audit stamps."""
+    return rows.withColumns(dict.fromkeys(("created_at", "updated_at"), instant(run_time)))
 
 
 def within(daily_costs: DataFrame, days: DateRange) -> DataFrame:
@@ -92,9 +88,14 @@ class CleanTable(PartitionedTable):
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns to rows that have a start_date and source_system."""
-        bucket = F.pmod(F.xxhash64("source_system"), self.account_buckets())
+        bucket = self._bucket_of(F.col("source_system"))
         return rows.withColumns({"month": month_of("start_date"), "account_bucket": bucket})
 
+    def read_account(self, account: str) -> DataFrame:
+        """One account's rows, for which only its bucket is opened."""
+        in_bucket = F.col("account_bucket") == self._bucket_of(F.lit(account))
+        return self.read().where(in_bucket & (F.col("source_system") == account))
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, with no conform batch counted as merged."""
         buckets = self.account_buckets()
@@ -109,6 +110,9 @@ class CleanTable(PartitionedTable):
         """Record that the table reflects all conform batches up to this one."""
         self.folder.mark(f"_merged/{batch}")
 
+    def _bucket_of(self, account: Column) -> Column:
+        return F.pmod(F.xxhash64(account), self.account_buckets())
+
     def _marked_numbers(self, name: str) -> list[int]:
         return [int(number) for number in (self.folder / name).find("*")]
 
@@ -149,7 +153,7 @@ class Zones:
             raw=BatchTable(folder("raw", raw_dir), RAW_COLUMNS, ("provider",)),
             conform=BatchTable(folder("conform", conform_dir), CONFORM_COLUMNS, ("month",)),
             clean=CleanTable(folder("clean", clean_dir), buckets_if_new=account_buckets),
-            quarantine=BatchTable(folder("quarantine"), QUARANTINE_COLUMNS),
+            quarantine=BatchTable(folder("quarantine"), QUARANTINE_COLUMNS, rebalance=True),
             gcp_lines=BatchTable(folder("gcp_lines"), GCP_LINE_COLUMNS, ("month",)),
             compacted=BatchTable(folder("compacted"), COMPACTED_COLUMNS, ("month",)),
         )

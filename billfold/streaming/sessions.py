@@ -42,7 +42,7 @@ def merge_intervals(pieces: DataFrame) -> DataFrame:
     starts = pieces.groupBy(*_RESOURCE_KEY, "session_start").agg(*sums)
     after_gap = F.isnull("running_until") | (F.col("session_start") > F.col("running_until"))
     return (
-        OrderedGroups.of(starts, _RESOURCE_KEY, ["session_start"])
+        OrderedGroups.of(starts, _RESOURCE_KEY, ["session_start"], source=pieces)
         .look_back(running_until=greatest(F.col("session_end")))
         .aggregate_runs(after_gap, F.min("session_start").alias("session_start"), *sums)
     )
@@ -63,7 +63,7 @@ def follow_resource_sessions(aws_items: DataFrame, folder: str, *, interval: str
             # applied, and a replay applies what was written.
             if planned.batches() != [batch]:
                 stored = table.current(F.col("week") >= F.lit(first_week))
-                planned.replace_all(_changes(stored, pieces), batch, rebalance=False)
+                planned.replace_all(_changes(stored, pieces), batch)
         table.upsert(planned.read())
 
     usage = aws_items.where(

@@ -163,7 +163,9 @@ def test_a_load_that_stops_while_writing_a_zone_is_finished_by_the_next(landing,
     land_lines(landing, 3, gcp_line(1, 8))
     load_landed(landing, zones, RUN_TIME, mode=GcpMode.LOSSLESS)
     assert values(zones.clean.read(), "amount") == [(1,), (12,)]
-    assert [table.read().count() for table in (zones.raw, zones.gcp_lines, zones.quarantine)] == [5, 3, 1]
+    assert [table.read().count() for table in (zones.raw, zones.quarantine)] == [5, 1]
+    assert values(zones.gcp_lines.read(), "cost", "reason") == [(2, None), (2, None), (8, None), (None, "bad_payload")]
+    assert zones.conform.read().select("id").dropna().distinct().count() == zones.conform.read().count()
     assert zones.conform.read().where("provider = 'aws'").count() == 1
 
 
