@@ -1,10 +1,14 @@
 """All named queries. Each takes a session and the folder of the input tables, and returns a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
+from types import UnionType
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billfold.functions.dates import DateRange
 from billfold.models import queries as models
 from billfold.operators import queries as operators
 from billfold.plans import queries as plans
@@ -18,3 +22,28 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+_READERS: dict[object, Callable[[str], object]] = {
+    str: str,
+    int: int,
+    bool: lambda text: bool(("false", "true").index(text)),
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    list[str]: lambda text: text.split(","),
+    DateRange: lambda text: DateRange(*map(date.fromisoformat, text.split(","))),
+}
+
+
+def query_arguments(name: str, assignments: Iterable[str]) -> dict[str, object]:
+    """Read texts such as `as_of=2024-03-01` as the further arguments of a query, by their declared types."""
+    _, _, *parameters = inspect.signature(QUERIES[name]).parameters.values()
+    types = {parameter.name: parameter.annotation for parameter in parameters}
+    arguments = {}
+    for assignment in assignments:
+        key, _, text = assignment.partition("=")
+        if key not in types:
+            raise ValueError(f"{name} has no argument {key}; it has: {', '.join(types) or 'none'}")
+        # An optional argument is read as its first type.
+        kind = get_args(types[key])[0] if isinstance(types[key], UnionType) else types[key]
+        arguments[key] = _READERS[kind](text)
+    return arguments

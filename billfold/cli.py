@@ -4,16 +4,19 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from billfold.catalog import QUERIES
+from billfold.catalog import QUERIES, query_arguments
 from billfold.domain import PANEL_ROWS, PROVIDERS, GcpMode
 from billfold.functions.dates import DateRange
+from billfold.models import forecast, series
 from billfold.operators.upsert import enforce_clean_key
 from billfold.plans import loads, maintenance
 from billfold.plans.backfill import backfill_gcp
+from billfold.quality.stored import missing_days
+from billfold.reports import trends
 from billfold.reports.dashboard import refresh_dashboard
-from billfold.reports.extracts import EXTRACT_FORMATS, write_account_extract
+from billfold.reports.extracts import EXTRACT_FORMATS, drill_down_cube, write_account_extract
 from billfold.session import build_session
 from billfold.sources.landing import LandingFolder, StoredFetches
 from billfold.sources.tables import CLEAN_SPENDINGS, CONFORM_SPENDINGS, RAW_DATA
@@ -22,6 +25,25 @@ from billfold.streaming.refresh import follow_landing
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "anomalies": series.anomalies,
+    "baselines": series.clipped_baselines,
+    "change-points": series.level_segments,
+    "cube": drill_down_cube,
+    "lifecycle": trends.lifecycle_events,
+    "missing-days": missing_days,
+    "monthly-change": trends.monthly_change,
+    "monthly-top": trends.top_services_by_month,
+    "running": trends.running_totals,
+    "streaks": trends.threshold_streaks,
+    "trends": series.linear_trends,
+}
+_DATED_REPORTS: dict[str, Callable[[DataFrame, date], DataFrame]] = {
+    "forecast": forecast.forecast_spend,
+    "movers": lambda clean, as_of: trends.cost_movers(clean, DateRange.trailing(as_of)),
+    "projection": trends.project_month_end,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that `argv` names."""
@@ -104,9 +126,21 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     write_account_extract(rows, args.account, days, args.output, args.format)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report on the clean zone, and show or write its result."""
+    clean = _zones(spark, args).clean.read()
+    if args.report in _DATED_REPORTS:
+        _present(_DATED_REPORTS[args.report](clean, args.as_of), args)
+    else:
+        _present(_REPORTS[args.report](clean), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables, and show or write its result."""
-    result = QUERIES[args.name](spark, args.data)
+    _present(QUERIES[args.name](spark, args.data, **query_arguments(args.name, args.set)), args)
+
+
+def _present(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save_to:
         result.write.parquet(args.save_to)
     else:
@@ -123,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     options = {
         "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
+        "report": {"choices": sorted(_REPORTS | _DATED_REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
+        "--set": {"nargs": "+", "default": [], "metavar": "KEY=VALUE", "help": "such as as_of=2024-03-01"},
         "--zones": {"required": True, "help": "folder that holds the zones"},
         "--raw": {"help": "folder of the raw zone, if it lies elsewhere"},
         "--conform": {"help": "folder of the conform zone, if it lies elsewhere"},
@@ -163,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
         "totals": (_totals, (*zones, "--output")),
         "dashboard": (_dashboard, (*zones, "--output", "--as-of", "--row-limit")),
         "extract": (_extract, ("account", *zones, "--output", "--as-of", "--between", "--format")),
-        "query": (_query, ("name", "--data", "--save-to")),
+        "report": (_report, ("report", *zones, "--as-of", "--save-to")),
+        "query": (_query, ("name", "--data", "--set", "--save-to")),
     }
     parser = argparse.ArgumentParser(prog="billfold", description="Multi-cloud cost jobs on Apache Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

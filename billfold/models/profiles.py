@@ -92,6 +92,9 @@ def _nearest(centres: np.ndarray) -> Column:
 def _starting_centres(profiles: DataFrame, clusters: int, sample_size: int) -> np.ndarray:
     """The best of several k-means runs on a sample, one of which starts from equal cuts by weekend share."""
     rows = profiles.orderBy(F.xxhash64(*SERIES_KEY)).limit(sample_size).select(*WEEKDAYS).collect()
+    if len(rows) == sample_size and len(set(rows)) < clusters:
+        # Nearly all series share a few profiles, and the sample has missed the others.
+        rows += profiles.select(*WEEKDAYS).distinct().orderBy(F.xxhash64(*WEEKDAYS)).take(sample_size)
     if not rows:
         return np.zeros((1, len(WEEKDAYS)))
     sample = np.array(sorted(rows, key=lambda row: (row.saturday + row.sunday, *row)))

@@ -21,7 +21,7 @@ BASELINE_DAYS = 28
 _BILL_KEY = ("source_system", "currency")
 _SPIKE_KEY = (*_BILL_KEY, "spike_day")
 _SPIKE_VALUES = ("baseline_days", "day_cost", "baseline")
-_MIN_ACTIVE_DAYS = 10
+_MIN_BASELINE_DAYS = 14
 _MIN_DEVIATIONS = 3
 _MIN_RISE = 0.5
 
@@ -41,14 +41,15 @@ def explain_spikes(ledger: DataFrame, coverage: float = 0.8) -> DataFrame:
         label(TEAM_LABEL).alias("team"),
         "cost",
     )
-    leaves = materialized(charges.groupBy(*_BILL_KEY, "day", *DIMENSIONS).agg(total("cost").alias("cost")))
+    daily = charges.groupBy(*_BILL_KEY, "day", *DIMENSIONS).agg(total("cost").alias("cost"))
+    leaves = _with_account_currency(materialized(daily))
     return _smallest_cover(_slice_excesses(leaves, find_spikes(leaves)), coverage)
 
 
 def find_spikes(costs: DataFrame) -> DataFrame:
     """The days on which an account's `cost` is three deviations and half above its recent daily mean.
 
-    Days without charges count as zero, from the account's first day on, but ten recent days must have some.
+    Days without charges count as zero, from the account's first day on.
     """
     by_day = by_calendar_day("day", *_BILL_KEY)
     before, cost = by_day.rangeBetween(-BASELINE_DAYS, -1), F.col("day_cost")
@@ -59,7 +60,6 @@ def find_spikes(costs: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "baseline_days": days,
-                "active_days": F.count("*").over(before),
                 "baseline": F.try_divide(F.zeroifnull(F.sum(cost).over(before)), days),
                 "mean_square": F.try_divide(F.zeroifnull(F.sum(cost * cost).over(before)), days),
             }
@@ -68,10 +68,17 @@ def find_spikes(costs: DataFrame) -> DataFrame:
     baseline = F.col("baseline")
     deviation = F.sqrt(F.greatest(F.col("mean_square") - baseline * baseline, F.lit(0.0)))
     is_spike = cost - baseline > F.greatest(deviation * _MIN_DEVIATIONS, F.abs(baseline) * _MIN_RISE)
-    spikes = daily.where((F.col("active_days") >= _MIN_ACTIVE_DAYS) & is_spike)
+    spikes = daily.where((F.col("baseline_days") >= _MIN_BASELINE_DAYS) & is_spike)
     return spikes.select(*_BILL_KEY, F.col("day").alias("spike_day"), *_SPIKE_VALUES)
 
 
+def _with_account_currency(costs: DataFrame) -> DataFrame:
+    """Put costs without a currency on their account's bill, if it has only one, and not on a bill of their own."""
+    only_currency = F.when(F.min("currency") == F.max("currency"), F.min("currency")).alias("only_currency")
+    known = with_group_totals(costs, ["source_system"], only_currency)
+    return known.withColumn("currency", F.coalesce("currency", "only_currency"))
+
+
 def _slice_excesses(leaves: DataFrame, spikes: DataFrame) -> DataFrame:
     """Every slice of every spike that has an excess, with its `steady` spend, which did not rise.
 

@@ -1,7 +1,7 @@
 """Attributing GCP charges to teams, learnt from the charges that carry a team label.
 
 The model is a table with the commonest team of every context seen in training. A charge takes the team of
-its narrowest context that has enough votes, so a new SKU falls back on its project, a new project on its
+its narrowest context that was seen, so a new SKU falls back on its project, a new project on its
 account, and so on.
 """
 
@@ -17,13 +17,14 @@ from billfold.sources.storage import publish
 
 CHARGE_KEY = ("source_system", "project_id", "service", "sku_id")
 
-# Contexts from narrowest to widest, each with the labelled charges that it needs to be trusted.
+# From narrowest to widest.
 _CONTEXTS = (
-    (("project_id", "service", "sku_id"), 30),
-    (("project_id",), 1),
-    (("source_system", "service"), 10),
-    (("source_system",), 1),
-    (("service",), 1),
+    ("project_id", "service", "sku_id"),
+    ("project_id", "service"),
+    ("project_id",),
+    ("source_system", "service"),
+    ("source_system",),
+    ("service",),
 )
 _ANY_CONTEXT = "{}"
 
@@ -42,20 +43,17 @@ def labelled_counts(ledger: DataFrame) -> DataFrame:
 
 def fit_teams(counts: DataFrame) -> DataFrame:
     """The leading team of each context. Its confidence is its share of the votes, with one vote against."""
-    everything = F.struct(F.lit(_ANY_CONTEXT).alias("context"), F.lit(1).alias("min_votes"))
     votes = (
         counts.where(F.isnotnull("team"))
-        .select(F.inline(F.array_append(_contexts(), everything)), "team", "lines")
-        .where(F.isnotnull("context"))
-        .groupBy("context", "min_votes", "team")
+        .withColumn("context", F.explode(F.array_append(F.array_compact(_contexts()), _ANY_CONTEXT)))
+        .groupBy("context", "team")
         .agg(F.sum("lines").alias("votes"))
     )
-    contexts = votes.groupBy("context", "min_votes").agg(
+    return votes.groupBy("context").agg(
         F.min_by("team", F.struct(-F.col("votes"), "team")).alias("predicted_team"),
         (F.max("votes") / (F.sum("votes") + 1)).alias("confidence"),
         F.sum("votes").alias("votes"),
     )
-    return contexts.where(F.col("votes") >= F.col("min_votes")).drop("min_votes")
 
 
 def predict_teams(counts: DataFrame, model: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def predict_teams(counts: DataFrame, model: DataFrame) -> DataFrame:
     )
     guess = F.struct("predicted_team", "confidence")
     guesses = model.select("context", guess.alias("guess"))
-    matches = charges.select("*", F.posexplode(_contexts()["context"]).alias("width", "context")).join(
+    matches = charges.select("*", F.posexplode(_contexts()).alias("width", "context")).join(
         guesses, "context", "left"
     )
     narrowest = F.min_by("guess", F.when(F.isnotnull("guess"), F.col("width")))
@@ -97,8 +95,5 @@ def publish_teams(ledger: DataFrame, cutoff: datetime, folder: str) -> DataFrame
 
 def _contexts() -> Column:
     """A charge's contexts as JSON text, narrowest first. One with an unknown part is null."""
-    contexts = []
-    for columns, min_votes in _CONTEXTS:
-        text = F.when(F.concat(*columns).isNotNull(), F.to_json(F.struct(*columns)))
-        contexts.append(F.struct(text.alias("context"), F.lit(min_votes).alias("min_votes")))
-    return F.array(*contexts)
+    texts = (F.when(F.concat(*columns).isNotNull(), F.to_json(F.struct(*columns))) for columns in _CONTEXTS)
+    return F.array(*texts)

@@ -16,6 +16,7 @@ RESPONSE_SCHEMA = """struct<
         Groups: array<struct<Keys: array<string>, Metrics: struct<BlendedCost: struct<Amount: string>>>>
     >>
 >"""
+_GROUP_FIELDS = ("start_date", "end_date", "resource_group", "region", "amount")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -26,29 +27,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     and the page's `payload`; so does an unreadable page.
     """
     kept = [name for name in pages.columns if name != "payload"]
-    response, reason, reasons = F.col("response"), F.col("reason"), F.col("reasons")
+    response, groups = F.col("response"), F.col("groups")
     responses = with_object(pages, "response", F.col("payload"), RESPONSE_SCHEMA, _has_exact_amounts)
-    page_reason = reject_reason(bad_payload=response["ResultsByTime"].isNull())
-    groups = with_value(responses, "groups", _groups(response)).select(
-        *kept,
-        "payload",
-        page_reason.alias("page_reason"),
-        F.col("groups.reason").alias("reasons"),
-        F.posexplode_outer("groups").alias("position", "group"),
-    )
-    is_group = F.isnotnull("position")
-    first_of_its_reason = ~is_group | (F.array_position(reasons, reason) == F.col("position") + 1)
-    like_groups = F.size(reasons) - F.size(F.array_remove(reasons, reason))
+    valid = F.filter(groups, lambda group: group["reason"].isNull())
+    items = F.concat(F.transform(valid, lambda group: _item(group=group)), _rejects(response, groups))
     return (
-        groups.withColumn("reason", F.coalesce("page_reason", "group.reason"))
-        .where(F.when(reason.isNull(), is_group).otherwise(first_of_its_reason))
-        .select(
-            *kept,
-            *(f"group.{name}" for name in ("start_date", "end_date", "resource_group", "region", "amount")),
-            reason,
-            F.when(reason.isNotNull(), F.when(is_group, like_groups).otherwise(1)).cast("bigint").alias("rejects"),
-            F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
-        )
+        with_value(responses, "groups", F.coalesce(_groups(response), F.array()))
+        .select(*kept, F.inline(items))
+        .select(*kept, *(f"group.{name}" for name in _GROUP_FIELDS), "reason", "rejects", "payload")
     )
 
 
@@ -77,6 +63,23 @@ def _groups(response: Column) -> Column:
     return F.transform(F.flatten(by_day), _judged)
 
 
+def _rejects(response: Column, groups: Column) -> Column:
+    """One item for each reason that applies to a page as a whole or to any of its groups."""
+    page_reason = reject_reason(bad_payload=response["ResultsByTime"].isNull())
+    reasons = F.array_compact(F.array_union(groups["reason"], F.array(page_reason)))
+
+    def reject(reason: Column) -> Column:
+        count = F.size(F.filter(groups, lambda group: group["reason"] == reason))
+        return _item(reason=reason, rejects=F.greatest(count, F.lit(1)).cast("bigint"), payload=F.col("payload"))
+
+    return F.transform(reasons, reject)
+
+
+def _item(**fields: Column) -> Column:
+    """An output row, which has either a group or the other fields."""
+    return F.struct(*(fields.get(name, F.lit(None)).alias(name) for name in ("group", "reason", "rejects", "payload")))
+
+
 def _typed_day(day: Column) -> Column:
     period = day["TimePeriod"]
     return F.struct(

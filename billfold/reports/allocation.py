@@ -14,7 +14,7 @@ _BILL_KEY = ("source_system", "month", "currency")
 
 def by_team(ledger: DataFrame) -> DataFrame:
     """Monthly cost per account, currency and team label, with its share. Unlabelled cost has no team."""
-    teams = (
+    teams = materialized(
         _with_month(ledger)
         .withColumn("team", label(TEAM_LABEL))
         .groupBy(*_BILL_KEY, "team")

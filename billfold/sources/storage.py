@@ -26,8 +26,7 @@ _WRITE_LANES = 8
 
 def no_rows(spark: SparkSession, columns: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins and unions with it fall away."""
-    row = F.lit(None).cast(StructType.fromDDL(columns)).alias("row")
-    return spark.range(0).select(row).select("row.*").limit(0)
+    return spark.createDataFrame([], columns).limit(0)
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> DataFrame:

@@ -16,8 +16,8 @@ from billfold.operators.relations import union_all
 from billfold.session import cached
 from billfold.sources.folders import Folder
 from billfold.sources.storage import BatchTable
+from billfold.streaming.arrivals import first_arrivals
 from billfold.streaming.sinks import WITHDRAWN, LiveTable, start_stream
-from billfold.streaming.spend import first_arrivals
 
 _RESOURCE_KEY = ["source_system", "resource_id"]
 

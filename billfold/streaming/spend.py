@@ -18,6 +18,7 @@ from billfold.operators.ordered import OrderedGroups, sum_of
 from billfold.operators.relations import join_null_safe
 from billfold.session import cached
 from billfold.sources.folders import Folder
+from billfold.streaming.arrivals import first_arrivals
 from billfold.streaming.sinks import WITHDRAWN, LiveTable, start_stream
 
 LATE_AFTER_HOURS = 24
@@ -27,11 +28,6 @@ BURN_STEP_HOURS = 6
 _ALERT_KEY = ("source_system", "service", "usage_day")
 
 
-def first_arrivals(aws_items: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each streamed AWS item, once. State holds only the ids seen so far."""
-    return aws_items.select("line_item_id", *columns).dropDuplicates(["line_item_id"])
-
-
 def hourly_spend(spark: SparkSession, folder: str) -> LiveTable:
     """The table that `follow_hourly_spend` keeps."""
     columns = f"""

@@ -5,11 +5,16 @@ from unittest.mock import Mock
 
 import pytest
 
+from billfold.catalog import QUERIES
 from billfold.cli import main
+from billfold.defaults import AS_OF
+from billfold.functions.money import as_doubles
+from billfold.plans.maintenance import adopt_clean
 from billfold.session import scratch_dir, shared_root
 from billfold.sources.tables import CLEAN_SPENDINGS
 from billfold.sources.zones import Zones
 from tests.building import at, aws_day, aws_group, aws_page, gcp_line, land_lines, land_page, values
+from tests.comparing import assert_same_rows
 
 
 def test_from_landed_files_to_dashboard_and_extract(spark, landing, tmp_path):
@@ -30,6 +35,8 @@ def test_from_landed_files_to_dashboard_and_extract(spark, landing, tmp_path):
     run(f"dashboard --output {tmp_path}/panels --as-of 2024-05-03")
     run(f"extract acme --output {tmp_path}/extract --between 2024-05-01 2024-05-01 --format csv")
     run(f"totals --output {tmp_path}/totals")
+    run(f"report projection --as-of 2024-05-01 --save-to {tmp_path}/projection")
+    assert values(spark.read.parquet(f"{tmp_path}/projection"), "projected") == [(31,), (14 * 31,)]
     assert values(spark.read.parquet(f"{tmp_path}/panels/accounts"), "*") == [(1, "shop"), (14, "acme")]
     assert values(spark.read.csv(f"{tmp_path}/extract", header=True), "amount") == [("14.0000000000",)]
     assert values(spark.read.parquet(f"{tmp_path}/totals").where("zone = 'raw'"), "row_count") == [(1,), (3,)]
@@ -42,6 +49,22 @@ def test_adopting_existing_tables_keeps_the_clean_rows(spark, sample_dir, tmp_pa
     assert not zones.raw.read().isEmpty() and not zones.conform.batches(after=zones.clean.last_merged())
 
 
+@pytest.mark.parametrize(
+    ("report", "query"),
+    [
+        ("cube", "spend_cube"),
+        ("lifecycle", "service_lifecycle"),
+        ("monthly-change", "monthly_spend_change"),
+        ("baselines", "spend_baseline_clipping"),
+        ("movers", "top_cost_movers"),
+    ],
+)
+def test_a_report_on_the_zone_equals_the_query_on_its_table(spark, sample_dir, zones, tmp_path, report, query):
+    adopt_clean(CLEAN_SPENDINGS.read(spark, sample_dir), zones)
+    main(["report", report, "--zones", f"{tmp_path}/zones", "--as-of", str(AS_OF), "--save-to", f"{tmp_path}/out"])
+    assert_same_rows(as_doubles(spark.read.parquet(f"{tmp_path}/out")), QUERIES[query](spark, sample_dir))
+
+
 def test_a_named_query_is_shown_or_saved(spark, sample_dir, tmp_path, capsys):
     main(["query", "top_services", "--data", sample_dir])
     assert "amount_sum" in capsys.readouterr().out
@@ -49,6 +72,15 @@ def test_a_named_query_is_shown_or_saved(spark, sample_dir, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/top").count() == 5
 
 
+def test_a_named_query_takes_arguments(spark, sample_dir, tmp_path):
+    query = ["query", "account_spend_extract", "--data", sample_dir, "--save-to", f"{tmp_path}/extract"]
+    main([*query, "--set", "account=aws_my", "days=2024-02-01,2024-02-02"])
+    extract = spark.read.parquet(f"{tmp_path}/extract").selectExpr("source_system", "string(start_date)")
+    assert values(extract.distinct(), "*") == [("aws_my", "2024-02-01"), ("aws_my", "2024-02-02")]
+    with pytest.raises(ValueError, match="it has: account, as_of, days"):
+        main([*query, "--set", "region=north"])
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_dir(spark, "trial"), scratch_dir(spark, "trial")
     assert first != second and Path(first).parent == Path(shared_root(spark))

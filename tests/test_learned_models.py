@@ -103,6 +103,12 @@ class TestProfiles:
         sizes = values(spark.read.parquet(str(tmp_path)), "cluster_id", "size")
         assert sizes == sorted(result.cluster_id.value_counts().items())
 
+    def test_all_clusters_are_used_when_the_sample_holds_only_one_shape(self, spark, tmp_path):
+        flat = [cost(day, 1, region=f"flat {series}") for day in range(14) for series in range(200)]
+        peaked = [cost(day, 1 + (day % 7 == peak), region=f"peak {peak}") for day in range(14) for peak in range(3)]
+        result = profiles.cluster_profiles(costs(spark, flat + peaked), str(tmp_path), sample_size=4)
+        assert values(result.groupBy("cluster_id").count(), "count") == [(1,), (1,), (1,), (200,)]
+
     def test_equal_profiles_share_a_cluster(self, spark, tmp_path):
         rows = [cost(day, size, region=str(size)) for day in range(14) for size in (0.1, 3, 7, None, -1)]
         result = profiles.cluster_profiles(costs(spark, rows), str(tmp_path))

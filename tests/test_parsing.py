@@ -48,6 +48,12 @@ def test_an_element_of_another_type_does_not_spoil_its_neighbours(spark):
     ]
 
 
+def test_a_very_large_page_is_read_whole(spark):
+    page = aws_page(aws_day(1, *[aws_group("1")] * 30_000, *[aws_group("x")] * 30_000))
+    totals = aws.parse_pages(payloads(spark, [page])).selectExpr("sum(amount)", "sum(rejects)", "count(payload)")
+    assert tuple(totals.first()) == (30_000, 30_000, 1)
+
+
 def test_a_group_gets_the_first_reason_that_applies(spark):
     pages = {
         "": "bad_payload",

@@ -74,3 +74,9 @@ def test_an_upsert_shuffles_each_side_once_and_a_range_prunes_months(spark, samp
     assert required_shuffles(plan_of(upsert(zones.clean.read(), winners, RUN_TIME))) == 2
     plan = plan_of(within(zones.clean.read(), DateRange(may(-40), may(-35))), "formatted")
     assert re.search(r"PartitionFilters: .*month#\d+ >= 2024-03-01", plan)
+
+
+def test_an_upsert_into_an_empty_zone_needs_no_join(spark, sample_dir, zones, plan_of):
+    winners = winning_versions(as_versions(CONFORM_SPENDINGS.read(spark, sample_dir)))
+    plan = plan_of(upsert(zones.clean.read(), winners, RUN_TIME))
+    assert required_shuffles(plan) == 1 and "Join" not in plan
