@@ -123,25 +123,21 @@ class OrderedGroups:
             return replace(self, ordinary=ordinary)
 
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*order)
-        scanned = _fold_passed_rows(self.sliced, folds, in_slice)
-        carried = self._carried_values(folds, in_slice, direction(_SLICE))
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = F.struct(*(fold.of_rows(fold.value).over(so_far).alias(name) for name, fold in folds.items()))
+        on_last_row = F.when(F.lead(_SLICE).over(in_slice).isNull(), totals)
+        scanned = materialized(_fold_passed_rows(self.sliced.withColumn("_totals", on_last_row), folds, in_slice))
         # One row per hot group and slice: at most the sliced groups plus the number of slices.
-        joined = join_null_safe(scanned, F.broadcast(carried), [*self.keys, _SLICE])
+        carried = F.broadcast(self._carried_values(scanned.dropna(subset="_totals"), folds, direction(_SLICE)))
+        joined = join_null_safe(scanned.drop("_totals"), carried, [*self.keys, _SLICE])
         whole = {name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()}
         return replace(self, ordinary=ordinary, sliced=joined.withColumns(whole).drop("_carried"))
 
-    def _carried_values(self, folds: dict[str, Fold], in_slice: WindowSpec, slice_order: Column) -> DataFrame:
-        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        slice_totals = self.sliced.select(
-            *self.keys,
-            _SLICE,
-            F.lead(_SLICE).over(in_slice).isNull().alias("_ends_slice"),
-            *(fold.of_rows(fold.value).over(so_far).alias(name) for name, fold in folds.items()),
-        ).where("_ends_slice")
+    def _carried_values(self, last_rows: DataFrame, folds: dict[str, Fold], slice_order: Column) -> DataFrame:
         of_totals = {
-            name: replace(fold, value=F.col(name), of_rows=fold.of_slices) for name, fold in folds.items()
+            name: replace(fold, value=F.col("_totals")[name], of_rows=fold.of_slices) for name, fold in folds.items()
         }
-        carried = _fold_passed_rows(slice_totals, of_totals, Window.partitionBy(*self.keys).orderBy(slice_order))
+        carried = _fold_passed_rows(last_rows, of_totals, Window.partitionBy(*self.keys).orderBy(slice_order))
         return carried.select(*self.keys, _SLICE, F.struct(*folds).alias("_carried"))
 
 

@@ -14,7 +14,7 @@ from billfold.session import cached
 from billfold.sources.landing import SHARD_NAME_FORMAT, LandingFolder, as_file_day, file_day_of
 from billfold.sources.storage import publish
 
-LINES_PER_SHARD = 500_000
+LINES_PER_SHARD = 100_000
 GROUPS_PER_PAGE = 2_000
 
 _ISO_8601 = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}

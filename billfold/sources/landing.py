@@ -21,7 +21,7 @@ from billfold.functions.dates import utc_day
 from billfold.functions.json_text import is_blank
 from billfold.operators.fetches import looks_like_array, split_fetches
 from billfold.operators.relations import union_all
-from billfold.session import task_count
+from billfold.session import set_defaults, task_count
 from billfold.sources import layout
 from billfold.sources.folders import Folder
 from billfold.sources.storage import no_rows
@@ -34,7 +34,6 @@ _DELIVERY_SCHEMA = """
 _FILE_KEY = ("provider", "file_day", "source_system", "delivered_at", "file_name")
 _FILE_SCHEMA = "value string, file_day string, account string, delivered string"
 _STAMP_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A GCP export shard is named by its day, a twelve-digit shard number and the suffix.
 SHARD_NAME_FORMAT = "%s%012d.json"
@@ -59,11 +58,6 @@ def from_provider(deliveries: DataFrame, provider: str) -> DataFrame:
     return deliveries.where(F.col("provider") == provider)
 
 
-def in_fewer_tasks(files: DataFrame) -> DataFrame:
-    """Landed files are many and small. Read by few tasks, they do not turn into as many small raw files."""
-    return files.coalesce(task_count(files.sparkSession))
-
-
 def file_day_of(provider: str, run_date: date) -> str:
     """The file day that a run picks up: AWS answers on the day, GCP has exported the day before."""
     return f"{run_date - timedelta(1) if provider == GCP else run_date:%Y%m%d}"
@@ -102,21 +96,19 @@ class LandingFolder:
         base = Folder(self.spark, self.root) / provider
         folder = base if run_date is None else base / f"file_day={file_day_of(provider, run_date)}"
         if folder.exists():
+            self._expect_small_files()
             reader = self.spark.read.schema(_FILE_SCHEMA).option("basePath", base.path)
             files = reader.text(folder.path, wholetext=provider == AWS)
             # Without any file, Spark would not know the folder levels as columns.
             if not files.select("value").isEmpty():
-                numbered = _from_files(files, provider).withColumn("record_id", F.monotonically_increasing_id())
-                return in_fewer_tasks(numbered)
+                return _from_files(files, provider).withColumn("record_id", F.monotonically_increasing_id())
         return no_rows(self.spark, _DELIVERY_SCHEMA)
 
     def stream(self, provider: str, max_files: int | None = None) -> DataFrame:
         """Follow a provider's folder as a stream, without `record_id`. No file spans two micro-batches."""
         folder = Folder(self.spark, self.root) / provider
         folder.create()
-        if self.spark.conf.get(_LISTING_TASKS, None) is None:
-            # By default, Spark looks up the files of each micro-batch with one task per file.
-            self.spark.conf.set(_LISTING_TASKS, task_count(self.spark))
+        self._expect_small_files()
         reader = self.spark.readStream.schema(_FILE_SCHEMA).options(**stream_options(max_files))
         return _from_files(reader.text(folder.path, wholetext=provider == AWS), provider)
 
@@ -133,6 +125,14 @@ class LandingFolder:
         written = pieces.withColumn("delivered_at", F.unix_micros("delivered_at")).mapInArrow(write, "files long")
         return written.agg(F.sum("files")).first()[0] or 0
 
+    def _expect_small_files(self) -> None:
+        """By default Spark lists with a task per file, and reads at most 32 files per task and raw file."""
+        settings = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(self.spark),
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        set_defaults(self.spark, settings)
+
 
 @dataclass(frozen=True)
 class LandingTables:

@@ -8,8 +8,8 @@ from billfold.sources.folders import Folder
 
 # A stream that starts with a backlog works through it in micro-batches of about this size.
 MICRO_BATCH_BYTES = 256 * 2**30
-# Spark gives a scan task at least this much of a file.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# With less than this per core, a table is unlikely to have a row group for each.
+_SMALL_BYTES_PER_CORE = 4 * 2**20
 
 
 def stream_options(max_files: int | None) -> dict[str, int | str]:
@@ -37,7 +37,7 @@ class InputTable:
         every core a split is therefore dealt out by its first column; a larger one is never shuffled.
         """
         rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
-        is_small = Folder(spark, f"{data_dir}/{self.name}.parquet").size() < cores * _SMALLEST_SPLIT_BYTES
+        is_small = Folder(spark, f"{data_dir}/{self.name}.parquet").size() < cores * _SMALL_BYTES_PER_CORE
         return rows.repartition(cores, rows.columns[0]) if is_small else rows
 
     def stream(self, spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

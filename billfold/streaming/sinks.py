@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from billfold.functions.dates import week_of
 from billfold.operators.relations import join_null_safe, union_all
+from billfold.session import set_defaults
 from billfold.sources.folders import Folder
 from billfold.sources.storage import PartitionedTable
 
@@ -35,16 +36,14 @@ def start_stream(
     changes: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch's new or changed rows, and its number, to `apply`."""
-    conf = changes.sparkSession.conf
-    defaults = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
+    # A stream copies the session's settings when it starts.
+    borrowed = set_defaults(changes.sparkSession, _STATE_SETTINGS)
     try:
-        for key, value in defaults.items():
-            conf.set(key, value)
         return with_schedule(writer, checkpoint_dir, interval).start()
     finally:
-        for key in defaults:
-            conf.unset(key)
+        for name in borrowed:
+            changes.sparkSession.conf.unset(name)
 
 
 @dataclass(frozen=True, kw_only=True)
