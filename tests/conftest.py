@@ -35,7 +35,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Enough rows to judge a model's accuracy by."""
+    """Enough rows to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
