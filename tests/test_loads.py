@@ -137,6 +137,15 @@ def test_a_daily_run_sums_a_touched_day_with_its_earlier_hours(landing, zones):
     assert values(zones.clean.read(), "amount", "updated_at") == [(13, at(3)), (32, at(2))]
 
 
+def test_a_delivery_folder_may_be_named_by_hand(landing):
+    folder = Path(landing.root) / "aws/file_day=20240502/account=acme/delivered=20240502T020600Z"
+    folder.mkdir(parents=True)
+    (folder / "100% page+1.json").write_text(one_cost(1))
+    deliveries = landing.read(AWS, may(2))
+    assert values(deliveries, "source_system", "delivered_at") == [("acme", at(2, 2.1))]
+    assert values(deliveries, "file_name") == [("100% page+1.json",)]
+
+
 def test_a_run_date_reads_only_the_export_of_the_day_before(landing):
     land_lines(landing, 2, "one", "")
     land_lines(landing, 2, "two", shard=12)

@@ -80,3 +80,11 @@ def test_an_upsert_into_an_empty_zone_needs_no_join(spark, sample_dir, zones, pl
     winners = winning_versions(as_versions(CONFORM_SPENDINGS.read(spark, sample_dir)))
     plan = plan_of(upsert(zones.clean.read(), winners, RUN_TIME))
     assert required_shuffles(plan) == 1 and "Join" not in plan
+
+
+def test_one_account_is_read_from_its_own_bucket(spark, sample_dir, zones, plan_of):
+    clean = CLEAN_SPENDINGS.read(spark, sample_dir)
+    adopt_clean(clean, zones)
+    rows = zones.clean.read_account("gcloud")
+    assert re.search(r"PartitionFilters: .*account_bucket#\d+ = \d", plan_of(rows, "formatted"))
+    assert rows.count() == clean.where("source_system = 'gcloud'").count()

@@ -6,6 +6,7 @@ import pytest
 
 from billfold.domain import COST_COLUMNS
 from billfold.functions.dates import DateRange
+from billfold.operators.line_items import aws_daily_costs
 from billfold.operators.validation import InvalidInputError
 from billfold.quality import feeds, landed
 from billfold.reports import allocation, comparable, dashboard, extracts
@@ -78,6 +79,15 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_daily_aws_costs_by_another_dimension_and_metric(spark):
+    common = {"source_system": "acme", "usage_start": at(1, 5), "unblended_cost": Decimal(2)}
+    rows = ({**common, "line_item_id": number, "line_type": kind} for number, kind in zip((1, 1, 2, 3), "UUUT"))
+    items = frame(spark, AWS_LINE_ITEMS.schema, rows)
+    daily = aws_daily_costs(items, dimensions=["line_type"], metric="unblended_cost")
+    assert values(daily, "line_type", "amount") == [("T", 2), ("U", 4)]
+    assert aws_daily_costs(items, DateRange.month_before_run(may(1))).isEmpty()
+
+
 def test_shared_cost_without_a_paying_project_stays_unallocated(spark):
     def charge(account, project, amount):
         row = {"source_system": account, "usage_start_time": at(1), "cost": Decimal(amount)}
