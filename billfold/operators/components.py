@@ -7,6 +7,7 @@ adds edges, and the number of passes grows with the logarithm of a chain's lengt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billfold.operators.relations import join_splittable
 from billfold.session import materialized
 
 
@@ -26,13 +27,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang the higher neighbours of every node on its lowest neighbour."""
     below = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(below, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return join_splittable(edges, below, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node, and its lower neighbours, on the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    hung = edges.join(_lowest_neighbours(edges), "high")
+    hung = join_splittable(edges, _lowest_neighbours(edges), "high")
     return hung.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -17,6 +17,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_splittable(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner, left, semi or anti join in which a hot key of `left` can be split over tasks. Null keys match.
+
+    Adaptive execution splits a key only if both sides come straight from a shuffle, which an aggregate on that
+    key does not. Joining on a wrapped key gives the small side a shuffle of its own.
+    """
+    other = f"_right_{key}"
+    return left.join(right.withColumnRenamed(key, other), F.array(key) == F.array(other), how).drop(other)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group to the row.
 
