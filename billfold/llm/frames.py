@@ -1,5 +1,6 @@
 """DataFrame plumbing that the corpus operators share."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -83,7 +84,12 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], fields: str) -> D
     return F.broadcast(spark.createDataFrame(table, struct))
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
+def constant(value: object, kind: str) -> Column:
+    """Nested lists and dicts, whose size the caller has bounded, as a single literal of that type."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of `rows`, or an error if there are more than `limit`."""
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:

@@ -6,20 +6,21 @@ node is ever collected. Equal values are told apart by a hash of the row, which
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from os.path import commonprefix
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampType
+from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from billfold.llm.frames import carried, line_up, restored, row_hash, small_table
+from billfold.llm.frames import carried, constant, line_up, restored, row_hash
 from billfold.session import materialized
 
 # What a row takes besides its text: its id.
 ROW_BYTES = 8
-# The tree is broadcast, a level at a time.
-MAX_SHARDS = 2**18
+# The tree travels with every task.
+MAX_SHARDS = 2**17
 
 # Each pass of the selection settles this many digits of a key, so it makes about 16**3 sums per node.
 _DIGITS_PER_PASS = 3
@@ -28,7 +29,7 @@ _DIGITS_PER_PASS = 3
 class _Bracket(NamedTuple):
     """A node's cut lies `goal` bytes into the rows whose keys run from `low` to `high`, which hold `bytes`."""
 
-    shard: int
+    node: int
     dimension: int
     low: str
     high: str
@@ -36,6 +37,47 @@ class _Bracket(NamedTuple):
     goal: int
 
 
+@dataclass
+class _Tree:
+    """Node 1 is the root, and node n has the children 2n and 2n + 1. A node without a cut sends all rows left.
+
+    `shards` holds the shard numbers that each node of the deepest level is to yield.
+    """
+
+    shards: dict[int, range]
+    cuts: dict[int, dict] = field(default_factory=dict)
+    depth: int = 0
+
+    def deepen(self, medians: Sequence[_Bracket]) -> None:
+        """Cut each node at its median row, which goes to the side that holds most of it."""
+        for median in medians:
+            first_right = median.low + "~" * (2 * median.goal >= median.bytes)
+            self.cuts[median.node] = {"dimension": median.dimension, "first_right": first_right}
+        children = {}
+        for node, shards in self.shards.items():
+            left = _left_leaves(shards)
+            children |= {2 * node: shards[:left], 2 * node + 1: shards[left:]}
+        self.shards, self.depth = children, self.depth + 1
+
+    def node(self) -> Column:
+        """The node of the deepest level that a row's `keys` lead to."""
+        cuts = self.per_node(self.cuts, "struct<dimension: int, first_right: string>")
+
+        def child(node: Column, _: Column) -> Column:
+            goes_right = F.get("keys", cuts[node]["dimension"]) >= cuts[node]["first_right"]
+            return 2 * node + F.when(goes_right, 1).otherwise(0)
+
+        return F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(1), child)
+
+    def shard(self) -> Column:
+        """The first shard of that node."""
+        return self.per_node({node: shards.start for node, shards in self.shards.items()}, "int")[self.node()]
+
+    def per_node(self, values: Mapping[int, object], kind: str) -> Column:
+        """An array that a node number indexes, with nulls for the nodes left out."""
+        return constant([values.get(node) for node in range(2 << self.depth)], f"array<{kind}>")
+
+
 def shard_documents(
     docs: DataFrame, dimensions: Sequence[str], *, shards: int | None = None, target_bytes: int = 2**30, seed: int = 0
 ) -> DataFrame:
@@ -47,7 +89,7 @@ def shard_documents(
 
     `dimensions` are metadata columns. The width of a number, date or time is its range, that of anything else its
     number of distinct values, each relative to the whole corpus; ties go to the first. Nulls, and numbers that are
-    not finite or exceed 1e20, sort first. Rows equal in every column share a shard and get different slots. The
+    not finite or reach 1e20, sort first. Rows equal in every column share a shard and get different slots. The
     result does not depend on row order or partitioning.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
@@ -55,27 +97,11 @@ def shard_documents(
         f"value_{place}": _comparable(F.col(name), docs.select(name).schema[0].dataType)
         for place, name in enumerate(dimensions)
     }
-    rows = carried(docs, size=size, hash=row_hash(seed), shard=F.lit(0), **values)
-    is_text = {name: dict(rows.dtypes)[name] == "string" for name in values}
-    keys = F.array(*(_sort_key(F.col(name), is_text[name]) for name in values))
-    points = materialized(rows.select("size", "hash", "shard", *values)).withColumn("keys", keys)
-    rows = rows.withColumn("keys", keys)
-
-    nodes = _describe_nodes(points, is_text)
-    if nodes:
-        root = nodes[0]
-        leaves = {0: shards or -(-root.bytes // target_bytes)}
-        if leaves[0] > MAX_SHARDS:
-            raise ValueError(f"{leaves[0]} shards are more than {MAX_SHARDS}; choose larger ones.")
-        for level in range((leaves[0] - 1).bit_length()):
-            nodes = _describe_nodes(points, is_text) if level else nodes
-            brackets = [_whole_node(node, root, leaves[node.shard]) for node in nodes if leaves[node.shard] > 1]
-            cuts = [(*_cut(bracket), leaves[bracket.shard] // 2) for bracket in _select(points, brackets)]
-            for shard, _, _, left in cuts:
-                leaves |= {shard: left, shard + left: leaves[shard] - left}
-            points, rows = _descend(points, cuts), _descend(rows, cuts)
-
-    slotted, _ = line_up(rows.withColumn("order", F.xxhash64("hash")), "shard", F.lit(1))
+    rows = carried(docs, size=size, hash=row_hash(seed), **values)
+    is_text = {name: kind == "string" for name, kind in rows.select(*values).dtypes}
+    rows = rows.withColumn("keys", F.array(*(_sort_key(F.col(name), is_text[name]) for name in values)))
+    tree = _grow_tree(materialized(rows.select("size", "keys", *values)), is_text, shards, target_bytes)
+    slotted, _ = line_up(rows.withColumns({"shard": tree.shard(), "order": F.xxhash64("hash")}), "shard", F.lit(1))
     return restored(slotted.withColumnRenamed("offset", "slot"), docs, "size", "shard", "slot")
 
 
@@ -85,24 +111,48 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _comparable(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, DateType):
-        value = F.unix_date(value)
-    elif not isinstance(kind, NumericType | TimestampType):
+    if isinstance(kind, DateType | TimestampType | TimestampNTZType):
+        value = value.cast("timestamp")
+    elif not isinstance(kind, NumericType):
         return value.cast("string")
     return value.try_cast("decimal(26,6)")
 
 
 def _sort_key(value: Column, is_text: bool) -> Column:
     """Digits that sort as the value does, then a mark that sorts before any digit, then the row's hash."""
-    digits = F.hex(value) if is_text else (value + F.expr("200000000000000000000BD")).cast("string")
+    digits = F.hex(value) if is_text else (value + F.expr("2E20BD")).cast("string")
     return F.concat(F.coalesce(digits, F.lit("")), F.lit("!"), F.lpad(F.hex("hash"), 16, "0"))
 
 
-def _describe_nodes(points: DataFrame, is_text: Mapping[str, bool]) -> list[Row]:
-    """Per node, which is named by its first shard: its bytes, and each dimension's width and extreme keys."""
-    widths = (F.approx_count_distinct(name) - 1 if text else F.max(name) - F.min(name) for name, text in is_text.items())
+def _left_leaves(shards: range) -> int:
+    return (len(shards) + 1) // 2
+
+
+def _grow_tree(points: DataFrame, is_text: Mapping[str, bool], shards: int | None, target_bytes: int) -> _Tree:
+    nodes = _describe_nodes(points, F.lit(1), is_text)
+    if not nodes:
+        return _Tree({1: range(1)})
+    (root,) = nodes
+    shards = shards or -(-root.bytes // target_bytes)
+    if shards > MAX_SHARDS:
+        raise ValueError(f"{shards} shards are more than {MAX_SHARDS}; choose larger ones.")
+    tree = _Tree({1: range(shards)})
+    while 2**tree.depth < shards:
+        nodes = _describe_nodes(points, tree.node(), is_text) if tree.depth else nodes
+        brackets = [_whole_node(row, root, tree.shards[row.node]) for row in nodes if len(tree.shards[row.node]) > 1]
+        while wide := [bracket for bracket in brackets if bracket.low != bracket.high]:
+            brackets = [bracket for bracket in brackets if bracket.low == bracket.high] + _narrow(points, tree, wide)
+        tree.deepen(brackets)
+    return tree
+
+
+def _describe_nodes(points: DataFrame, node: Column, is_text: Mapping[str, bool]) -> list[Row]:
+    """Per node, its bytes and each dimension's width and extreme keys."""
+    widths = (
+        F.approx_count_distinct(name) - 1 if text else F.max(name) - F.min(name) for name, text in is_text.items()
+    )
     keys = [F.col("keys")[place] for place in range(len(is_text))]
-    described = points.groupBy("shard").agg(
+    described = points.groupBy(node.alias("node")).agg(
         F.sum("size").alias("bytes"),
         F.array(*(F.greatest(width.cast("double"), F.lit(0.0)) for width in widths)).alias("widths"),
         F.array(*map(F.min, keys)).alias("lows"),
@@ -111,32 +161,24 @@ def _describe_nodes(points: DataFrame, is_text: Mapping[str, bool]) -> list[Row]
     return described.collect()
 
 
-def _whole_node(node: Row, root: Row, leaves: int) -> _Bracket:
-    shares = [width / whole if whole else 0.0 for width, whole in zip(node.widths, root.widths, strict=True)]
+def _whole_node(described: Row, root: Row, shards: range) -> _Bracket:
+    shares = [width / whole if whole else 0.0 for width, whole in zip(described.widths, root.widths, strict=True)]
     widest = shares.index(max(shares))
-    goal = node.bytes * (leaves // 2) // leaves
-    return _Bracket(node.shard, widest, node.lows[widest], node.highs[widest], node.bytes, goal)
-
-
-def _select(points: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
-    """Narrow every bracket down to the one key that holds its goal."""
-    while wide := [bracket for bracket in brackets if bracket.low != bracket.high]:
-        brackets = [bracket for bracket in brackets if bracket.low == bracket.high] + _narrow(points, wide)
-    return list(brackets)
+    goal = described.bytes * _left_leaves(shards) // len(shards)
+    return _Bracket(described.node, widest, described.lows[widest], described.highs[widest], described.bytes, goal)
 
 
-def _narrow(points: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
+def _narrow(points: DataFrame, tree: _Tree, brackets: Sequence[_Bracket]) -> list[_Bracket]:
     """Sum bytes by the first digits in which a bracket's keys differ, and keep the bin that holds the goal."""
-    table = small_table(
-        points.sparkSession,
-        [(*bracket, len(commonprefix([bracket.low, bracket.high])) + _DIGITS_PER_PASS) for bracket in brackets],
-        "shard int, dimension int, low string, high string, bytes bigint, goal bigint, digits int",
+    searches = tree.per_node(
+        {each.node: {**each._asdict(), "settled": len(commonprefix([each.low, each.high]))} for each in brackets},
+        "struct<node: int, dimension: int, low: string, high: string, goal: bigint, settled: int>",
     )
     key = F.get("keys", "dimension")
     bins = (
-        points.join(table, "shard")
+        points.select("size", "keys", F.inline(F.array(searches[tree.node()])))
         .where(key.between(F.col("low"), F.col("high")))
-        .groupBy("shard", "dimension", "goal", F.left(key, F.col("digits")))
+        .groupBy("node", "dimension", "goal", F.left(key, F.col("settled") + _DIGITS_PER_PASS))
         .agg(F.struct(F.min(key).alias("low"), F.max(key).alias("high"), F.sum("size").alias("bytes")).alias("bin"))
     )
 
@@ -146,17 +188,5 @@ def _narrow(points: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
 
     before_all = F.struct(F.expr("named_struct('low', '', 'high', '', 'bytes', 0L)").alias("bin"), "goal")
     held = F.aggregate(F.sort_array(F.collect_list("bin")), before_all, advance)
-    chosen = bins.groupBy("shard", "dimension", "goal").agg(held.alias("held"))
-    return [_Bracket(*row) for row in chosen.select("shard", "dimension", "held.bin.*", "held.goal").collect()]
-
-
-def _cut(median: _Bracket) -> tuple[int, int, str]:
-    """The lowest key that goes right. The median row itself goes to the side that holds most of it."""
-    return median.shard, median.dimension, median.low + "~" * (2 * median.goal >= median.bytes)
-
-
-def _descend(rows: DataFrame, cuts: Sequence[tuple[int, int, str, int]]) -> DataFrame:
-    """Move rows one level down. Going right skips the shards of the left child."""
-    table = small_table(rows.sparkSession, cuts, "shard int, dimension int, cut string, skipped int")
-    skipped = F.when(F.get("keys", "dimension") >= F.col("cut"), F.col("skipped")).otherwise(0)
-    return rows.join(table, "shard", "left").withColumn("shard", F.col("shard") + skipped).select(*rows.columns)
+    chosen = bins.groupBy("node", "dimension", "goal").agg(held.alias("held"))
+    return [_Bracket(*row) for row in chosen.select("node", "dimension", "held.bin.*", "held.goal").collect()]
