@@ -35,9 +35,9 @@ class _Measure(NamedTuple):
 
 
 _MEASURES = (
-    _Measure("chars_per_token", True, True, 0.15),
+    _Measure("chars_per_token", True, True, 0.05),
     _Measure("fallback_share", False, True, 0.02),
-    _Measure("token_entropy", True, False, 0.05),
+    _Measure("token_entropy", True, False, 0.02),
 )
 _FIELDS = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -53,7 +53,7 @@ class FertilityRules:
 
     min_words: int = 10
     max_repeated_percent: int = 20
-    spreads: float = 4.0
+    spreads: float = 3.0
     min_documents: int = 30
 
 

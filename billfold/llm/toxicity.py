@@ -11,6 +11,7 @@ insult with harmless text does not hide it.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,10 +27,15 @@ _STEM_LETTERS = (4, 5, 6)
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """How to fit. A term is considered if it is `evidence` standard errors more common in toxic text."""
+    """How to fit. `sparsity` is the L1 penalty on a weight, in units of one confirmed example's loss.
+
+    A term gets a weight only if it is `evidence` standard errors more common in confirmed text than in unlabelled
+    text, and if the prior then implies that at least a share `specificity` of the texts that hold it are toxic.
+    """
 
     sample: SampleBound = SampleBound(rows=16_000)
-    evidence: float = 3.0
+    evidence: float = 4.0
+    specificity: float = 0.3
     sparsity: float = 1.0
     steps: int = 300
     learning_rate: float = 0.1
@@ -40,7 +46,8 @@ def _terms(texts: list[str]) -> Bags:
     words = Characters([text.lower() for text in texts]).words(str.isalpha)
     terms = np.column_stack([~words.hashes, *map(words.stems, _STEM_LETTERS)])
     exists = words.lengths[:, np.newaxis] >= (1, *_STEM_LETTERS)
-    return count_elements(len(texts), np.repeat(words.owner, exists.sum(axis=1)), (terms[exists] >> 32).astype(np.uint32))
+    owner = np.repeat(words.owner, exists.sum(axis=1))
+    return count_elements(len(texts), owner, (terms[exists] >> 32).astype(np.uint32))
 
 
 def _look_up(vocabulary: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +105,7 @@ def fit_positive_unlabelled(
     positives, unlabelled = int(is_positive.sum()), int((~is_positive).sum())
     if not positives or not unlabelled:
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), bias)
-    terms = _telling_terms(examples, is_positive, prior, training.evidence)
+    terms = _telling_terms(examples, is_positive, prior, training)
     places = [_look_up(terms, example)[1] for example in examples]
     row, column = np.repeat(np.arange(len(places)), [len(own) for own in places]), np.concatenate(places)
 
@@ -124,11 +131,14 @@ def fit_positive_unlabelled(
     return ToxicityModel(terms[is_used], parameters[:-1][is_used], float(parameters[-1]))
 
 
-def _telling_terms(examples: Sequence[np.ndarray], is_positive: np.ndarray, prior: float, evidence: float) -> np.ndarray:
-    """The sorted terms that clearly more positive examples hold than their share of the sample explains."""
-    positive, other = (np.concatenate([examples[i] for i in np.flatnonzero(side)]) for side in (is_positive, ~is_positive))
-    terms, hits = np.unique(positive, return_counts=True)
-    other.sort()
-    holders = hits + other.searchsorted(terms, "right") - other.searchsorted(terms)
-    share = is_positive.mean()
-    return terms[hits - holders * share >= evidence * np.sqrt(holders * share * (1 - share))]
+def _telling_terms(
+    examples: Sequence[np.ndarray], is_positive: np.ndarray, prior: float, training: ToxicityTraining
+) -> np.ndarray:
+    """The sorted terms that are clearly more common in positive examples, and too rare in the others to be harmless."""
+    terms, hits = np.unique(np.concatenate(list(compress(examples, is_positive))), return_counts=True)
+    unlabelled = np.sort(np.concatenate(list(compress(examples, ~is_positive))))
+    others = unlabelled.searchsorted(terms, "right") - unlabelled.searchsorted(terms)
+    share, holders = is_positive.mean(), hits + others
+    is_evident = hits - holders * share >= training.evidence * np.sqrt(holders * share * (1 - share))
+    is_specific = prior * hits / share >= training.specificity * others / (1 - share)
+    return terms[is_evident & is_specific]
