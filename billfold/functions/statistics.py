@@ -4,15 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The value, held between two bounds. Null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def grid_quantiles(value: Column, levels: float | list[float], limit: float, step: float) -> Column:
-    """Quantiles of values that are snapped to multiples of `step` between `-limit` and `limit`.
+def grid_quantiles(value: Column, levels: float | list[float], step: float) -> Column:
+    """Quantiles of values that are snapped to a grid without limits.
 
+    Its points lie `step` apart between -10 and 10, and ten times as far apart with each further power of ten.
     Spark's exact percentile keeps a count per different value, so the grid bounds its memory and lets every
     task pre-aggregate. Unlike a sketch, the result does not depend on row order.
     """
-    return F.percentile(F.rint(clamp(value, -limit, limit) / step) * step, levels)
+    spacing = step * F.pow(10, F.floor(F.log10(F.greatest(F.abs(value), F.lit(1.0)))))
+    return F.percentile(F.rint(value / spacing) * spacing, levels)

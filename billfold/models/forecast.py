@@ -1,9 +1,9 @@
 """Forecasting daily spend per account and service.
 
 A forecast is the service's recent level times its weekday factor. Both are medians, so that spikes and
-refunds do not move them while a lasting shift is followed within days. The range comes from a backtest:
-the same model is fitted one horizon earlier, and its errors on the days since, pooled over all services,
-say how many times a service's usual error the range must span.
+refunds do not move them while a lasting shift is followed within days. The factors come from all history,
+weighted by age. The range comes from a backtest: the same model is fitted one horizon earlier, and its errors
+on the days since, pooled over all services, say how many times a service's usual error the range must span.
 """
 
 from datetime import date, timedelta
@@ -23,7 +23,9 @@ from billfold.sources.zones import within
 HORIZON_DAYS = 14
 COVERAGE = 0.8
 
-_RHYTHM_DAYS = 56
+# A day counts half once it is this old. Weights are whole numbers, and never fall below one.
+_HALF_LIFE_DAYS = 28
+_FULL_WEIGHT = 1_024
 _RECENT_DAYS = 28
 _MIN_RECENT_POINTS = 14
 _LEVEL_POINTS = 9
@@ -39,12 +41,11 @@ def forecast_spend(clean: DataFrame, as_of: date, horizon: int = HORIZON_DAYS) -
     A service needs 14 points in the last 28 days. `baseline`, their plain mean, is the yardstick to beat.
     """
     backtest_origin = as_of - timedelta(horizon)
-    history = DateRange(backtest_origin - timedelta(_RHYTHM_DAYS - 1), as_of)
-    points = materialized(service_points(within(clean, history)))
+    points = materialized(service_points(clean.where(F.col("start_date") <= F.lit(as_of))))
 
     backtest = _with_actuals(_point_forecasts(points, backtest_origin, horizon), points)
     miss = F.abs(F.col("actual") - F.col("forecast")) / F.col("usual_error")
-    width = backtest.agg(grid_quantiles(miss, COVERAGE, limit=20, step=0.01)).first()[0]
+    width = backtest.agg(grid_quantiles(miss, COVERAGE, step=0.01)).first()[0]
     margin = F.col("usual_error") * (_DEFAULT_WIDTH if width is None else max(width, 0.5))
     return _point_forecasts(points, as_of, horizon).select(
         *SERVICE_KEY,
@@ -92,7 +93,8 @@ def _point_forecasts(points: DataFrame, origin: date, horizon: int) -> DataFrame
 def _fit(points: DataFrame, origin: date) -> DataFrame:
     """Each service's weekday factors, level and usual error as of `origin`. All steps share one shuffle."""
     value, age = F.col("amount").cast("double"), F.datediff(F.lit(origin), "start_date")
-    known = points.where(DateRange.trailing(origin, _RHYTHM_DAYS - 1).has_day("start_date"))
+    known = points.where(F.col("start_date") <= F.lit(origin))
+    weight = F.floor(_FULL_WEIGHT * F.pow(0.5, age / _HALF_LIFE_DAYS)) + 1
     days = known.repartition(*SERVICE_KEY).withColumns(
         {"week": F.floor(age / 7), "weekday": F.weekday("start_date")}
     )
@@ -102,7 +104,7 @@ def _fit(points: DataFrame, origin: date) -> DataFrame:
     on_weekday = Window.partitionBy(*SERVICE_KEY, "weekday")
     shaped = relative.withColumns(
         {
-            "factor": F.coalesce(F.median("relative").over(on_weekday), F.lit(1.0)),
+            "factor": F.coalesce(F.percentile("relative", 0.5, weight).over(on_weekday), F.lit(1.0)),
             "newness": F.row_number().over(Window.partitionBy(*SERVICE_KEY).orderBy(F.desc("start_date"))),
         }
     )
@@ -117,7 +119,7 @@ def _fit(points: DataFrame, origin: date) -> DataFrame:
         F.try_divide(total(recent(F.col("amount"))).cast("double"), recent_points).alias("baseline"),
         F.coalesce(F.median(latest_level), F.lit(0.0)).alias("level"),
         F.map_from_entries(F.collect_set(F.struct("weekday", "factor"))).alias("factors"),
-        F.median(F.abs(F.try_divide("relative", "factor") - 1)).alias("relative_error"),
+        F.percentile(F.abs(F.try_divide("relative", "factor") - 1), 0.5, weight).alias("relative_error"),
     )
     return fits.where(F.col("recent_points") >= _MIN_RECENT_POINTS)
 

@@ -1,8 +1,9 @@
 """Scoring AWS line items as possible billing errors.
 
 Items are compared with their peers: those of the same service, usage type and line type. The model holds
-each peer group's median and spread of unit price, quantity and cost on a log scale, and its use of the
-hours of the day. Medians are not moved by the very errors that the model is meant to find.
+each peer group's median and spread of unit price, quantity and cost on a log scale, its use of the hours
+of the day, and how often it has the zeros that a log scale cannot show. Medians are not moved by the very
+errors that the model is meant to find.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 # A group of this many items earns half the score; a single item cannot be told from the norm.
 _HALF_TRUST_ITEMS = 3
 _HOURS = 24
+# With this weight, a zero that none of some thirty peers has is suspect.
+_ZERO_WEIGHT = 3
 
 
 def item_features(aws_items: DataFrame) -> DataFrame:
@@ -44,15 +47,16 @@ def item_features(aws_items: DataFrame) -> DataFrame:
 
 
 def fit_norms(features: DataFrame) -> DataFrame:
-    """Per peer group: the quartiles of each feature, and how many items start in each hour or are negative."""
+    """Per peer group: the quartiles of each feature, and the items that start in each hour or are odd."""
     quartiles = (
-        grid_quantiles(F.col(f"log_{name}"), [0.25, 0.5, 0.75], limit=50, step=0.01).alias(f"{name}_quartiles")
+        grid_quantiles(F.col(f"log_{name}"), [0.25, 0.5, 0.75], step=0.01).alias(f"{name}_quartiles")
         for name in _MIN_SPREADS
     )
     return features.groupBy(*_PEER_KEY).agg(
         F.count("*").alias("peers"),
         F.count_if(F.col("blended_cost") < 0).alias("negative_peers"),
         F.array(*(F.count_if(F.col("hour") == hour) for hour in range(_HOURS))).alias("peers_by_hour"),
+        *(F.count_if(applies).alias(f"{name}_peers") for name, applies in _zero_cases().items()),
         *quartiles,
     )
 
@@ -70,6 +74,10 @@ def score_items(features: DataFrame, model: DataFrame) -> DataFrame:
         **{name: _deviation(name) for name in _MIN_SPREADS},
         "hour": _rarity(F.get("peers_by_hour", F.col("hour")), peers / _HOURS),
         "sign": _rarity(like_signed, peers / 2) * 2,
+        **{
+            name: F.when(applies, _rarity(F.greatest(F.col(f"{name}_peers") - 1, F.lit(0)), peers / 2) * _ZERO_WEIGHT)
+            for name, applies in _zero_cases().items()
+        },
     }
     worst = F.array_max(
         F.array(*(F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in deviations.items()))
@@ -96,6 +104,11 @@ def publish_scores(aws_items: DataFrame, folder: str) -> DataFrame:
     return score_items(features, publish(fit_norms(features), f"{folder}/model"))
 
 
+def _zero_cases() -> dict[str, Column]:
+    cost, quantity = F.col("blended_cost"), F.col("usage_quantity")
+    return {"no_charge": (cost == 0) & (quantity != 0), "no_usage": (quantity == 0) & (cost != 0)}
+
+
 def _log_size(number: Column) -> Column:
     size = F.abs(number.cast("double"))
     return F.when(is_positive_finite(size), F.log(size))

@@ -1,29 +1,30 @@
 """Clustering spend series by their weekly rhythm, with k-means.
 
-Starting centres are chosen on a small sample, where restarts are cheap. Lloyd's iterations then run over
-all profiles, each as one aggregation of a few rows per task, until the centres stand still. The sample is
-chosen by hash and the sums are exact, so the outcome does not depend on partitioning.
+Two runs of Lloyd's iterations go side by side over all profiles, and the better one is kept. One starts from
+equal cuts by weekend share, the other from the overall mean and the profiles farthest from it. A step is one
+aggregation that yields a row per centre. Its sums are exact, so the outcome does not depend on partitioning.
 """
 
 import math
+from collections.abc import Sequence
 from itertools import combinations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from billfold.domain import SERIES_KEY
 from billfold.functions.money import total
+from billfold.operators.ordered import OrderedGroups, count_where
 from billfold.session import materialized
 from billfold.sources.storage import publish
 
+Centres = list[list[float]]
+
 CLUSTERS = 4
-SAMPLE_SIZE = 4_096
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 _MIN_AMOUNTS_PER_WEEKDAY = 2
-_RESTARTS = 10
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 1_000
 # The centres stand still once none moves by more than this part of the least distance between two of them.
 _STANDSTILL = 1e-4
 
@@ -48,73 +49,82 @@ def weekly_profiles(clean: DataFrame) -> DataFrame:
     return means.select(*SERIES_KEY, *(F.round(F.col(day) / week, 14).alias(day) for day in WEEKDAYS))
 
 
-def cluster_profiles(
-    clean: DataFrame, path: str, clusters: int = CLUSTERS, sample_size: int = SAMPLE_SIZE
-) -> DataFrame:
+def cluster_profiles(clean: DataFrame, path: str, clusters: int = CLUSTERS) -> DataFrame:
     """Write each cluster's mean profile and size to `path`; return each series' cluster and distance."""
-    profiles = materialized(weekly_profiles(clean))
-    centres = _starting_centres(profiles, clusters, sample_size)
-    for _ in range(_MAX_ITERATIONS):
-        assigned = profiles.withColumn("cluster_id", _nearest(centres))
-        summary = _cluster_means(assigned)
-        means = np.array([row["profile"] for row in sorted(summary.collect())])
-        if len(means) < 2 or _stand_still(centres, means):
-            break
-        centres = means
+    profiles = materialized(weekly_profiles(clean).withColumn("weekend_share", F.col("saturday") + F.col("sunday")))
+    assigned = profiles.withColumn("cluster_id", _nearest(_best_centres(profiles, clusters))["cluster_id"])
+    summary = assigned.groupBy("cluster_id").agg(_mean_profile(), F.count("*").alias("size"))
     # One row per cluster.
     labelled = assigned.join(F.broadcast(publish(summary, path)), "cluster_id")
     distance = F.sqrt(_squared_distance(F.col("profile")))
-    weekend_share = F.col("saturday") + F.col("sunday")
-    return labelled.select(
-        *SERIES_KEY, weekend_share.alias("weekend_share"), "cluster_id", distance.alias("distance")
-    )
+    return labelled.select(*SERIES_KEY, "weekend_share", "cluster_id", distance.alias("distance"))
 
 
-def _stand_still(centres: np.ndarray, means: np.ndarray) -> bool:
-    spacing = min(math.dist(one, other) for one, other in combinations(means, 2))
-    return len(means) == len(centres) and max(map(math.dist, centres, means)) <= spacing * _STANDSTILL
+def _best_centres(profiles: DataFrame, clusters: int) -> Centres:
+    runs, count = [[[1 / len(WEEKDAYS)] * len(WEEKDAYS)]], profiles.count()
+    if not count:
+        return runs[0]
+    runs.append(_equal_cuts(profiles, count, clusters))
+    finished, summary = [], _cluster_summary()
+    for _ in range(_MAX_ITERATIONS):
+        nearest = profiles.select(*WEEKDAYS, F.posexplode(F.array(*map(_nearest, runs))).alias("run", "nearest"))
+        rows = nearest.groupBy("run", "nearest.cluster_id").agg(*summary).collect()
+        moving = []
+        for run, centres in enumerate(runs):
+            summaries = sorted(row for row in rows if row.run == run)
+            moved = _moved_centres(summaries, clusters)
+            if _stand_still(centres, moved):
+                finished.append((sum(row.error for row in summaries), centres))
+            else:
+                moving.append(moved)
+        if not (runs := moving):
+            return min(finished)[1]
+    raise RuntimeError(f"The clusters have not settled after {_MAX_ITERATIONS} steps.")
+
+
+def _equal_cuts(profiles: DataFrame, count: int, clusters: int) -> Centres:
+    """The means of equally large groups by weekend share."""
+    ordered = OrderedGroups.of(profiles.withColumn("all", F.lit(0)), ["all"], ["weekend_share", *SERIES_KEY])
+    ranked = ordered.look_back(rank=count_where(F.lit(True))).rows()
+    groups = ranked.groupBy(F.floor(F.col("rank") * clusters / count)).agg(_mean_profile())
+    return [row.profile for row in sorted(groups.collect())]
+
+
+def _moved_centres(summaries: Sequence[Row], clusters: int) -> Centres:
+    """The clusters' means. Where a cluster is missing or has emptied, the worst-served profile starts a new one."""
+    means = [row.profile for row in summaries]
+    divisible = [row.farthest for row in summaries if row.is_mixed]
+    return [*means, max(divisible).profile] if divisible and len(means) < clusters else means
+
+
+def _stand_still(centres: Centres, moved: Centres) -> bool:
+    spacing = min((math.dist(one, other) for one, other in combinations(moved, 2)), default=math.inf)
+    return len(moved) == len(centres) and max(map(math.dist, centres, moved)) <= spacing * _STANDSTILL
+
+
+def _mean_profile() -> Column:
+    means = (F.sum(F.col(day).cast("decimal(16,14)")).cast("double") / F.count("*") for day in WEEKDAYS)
+    return F.array(*means).alias("profile")
 
 
-def _cluster_means(assigned: DataFrame) -> DataFrame:
-    means = (F.sum(F.col(day).cast("decimal(16,14)")).cast("double") / F.count("*") for day in WEEKDAYS)
-    return assigned.groupBy("cluster_id").agg(F.array(*means).alias("profile"), F.count("*").alias("size"))
+def _cluster_summary() -> list[Column]:
+    profile = F.array(*WEEKDAYS)
+    return [
+        _mean_profile(),
+        F.sum(F.col("nearest.error").cast("decimal(24,22)")).alias("error"),
+        F.max(F.struct("nearest.error", profile.alias("profile"))).alias("farthest"),
+        (F.min(profile) != F.max(profile)).alias("is_mixed"),
+    ]
 
 
 def _squared_distance(centre: Column) -> Column:
     return sum(F.pow(F.col(day) - centre[number], 2) for number, day in enumerate(WEEKDAYS))
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.transform(F.lit(centres.tolist()), _squared_distance)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
+def _nearest(centres: Centres) -> Column:
+    """A struct of the squared distance to the nearest centre, `error`, and that centre's `cluster_id`."""
 
-def _starting_centres(profiles: DataFrame, clusters: int, sample_size: int) -> np.ndarray:
-    """The best of several k-means runs on a sample, one of which starts from equal cuts by weekend share."""
-    rows = profiles.orderBy(F.xxhash64(*SERIES_KEY)).limit(sample_size).select(*WEEKDAYS).collect()
-    if len(rows) == sample_size and len(set(rows)) < clusters:
-        # Nearly all series share a few profiles, and the sample has missed the others.
-        rows += profiles.select(*WEEKDAYS).distinct().orderBy(F.xxhash64(*WEEKDAYS)).take(sample_size)
-    if not rows:
-        return np.zeros((1, len(WEEKDAYS)))
-    sample = np.array(sorted(rows, key=lambda row: (row.saturday + row.sunday, *row)))
-    different = np.unique(sample, axis=0)
-    if len(different) <= clusters:
-        return different
-    random = np.random.default_rng(0)
-    starts = [np.array([part.mean(axis=0) for part in np.array_split(sample, clusters)])]
-    starts += [random.choice(different, clusters, replace=False) for _ in range(_RESTARTS)]
-    return min((_settle(sample, start) for start in starts), key=lambda outcome: outcome[0])[1]
+    def candidate(centre: Column, number: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("error"), number.alias("cluster_id"))
 
-
-def _settle(sample: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd's iterations on the sample. A centre without members moves to the worst-served point."""
-    for _ in range(_MAX_ITERATIONS):
-        distances = ((sample[:, None] - centres) ** 2).sum(axis=2)
-        nearest, errors = distances.argmin(axis=1), distances.min(axis=1)
-        members = (sample[nearest == number] for number in range(len(centres)))
-        moved = np.array([group.mean(axis=0) if len(group) else sample[errors.argmax()] for group in members])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return errors.sum(), centres
+    return F.array_min(F.transform(F.lit(centres), candidate))

@@ -1,18 +1,21 @@
 """Finding the spikes in GCP accounts' daily spend, and the few slices of spend that explain each.
 
-A slice fixes any of service, SKU, project, region and team. Its excess is its cost on the spike day minus
-its mean daily cost in the weeks before, so the excesses of slices that fix the same dimensions add up to
-the spike's. The explanation is the smallest such set of slices that covers most of the excess while leaving
-out most of the spend that did not rise, and among equally small sets the most specific.
+A leaf fixes all of service, SKU, project, region and team, and a slice any of them. A leaf has risen if its cost
+on the spike day is half above its mean daily cost in the weeks before, and the difference is its excess. The
+explanation is a greedy cover: again and again, the slice is taken whose risen leaves hold the most excess that no
+earlier slice has claimed, provided that it leaves out most of the spend that did not rise.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions.dates import by_calendar_day, utc_day
 from billfold.functions.ledger import TEAM_LABEL, label
-from billfold.functions.money import total, total_or_zero
-from billfold.operators.relations import join_null_safe, subsets_of, with_group_totals
+from billfold.functions.money import TOTAL, total, total_or_zero
+from billfold.operators.relations import join_null_safe, subsets_of, union_all, with_group_totals
 from billfold.session import materialized
 
 DIMENSIONS = ("service", "sku_id", "project_id", "region", "team")
@@ -29,7 +32,8 @@ _MIN_RISE = 0.5
 def explain_spikes(ledger: DataFrame, coverage: float = 0.8) -> DataFrame:
     """One row per spike and explaining slice, in order of `place`, together covering `coverage` of it.
 
-    `dimensions` names those that the slices fix; the others are null.
+    `dimensions` names those that a slice fixes; the others are null. Each leaf counts towards the `slice_cost`,
+    `excess` and `share` of the first slice that holds it. Each place takes one pass over the spikes still open.
     """
     charges = ledger.dropna(subset=["usage_start_time", "cost"]).select(
         *_BILL_KEY,
@@ -43,7 +47,7 @@ def explain_spikes(ledger: DataFrame, coverage: float = 0.8) -> DataFrame:
     )
     daily = charges.groupBy(*_BILL_KEY, "day", *DIMENSIONS).agg(total("cost").alias("cost"))
     leaves = _with_account_currency(materialized(daily))
-    return _smallest_cover(_slice_excesses(leaves, find_spikes(leaves)), coverage)
+    return _greedy_cover(_spike_leaves(leaves, find_spikes(leaves)), coverage)
 
 
 def find_spikes(costs: DataFrame) -> DataFrame:
@@ -79,15 +83,13 @@ def _with_account_currency(costs: DataFrame) -> DataFrame:
     return known.withColumn("currency", F.coalesce("currency", "only_currency"))
 
 
-def _slice_excesses(leaves: DataFrame, spikes: DataFrame) -> DataFrame:
-    """Every slice of every spike that has an excess, with its `steady` spend, which did not rise.
-
-    `subset` has a bit for each dimension that the slice leaves open.
-    """
+def _spike_leaves(leaves: DataFrame, spikes: DataFrame) -> DataFrame:
+    """Every leaf of every spike, with its `excess` if it has risen and else its `steady` spend, and their totals."""
     spike = [*_SPIKE_KEY, *_SPIKE_VALUES]
     days_back = spikes.withColumn("age", F.explode(F.sequence(F.lit(0), "baseline_days")))
     periods = days_back.withColumn("day", F.date_sub("spike_day", F.col("age")))
-    has_risen = F.col("on_day") * F.col("baseline_days") > F.abs("earlier") * (1 + _MIN_RISE)
+    usual, on_day = F.col("earlier").cast("double") / F.col("baseline_days"), F.col("on_day").cast("double")
+    has_risen = on_day - usual > F.greatest(usual * _MIN_RISE, F.lit(0.0))
     spike_leaves = (
         join_null_safe(leaves, periods, [*_BILL_KEY, "day"])
         .groupBy(*spike, *DIMENSIONS)
@@ -95,44 +97,50 @@ def _slice_excesses(leaves: DataFrame, spikes: DataFrame) -> DataFrame:
             total_or_zero(F.when(F.col("age") == 0, F.col("cost"))).alias("on_day"),
             total_or_zero(F.when(F.col("age") > 0, F.col("cost"))).alias("earlier"),
         )
-        .withColumn("steady", F.when(~has_risen, F.abs("earlier")))
+        .withColumns(
+            {"excess": F.when(has_risen, (on_day - usual).cast(TOTAL)), "steady": F.when(~has_risen, F.abs("earlier"))}
+        )
     )
-    with_totals = with_group_totals(spike_leaves, _SPIKE_KEY, total_or_zero("steady").alias("all_steady"))
-    groupings = [[*spike, "all_steady", *fixed] for fixed in subsets_of(DIMENSIONS) if fixed]
-    slices = with_totals.groupingSets(groupings, *spike, "all_steady", *DIMENSIONS).agg(
-        F.grouping_id().alias("subset"),
+    totals = total("excess").cast("double").alias("all_excess"), total_or_zero("steady").alias("all_steady")
+    # Leaves that fell make the spike smaller than the rises, and leaves that rose a little make it larger.
+    whole = F.least("all_excess", F.col("day_cost") - F.col("baseline"))
+    return with_group_totals(materialized(spike_leaves), _SPIKE_KEY, *totals).withColumn("whole", whole)
+
+
+def _greedy_cover(leaves: DataFrame, coverage: float) -> DataFrame:
+    unclaimed, picks = materialized(leaves.withColumn("covered", F.lit(0.0))), []
+    chosen = F.col("slice")
+    while True:
+        best = materialized(_best_slices(unclaimed))
+        picks.append(best.withColumn("place", F.lit(len(picks) + 1)))
+        still_open = best.where(F.col("covered") < coverage).select(*_SPIKE_KEY, "covered", "slice")
+        if still_open.isEmpty():
+            break
+        fixed = F.split(chosen["dimensions"], ",")
+        differs = (F.array_contains(fixed, name) & ~F.col(name).eqNullSafe(chosen[name]) for name in DIMENSIONS)
+        unclaimed = join_null_safe(unclaimed.drop("covered"), still_open, _SPIKE_KEY).where(reduce(or_, differs))
+        unclaimed = materialized(unclaimed.drop("slice"))
+    slice_columns = (f"slice.{name}" for name in ("dimensions", *DIMENSIONS, "slice_cost", "excess", "share"))
+    return union_all(picks).select(*_SPIKE_KEY, "day_cost", "baseline", "place", *slice_columns)
+
+
+def _best_slices(leaves: DataFrame) -> DataFrame:
+    """Per spike, the `slice` with the most excess, and of equal ones the most specific; `covered` then includes it.
+
+    A slice is too vague if its share of the steady spend is more than half its share of the excess.
+    """
+    spike = [*_SPIKE_KEY, "day_cost", "baseline", "covered", "whole", "all_excess", "all_steady"]
+    groupings = [[*spike, *fixed] for fixed in subsets_of(DIMENSIONS) if fixed]
+    slices = leaves.groupingSets(groupings, *spike, *DIMENSIONS).agg(
+        F.bit_count(F.grouping_id()).alias("open_dimensions"),
         F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS)).alias("dimensions"),
         total("on_day").cast("double").alias("slice_cost"),
-        total("earlier").cast("double").alias("earlier"),
+        total("excess").cast("double").alias("excess"),
         total_or_zero("steady").alias("steady"),
     )
-    excess = F.col("slice_cost") - F.col("earlier") / F.col("baseline_days")
-    return slices.withColumn("excess", excess).where(F.col("excess") > 0)
-
-
-def _smallest_cover(slices: DataFrame, coverage: float) -> DataFrame:
-    share = F.col("excess") / (F.col("day_cost") - F.col("baseline"))
-    same_dimensions = Window.partitionBy(*_SPIKE_KEY, "subset")
-    largest_first = same_dimensions.orderBy(F.desc("excess"), *DIMENSIONS)
-    larger = largest_first.rowsBetween(Window.unboundedPreceding, -1)
-    covers = (
-        slices.withColumns(
-            {
-                "place": F.row_number().over(largest_first),
-                "share": share,
-                "covered": F.zeroifnull(F.sum(share).over(larger)),
-            }
-        )
-        .where(F.col("covered") < coverage)
-        .withColumns(
-            {
-                "slices": F.count("*").over(same_dimensions),
-                "is_vague": F.sum("steady").over(same_dimensions) * 2 > F.col("all_steady"),
-            }
-        )
-    )
-    best_first = Window.partitionBy(*_SPIKE_KEY).orderBy("is_vague", "slices", F.bit_count("subset"), "subset")
-    best = covers.withColumn("preference", F.rank().over(best_first)).where(F.col("preference") == 1)
-    return best.select(
-        *_SPIKE_KEY, "day_cost", "baseline", "place", "dimensions", *DIMENSIONS, "slice_cost", "excess", "share"
-    )
+    excess = F.col("excess")
+    is_pointed = 2 * F.col("steady") * F.col("all_excess") <= F.col("all_steady") * excess
+    share = (excess / F.col("whole")).alias("share")
+    ranking = F.struct(-excess, "open_dimensions", "dimensions", *DIMENSIONS, "slice_cost", "excess", share)
+    best = slices.where((excess > 0) & is_pointed).groupBy(*spike).agg(F.min(ranking).alias("slice"))
+    return best.withColumn("covered", F.col("covered") + F.col("slice.share"))

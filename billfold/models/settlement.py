@@ -2,7 +2,7 @@
 
 How much is still missing depends on how early the first version came and on the account's feed. The model
 is a table of growth factors: the median of settled over first amount per account and age, and per age
-alone for accounts without enough history.
+alone for accounts without enough history. An age with too few keys borrows the factor of the nearest other.
 """
 
 from datetime import datetime, timedelta
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from billfold.domain import CLEAN_KEY
 from billfold.functions.dates import instant, utc_day
 from billfold.functions.money import ratio
-from billfold.functions.statistics import clamp, grid_quantiles
+from billfold.functions.statistics import grid_quantiles
+from billfold.operators.relations import overall
 from billfold.operators.versions import TIE_BREAK, keyed, lowest_first, newest_first
 from billfold.sources.storage import publish
 
 # Keys first seen within this long before the cutoff may still move, and are not learnt from.
 SETTLING_TIME = timedelta(days=3)
 
-_MAX_AGE_DAYS = 7
 _MIN_KEYS = 3
 
 
@@ -39,7 +39,7 @@ def first_and_last_amounts(conform: DataFrame) -> DataFrame:
     return keys.select(
         *CLEAN_KEY,
         first["updated_at"].alias("first_seen_at"),
-        clamp(age, 0, _MAX_AGE_DAYS).alias("age_days"),
+        age.alias("age_days"),
         first["amount"].alias("first_amount"),
         last["amount"].alias("last_amount"),
         (last["updated_at"] > first["updated_at"]).alias("seen_again"),
@@ -54,7 +54,7 @@ def fit_growth(conform: DataFrame, cutoff: datetime) -> DataFrame:
         settled.withColumn("change", ratio(F.col("last_amount"), F.col("first_amount")))
         .groupingSets([["age_days", "source_system"], ["age_days"]], "age_days", "source_system")
         .agg(
-            grid_quantiles(F.col("change"), 0.5, limit=20, step=0.001).alias("growth"),
+            grid_quantiles(F.col("change"), 0.5, step=0.001).alias("growth"),
             F.count("change").alias("keys"),
         )
         .where(F.col("keys") >= _MIN_KEYS)
@@ -64,14 +64,14 @@ def fit_growth(conform: DataFrame, cutoff: datetime) -> DataFrame:
 def predict_settled(keys: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_amount` to rows with a source_system, age_days and first_amount."""
     own = model.select("source_system", "age_days", F.col("growth").alias("own_growth"))
-    # At most one row per age.
-    general = F.broadcast(model.where(F.isnull("source_system")).select("age_days", "growth"))
-    growth = F.coalesce("own_growth", "growth", F.lit(1.0))
-    return (
-        keys.join(own, ["source_system", "age_days"], "left")
-        .join(general, "age_days", "left")
-        .select(*keys.columns, (F.col("first_amount") * growth).alias("predicted_amount"))
+    # At most one entry per age, so the calendar bounds the list.
+    by_age = overall(model.where(F.isnull("source_system")), F.collect_list(F.struct("age_days", "growth")))
+    nearness = F.transform(
+        "by_age", lambda entry: F.struct(F.abs(entry["age_days"] - F.col("age_days")), entry.alias("entry"))
     )
+    growth = F.coalesce("own_growth", F.array_min(nearness)["entry"]["growth"], F.lit(1.0))
+    matched = keys.join(own, ["source_system", "age_days"], "left").withColumn("by_age", by_age)
+    return matched.select(*keys.columns, (F.col("first_amount") * growth).alias("predicted_amount"))
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:

@@ -14,18 +14,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billfold.functions.money import TOTAL
-from billfold.operators.relations import join_null_safe
+from billfold.operators.relations import broadcast_if_small, join_null_safe
 from billfold.session import materialized, task_count
 
 HOT_GROUP_ROWS_SETTING = "spark.billfold.hotGroupRows"
 
 _DEFAULT_HOT_GROUP_ROWS = 500_000
 _SAMPLES_PER_HOT_GROUP = 200
-# A group that is not among this many largest holds under a thousandth of the rows, and is simply not sliced.
-_MOST_SLICED_GROUPS = 1_000
 # Slices are dealt to tasks by hash, which is only even if each task gets several.
 _SLICES_PER_TASK = 4
 _SLICE = "_slice"
+_HOT_HASH = "_hot_hash"
 
 
 @dataclass(frozen=True)
@@ -75,6 +74,8 @@ class OrderedGroups:
     order: Sequence[str]
     ordinary: DataFrame
     sliced: DataFrame | None = None
+    # At most this many pieces result from cutting the hot groups into slices.
+    piece_count: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame | None = None) -> Self:
@@ -83,15 +84,17 @@ class OrderedGroups:
         If `rows` are an aggregate, pass what was aggregated as `source`: it can be sampled without a shuffle.
         """
         group_hash = F.xxhash64(*keys)
-        hot_hashes = _hot_group_hashes(rows if source is None else source, group_hash)
-        if not hot_hashes:
+        hot = _hot_group_hashes(rows if source is None else source, group_hash)
+        if hot.isEmpty():
             return cls(keys, order, rows)
-        is_hot = group_hash.isin(hot_hashes)
+        hot = materialized(hot)
+        hot_count, slice_count = hot.count(), task_count(rows.sparkSession) * _SLICES_PER_TASK
+        hot, is_hot = broadcast_if_small(hot, hot_count), group_hash == F.col(_HOT_HASH)
         ascending = map(F.asc_nulls_last, [*keys, *order])
-        ranges = rows.where(is_hot).repartitionByRange(task_count(rows.sparkSession) * _SLICES_PER_TASK, *ascending)
+        ranges = rows.join(hot, is_hot, "semi").repartitionByRange(slice_count, *ascending)
         # Range bounds come from a sample, so slice numbers hold only once they are written down.
         sliced = materialized(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~is_hot), sliced)
+        return cls(keys, order, rows.join(hot, is_hot, "anti"), sliced, hot_count + slice_count)
 
     def look_back(self, **folds: Fold) -> Self:
         """Add a column for each fold, taken over the rows before the current one."""
@@ -127,8 +130,8 @@ class OrderedGroups:
         totals = F.struct(*(fold.of_rows(fold.value).over(so_far).alias(name) for name, fold in folds.items()))
         on_last_row = F.when(F.lead(_SLICE).over(in_slice).isNull(), totals)
         scanned = materialized(_fold_passed_rows(self.sliced.withColumn("_totals", on_last_row), folds, in_slice))
-        # One row per hot group and slice: at most the sliced groups plus the number of slices.
-        carried = F.broadcast(self._carried_values(scanned.dropna(subset="_totals"), folds, direction(_SLICE)))
+        carried = self._carried_values(scanned.dropna(subset="_totals"), folds, direction(_SLICE))
+        carried = broadcast_if_small(carried, self.piece_count)
         joined = join_null_safe(scanned.drop("_totals"), carried, [*self.keys, _SLICE])
         whole = {name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()}
         return replace(self, ordinary=ordinary, sliced=joined.withColumns(whole).drop("_carried"))
@@ -151,9 +154,8 @@ def _fold_passed_rows(rows: DataFrame, folds: dict[str, Fold], window: WindowSpe
     return rows.withColumns({name: fold.of_rows(fold.value).over(passed) for name, fold in folds.items()})
 
 
-def _hot_group_hashes(rows: DataFrame, group_hash: Column) -> list[int]:
+def _hot_group_hashes(rows: DataFrame, group_hash: Column) -> DataFrame:
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / hot_rows)
-    sizes = rows.select(group_hash.alias("group")).sample(fraction, seed=0).groupBy("group").count()
-    largest = sizes.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-    return [row["group"] for row in largest.take(_MOST_SLICED_GROUPS)]
+    sizes = rows.select(group_hash.alias(_HOT_HASH)).sample(fraction, seed=0).groupBy(_HOT_HASH).count()
+    return sizes.where(F.col("count") > hot_rows * fraction).drop("count")

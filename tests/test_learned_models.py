@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from billfold.defaults import FORECAST_FROM, TRAINING_CUTOFF
-from billfold.domain import SERIES_KEY
+from billfold.domain import CLEAN_KEY, SERIES_KEY, SERVICE_KEY
+from billfold.functions.money import as_doubles
 from billfold.models import forecast, outliers, profiles, queries, root_causes, settlement, teams
 from billfold.sources.tables import AWS_LINE_ITEMS, CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_LINE_ITEMS
 from tests.building import at, cost, costs, frame, may, records, values
@@ -28,11 +29,24 @@ def charge(day, amount, service="Compute", project="p1", team=None, account="acm
 
 class TestForecast:
     def test_beats_the_recent_mean_and_covers_most_held_out_days(self, spark, large_sample_dir, tmp_path):
-        forecast.publish_forecast(CLEAN_SPENDINGS.read(spark, large_sample_dir), FORECAST_FROM, str(tmp_path))
-        errors = spark.read.parquet(f"{tmp_path}/errors").toPandas()
-        assert len(errors) == 14 and errors.points.sum() >= 1000
-        assert errors.forecast_error.sum() < 0.8 * errors.baseline_error.sum()
-        assert 0.72 < np.average(errors.coverage, weights=errors.points) < 0.88
+        clean = CLEAN_SPENDINGS.read(spark, large_sample_dir)
+        actuals = """
+            SELECT source_system, resource_group, start_date AS forecast_day, sum(amount)::DOUBLE AS actual
+            FROM clean_spendings WHERE amount IS NOT NULL GROUP BY ALL
+        """
+        forecasts = forecast.publish_forecast(clean, FORECAST_FROM, str(tmp_path)).toPandas()
+        rows = forecasts.merge(run_sql(actuals, large_sample_dir).to_pandas(), on=[*SERVICE_KEY, "forecast_day"])
+        error = (rows.forecast - rows.actual).abs().sum()
+        assert len(rows) >= 1000 and error < 0.8 * (rows.baseline - rows.actual).abs().sum()
+        assert 0.72 < rows.actual.between(rows.low, rows.high).mean() < 0.88
+        report = spark.read.parquet(f"{tmp_path}/errors").toPandas()
+        assert len(report) == 14 and report.forecast_error.sum() == pytest.approx(error)
+
+    def test_a_weekday_seen_only_long_ago_keeps_its_factor(self, spark):
+        days = [day for day in range(1, 200) if may(day).weekday() < 6 or day < 60]
+        history = costs(spark, (cost(day, 10 if may(day).weekday() < 6 else 2) for day in days))
+        predicted = values(forecast.forecast_spend(history, may(199)), "forecast_day", "forecast")
+        assert [amount for day, amount in predicted if day.weekday() == 6] == pytest.approx([2, 2])
 
     def test_follows_a_weekly_rhythm_and_a_shift_but_not_a_spike(self, spark):
         def spend(day):
@@ -62,9 +76,26 @@ class TestForecast:
 class TestSettlement:
     def test_removes_most_of_the_first_amounts_error(self, spark, large_sample_dir, tmp_path):
         conform = CONFORM_SPENDINGS.read(spark, large_sample_dir)
-        settlement.publish_settlement(conform, TRAINING_CUTOFF, str(tmp_path))
-        errors = spark.read.parquet(f"{tmp_path}/errors").first()
-        assert errors["keys"] >= 200 and errors.predicted_error < 0.4 * errors.first_amount_error
+        settled = """
+            SELECT start_date, resource_group, source_system, coalesce(region, 'region') AS region,
+                   first(amount ORDER BY updated_at DESC, end_date, tags, amount)::DOUBLE AS settled
+            FROM conform_spendings WHERE amount IS NOT NULL GROUP BY ALL HAVING count(DISTINCT updated_at) >= 3
+        """
+        predictions = as_doubles(settlement.publish_settlement(conform, TRAINING_CUTOFF, str(tmp_path))).toPandas()
+        rows = predictions.merge(run_sql(settled, large_sample_dir).to_pandas(), on=list(CLEAN_KEY))
+        errors = rows[["predicted_amount", "first_amount"]].sub(rows.settled, axis=0).abs().sum()
+        assert len(rows) >= 200 and errors.predicted_amount < 0.4 * errors.first_amount
+        assert spark.read.parquet(f"{tmp_path}/errors").first()["keys"] >= len(rows)
+
+    def test_high_ages_and_factors_are_learnt_and_a_thin_age_takes_the_nearest(self, spark, tmp_path):
+        def versions(day, age, last):
+            first = cost(day, 1, region=str(age), updated_at=at(day + age))
+            return [first, first | {"amount": Decimal(last), "updated_at": at(day + age + 1)}]
+
+        rows = [row for day in range(1, 4) for row in versions(day, 10, 500) + versions(day, 30, 2)]
+        rows += [row for age in (10, 12, 90) for row in versions(60, age, 0)]
+        predictions = settlement.publish_settlement(costs(spark, rows), at(50), str(tmp_path))
+        assert dict(values(predictions, "region", "predicted_amount")) == pytest.approx({"10": 500, "12": 500, "90": 2})
 
     def test_learns_per_account_and_uses_only_a_new_keys_first_version(self, spark, tmp_path):
         def versions(account, day, first, last):
@@ -80,15 +111,15 @@ class TestSettlement:
 
 
 class TestProfiles:
-    @pytest.mark.parametrize("sample_size", [30, 4096])
-    def test_clusters_are_stable_and_beat_cutting_by_weekend_share(
-        self, spark, large_sample_dir, tmp_path, sample_size
-    ):
-        clean = CLEAN_SPENDINGS.read(spark, large_sample_dir)
+    @pytest.mark.parametrize("copies", [1, 8])
+    def test_clusters_are_stable_and_beat_cutting_by_weekend_share(self, spark, large_sample_dir, tmp_path, copies):
+        varied = {"region": F.expr("region || copy"), "amount": F.expr("amount + pmod(hash(id, copy), copy + 1) * 0.01")}
+        clean = CLEAN_SPENDINGS.read(spark, large_sample_dir).withColumn("copy", F.explode(F.lit([*range(copies)])))
+        clean = clean.withColumns(varied)
         days = clean.where("amount > 0").selectExpr(*SERIES_KEY, "weekday(start_date) day", "double(amount)")
         by_weekday = days.toPandas().groupby([*SERIES_KEY, "day"]).amount
         means = by_weekday.mean()[by_weekday.count() >= 2].unstack().dropna()
-        result = profiles.cluster_profiles(clean, str(tmp_path), sample_size=sample_size).toPandas()
+        result = profiles.cluster_profiles(clean, str(tmp_path)).toPandas()
         assert len(result) == len(means)
         result = result.set_index(list(SERIES_KEY)).loc[means.index]
 
@@ -103,10 +134,10 @@ class TestProfiles:
         sizes = values(spark.read.parquet(str(tmp_path)), "cluster_id", "size")
         assert sizes == sorted(result.cluster_id.value_counts().items())
 
-    def test_all_clusters_are_used_when_the_sample_holds_only_one_shape(self, spark, tmp_path):
+    def test_all_clusters_are_used_when_nearly_all_series_have_one_shape(self, spark, tmp_path):
         flat = [cost(day, 1, region=f"flat {series}") for day in range(14) for series in range(200)]
         peaked = [cost(day, 1 + (day % 7 == peak), region=f"peak {peak}") for day in range(14) for peak in range(3)]
-        result = profiles.cluster_profiles(costs(spark, flat + peaked), str(tmp_path), sample_size=4)
+        result = profiles.cluster_profiles(costs(spark, flat + peaked), str(tmp_path))
         assert values(result.groupBy("cluster_id").count(), "count") == [(1,), (1,), (1,), (200,)]
 
     def test_equal_profiles_share_a_cluster(self, spark, tmp_path):
@@ -118,11 +149,16 @@ class TestProfiles:
 class TestTeams:
     def test_beats_the_commonest_team_on_held_out_charges(self, spark, large_sample_dir, tmp_path):
         ledger = GCP_LINE_ITEMS.read(spark, large_sample_dir)
-        teams.publish_teams(ledger, TRAINING_CUTOFF, str(tmp_path))
-        scored = teams.labelled_counts(ledger.where(F.col("usage_start_time") >= TRAINING_CUTOFF)).toPandas()
-        sizes, report = scored.groupby("team").lines.sum(), spark.read.parquet(f"{tmp_path}/accuracy").first()
-        assert report.labelled_lines == sizes.sum() >= 1000
-        assert report.accuracy > sizes.max() / sizes.sum() + 0.3
+        owners = """
+            SELECT source_system, project.id AS project_id, service.description AS service, sku.id AS sku_id,
+                   [entry.value FOR entry IN labels IF entry.key = 'team' AND entry.value <> ''][1] AS team
+            FROM gcp_line_items WHERE usage_start_time >= '2024-03-01' AND team IS NOT NULL
+        """
+        predictions = teams.publish_teams(ledger, TRAINING_CUTOFF, str(tmp_path)).toPandas()
+        rows = run_sql(owners, large_sample_dir).to_pandas().merge(predictions, "left", list(teams.CHARGE_KEY))
+        accuracy = (rows.predicted_team == rows.team).mean()
+        assert len(rows) >= 1000 and accuracy > rows.team.value_counts(normalize=True).max() + 0.3
+        assert spark.read.parquet(f"{tmp_path}/accuracy").first().accuracy == pytest.approx(accuracy, abs=0.01)
 
     def test_falls_back_on_wider_contexts_and_ignores_scored_labels(self, spark, tmp_path):
         rows = [charge(1, 1, team="data"), *[charge(1, 1, project="p2", team="web")] * 2]
@@ -155,9 +191,12 @@ class TestOutliers:
 
         rows = [item(number, 1 + number % 40, 0.5 + number % 7 / 100) for number in range(300)]
         rows += [item(1000, 2, 12.5), item(1001, 30, 0.02), item(1002, 1e7, 0.53), item(1000, 2, 12.5)]
+        rows += [item(1003, 30, 0), item(1004, 0, 0) | {"blended_cost": Decimal(20)}]
+        rows += [item(number, 5, number % 2) | {"service": "Free tier"} for number in range(2000, 2100)]
         scores = outliers.publish_scores(frame(spark, AWS_LINE_ITEMS.schema, rows), str(tmp_path))
         suspects = values(scores.where("is_suspect"), "line_item_id", "most_unusual", "expected_cost")
-        assert [number for number, *_ in suspects] == [1000, 1001, 1002]
+        assert [number for number, *_ in suspects] == [1000, 1001, 1002, 1003, 1004]
+        assert [reason for _, reason, _ in suspects[3:]] == ["no_charge", "no_usage"]
         assert suspects[0][1:] == ("unit_price", pytest.approx(1.06, rel=0.01))
 
     def test_every_item_gets_one_finite_score(self, spark, awkward_dir):
@@ -186,6 +225,11 @@ class TestRootCauses:
         causes = self.explain(spark, charge(25, 300, "Disk", "p1"), charge(25, 200, "Mail", "p3"))
         assert causes == [(may(25), "Disk", "p1"), (may(25), "Mail", "p3")]
 
+    def test_a_project_wide_and_a_service_wide_rise_are_two_slices(self, spark):
+        extra = [charge(25, 100, service, "p2") for service in ("Compute", "Disk", "Mail")]
+        extra += [charge(25, 90, "Disk", project) for project in ("p1", "p2", "p3")]
+        assert self.explain(spark, *extra) == [(may(25), "Disk", None), (may(25), None, "p2")]
+
     def test_every_spike_is_covered_without_a_spare_slice(self, spark, sample_dir):
         causes = queries.spend_spike_root_causes(spark, sample_dir)
         spikes = records(

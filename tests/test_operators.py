@@ -98,6 +98,12 @@ def test_a_hot_group_is_spread_over_slices(spark, skewed_rows, tiny_hot_groups):
     assert groups.ordinary.where("key = 'hot'").isEmpty()
 
 
+def test_all_hot_groups_are_sliced_however_many_there_are(spark, tiny_hot_groups):
+    rows = spark.range(1_200 * 6).withColumn("key", F.col("id") % 1_200)
+    groups = OrderedGroups.of(rows, ["key"], ["id"]).look_back(earlier=count_where(F.lit(True)))
+    assert groups.ordinary.isEmpty() and groups.rows().where("earlier = id div 1200").count() == 7_200
+
+
 def test_runs_of_equal_amounts_span_slices(spark, skewed_rows, tiny_hot_groups):
     expected = []
     for key in {row["key"] for row in skewed_rows}:
