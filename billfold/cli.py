@@ -21,7 +21,7 @@ from billfold.session import build_session
 from billfold.sources.landing import LandingFolder, StoredFetches
 from billfold.sources.tables import CLEAN_SPENDINGS, CONFORM_SPENDINGS, RAW_DATA
 from billfold.sources.zones import DEFAULT_ACCOUNT_BUCKETS, Zones
-from billfold.streaming.refresh import follow_landing
+from billfold.streaming.refresh import await_load, follow_landing
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -72,6 +72,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         args.run_time,
         providers=args.providers,
         accounts=args.accounts,
+        left_out=args.except_accounts,
         run_date=args.run_date,
         mode=args.mode,
         through=loads.Stage[args.through.upper()],
@@ -83,20 +84,26 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load landed files as a stream, reading only those that are new since the checkpoint."""
     landing, zones = LandingFolder(spark, args.landing), _zones(spark, args)
-    query = follow_landing(landing, zones, args.checkpoint, providers=args.providers, interval=args.interval)
-    query.awaitTermination()
+    options = {"providers": args.providers, "interval": args.interval, "strict": args.strict}
+    await_load(follow_landing(landing, zones, args.checkpoint, **options))
+
+
+def _set_aside(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bar the bad files that are not loaded yet from all loads, so that strict ones can go on."""
+    loads.set_aside_bad_files(LandingFolder(spark, args.landing), _zones(spark, args), args.providers)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Backfill GCP history with the outcome of one lossless load per week."""
-    delivered = DateRange(*args.between) if args.between else None
-    backfill_gcp(LandingFolder(spark, args.landing), _zones(spark, args), args.run_time, delivered)
+    delivered = DateRange.spanning(*args.between) if args.between else None
+    backfill_gcp(LandingFolder(spark, args.landing), _zones(spark, args), args.run_time, delivered, strict=args.strict)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the latest conform version of every daily cost into clean."""
     zones = _zones(spark, args)
-    maintenance.merge_versions(zones.conform.read(), zones, args.run_time, args.accounts)
+    with zones.writing():
+        maintenance.merge_versions(zones.conform.read(), zones, args.run_time, args.accounts)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,15 +122,14 @@ def _totals(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the dashboard's three panels as tables."""
-    refresh_dashboard(_zones(spark, args).clean.read(), args.output, args.as_of, args.row_limit or None)
+    """Publish the dashboard's three panels as tables, for the last 30 days or for other days."""
+    refresh_dashboard(_zones(spark, args).clean.read(), args.output, _days(args), args.row_limit or None)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one account's daily costs of the last 30 days, or of other days."""
-    days = DateRange(*args.between) if args.between else DateRange.trailing(args.as_of)
     rows = _zones(spark, args).clean.read_account(args.account)
-    write_account_extract(rows, args.account, days, args.output, args.format)
+    write_account_extract(rows, args.account, _days(args), args.output, args.format)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +153,10 @@ def _present(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _days(args: argparse.Namespace) -> DateRange:
+    return DateRange.spanning(*args.between) if args.between else DateRange.trailing(args.as_of)
+
+
 def _zones(spark: SparkSession, args: argparse.Namespace) -> Zones:
     folders = {"raw_dir": args.raw, "conform_dir": args.conform, "clean_dir": args.clean}
     return Zones.at(spark, args.zones, account_buckets=args.account_buckets, **folders)
@@ -173,11 +183,12 @@ def _parser() -> argparse.ArgumentParser:
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "audit stamp; default: now"},
         "--run-date": {**day, "help": "pick up only this scheduled day's files"},
         "--as-of": {**day, "default": now.date(), "help": "last day of the range; default: today"},
-        "--between": {**day, "nargs": 2, "help": "first and last day"},
+        "--between": {"type": datetime.fromisoformat, "nargs": 2, "metavar": "TIME", "help": "first and last day"},
         "--providers": {"nargs": "+", "choices": PROVIDERS, "default": PROVIDERS, "help": "default: both"},
         "account": {"help": "account label"},
         "--accounts": {"nargs": "+", "metavar": "LABEL", "help": "default: all"},
-        "--mode": {"type": GcpMode, "choices": list(GcpMode), "default": GcpMode.PICK_ONE, "help": "for GCP lines"},
+        "--except-accounts": {"nargs": "+", "default": [], "metavar": "LABEL", "help": "accounts to leave alone"},
+        "--mode": {"type": GcpMode, "choices": list(GcpMode), "help": "for GCP lines; loads keep to the first one"},
         "--through": {"choices": [stage.name.lower() for stage in loads.Stage], "default": "clean"},
         "--strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
         "--strict-widths": {"action": "store_true", "help": "fail on text too long for a relational copy"},
@@ -185,19 +196,20 @@ def _parser() -> argparse.ArgumentParser:
         "--format": {"choices": list(EXTRACT_FORMATS), "default": "parquet"},
     }
     zones = ("--zones", "--raw", "--conform", "--clean", "--account-buckets")
-    selection = ("--providers", "--accounts", "--run-date")
+    selection = ("--providers", "--accounts", "--except-accounts", "--run-date")
     loading = ("--run-time", "--mode", "--through", "--strict", "--strict-widths")
     commands: dict[str, tuple[Command, Sequence[str]]] = {
         "setup": (_setup, zones),
         "adopt": (_adopt, (*zones, "--data", "--run-time", "--mode")),
         "load": (_load, (*zones, "--landing", *selection, *loading)),
-        "follow": (_follow, (*zones, "--landing", "--providers", "--checkpoint", "--interval")),
-        "backfill": (_backfill, (*zones, "--landing", "--between", "--run-time")),
+        "follow": (_follow, (*zones, "--landing", "--providers", "--checkpoint", "--interval", "--strict")),
+        "set-aside": (_set_aside, (*zones, "--landing", "--providers")),
+        "backfill": (_backfill, (*zones, "--landing", "--between", "--run-time", "--strict")),
         "merge": (_merge, (*zones, "--accounts", "--run-time")),
         "rebuild": (_rebuild, (*zones, "--run-time", "--mode")),
         "compact": (_compact, zones),
         "totals": (_totals, (*zones, "--output")),
-        "dashboard": (_dashboard, (*zones, "--output", "--as-of", "--row-limit")),
+        "dashboard": (_dashboard, (*zones, "--output", "--as-of", "--between", "--row-limit")),
         "extract": (_extract, ("account", *zones, "--output", "--as-of", "--between", "--format")),
         "report": (_report, ("report", *zones, "--as-of", "--save-to")),
         "query": (_query, ("name", "--data", "--set", "--save-to")),

@@ -4,6 +4,9 @@ from datetime import UTC, date, datetime
 
 # The day that reports are made for.
 AS_OF = date(2024, 3, 15)
+# A freely chosen period for the dashboard.
+CHART_FROM = datetime(2024, 1, 10, 15, 30, tzinfo=UTC)
+CHART_TO = datetime(2024, 2, 29, 8, tzinfo=UTC)
 # The scheduled day that a daily run picks up.
 RUN_DATE = date(2024, 3, 5)
 # The audit stamp of the rows that a load writes.

@@ -11,6 +11,7 @@ CLEAN_KEY = ("start_date", "resource_group", "source_system", "region")
 SERIES_KEY = ("source_system", "resource_group", "region")
 SERVICE_KEY = ("source_system", "resource_group")
 DELIVERY_KEY = ("provider", "source_system", "delivered_at")
+FILE_KEY = (*DELIVERY_KEY, "file_name")
 
 # The business columns of a clean row and of a conform row.
 COST_COLUMNS = (*CLEAN_KEY, "end_date", "tags", "amount")

@@ -93,6 +93,11 @@ class DateRange:
         """`as_of` and the `days` days before it, as a dashboard's "last 30 days" is meant."""
         return cls(as_of - timedelta(days), as_of)
 
+    @classmethod
+    def spanning(cls, start: datetime, end: datetime) -> Self:
+        """The UTC days that a period touches. A naive time is taken as UTC."""
+        return cls(*((moment.astimezone(UTC) if moment.tzinfo else moment).date() for moment in (start, end)))
+
     @classmethod
     def month_before_run(cls, run_date: date) -> Self:
         """What a daily run asks AWS for: its month up to the day before, so nothing on a 1st."""

@@ -1,14 +1,16 @@
 """Strict reading of JSON text.
 
 Spark's parsers stop after the first value and ignore what follows it. A payload that was cut off or
-glued to another must not load, so every text is parsed inside a frame that only closes if the text is
-exactly one JSON value.
+glued to another must not load, so every text is parsed as the first element of a list whose second
+is a seal. The seal is random, so it is found in its place only if the text is exactly one JSON value.
 """
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from billfold.functions.money import SCALE
 
@@ -18,6 +20,11 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unexpected",
 }
+_SEAL = f"seal_{uuid.uuid4().hex}"
+# From the end of the last match: anything but a number, strings taken whole, and then a number that is no field name.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)'
+)
 
 
 def is_blank(line: Column) -> Column:
@@ -25,9 +32,24 @@ def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
-def allow_repeated_fields(spark: SparkSession) -> None:
-    """Let the session read an object that names a field twice as a variant; the last value counts."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def quote_numbers(text: Column, prefix: str = "") -> Column:
+    """JSON text in which every number has become a string, so that no parser rounds it."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{prefix}$2"')
+
+
+def protect_numbers(text: Column) -> Column:
+    """JSON text in which numbers are strings that `restore_numbers` can tell from all others."""
+    return quote_numbers(text, _SEAL)
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undo `protect_numbers`, also in text that was parsed and written again."""
+    return F.regexp_replace(text, f'"{_SEAL}([^"]*)"', "$1")
+
+
+def is_protected_number(string: Column) -> Column:
+    """Whether a parsed string stands for a number."""
+    return string.startswith(_SEAL)
 
 
 def with_value(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -40,8 +62,13 @@ def with_value(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def parse_value(text: Column, schema: str = "variant") -> Column:
     """Read one whole JSON value as `schema`, or null. A part of another type is null on its own."""
-    frame = F.try_parse_json(_framed(text)).try_cast(f"struct<body:array<{schema}>,closed:boolean>")
-    return _applied_to(frame, _only_value)
+
+    def sealed_value(elements: Column) -> Column:
+        is_sealed = F.get(elements, 1).try_cast("string") == _SEAL
+        return F.when(is_sealed, F.get(elements, 0).try_cast(schema))
+
+    frame = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    return _applied_to(frame.try_cast("array<variant>"), sealed_value)
 
 
 def with_object(
@@ -51,17 +78,19 @@ def with_object(
 
     Most rows take `from_json`, which skips undeclared fields without building them. It reads unquoted
     numbers through a double, though, and gives up on a whole list over one odd element. The few rows with
-    an unexpected type, or for which `has_exact_numbers` is false, are read again by `parse_value`.
+    an unexpected type, or for which `has_exact_numbers` is false, are read again by `parse_value`. The
+    schema's leaves must be strings.
     """
-    allow_repeated_fields(rows.sparkSession)
 
     def trusted_reading(frame: Column) -> Column:
-        first_reading = _only_value(frame)
+        first_reading = F.when(F.get(frame[_SEAL], 1)[_SEAL], F.get(frame[_SEAL], 0).dropFields(_SEAL))
         trusted = frame["unexpected"].isNull() & has_exact_numbers(first_reading)
-        return F.when(trusted, first_reading).otherwise(parse_value(text, schema))
+        return F.when(trusted, first_reading).otherwise(parse_value(quote_numbers(text), schema))
 
-    frame_schema = f"body array<{schema}>, closed boolean, unexpected string"
-    return with_value(rows, name, _applied_to(F.from_json(_framed(text), frame_schema, _STRICT), trusted_reading))
+    element = StructType.fromDDL(schema).add(_SEAL, "boolean").simpleString()
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    frame = F.from_json(framed, f"{_SEAL} array<{element}>, unexpected string", _STRICT)
+    return with_value(rows, name, _applied_to(frame, trusted_reading))
 
 
 def survives_double(number: Column) -> Column:
@@ -74,11 +103,3 @@ def survives_double(number: Column) -> Column:
 def _applied_to(value: Column, function: Callable[[Column], Column]) -> Column:
     """`function(value)`, with `value` evaluated once however often the function refers to it."""
     return F.transform(F.array(value), function)[0]
-
-
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-
-
-def _only_value(frame: Column) -> Column:
-    return F.when(frame["closed"] & (F.size(frame["body"]) == 1), F.get(frame["body"], 0))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.json_text import allow_repeated_fields, parse_value, with_value
+from billfold.functions.json_text import is_protected_number, parse_value, protect_numbers, restore_numbers, with_value
 
 
 def looks_like_array(payload: Column) -> Column:
@@ -16,10 +16,9 @@ def split_fetches(fetches: DataFrame) -> DataFrame:
 
     An element keeps all its fields and digits. `service` is its service description, if that is a string.
     """
-    allow_repeated_fields(fetches.sparkSession)
     payload, elements, element = F.col("payload"), F.col("elements"), F.col("element")
     parsed = with_value(
-        fetches, "elements", F.when(looks_like_array(payload), parse_value(payload, "array<variant>"))
+        fetches, "elements", F.when(looks_like_array(payload), parse_value(protect_numbers(payload), "array<variant>"))
     )
     items = (
         parsed.where(elements.isNull() | (F.size(elements) > 0))
@@ -28,12 +27,13 @@ def split_fetches(fetches: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer(elements).alias("position", "element"))
     )
     description = F.try_variant_get(element, "$.service.description", "variant")
-    element_text = F.coalesce(F.to_json(element), F.lit("null"))
+    is_text = (F.schema_of_variant(description) == "STRING") & ~is_protected_number(description.cast("string"))
+    element_text = F.coalesce(restore_numbers(F.to_json(element)), F.lit("null"))
     return items.select(
         F.col("id").alias("raw_id"),
         F.coalesce(F.col("position") + 1, F.lit(0)).alias("item_index"),
         "source_system",
         "updated_at",
-        F.when(F.schema_of_variant(description) == "STRING", description.cast("string")).alias("service"),
+        F.when(is_text, description.cast("string")).alias("service"),
         F.when(F.isnull("position"), payload).otherwise(element_text).alias("payload"),
     )

@@ -21,17 +21,17 @@ from billfold.sources.tables import (
 
 def aws_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """AWS cost responses as typed rows, one per day, service and region."""
-    return as_doubles(aws.valid_groups(AWS_COST_REPORTS.read_spread(spark, data_dir).drop("run_date")))
+    return as_doubles(aws.valid_groups(AWS_COST_REPORTS.read(spark, data_dir).drop("run_date")))
 
 
 def gcp_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """GCP export lines as typed rows with the fields that the loads use."""
-    return as_doubles(gcp.valid_lines(GCP_EXPORT_LINES.read_spread(spark, data_dir).drop("file_name")))
+    return as_doubles(gcp.valid_lines(GCP_EXPORT_LINES.read(spark, data_dir).drop("file_name")))
 
 
 def gcp_latest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that the pick-one mode keeps per hour, service and project, and how many competed."""
-    lines = gcp.valid_lines(GCP_EXPORT_LINES.read_spread(spark, data_dir))
+    lines = gcp.valid_lines(GCP_EXPORT_LINES.read(spark, data_dir))
     return as_doubles(gcp.contested_lines(lines).drop("newest_cost"))
 
 

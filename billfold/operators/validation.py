@@ -31,6 +31,7 @@ def valid_only(items: DataFrame) -> DataFrame:
     return items.where(F.col("reason").isNull()).drop("reason", "rejects", "payload")
 
 
-def rejected_only(items: DataFrame) -> DataFrame:
+def rejected_only(items: DataFrame, *more_columns: str) -> DataFrame:
     """The rejects among the parsed items of a landing, as quarantine rows."""
-    return items.where(F.isnotnull("reason")).select(*DELIVERY_KEY, "record_id", "reason", "rejects", "payload")
+    rejects = items.where(F.isnotnull("reason"))
+    return rejects.select(*DELIVERY_KEY, "record_id", "reason", "rejects", "payload", *more_columns)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billfold.domain import AWS, CLEAN_KEY, GCP, GcpMode
+from billfold.domain import CLEAN_KEY, GCP, GcpMode
 from billfold.functions.dates import DateRange, start_of_day, utc_day, week_of
 from billfold.functions.money import total
 from billfold.operators import gcp
@@ -13,15 +13,20 @@ from billfold.operators.upsert import upsert
 from billfold.operators.validation import valid_only
 from billfold.plans import steps
 from billfold.plans.loads import Stage, load
+from billfold.plans.scope import Scope
+from billfold.quality.landed import require_valid
 from billfold.sources.landing import Landing
-from billfold.sources.zones import ADOPTED_BATCH, Zones
+from billfold.sources.zones import Zones
 
 
-def backfill_gcp(landing: Landing, zones: Zones, run_time: datetime, delivered: DateRange | None = None) -> None:
+def backfill_gcp(
+    landing: Landing, zones: Zones, run_time: datetime, delivered: DateRange | None = None, *, strict: bool = False
+) -> None:
     """Leave the clean zone as weekly loads over the `delivered` dates would, by default over all dates.
 
     Each of those loads takes all that was delivered up to its end. A new row's `created_at` is backdated to
-    the Monday of the week that inserts it. A stopped backfill is resumed by running it again.
+    the Monday of the week that inserts it. A stopped backfill is resumed by running it again. With `strict`, bad
+    input raises `InvalidInputError` before anything is written.
     """
     deliveries, first_week = landing.read(GCP), None
     if delivered is not None:
@@ -30,21 +35,19 @@ def backfill_gcp(landing: Landing, zones: Zones, run_time: datetime, delivered:
         if first_week is None:
             return
         deliveries = deliveries.where(utc_day("delivered_at") <= F.lit(delivered.last))
-    load(deliveries, zones, run_time, mode=GcpMode.LOSSLESS, through=Stage.CONFORM)
+    scope, checks = Scope([GCP]), [require_valid] if strict else []
 
-    pending = zones.conform.batches(after=zones.clean.last_merged())
-    if not pending:
-        return
-    lines = valid_only(zones.gcp_lines.read())
-    outcome = replay_weekly_loads(lines, first_week).withColumns(
-        {"inserted_at": start_of_day("first_week"), "provider": F.lit(GCP), "revision": F.lit(pending[-1])}
-    )
-    zones.clean.replace_partitions(upsert(zones.clean.read_partitions_of(lines), outcome, run_time))
-    other_work_pending = ADOPTED_BATCH in pending or zones.raw.has_partition(pending, "provider", AWS)
-    if other_work_pending:
-        steps.merge(zones, run_time)
-    else:
-        zones.clean.mark_merged(pending[-1])
+    with zones.writing():
+        load(deliveries, zones, run_time, scope=scope, mode=GcpMode.LOSSLESS, through=Stage.CONFORM, checks=checks)
+        pending = steps.unmerged_batches(zones, scope)
+        if not pending:
+            return
+        lines = valid_only(zones.gcp_lines.read())
+        outcome = replay_weekly_loads(lines, first_week).withColumns(
+            {"inserted_at": start_of_day("first_week"), "provider": F.lit(GCP), "revision": F.lit(pending[-1])}
+        )
+        zones.clean.replace_partitions(upsert(zones.clean.read_partitions_of(lines), outcome, run_time))
+        steps.mark_merged(zones, pending, scope)
 
 
 def replay_weekly_loads(lines: DataFrame, first_week: date | None = None) -> DataFrame:

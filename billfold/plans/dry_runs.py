@@ -1,6 +1,7 @@
 """Scratch copies on which a job can be tried without touching real zones or a real landing folder."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +16,10 @@ def scratch_zones(spark: SparkSession) -> Zones:
     return Zones.at(spark, scratch_dir(spark, "zones"))
 
 
-def landed_files(spark: SparkSession, data_dir: str, providers: Sequence[str] = PROVIDERS) -> LandingFolder:
-    """The deliveries of the landing tables, unchanged, as files in a scratch landing folder."""
+def landed_files(
+    spark: SparkSession, data_dir: str, providers: Sequence[str] = PROVIDERS, run_date: date | None = None
+) -> LandingFolder:
+    """The deliveries of the landing tables, or those of one run date, unchanged, as files in a scratch folder."""
     landing = LandingFolder(spark, scratch_dir(spark, "landing"))
-    landing.put(read_all(LandingTables(spark, data_dir), providers))
+    landing.put(read_all(LandingTables(spark, data_dir), providers, run_date))
     return landing

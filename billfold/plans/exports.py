@@ -1,21 +1,17 @@
-"""Writing typed line items out in the form in which the loads fetch them."""
+"""Writing the typed GCP ledger out in the form in which the load fetches it."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billfold.domain import AWS, GCP
-from billfold.functions.dates import DateRange, instant, utc_day
+from billfold.domain import GCP
+from billfold.functions.dates import utc_day
 from billfold.functions.money import MONEY, total
-from billfold.operators.line_items import aws_daily_costs
-from billfold.operators.relations import broadcast_if_small, with_group_totals
-from billfold.session import cached
-from billfold.sources.landing import SHARD_NAME_FORMAT, LandingFolder, as_file_day, file_day_of
+from billfold.sources.landing import LandingFolder, as_file_day
 from billfold.sources.storage import publish
 
 LINES_PER_SHARD = 100_000
-GROUPS_PER_PAGE = 2_000
 
 _ISO_8601 = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 _TOTALLED_FIELDS = f"usage_start_time timestamp, cost {MONEY}, credits array<struct<amount: {MONEY}>>"
@@ -36,20 +32,12 @@ def export_gcp_ledger(
     """
     publish(ledger.where(F.isnull("export_time")), set_aside_path)
     charge = F.struct(*(name for name in ledger.columns if name != "source_system"))
-    rows = ledger.where(F.isnotnull("export_time")).withColumn("file_day", as_file_day(utc_day("export_time")))
-    days = rows.groupBy(_EXPORT_KEY).agg(F.ceil(F.count("*") / lines_per_shard).alias("shards"))
-    # The partition number spreads identical rows, and unlike a random number it is the same on a retry.
-    salted = rows.withColumn("salt", F.xxhash64(charge, F.spark_partition_id()))
-    shard = F.pmod("salt", F.coalesce("shards", F.lit(1)))
-    with cached(days.where(F.col("shards") > 1)) as busy_days:
-        lines = salted.join(broadcast_if_small(busy_days, busy_days.count()), _EXPORT_KEY, "left").withColumns(
-            {
-                "provider": F.lit(GCP),
-                "delivered_at": instant(run_time),
-                "file_name": F.format_string(SHARD_NAME_FORMAT, "file_day", shard),
-            }
-        )
-        landing.put(lines, F.to_json(charge, _ISO_8601))
+    lines = ledger.where(F.isnotnull("export_time")).select(
+        "source_system",
+        as_file_day(utc_day("export_time")).alias("file_day"),
+        F.to_json(charge, _ISO_8601).alias("payload"),
+    )
+    landing.put_export(lines, run_time, lines_per_shard)
 
 
 def exported_totals(landing: LandingFolder) -> DataFrame:
@@ -64,45 +52,3 @@ def exported_totals(landing: LandingFolder) -> DataFrame:
         F.max(charge["usage_start_time"]).alias("last_usage"),
         F.count_distinct("delivered_at", "file_name").cast("int").alias("shards"),
     )
-
-
-def export_aws_responses(
-    aws_items: DataFrame,
-    landing: LandingFolder,
-    run_date: date,
-    run_time: datetime,
-    groups_per_page: int = GROUPS_PER_PAGE,
-) -> None:
-    """Land, from line items, the month-to-date cost response that each account's run would fetch.
-
-    This feeds the AWS load where line items are at hand and the provider's paid reporting call is not. A
-    large account's groups are dealt out by hash over as many pages as they need.
-    """
-    costs = aws_daily_costs(aws_items, DateRange.month_before_run(run_date))
-    sized = with_group_totals(costs, ["source_system"], F.ceil(F.count("*") / groups_per_page).alias("pages"))
-    page = F.pmod(F.xxhash64("start_date", "resource_group", "region"), "pages").alias("page")
-    blended_cost = F.struct(F.col("amount").cast("string").alias("Amount"), F.lit("USD").alias("Unit"))
-    group = F.struct(
-        F.array("resource_group", "region").alias("Keys"),
-        F.struct(blended_cost.alias("BlendedCost")).alias("Metrics"),
-    )
-    period = F.struct(F.col("start_date").alias("Start"), F.col("end_date").alias("End")).alias("TimePeriod")
-    definitions = (
-        F.struct(F.lit("DIMENSION").alias("Type"), F.lit(key).alias("Key")) for key in ("SERVICE", "REGION")
-    )
-    pages = (
-        sized.groupBy("source_system", page, period)
-        .agg(F.sort_array(F.collect_list(group)).alias("Groups"))
-        .groupBy("source_system", "page")
-        .agg(F.sort_array(F.collect_list(F.struct("TimePeriod", "Groups"))).alias("ResultsByTime"))
-        .withColumns(
-            {
-                "GroupDefinitions": F.array(*definitions),
-                "provider": F.lit(AWS),
-                "delivered_at": instant(run_time),
-                "file_day": F.lit(file_day_of(AWS, run_date)),
-                "file_name": F.concat("page", F.lit(".json")),
-            }
-        )
-    )
-    landing.put(pages, F.to_json(F.struct("GroupDefinitions", "ResultsByTime")))

@@ -1,20 +1,21 @@
 """The billing loads: from landed files through raw and conform into clean."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billfold.domain import CLEAN_KEY, PROVIDERS, GcpMode
+from billfold.domain import CLEAN_KEY, FILE_KEY, GCP, PROVIDERS, GcpMode
 from billfold.functions.dates import DateRange
 from billfold.functions.money import TOTAL, total
-from billfold.operators.relations import union_all
+from billfold.operators.relations import broadcast_if_small, union_all
 from billfold.plans import steps
-from billfold.plans.maintenance import finish_compaction
-from billfold.quality.landed import require_valid, require_widths
+from billfold.plans.scope import Scope
+from billfold.quality.landed import rejected_input, require_valid, require_widths
 from billfold.reports.dashboard import top_services_by_day
+from billfold.session import materialized
 from billfold.sources.landing import Landing, read_all
 from billfold.sources.zones import Zones
 
@@ -34,34 +35,33 @@ def load_landed(
     *,
     providers: Sequence[str] = PROVIDERS,
     accounts: Sequence[str] | None = None,
+    left_out: Sequence[str] = (),
     run_date: date | None = None,
-    mode: GcpMode = GcpMode.PICK_ONE,
+    mode: GcpMode | None = None,
     through: Stage = Stage.CLEAN,
     strict: bool = False,
     strict_widths: bool = False,
 ) -> None:
     """Load landed bills into the zones. Running it again, or after a stop, adds nothing twice.
 
+    Jobs that start together, from any processes, take turns.
+
     Args:
         landing: Where the bills wait, usually a `LandingFolder`.
         zones: The zones to load into.
         run_time: The audit stamp of every row that this run writes.
         providers: Whose bills to load.
         accounts: Load only these account labels, matched exactly. Other accounts' rows stay as they are.
+        left_out: Load all accounts but these.
         run_date: Load only one scheduled day: its AWS responses and the GCP export of the day before.
-        mode: How GCP lines become daily costs.
+        mode: How GCP lines become daily costs; by default as in the zones so far. Another mode is refused.
         through: The last zone to write.
         strict: Raise `InvalidInputError` before writing anything, where bad input would be quarantined.
         strict_widths: Raise it for text beyond `COLUMN_WIDTHS`. The zones themselves hold any length.
     """
-    deliveries = read_all(landing, providers, run_date)
-    if accounts is not None:
-        deliveries = deliveries.where(F.col("source_system").isin(list(accounts)))
-    if strict:
-        require_valid(deliveries)
-    if strict_widths:
-        require_widths(deliveries)
-    load(deliveries, zones, run_time, mode=mode, through=through)
+    deliveries, scope = read_all(landing, providers, run_date), Scope(providers, accounts, left_out)
+    checks = [check for check, is_asked in ((require_valid, strict), (require_widths, strict_widths)) if is_asked]
+    load(deliveries, zones, run_time, scope=scope, mode=mode, through=through, checks=checks)
 
 
 def load(
@@ -69,21 +69,45 @@ def load(
     zones: Zones,
     run_time: datetime,
     *,
-    mode: GcpMode = GcpMode.PICK_ONE,
+    scope: Scope = Scope(),
+    mode: GcpMode | None = None,
     through: Stage = Stage.CLEAN,
+    checks: Sequence[Callable[[DataFrame], None]] = (),
     drop_replaced_gcp_keys: bool = False,
 ) -> None:
-    """Load rows read from a landing, and finish whatever an earlier run left undone."""
-    finish_compaction(zones)
-    steps.land(deliveries, zones, run_time)
-    if through >= Stage.CONFORM:
-        steps.conform(zones, run_time, mode)
-    if through >= Stage.CLEAN:
-        steps.merge(zones, run_time, drop_replaced_gcp_keys=drop_replaced_gcp_keys)
+    """Load rows read from a landing, and finish whatever earlier runs left undone in `scope`.
+
+    Each of the `checks` sees the rows of the new files before anything is written, and may raise an error.
+    """
+    with zones.writing():
+        mode = zones.use_gcp_mode(mode if GCP in scope.providers else None)
+        new_rows = steps.of_new_files(deliveries.where(scope.has_row()), zones)
+        for check in checks:
+            check(new_rows)
+        zones.lock.confirm()
+        steps.land(new_rows, zones, run_time, scope)
+        if through >= Stage.CONFORM:
+            zones.lock.confirm()
+            steps.conform(zones, run_time, mode, scope)
+        if through >= Stage.CLEAN:
+            zones.lock.confirm()
+            steps.merge(zones, run_time, scope, drop_replaced_gcp_keys=drop_replaced_gcp_keys)
+
+
+def set_aside_bad_files(landing: Landing, zones: Zones, providers: Sequence[str] = PROVIDERS) -> None:
+    """Bar every file not loaded yet that holds a bad item from all later loads, so that strict ones can go on.
+
+    Each file's rows are stored unchanged in `zones.set_aside`, with a reason. The landed files stay where they are.
+    """
+    with zones.writing():
+        deliveries = read_all(landing, providers)
+        rejects = rejected_input(steps.of_new_files(deliveries, zones), "file_name", "delivery_month")
+        bad_files = materialized(rejects.groupBy(*FILE_KEY, "delivery_month").agg(F.min("reason").alias("reason")))
+        zones.set_aside.append(deliveries.join(broadcast_if_small(bad_files, bad_files.count()), list(FILE_KEY)))
 
 
 def load_and_chart_top_services(
-    landing: Landing, zones: Zones, run_time: datetime, as_of: date, mode: GcpMode = GcpMode.PICK_ONE
+    landing: Landing, zones: Zones, run_time: datetime, as_of: date, mode: GcpMode | None = None
 ) -> DataFrame:
     """Load everything that has landed, then give the daily history of the services that lately cost most."""
     load_landed(landing, zones, run_time, mode=mode)

@@ -6,16 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billfold.domain import GcpMode
+from billfold.domain import PROVIDERS, GcpMode
 from billfold.operators.fetches import split_fetches
 from billfold.operators.upsert import upsert
 from billfold.operators.versions import drop_repeated_versions, keyed, keyless_versions
 from billfold.plans import steps
+from billfold.plans.scope import Scope
+from billfold.session import READING_SETTINGS, borrowed_settings
 from billfold.sources.storage import BatchTable, publish
 from billfold.sources.zones import ADOPTED_BATCH, Zones
 
 _VERSION_GROUP = ("start_date", "end_date", "resource_group", "source_system", "tags", "region", "provider")
-_PUBLISHED = "_PUBLISHED"
 
 
 def as_versions(conform_table: DataFrame) -> DataFrame:
@@ -32,17 +33,19 @@ def as_versions(conform_table: DataFrame) -> DataFrame:
 
 def adopt_conform(conform_table: DataFrame, zones: Zones) -> None:
     """Start the conform zone from a copy of an existing table. Every later load outranks these rows."""
-    if zones.conform.batches(after=ADOPTED_BATCH):
-        raise ValueError("The conform zone has been loaded into already.")
-    zones.conform.write(as_versions(conform_table), ADOPTED_BATCH)
+    with zones.writing():
+        if zones.conform.batches(after=ADOPTED_BATCH):
+            raise ValueError("The conform zone has been loaded into already.")
+        zones.conform.write(as_versions(conform_table), ADOPTED_BATCH)
 
 
 def adopt_clean(clean_table: DataFrame, zones: Zones) -> None:
     """Start the clean zone from a copy of an existing table, taken to reflect what conform holds so far."""
-    if not zones.clean.is_empty() and zones.clean.last_merged() >= ADOPTED_BATCH:
-        raise ValueError("The clean zone holds rows already.")
-    zones.clean.replace_partitions(clean_table)
-    zones.clean.mark_merged(max(zones.conform.last_batch(), ADOPTED_BATCH))
+    with zones.writing():
+        if not zones.clean.is_empty() and zones.clean.merged_batches():
+            raise ValueError("The clean zone holds rows already.")
+        zones.clean.replace_partitions(clean_table)
+        zones.clean.mark_merged({ADOPTED_BATCH, *zones.conform.batches()})
 
 
 def merge_versions(
@@ -52,26 +55,32 @@ def merge_versions(
 
     Versions without a clean key, which only an adopted table can hold, go to quarantine.
     """
-    zones.quarantine.write(keyless_versions(versions), ADOPTED_BATCH)
-    if accounts is not None:
-        versions = versions.where(F.col("source_system").isin(list(accounts)))
-    stored = zones.clean.read_partitions_of(keyed(versions))
-    zones.clean.replace_partitions(upsert(stored, steps.winning_versions(versions), run_time))
+    with zones.writing():
+        zones.quarantine.write(keyless_versions(versions), ADOPTED_BATCH)
+        versions = versions.where(Scope(accounts=accounts).has_row())
+        stored = zones.clean.read_partitions_of(keyed(versions))
+        zones.clean.replace_partitions(upsert(stored, steps.winning_versions(versions), run_time))
 
 
 def rebuild_from_raw(zones: Zones, run_time: datetime, mode: GcpMode = GcpMode.LOSSLESS) -> None:
     """Replace conform and clean, whatever state they are in, with what the raw zone alone yields.
 
-    If a rebuild is stopped, run it again before the next load.
+    Later loads keep to `mode`. If a rebuild is stopped, run it again before the next load.
     """
-    raw_batches = zones.raw.batches()
-    if not raw_batches:
-        raise ValueError("The raw zone has never been loaded, so there is nothing to rebuild from.")
-    zones.compacted.folder.mark(_PUBLISHED)
-    steps.derive_daily_costs(zones, raw_batches, run_time, mode, BatchTable.replace_all)
-    winners = steps.winning_versions(zones.conform.read())
-    zones.clean.replace_all(upsert(zones.clean.empty(), winners, run_time))
-    zones.clean.mark_merged(raw_batches[-1])
+
+    def replace(table: BatchTable, rows: DataFrame, batch: int) -> None:
+        table.replace_all(rows, batch)
+
+    with zones.writing():
+        if not zones.raw.batches():
+            raise ValueError("The raw zone has never been loaded, so there is nothing to rebuild from.")
+        zones.use_gcp_mode(mode, rebuilding=True)
+        providers = [name for name in PROVIDERS if zones.raw.has_partition("provider", name)]
+        steps.derive_daily_costs(zones.raw.read(), providers, zones, zones.raw.last_batch(), run_time, mode, replace)
+        for raw_batch in zones.raw.batches(without_mark=steps.CONFORMED):
+            zones.raw.mark(raw_batch, steps.CONFORMED)
+        zones.clean.replace_all(upsert(zones.clean.empty(), steps.winning_versions(zones.conform.read()), run_time))
+        zones.clean.mark_merged(zones.conform.batches())
 
 
 def compact_conform(zones: Zones) -> DataFrame:
@@ -80,23 +89,20 @@ def compact_conform(zones: Zones) -> DataFrame:
     The kept rows are stored in full beside the zone before it is replaced, so a stop loses none of them.
     Returns them, each with the length of the run it ends and the time that run began.
     """
-    finish_compaction(zones)
-    if not zones.conform.batches():
-        return zones.compacted.empty()
-    versions = zones.conform.read().withColumn("version_no", steps.version_order())
-    kept = drop_repeated_versions(versions, _VERSION_GROUP, ["version_no", "id"])
-    zones.compacted.replace_all(kept, zones.conform.last_batch())
-    finish_compaction(zones)
-    return zones.compacted.read()
-
-
-def finish_compaction(zones: Zones) -> None:
-    """Put compacted rows in the place of the conform zone, if a compaction has yet to do so."""
-    if zones.compacted.batches() and not (zones.compacted.folder / _PUBLISHED).exists():
-        zones.conform.replace_all(zones.compacted.read(), zones.compacted.last_batch())
-        zones.compacted.folder.mark(_PUBLISHED)
+    with zones.writing():
+        if not zones.conform.batches():
+            return zones.conform.staging.empty()
+        batch, unconformed = zones.conform.last_batch(), zones.raw.batches(without_mark=steps.CONFORMED)
+        # One batch could not tell which accounts a stopped load has yet to conform or to merge.
+        is_partly_merged = batch in zones.clean.merged_batches() and steps.unmerged_batches(zones, Scope())
+        if is_partly_merged or any(steps.conformed_scopes(zones, raw_batch) for raw_batch in unconformed):
+            raise ValueError("A load is unfinished for some accounts. Run a load of all accounts first.")
+        versions = zones.conform.read().withColumn("version_no", steps.version_order())
+        zones.conform.rewrite(drop_repeated_versions(versions, _VERSION_GROUP, ["version_no", "id"]), batch)
+    return zones.conform.staging.read()
 
 
 def split_raw_table(fetches: DataFrame, path: str) -> DataFrame:
     """Write a new raw table in which each whole-file GCP row has become one row per line item."""
-    return publish(split_fetches(fetches), path)
+    with borrowed_settings(fetches.sparkSession, READING_SETTINGS):
+        return publish(split_fetches(fetches), path)

@@ -4,6 +4,7 @@ Each reads its tables from `data_dir`, runs a job on new zones in a scratch fold
 stored. The tables themselves are never changed, so these also serve as dry runs.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,18 @@ from billfold.defaults import AS_OF, RESTATED_FROM, RUN_DATE, RUN_TIME
 from billfold.domain import AWS, CLEAN_KEY, COST_COLUMNS, GCP, PROVIDERS, VERSION_COLUMNS, GcpMode
 from billfold.functions.dates import DateRange, instant, utc_day
 from billfold.functions.money import as_doubles
-from billfold.operators.aws import valid_groups
 from billfold.operators.relations import union_all
 from billfold.operators.upsert import UNTOUCHED, action_of_run
 from billfold.operators.versions import keyed
 from billfold.plans import exports, loads, maintenance
+from billfold.plans.archival import FetchStore, archive_replaced_fetches
 from billfold.plans.backfill import backfill_gcp
 from billfold.plans.dry_runs import landed_files, scratch_zones
 from billfold.plans.loads import Stage
 from billfold.quality.feeds import stored_files, stored_payloads
 from billfold.session import materialized, scratch_dir
 from billfold.sources.landing import LandingFolder, LandingTables, StoredFetches, export_shards, file_day_of
-from billfold.sources.tables import AWS_LINE_ITEMS, CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_LINE_ITEMS, RAW_DATA
+from billfold.sources.tables import CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_LINE_ITEMS, RAW_DATA
 from billfold.sources.zones import Zones
 
 
@@ -62,7 +63,7 @@ def gcp_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gcp_export_for_date(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The lines of the GCP export files that one run date picks up."""
-    return export_shards(landed_files(spark, data_dir, [GCP]), run_date)
+    return export_shards(landed_files(spark, data_dir, [GCP], run_date), run_date)
 
 
 def billing_to_top_services(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -100,9 +101,24 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     for stage in Stage:
         zones = Zones.at(spark, root)
         loads.load_landed(LandingTables(spark, data_dir), zones, RUN_TIME, providers=[AWS], through=stage)
-    versions = keyed(zones.conform.read()).groupBy(*CLEAN_KEY).agg(F.count("*").alias("conform_rows"))
-    clean = zones.clean.read().select(*CLEAN_KEY, "end_date", "amount")
-    return as_doubles(clean.join(versions, list(CLEAN_KEY), "left"))
+    return _clean_with_conform_rows(zones, "end_date", "amount")
+
+
+def concurrent_account_loads(spark: SparkSession, data_dir: str, account: str = "aws_my") -> DataFrame:
+    """The clean table after three jobs that start together: for one AWS account, for the others, and for GCP."""
+    root, landing = scratch_dir(spark, "zones"), LandingTables(spark, data_dir)
+    maintenance.adopt_clean(CLEAN_SPENDINGS.read(spark, data_dir), Zones.at(spark, root))
+    selections = (
+        {"providers": [AWS], "accounts": [account]},
+        {"providers": [AWS], "left_out": [account]},
+        {"providers": [GCP]},
+    )
+    with ThreadPoolExecutor(len(selections)) as pool:
+        # Each job opens the zones for itself, so they share nothing but the folders.
+        jobs = [pool.submit(loads.load_landed, landing, Zones.at(spark, root), RUN_TIME, **own) for own in selections]
+    for job in jobs:
+        job.result()
+    return _clean_with_conform_rows(Zones.at(spark, root), "amount")
 
 
 def late_restatement(spark: SparkSession, data_dir: str, restated_from: datetime = RESTATED_FROM) -> DataFrame:
@@ -125,7 +141,7 @@ def gcp_backfill_replay(spark: SparkSession, data_dir: str, delivered: DateRange
 
 def aws_raw_to_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conform zone after the AWS responses of the raw table have been appended to it."""
-    fetches, zones = StoredFetches(RAW_DATA.read_spread(spark, data_dir)), scratch_zones(spark)
+    fetches, zones = StoredFetches(RAW_DATA.read(spark, data_dir)), scratch_zones(spark)
     maintenance.adopt_conform(CONFORM_SPENDINGS.read(spark, data_dir), zones)
     loads.load_landed(fetches, zones, RUN_TIME, providers=[AWS], through=Stage.CONFORM)
     appended = F.isnotnull("provider").alias("appended")
@@ -134,7 +150,7 @@ def aws_raw_to_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gcp_raw_to_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sums that the GCP files of the raw table append to an empty conform zone."""
-    fetches, zones = StoredFetches(RAW_DATA.read_spread(spark, data_dir)), scratch_zones(spark)
+    fetches, zones = StoredFetches(RAW_DATA.read(spark, data_dir)), scratch_zones(spark)
     loads.load_landed(fetches, zones, RUN_TIME, providers=[GCP], through=Stage.CONFORM)
     return as_doubles(zones.conform.read().select(*VERSION_COLUMNS))
 
@@ -152,7 +168,7 @@ def conform_to_clean(
 
 def clean_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table rebuilt, losslessly, from the raw table alone."""
-    fetches, zones = StoredFetches(RAW_DATA.read_spread(spark, data_dir)), scratch_zones(spark)
+    fetches, zones = StoredFetches(RAW_DATA.read(spark, data_dir)), scratch_zones(spark)
     loads.load_landed(fetches, zones, RUN_TIME, through=Stage.RAW)
     maintenance.rebuild_from_raw(zones, RUN_TIME, GcpMode.LOSSLESS)
     return as_doubles(zones.clean.read().select(*COST_COLUMNS))
@@ -160,7 +176,16 @@ def clean_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_zone_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table rewritten with one row per GCP line item."""
-    return maintenance.split_raw_table(RAW_DATA.read_spread(spark, data_dir), scratch_dir(spark, "raw"))
+    return maintenance.split_raw_table(RAW_DATA.read(spark, data_dir), scratch_dir(spark, "raw"))
+
+
+def raw_zone_archival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each fetch of the raw table lies once those that newer ones wholly replace have been archived."""
+    store = FetchStore.at(spark, scratch_dir(spark, "fetches"))
+    store.raw.append(RAW_DATA.read(spark, data_dir))
+    counts = archive_replaced_fetches(store)
+    located = store.located().select("id", "source_system", "updated_at", "location")
+    return located.join(counts, "id", "left").fillna(0, ["items", "current_items"])
 
 
 def conform_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,11 +204,10 @@ def gcp_export_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(exports.exported_totals(landing))
 
 
-def aws_report_write(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
-    """The daily costs that the AWS load reads from the response files that line items are written to."""
-    landing = LandingFolder(spark, scratch_dir(spark, "landing"))
-    exports.export_aws_responses(AWS_LINE_ITEMS.read(spark, data_dir), landing, run_date, RUN_TIME)
-    return as_doubles(valid_groups(landing.read(AWS)).select(*CLEAN_KEY, "end_date", "amount"))
+def _clean_with_conform_rows(zones: Zones, *columns: str) -> DataFrame:
+    versions = keyed(zones.conform.read()).groupBy(*CLEAN_KEY).agg(F.count("*").alias("conform_rows"))
+    clean = zones.clean.read().select(*CLEAN_KEY, *columns)
+    return as_doubles(clean.join(versions, list(CLEAN_KEY), "left").fillna({"conform_rows": 0}))
 
 
 def _clean_after_load(

@@ -1,14 +1,14 @@
 -- The valid groups of the AWS responses in the raw table.
 WITH responses AS (
-    SELECT source_system, updated_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS response
+    SELECT id, source_system, updated_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS response
     FROM raw_data
     WHERE source_system IS NOT NULL
 ), days AS (
-    SELECT source_system, updated_at, unnest(json_extract(response, '$.ResultsByTime[*]')) AS day,
+    SELECT id, source_system, updated_at, unnest(json_extract(response, '$.ResultsByTime[*]')) AS day,
            (response ->> '$.GroupDefinitions[0].Key') = 'REGION' AS swapped
     FROM responses
 ), items AS (
-    SELECT source_system, updated_at, swapped, day ->> '$.TimePeriod.Start' AS start_text,
+    SELECT id, source_system, updated_at, swapped, day ->> '$.TimePeriod.Start' AS start_text,
            day ->> '$.TimePeriod.End' AS end_text, unnest(json_extract(day, '$.Groups[*]')) AS item
     FROM days
 ), typed AS (
@@ -19,7 +19,7 @@ WITH responses AS (
            try_cast(amount_text AS DECIMAL(28, 10)) AS amount
     FROM items
 )
-SELECT start_date, end_date, resource_group, amount, source_system, NULL::VARCHAR AS tags, region, updated_at
+SELECT start_date, end_date, resource_group, amount, source_system, NULL::VARCHAR AS tags, region, updated_at, id
 FROM typed
 WHERE resource_group IS NOT NULL
   AND start_text = start_date::VARCHAR

@@ -1,11 +1,11 @@
 -- The valid lines of the GCP files in the raw table, marked like the landed ones.
 WITH lines AS (
-    SELECT source_system, updated_at,
+    SELECT id, source_system, updated_at,
            unnest(json_extract(CASE WHEN json_valid(payload) THEN payload::JSON END, '$[*]')) AS line
     FROM raw_data
     WHERE source_system IS NOT NULL
 ), typed AS (
-    SELECT source_system, updated_at, line ->> '$.usage_start_time' AS start_text,
+    SELECT id, source_system, updated_at, line ->> '$.usage_start_time' AS start_text,
            line ->> '$.usage_end_time' AS end_text, line ->> '$.cost' AS cost_text,
            try_cast(start_text AS TIMESTAMPTZ) AS usage_start, try_cast(end_text AS TIMESTAMPTZ) AS usage_end,
            try_cast(cost_text AS DECIMAL(28, 10)) AS cost, line ->> '$.service.description' AS service,

@@ -2,16 +2,19 @@
 
 The steps exchange data only through the zones, and each works out from the zones what is left for it to
 do. Any of them can therefore be stopped and run again, and a run costs what its new input costs.
+
+Every batch notes the scope of the job that wrote it. A job finishes whatever is unfinished for its own accounts,
+whoever began it, and leaves all other accounts as they are.
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billfold.domain import AWS, CLEAN_KEY, DELIVERY_KEY, GCP, GcpMode
+from billfold.domain import AWS, CLEAN_KEY, DELIVERY_KEY, FILE_KEY, GCP, GcpMode
 from billfold.functions.dates import month_of, utc_day
 from billfold.functions.json_text import is_blank
 from billfold.operators import aws, gcp
@@ -19,87 +22,142 @@ from billfold.operators.relations import broadcast_if_small, join_null_safe, uni
 from billfold.operators.upsert import upsert
 from billfold.operators.validation import rejected_only, valid_only
 from billfold.operators.versions import TIE_BREAK, keyed
-from billfold.session import cached
+from billfold.plans.scope import Scope
+from billfold.session import materialized
 from billfold.sources.landing import from_provider
 from billfold.sources.storage import BatchTable
 from billfold.sources.zones import ADOPTED_BATCH, Zones, stamped
 
-_FILE_KEY = (*DELIVERY_KEY, "file_name")
+# Marks a raw batch of which every account has reached the conform zone.
+CONFORMED = "_CONFORMED"
+
 _ACCOUNT_DAY = ["source_system", "start_date"]
 
 
-def land(deliveries: DataFrame, zones: Zones, run_time: datetime) -> None:
-    """Append the payloads of the files that the raw zone does not hold yet, unchanged and unshuffled.
+def of_new_files(deliveries: DataFrame, zones: Zones) -> DataFrame:
+    """The rows of the files that the zones have not dealt with yet, less blank GCP lines.
 
-    Empty AWS files and blank GCP lines are skipped. `deliveries` must hold each file whole.
+    Only the zones' files of the offered delivery months are opened. `deliveries` must hold each file whole.
     """
-    payload = F.col("payload")
-    has_content = F.when(F.col("provider") == GCP, ~is_blank(payload)).otherwise(payload != "")
-    rows = deliveries.drop("record_id").withColumn("delivery_day", utc_day("delivered_at"))
-    if zones.raw.batches():
-        rows = _of_new_files(rows, zones.raw.read())
-        if rows.where(has_content).isEmpty():
-            return
-    batch = max(zones.raw.last_batch(), zones.conform.last_batch(), ADOPTED_BATCH) + 1
-    zones.raw.write(stamped(rows.where(has_content), run_time), batch)
-
-
-def conform(zones: Zones, run_time: datetime, mode: GcpMode) -> None:
-    """Give each raw batch that has none yet a conform batch of the same number."""
-    for batch in zones.raw.batches(after=zones.conform.last_batch()):
-        derive_daily_costs(zones, [batch], run_time, mode, BatchTable.write)
+    rows = deliveries.where((F.col("provider") == AWS) | ~is_blank(F.col("payload")))
+    rows = rows.withColumn("delivery_month", month_of(utc_day("delivered_at")))
+    records = [table for table in (zones.raw, zones.quarantine.empty_files, zones.set_aside) if table.batches()]
+    if not records:
+        return rows
+    offered = materialized(rows.select(*FILE_KEY, "delivery_month").distinct())
+    months = [month for (month,) in offered.select("delivery_month").distinct().collect()]
+    known = union_all(table.read_where("delivery_month", months).select(*FILE_KEY) for table in records)
+    matched = join_null_safe(offered, known.distinct().withColumn("is_known", F.lit(True)), FILE_KEY, "left")
+    offered_count, known_count = matched.agg(F.count("*"), F.count("is_known")).first()
+    new_count = offered_count - known_count
+    if not new_count or not known_count:
+        return rows if new_count else rows.limit(0)
+    # The shorter list decides, so payloads are shuffled only if very many files are new and very many are not.
+    listed, how = (F.isnull("is_known"), "semi") if new_count < known_count else (F.col("is_known"), "anti")
+    files = broadcast_if_small(materialized(matched.where(listed).select(*FILE_KEY)), min(new_count, known_count))
+    return join_null_safe(rows, files, FILE_KEY, how)
+
+
+def land(new_rows: DataFrame, zones: Zones, run_time: datetime, scope: Scope) -> None:
+    """Append the payloads of new files to the raw zone, unchanged and unshuffled. Empty AWS files go to quarantine."""
+    rows, is_empty = new_rows.drop("record_id"), F.col("payload") == ""
+    if zones.raw.batches() and rows.isEmpty():
+        return
+    if AWS in scope.providers:
+        rejects = {"reason": F.lit("bad_payload"), "rejects": F.lit(1)}
+        zones.quarantine.empty_files.append(from_provider(rows, AWS).where(is_empty).withColumns(rejects))
+    note = {"last_conform_batch": zones.conform.last_batch(), **scope.as_note()}
+    zones.raw.write(stamped(rows.where(~is_empty), run_time), _next_batch(zones.raw), note)
+
+
+def conform(zones: Zones, run_time: datetime, mode: GcpMode, scope: Scope) -> None:
+    """Append a conform batch for each raw batch that has rows in `scope` which no job has conformed yet."""
+    for raw_batch in zones.raw.batches(without_mark=CONFORMED):
+        landed, done = Scope.from_note(zones.raw.note(raw_batch)), conformed_scopes(zones, raw_batch)
+        if scope.overlaps(landed, outside=done):
+            raw = zones.raw.read([raw_batch]).where(scope.has_row())
+            for other in done:
+                raw = raw.where(~other.has_row())
+            providers = [name for name in scope.providers if zones.raw.has_partition("provider", name, [raw_batch])]
+            note = {"raw_batch": raw_batch, **(landed if landed.is_within(scope) else scope).as_note()}
+            store = partial(BatchTable.write, note=note)
+            derive_daily_costs(raw, providers, zones, _next_batch(zones.conform), run_time, mode, store)
+        if landed.is_within(scope, *done):
+            zones.raw.mark(raw_batch, CONFORMED)
+
+
+def conformed_scopes(zones: Zones, raw_batch: int) -> list[Scope]:
+    """The scopes for which a raw batch has been conformed."""
+    notes = map(zones.conform.note, zones.conform.batches(after=zones.raw.note(raw_batch)["last_conform_batch"]))
+    return [Scope.from_note(note) for note in notes if note.get("raw_batch") == raw_batch]
 
 
 def derive_daily_costs(
+    raw: DataFrame,
+    providers: Sequence[str],
     zones: Zones,
-    raw_batches: Sequence[int],
+    batch: int,
     run_time: datetime,
     mode: GcpMode,
     store: Callable[[BatchTable, DataFrame, int], None],
 ) -> None:
-    """Parse raw batches and `store` their daily costs in conform, and what cannot be used in quarantine.
+    """Parse raw rows and `store` their daily costs in conform, and what cannot be used in quarantine.
 
     Each payload is parsed once. An AWS group is a daily cost as it stands. The hours of a GCP day are
     spread over files, so each touched day is summed again from all its lines, earlier ones included.
     """
-    batch = raw_batches[-1]
-    raw = zones.raw.read(raw_batches).select(*DELIVERY_KEY, F.col("id").alias("record_id"), "payload")
+    raw = raw.select(*DELIVERY_KEY, F.col("id").alias("record_id"), "payload")
     versions, rejects = [zones.conform.empty()], [zones.quarantine.empty()]
-
-    with ExitStack() as caches:
-        if zones.raw.has_partition(raw_batches, "provider", AWS):
-            groups = caches.enter_context(cached(aws.parse_pages(from_provider(raw, AWS))))
-            rejects.append(rejected_only(groups))
-            versions.append(valid_only(groups).withColumnRenamed("delivered_at", "version_at"))
-        if zones.raw.has_partition(raw_batches, "provider", GCP):
-            lines = gcp.parse_lines(from_provider(raw, GCP))
-            day = F.when(F.isnull("reason"), utc_day("usage_start"))
-            store(zones.gcp_lines, with_month(lines.withColumn("start_date", day)), batch)
-            rejects.append(rejected_only(zones.gcp_lines.read([batch]).where(F.isnull("month"))))
-            sums = gcp.daily_costs(valid_only(_with_history(zones.gcp_lines, [batch])), mode)
-            versions.append(sums.withColumns({"provider": F.lit(GCP), "revision": F.lit(batch)}))
-        store(zones.quarantine, union_all(rejects), batch)
-        # Written last: its completion is what tells the next run that this step is done.
-        store(zones.conform, stamped(with_month(union_all(versions)), run_time), batch)
-
-
-def merge(zones: Zones, run_time: datetime, *, drop_replaced_gcp_keys: bool = False) -> None:
-    """Upsert into the clean zone the days that the conform batches not merged yet have touched.
+    if AWS in providers:
+        groups = materialized(aws.parse_pages(from_provider(raw, AWS)))
+        rejects.append(rejected_only(groups))
+        versions.append(valid_only(groups).withColumnRenamed("delivered_at", "version_at"))
+    if GCP in providers:
+        lines = gcp.parse_lines(from_provider(raw, GCP))
+        day = F.when(F.isnull("reason"), utc_day("usage_start"))
+        store(zones.gcp_lines, with_month(lines.withColumn("start_date", day)), batch)
+        lines = zones.gcp_lines.read([batch])
+        rejects.append(rejected_only(lines.where(F.isnull("month"))))
+        sums = gcp.daily_costs(valid_only(_with_history(lines, zones.gcp_lines, [batch], F.lit(True))), mode)
+        versions.append(sums.withColumns({"provider": F.lit(GCP), "revision": F.lit(batch)}))
+    elif batch in zones.gcp_lines.batches():
+        # Lines that a stopped job left under this number would count twice once that job is run again.
+        store(zones.gcp_lines, zones.gcp_lines.empty(), batch)
+    store(zones.quarantine, union_all(rejects), batch)
+    zones.lock.confirm()
+    # Written last: its completion is what tells the next run that this step is done.
+    store(zones.conform, stamped(with_month(union_all(versions)), run_time), batch)
+
+
+def merge(zones: Zones, run_time: datetime, scope: Scope, *, drop_replaced_gcp_keys: bool = False) -> None:
+    """Upsert into the clean zone the days in `scope` that the conform batches not merged yet have touched.
 
     All AWS versions of a touched day compete, so an old delivery that arrives late cannot win. A key that
     newer deliveries no longer report keeps its amount, unless it is GCP's and `drop_replaced_gcp_keys` is set.
     """
-    pending = zones.conform.batches(after=zones.clean.last_merged())
+    pending = unmerged_batches(zones, scope)
     if not pending:
         return
-    new_versions = keyed(zones.conform.read(pending))
+    new_versions = keyed(zones.conform.read(pending).where(scope.has_row()))
     stored = zones.clean.read_partitions_of(new_versions)
-    candidates = _with_history(zones.conform, pending, F.col("provider") == AWS)
+    may_outrank = (F.col("provider") == AWS) | (F.col("revision") > pending[0])
+    candidates = _with_history(new_versions, zones.conform, pending, may_outrank)
     merged = upsert(stored, winning_versions(candidates), run_time)
     if drop_replaced_gcp_keys:
-        merged = _without_replaced_keys(merged, new_versions)
+        merged = _without_replaced_keys(merged, candidates)
     zones.clean.replace_partitions(merged)
-    zones.clean.mark_merged(pending[-1])
+    mark_merged(zones, pending, scope)
+
+
+def unmerged_batches(zones: Zones, scope: Scope) -> list[int]:
+    """The conform batches that may hold rows in `scope` which the clean zone does not reflect."""
+    unmarked = sorted(set(zones.conform.batches()) - zones.clean.merged_batches())
+    return [batch for batch in unmarked if scope.overlaps(Scope.from_note(zones.conform.note(batch)))]
+
+
+def mark_merged(zones: Zones, batches: Sequence[int], scope: Scope) -> None:
+    """Record a merge of `scope`. A batch that holds other accounts too stays open for their jobs."""
+    zones.clean.mark_merged(batch for batch in batches if Scope.from_note(zones.conform.note(batch)).is_within(scope))
 
 
 def version_order() -> Column:
@@ -121,35 +179,25 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", month_of("start_date"))
 
 
-def _of_new_files(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """The rows whose file is not in `raw`, of which only the same delivery days are scanned."""
-    day = F.col("delivery_day")
-    first_day, last_day = rows.agg(F.min(day), F.max(day)).first()
-    known_files = raw.where(day.between(F.lit(first_day), F.lit(last_day))).select(*_FILE_KEY).distinct()
-    known_count = known_files.count()
-    if not known_count:
-        return rows
-    return join_null_safe(rows, broadcast_if_small(known_files, known_count), _FILE_KEY, "anti")
+def _next_batch(table: BatchTable) -> int:
+    return max(table.last_batch(), ADOPTED_BATCH) + 1
 
 
-def _with_history(table: BatchTable, batches: Sequence[int], needs_history: Column | None = None) -> DataFrame:
-    """The rows of `batches`, and the rows of earlier batches for the same accounts and days."""
-    new = table.read(batches)
-    earlier_batches = [number for number in table.batches() if number < batches[0]]
-    if not earlier_batches:
+def _with_history(new: DataFrame, table: BatchTable, batches: Sequence[int], is_needed: Column) -> DataFrame:
+    """The `new` rows, which come from `batches`, and the needed rows of other batches for their accounts and days."""
+    other_batches = [number for number in table.batches() if number not in batches]
+    if not other_batches:
         return new
-    condition = F.lit(True) if needs_history is None else needs_history
-    touched = new.where(condition).select(_ACCOUNT_DAY).dropna().distinct()
+    touched = new.select(_ACCOUNT_DAY).dropna().distinct()
     accounts_by_day = dict(touched.groupBy("start_date").count().collect())
-    months = {day.replace(day=1) for day in accounts_by_day}
-    on_touched_days = F.col("month").isin(months) & F.col("start_date").isin(set(accounts_by_day))
-    earlier = table.read(earlier_batches).where(condition & on_touched_days)
+    in_months = table.read_where("month", {day.replace(day=1) for day in accounts_by_day}, other_batches)
+    on_days = in_months.where(is_needed & F.col("start_date").isin(set(accounts_by_day)))
     sized = broadcast_if_small(touched, sum(accounts_by_day.values()))
-    return new.unionByName(earlier.join(sized, _ACCOUNT_DAY, "semi"))
+    return new.unionByName(on_days.join(sized, _ACCOUNT_DAY, "semi"))
 
 
-def _without_replaced_keys(clean_rows: DataFrame, new_versions: DataFrame) -> DataFrame:
+def _without_replaced_keys(clean_rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Drop GCP rows that the newest sum of their day did not yield."""
-    days = new_versions.groupBy(_ACCOUNT_DAY).agg(F.max("revision").alias("day_revision"))
+    days = versions.groupBy(_ACCOUNT_DAY).agg(F.max("revision").alias("day_revision"))
     is_replaced = F.coalesce(F.col("revision") < F.col("day_revision"), F.lit(False))
     return clean_rows.join(days, _ACCOUNT_DAY, "left").where(~is_replaced)

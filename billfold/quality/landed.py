@@ -3,24 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.domain import AWS, COLUMN_WIDTHS, DELIVERY_KEY, GCP
-from billfold.functions.json_text import allow_repeated_fields, parse_value, with_value
+from billfold.domain import AWS, COLUMN_WIDTHS, DELIVERY_KEY, FILE_KEY, GCP
+from billfold.functions.json_text import parse_value, with_value
 from billfold.operators import aws, gcp
 from billfold.operators.relations import overall, union_all
 from billfold.operators.validation import InvalidInputError, rejected_only, valid_only
-from billfold.session import cached, materialized
+from billfold.session import READING_SETTINGS, borrowed_settings, cached, materialized
 from billfold.sources.landing import from_provider
 from billfold.sources.storage import publish
 
 
-def rejected_input(deliveries: DataFrame) -> DataFrame:
+def rejected_input(deliveries: DataFrame, *more_columns: str) -> DataFrame:
     """What the loads cannot use: one row per record and reason, with its count and original payload."""
-    return union_all(map(rejected_only, _parse_both(deliveries)))
+    return union_all(rejected_only(items, *more_columns) for items in _parse_both(deliveries))
 
 
 def require_valid(deliveries: DataFrame) -> None:
     """Raise `InvalidInputError` if any page, group or line would be rejected."""
-    _raise_on_any(rejected_input(deliveries))
+    _raise_on_any(union_all(_parse_both(deliveries)))
 
 
 def require_widths(deliveries: DataFrame) -> None:
@@ -39,7 +39,7 @@ def gate_deliveries(deliveries: DataFrame, folder: str, *, fail: bool = False) -
     with cached(parsed_groups) as groups, cached(parsed_lines) as lines:
         items = union_all([groups, lines]).withColumn("is_valid", F.isnull("reason"))
         if fail:
-            _raise_on_any(rejected_only(items))
+            _raise_on_any(items)
         # The landed rows take part as well, so that a delivery without any item gets a verdict.
         verdicts = (
             union_all([items, deliveries.select(*DELIVERY_KEY)])
@@ -74,7 +74,15 @@ def overlong_values(deliveries: DataFrame) -> DataFrame:
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """How often, where and when each top-level field occurs with each JSON type, in all object payloads."""
-    allow_repeated_fields(lines.sparkSession)
+    with borrowed_settings(lines.sparkSession, READING_SETTINGS):
+        profile = materialized(_field_counts(lines))
+    share = F.try_divide("line_count", overall(profile, F.sum("objects"))).alias("share")
+    return profile.where(F.isnotnull("field")).select(
+        "field", "json_type", "line_count", share, "accounts", "first_seen_at", "last_seen_at"
+    )
+
+
+def _field_counts(lines: DataFrame) -> DataFrame:
     objects = with_value(lines, "line", parse_value(F.col("payload"))).where(_is_object(F.col("line")))
     fields = lines.sparkSession.tvf.variant_explode_outer(F.col("line").outer())
     entries = objects.lateralJoin(fields).withColumnRenamed("key", "field")
@@ -86,18 +94,12 @@ def field_profile(lines: DataFrame) -> DataFrame:
         F.min("delivered_at").alias("first_seen_at"),
         F.max("delivered_at").alias("last_seen_at"),
     )
-    profile = materialized(
-        accounts.groupBy("field", "json_type").agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("objects").alias("objects"),
-            F.count("*").alias("accounts"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-        )
-    )
-    share = F.try_divide("line_count", overall(profile, F.sum("objects"))).alias("share")
-    return profile.where(F.isnotnull("field")).select(
-        "field", "json_type", "line_count", share, "accounts", "first_seen_at", "last_seen_at"
+    return accounts.groupBy("field", "json_type").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("objects").alias("objects"),
+        F.count("*").alias("accounts"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
     )
 
 
@@ -105,11 +107,12 @@ def _parse_both(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return aws.parse_pages(from_provider(deliveries, AWS)), gcp.parse_lines(from_provider(deliveries, GCP))
 
 
-def _raise_on_any(rejects: DataFrame) -> None:
-    count, first = rejects.agg(F.sum("rejects"), F.min(F.struct(*DELIVERY_KEY, "reason"))).first()
+def _raise_on_any(items: DataFrame) -> None:
+    rejects = items.where(F.isnotnull("reason"))
+    count, first = rejects.agg(F.sum("rejects"), F.min(F.struct(*FILE_KEY, "reason"))).first()
     if count:
         raise InvalidInputError(
-            f"{count} invalid item(s), such as {first.reason} in the {first.provider} delivery"
+            f"{count} invalid item(s), such as {first.reason} in {first.file_name} of the {first.provider} delivery"
             f" for {first.source_system} at {first.delivered_at}"
         )
 

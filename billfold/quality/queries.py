@@ -40,7 +40,7 @@ def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that really occur in GCP export lines."""
-    return landed.field_profile(GCP_EXPORT_LINES.read_spread(spark, data_dir))
+    return landed.field_profile(GCP_EXPORT_LINES.read(spark, data_dir))
 
 
 def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gcp_spend_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much GCP spend the pick-one mode drops, and at which stage."""
-    lines = gcp.valid_lines(GCP_EXPORT_LINES.read_spread(spark, data_dir))
+    lines = gcp.valid_lines(GCP_EXPORT_LINES.read(spark, data_dir))
     return as_doubles(restatements.gcp_spend_loss(lines))
 
 
@@ -66,13 +66,13 @@ def aws_unfetched_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aws_restatement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much AWS daily amounts still move at each age."""
-    groups = aws.valid_groups(AWS_COST_REPORTS.read_spread(spark, data_dir))
+    groups = aws.valid_groups(AWS_COST_REPORTS.read(spark, data_dir))
     return as_doubles(restatements.drift_by_age(groups))
 
 
 def aws_stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily costs that newer AWS deliveries no longer report."""
-    groups = aws.valid_groups(AWS_COST_REPORTS.read_spread(spark, data_dir))
+    groups = aws.valid_groups(AWS_COST_REPORTS.read(spark, data_dir))
     return as_doubles(restatements.stale_keys(groups))
 
 

@@ -4,7 +4,6 @@ Amounts are added as they are stored, so a total over several accounts may mix c
 """
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +94,12 @@ def publish_series(clean: DataFrame, path: str) -> DataFrame:
     )
 
 
+def publish_top_series(clean: DataFrame, days: DateRange, path: str) -> DataFrame:
+    """Store the third panel as chart-ready series, in place of the last ones, and return their numbered points."""
+    points = publish(chart_series(top_services_by_day(clean, days)), path).select(*_LINE_KEY, F.posexplode("series"))
+    return points.select(*_LINE_KEY, (F.col("pos") + 1).alias("point_no"), "col.time", "col.value")
+
+
 @dataclass(frozen=True)
 class Panels:
     """The published panel tables."""
@@ -110,18 +115,20 @@ class Panels:
         return union_all(numbered).select("panel", *_LINE_KEY, "time", "value")
 
 
-def refresh_dashboard(clean: DataFrame, folder: str, as_of: date, row_limit: int | None = PANEL_ROWS) -> Panels:
-    """Write one table per panel under `folder`, replacing the last refresh.
+def refresh_dashboard(clean: DataFrame, folder: str, days: DateRange, row_limit: int | None = PANEL_ROWS) -> Panels:
+    """Write one table per panel under `folder`, and the third panel's series, replacing the last refresh.
 
-    `row_limit` is the display limit of the first two panels; `None` lifts it.
+    `days` ranks the services. `row_limit` is the display limit of the first two panels; `None` lifts it.
     """
 
     def displayed(panel: DataFrame, *order: str) -> DataFrame:
         return panel if row_limit is None else panel.orderBy(*order).limit(row_limit)
 
     accounts = by_account(clean).withColumnRenamed("sum", "value")
+    top_services = publish(top_services_by_day(clean, days), f"{folder}/top_services")
+    publish(chart_series(top_services), f"{folder}/top_series")
     return Panels(
         regions=publish(displayed(by_region_and_day(clean), *_LINE_KEY, "time"), f"{folder}/regions"),
         accounts=publish(displayed(accounts, "source_system"), f"{folder}/accounts"),
-        top_services=publish(top_services_by_day(clean, DateRange.trailing(as_of)), f"{folder}/top_services"),
+        top_services=top_services,
     )

@@ -1,10 +1,10 @@
 """Named spend reports. Each reads its tables from `data_dir`; tables that it writes go to a scratch folder."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billfold.defaults import AS_OF
+from billfold.defaults import AS_OF, CHART_FROM, CHART_TO
 from billfold.domain import PANEL_ROWS
 from billfold.functions.dates import DateRange
 from billfold.functions.money import as_doubles
@@ -15,11 +15,24 @@ from billfold.sources.tables import AWS_LINE_ITEMS, CLEAN_SPENDINGS, GCP_LINE_IT
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, row_limit: int | None = PANEL_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    row_limit: int | None = PANEL_ROWS,
+    days: DateRange | None = None,
 ) -> DataFrame:
-    """The dashboard's three panels, as published."""
+    """The dashboard's three panels for the last 30 days, or else for explicit `days`, as published."""
     clean, folder = CLEAN_SPENDINGS.read(spark, data_dir), scratch_dir(spark, "dashboard")
-    return as_doubles(dashboard.refresh_dashboard(clean, folder, as_of, row_limit).stacked())
+    panels = dashboard.refresh_dashboard(clean, folder, days or DateRange.trailing(as_of), row_limit)
+    return as_doubles(panels.stacked())
+
+
+def dashboard_range_series(
+    spark: SparkSession, data_dir: str, start: datetime = CHART_FROM, end: datetime = CHART_TO
+) -> DataFrame:
+    """The points of the stored chart series of the five services that cost most in a freely chosen period."""
+    clean, days = CLEAN_SPENDINGS.read(spark, data_dir), DateRange.spanning(start, end)
+    return as_doubles(dashboard.publish_top_series(clean, days, scratch_dir(spark, "top-series")))
 
 
 def spend_by_region_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +50,18 @@ def spend_by_source_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(dashboard.by_account_with_total(CLEAN_SPENDINGS.read(spark, data_dir)))
 
 
-def top_services(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The five service and account pairs that cost most in the last 30 days."""
+def top_services(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: DateRange | None = None) -> DataFrame:
+    """The five service and account pairs that cost most in the last 30 days, or else in explicit `days`."""
     clean = CLEAN_SPENDINGS.read(spark, data_dir)
-    return as_doubles(dashboard.costliest_services(clean, DateRange.trailing(as_of)))
+    return as_doubles(dashboard.costliest_services(clean, days or DateRange.trailing(as_of)))
 
 
-def top_services_daily(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The whole daily history of the five services that cost most in the last 30 days."""
+def top_services_daily(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: DateRange | None = None
+) -> DataFrame:
+    """The whole daily history of the five services that cost most in the last 30 days, or else in `days`."""
     clean = CLEAN_SPENDINGS.read(spark, data_dir)
-    return as_doubles(dashboard.top_services_by_day(clean, DateRange.trailing(as_of)))
+    return as_doubles(dashboard.top_services_by_day(clean, days or DateRange.trailing(as_of)))
 
 
 def spend_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,24 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billfold.sources.folders import Folder
 from billfold.sources.storage import publish
 
+# What reading landed bills calls for. Jobs borrow these from a session that has no values of its own for them.
+READING_SETTINGS = {
+    # By default Spark lists with a task per folder, and reads at most 32 files per task however small they are.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.files.openCostInBytes": "256k",
+    # In an object that names a field twice, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 _SETTINGS = {
+    **READING_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs the next operator a shuffle of its own.
@@ -22,20 +33,26 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_scratch_parent: ContextVar[Folder | None] = ContextVar("scratch_parent", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Results are the same in any other session."""
+    """Start a session tuned for these jobs. They run in any other session too."""
     builder = SparkSession.builder.appName("billfold").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
-    """Apply those settings that the session has no value for, and return their names."""
+@contextmanager
+def borrowed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session has no value for, until the end of a `with` block."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])
-    return missing
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -59,8 +76,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the shared root that lasts until the application ends."""
-    return Folder(spark, shared_root(spark)).temporary_child(f"{purpose}-{uuid.uuid4().hex}").path
+    """Make a new folder under the shared root. It lasts until its `scratch_scope` ends, or else the application."""
+    name, parent = f"{purpose}-{uuid.uuid4().hex}", _scratch_parent.get()
+    return (parent / name if parent else Folder(spark, shared_root(spark)).temporary_child(name)).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a `with` block, remove the scratch folders that this thread made in it."""
+    with Folder(spark, shared_root(spark)).passing_child(f"scope-{uuid.uuid4().hex}") as parent:
+        outer = _scratch_parent.set(parent)
+        try:
+            yield
+        finally:
+            _scratch_parent.reset(outer)
 
 
 def materialized(rows: DataFrame) -> DataFrame:

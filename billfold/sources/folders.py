@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -27,20 +29,39 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def size(self) -> int:
-        """The bytes of all files at or under this path."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
-
     def create(self) -> None:
         """Make the folder if it is missing."""
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file. Spark's readers skip it if its name starts with an underscore."""
+    def mark(self, name: str, text: str = "") -> None:
+        """Leave a small marker file. Spark's readers skip it if its name starts with an underscore."""
+        file_system, path = (self / name)._resolve()
+        with closing(file_system.create(path)) as file:
+            file.write(text.encode())
+
+    def text_of(self, name: str) -> str | None:
+        """What a marker file says, or None if there is none."""
+        file_system, path = (self / name)._resolve()
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    @contextmanager
+    def marked(self, name: str) -> Iterator[None]:
+        """Leave a new marker file for the length of a `with` block."""
         file_system, path = (self / name)._resolve()
-        file_system.create(path).close()
+        file_system.create(path, False).close()
+        try:
+            yield
+        finally:
+            file_system.delete(path, False)
+
+    def modification_times(self) -> dict[str, float]:
+        """When each entry was last written, in seconds on the file system's clock."""
+        file_system, path = self._resolve()
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in file_system.listStatus(path)}
 
     def find(self, pattern: str) -> list[str]:
         """Paths that match a glob pattern, relative to this folder."""
@@ -59,6 +80,17 @@ class Folder:
         file_system.deleteOnExit(path)
         return child
 
+    @contextmanager
+    def passing_child(self, name: str) -> Iterator[Self]:
+        """Make a new subfolder that is removed at the end of a `with` block."""
+        child = self.temporary_child(name)
+        file_system, path = child._resolve()
+        try:
+            yield child
+        finally:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

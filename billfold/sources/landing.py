@@ -13,15 +13,16 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billfold.domain import AWS, GCP, PROVIDERS
 from billfold.functions.dates import utc_day
 from billfold.functions.json_text import is_blank
 from billfold.operators.fetches import looks_like_array, split_fetches
-from billfold.operators.relations import union_all
-from billfold.session import set_defaults, task_count
+from billfold.operators.relations import broadcast_if_small, union_all
+from billfold.session import READING_SETTINGS, borrowed_settings, task_count
 from billfold.sources import layout
 from billfold.sources.folders import Folder
 from billfold.sources.storage import no_rows
@@ -31,8 +32,14 @@ _DELIVERY_SCHEMA = """
     provider string, source_system string, delivered_at timestamp, file_day string, file_name string,
     payload string, record_id bigint
 """
-_FILE_KEY = ("provider", "file_day", "source_system", "delivered_at", "file_name")
-_FILE_SCHEMA = "value string, file_day string, account string, delivered string"
+_PATH_KEY = ("provider", "file_day", "source_system", "delivered_at", "file_name")
+_NAMED_COLUMNS = ("source_system", "file_name")
+_LEVELS = "file_day string, account string, delivered string"
+_FORMATS = {
+    AWS: ("binaryFile", f"path string, modificationTime timestamp, length bigint, content binary, {_LEVELS}"),
+    GCP: ("text", f"content string, {_LEVELS}"),
+}
+_PATH_LEVELS = "/file_day=([^/]*)/account=([^/]*)/delivered=([^/]*)/([^/]*)$"
 _STAMP_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 
 # A GCP export shard is named by its day, a twelve-digit shard number and the suffix.
@@ -88,50 +95,100 @@ class LandingFolder:
 
     def delivery_dir(self, provider: str, run_date: date, account: str, delivered_at: datetime) -> str:
         """The folder in which a fetcher should put the files of one delivery."""
-        file_day = file_day_of(provider, run_date)
-        return f"{self.root}/{layout.delivery_path(provider, file_day, account, delivered_at)}"
+        if (alias := layout.short_label(account)) != account and not (self._names / alias).exists():
+            self._names.mark(alias, account)
+        return f"{self.root}/{layout.delivery_path(provider, file_day_of(provider, run_date), account, delivered_at)}"
 
     def read(self, provider: str, run_date: date | None = None) -> DataFrame:
         """Read landed files. With a run date, the folders of other days are not even listed."""
-        base = Folder(self.spark, self.root) / provider
-        folder = base if run_date is None else base / f"file_day={file_day_of(provider, run_date)}"
-        if folder.exists():
-            self._expect_small_files()
-            reader = self.spark.read.schema(_FILE_SCHEMA).option("basePath", base.path)
-            files = reader.text(folder.path, wholetext=provider == AWS)
-            # Without any file, Spark would not know the folder levels as columns.
-            if not files.select("value").isEmpty():
-                return _from_files(files, provider).withColumn("record_id", F.monotonically_increasing_id())
-        return no_rows(self.spark, _DELIVERY_SCHEMA)
+        files, paths = self._list(provider, run_date)
+        if not paths:
+            return no_rows(self.spark, _DELIVERY_SCHEMA)
+        rows = _from_files(files, provider)
+        if provider == AWS:
+            rows = rows.union(_empty_pages(files, paths))
+        return self.with_full_names(rows).withColumn("record_id", F.monotonically_increasing_id())
+
+    def empty_pages(self) -> DataFrame:
+        """The AWS files of zero bytes, for which `stream` gives no row. Long names are still aliases."""
+        files, paths = self._list(AWS)
+        return _empty_pages(files, paths) if paths else no_rows(self.spark, _DELIVERY_SCHEMA).drop("record_id")
 
     def stream(self, provider: str, max_files: int | None = None) -> DataFrame:
-        """Follow a provider's folder as a stream, without `record_id`. No file spans two micro-batches."""
+        """Follow a provider's folder as a stream, without `record_id`. No file spans two micro-batches.
+
+        Pass each micro-batch through `with_full_names`.
+        """
         folder = Folder(self.spark, self.root) / provider
         folder.create()
-        self._expect_small_files()
-        reader = self.spark.readStream.schema(_FILE_SCHEMA).options(**stream_options(max_files))
-        return _from_files(reader.text(folder.path, wholetext=provider == AWS), provider)
-
-    def put(self, deliveries: DataFrame, payload: Column | str = "payload") -> int:
-        """Write rows with a landing's columns as the files they stand for, and return how many there are.
+        reader = self.spark.readStream.options(**stream_options(max_files))
+        return _from_files(reader.load(folder.path, *_FORMATS[provider]), provider)
+
+    def with_full_names(self, rows: DataFrame) -> DataFrame:
+        """Put long account labels and file names back in the place of their aliases."""
+        if alias_count := len(self._names.find("[!_.]*")):
+            files = self.spark.read.load(self._names.path, "binaryFile")
+            names = files.select("_metadata.file_name", F.col("content").cast("string")).toDF("alias", "full_name")
+            for column in _NAMED_COLUMNS:
+                matched = rows.join(broadcast_if_small(names, alias_count), F.col(column) == F.col("alias"), "left")
+                rows = matched.withColumn(column, F.coalesce("full_name", column)).drop(*names.columns)
+        return rows
+
+    def put(self, deliveries: DataFrame) -> None:
+        """Write rows with a landing's columns as the very files they stand for.
 
         The tasks write the files themselves, because Spark's text writer would choose its own names and
-        add a line break to every AWS page. `payload` is evaluated after the shuffle.
+        add a line break to every AWS page.
+        """
+        files = deliveries.repartition(task_count(self.spark), *_PATH_KEY)
+        is_first = F.row_number().over(Window.partitionBy(*_PATH_KEY).orderBy("provider")) == 1
+        line_break = F.when(F.col("provider") == GCP, "\n")
+        # A GCP file begins with a blank line, or the reader would take a byte-order mark off its first payload.
+        content = F.concat_ws("", F.when(F.col("is_first"), line_break), "payload", line_break)
+        pieces = files.withColumn("is_first", is_first).select(F.when(F.col("is_first"), layout.file_path()), content)
+        self._put_names(deliveries, *_NAMED_COLUMNS)
+        self._write(pieces)
+
+    def put_export(self, lines: DataFrame, delivered_at: datetime, lines_per_file: int) -> None:
+        """Write rows of (source_system, file_day, payload) as one GCP delivery per account, with Spark's writer.
+
+        The files get new names each time, so an export that was finished for that delivery time is not repeated.
         """
-        files = deliveries.repartition(task_count(self.spark), *_FILE_KEY).sortWithinPartitions(*_FILE_KEY)
-        content = F.concat(payload, F.when(F.col("provider") == GCP, "\n").otherwise(""))
-        pieces = files.select(*_FILE_KEY, content.cast("binary").alias("content"))
+        finished, stamp = Folder(self.spark, self.root) / "_exports", layout.time_stamp(delivered_at)
+        if (finished / stamp).exists():
+            return
+        self._put_names(lines, "source_system")
+        levels = {"account": layout.escaped(F.col("source_system")), "delivered": F.lit(stamp)}
+        # Gathers a quiet day into one file, and spreads a busy one over as many tasks as it needs.
+        rows = lines.hint("rebalance", "file_day", "source_system").withColumns(levels)
+        writer = rows.select("payload", "file_day", *levels).write.mode("overwrite").partitionBy("file_day", *levels)
+        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=lines_per_file).text(f"{self.root}/{GCP}")
+        finished.mark(stamp)
+
+    @property
+    def _names(self) -> Folder:
+        return Folder(self.spark, self.root) / layout.NAMES_FOLDER
+
+    def _list(self, provider: str, run_date: date | None = None) -> tuple[DataFrame | None, list[str]]:
+        """A scan of a provider's files, and their paths."""
+        base = Folder(self.spark, self.root) / provider
+        folder = base if run_date is None else base / f"file_day={file_day_of(provider, run_date)}"
+        if not folder.exists():
+            return None, []
+        with borrowed_settings(self.spark, READING_SETTINGS):
+            files = self.spark.read.load(folder.path, *_FORMATS[provider], basePath=base.path)
+        return files, files.inputFiles()
+
+    def _put_names(self, rows: DataFrame, *columns: str) -> None:
+        names = rows.select(F.explode(F.array(*columns)).alias("name"))
+        name, alias = F.col("name"), layout.shortened(F.col("name"))
+        path = F.concat(F.lit(f"{layout.NAMES_FOLDER}/"), alias)
+        self._write(names.where(alias != name).distinct().select(path, name))
+
+    def _write(self, pieces: DataFrame) -> None:
         write = partial(layout.write_files, Folder(self.spark, self.root).uri())
-        written = pieces.withColumn("delivered_at", F.unix_micros("delivered_at")).mapInArrow(write, "files long")
-        return written.agg(F.sum("files")).first()[0] or 0
-
-    def _expect_small_files(self) -> None:
-        """By default Spark lists with a task per file, and reads at most 32 files per task and raw file."""
-        settings = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(self.spark),
-            "spark.sql.files.openCostInBytes": "256k",
-        }
-        set_defaults(self.spark, settings)
+        typed = pieces.toDF("path", "content").withColumn("content", F.col("content").cast("binary"))
+        typed.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 
 @dataclass(frozen=True)
@@ -146,14 +203,14 @@ class LandingTables:
         return self._pages(run_date) if provider == AWS else self._lines(run_date)
 
     def _pages(self, run_date: date | None) -> DataFrame:
-        rows = AWS_COST_REPORTS.read_spread(self.spark, self.data_dir)
+        rows = AWS_COST_REPORTS.read(self.spark, self.data_dir)
         if run_date is not None:
             rows = rows.where(F.col("run_date") == F.lit(run_date))
         file_name = F.concat("report_id", F.lit(".json"))
         return _deliveries(rows, AWS, as_file_day(F.col("run_date")), file_name, F.col("report_id"))
 
     def _lines(self, run_date: date | None) -> DataFrame:
-        rows = GCP_EXPORT_LINES.read_spread(self.spark, self.data_dir)
+        rows = GCP_EXPORT_LINES.read(self.spark, self.data_dir)
         if run_date is not None:
             rows = rows.where(F.col("file_name").startswith(file_day_of(GCP, run_date)))
         return _deliveries(rows, GCP, F.substring("file_name", 1, 8), F.col("file_name"), F.col("line_id"))
@@ -194,16 +251,30 @@ def _deliveries(
     )
 
 
-def _from_files(files: DataFrame, provider: str) -> DataFrame:
+def _from_files(files: DataFrame, provider: str, name: str = "_metadata.file_name") -> DataFrame:
     return files.select(
         F.lit(provider).alias("provider"),
         _unescaped(F.col("account")).alias("source_system"),
         F.to_timestamp("delivered", _STAMP_PATTERN).alias("delivered_at"),
         _unescaped(F.col("file_day")).alias("file_day"),
         # Spark reports the name as part of a URI, which escapes it once more.
-        _unescaped(_url_decoded(F.col("_metadata.file_name"))).alias("file_name"),
-        F.col("value").alias("payload"),
+        _unescaped(_url_decoded(F.col(name))).alias("file_name"),
+        F.col("content").cast("string").alias("payload"),
+    )
+
+
+def _empty_pages(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """A row for each listed file that the scan passes over because it has no bytes. No file is opened."""
+    listed = files.sparkSession.createDataFrame(pa.table({"file_path": paths}))
+    scanned = broadcast_if_small(files.select("_metadata.file_path"), len(paths))
+    place = F.regexp_extract("file_path", _PATH_LEVELS, 0).alias("place")
+    skipped = listed.select(place).join(scanned.select(place), "place", "anti")
+    levels = (
+        F.nullif(_unescaped(_url_decoded(F.regexp_extract("place", _PATH_LEVELS, level))), F.lit(layout.EMPTY_LEVEL))
+        for level in (1, 2, 3)
     )
+    empty = skipped.select(*levels, F.regexp_extract("place", _PATH_LEVELS, 4), F.lit(""))
+    return _from_files(empty.toDF("file_day", "account", "delivered", "name", "content"), AWS, "name")
 
 
 def _url_decoded(text: Column) -> Column:

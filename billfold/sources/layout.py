@@ -1,65 +1,114 @@
 """The names of landed files, and the part of writing them that runs inside a task.
 
-A file lies at `<provider>/file_day=<yyyyMMdd>/account=<label>/delivered=<time>/<name>`.
+A file lies at `<provider>/file_day=<yyyyMMdd>/account=<label>/delivered=<time>/<name>`. Labels and names are
+percent-encoded. One that would be too long for a file system is replaced by an alias, and stored in full in the file
+`_names/full/<alias>`.
 """
 
+import hashlib
 import re
 import sys
 import uuid
 from collections.abc import Iterator
-from datetime import UTC, datetime, timedelta
-from itertools import groupby
+from datetime import UTC, datetime
+from itertools import groupby, pairwise
+from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Ships this module with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+NAMES_FOLDER = "_names/full"
 # What Spark calls the folder of an empty partition value.
-_EMPTY_LEVEL = "__HIVE_DEFAULT_PARTITION__"
-# Spark would skip a name that starts with one of these, and take another suffix for a compression format.
-_MISLEADING = re.compile(r"\A[._]|\.(?!json\Z)")
-_BUFFER_BYTES = 2**16
+EMPTY_LEVEL = "__HIVE_DEFAULT_PARTITION__"
+
+# Even when every byte is escaped twice, a name of this length stays within the usual 255 characters.
+_LONGEST_NAME_BYTES = 48
+_ALIAS_PREFIX = "sha256-"
+# Spark would skip a name that starts with a dot or underscore, and take another suffix for a compression format.
+_MISLEADING = {r"\.(?!json\z)|\A\.": "%2E", r"\A_": "%5F"}
+
+
+def short_label(label: str) -> str:
+    """The label, or its alias if it is too long."""
+    encoded = label.encode()
+    return label if len(encoded) <= _LONGEST_NAME_BYTES else _ALIAS_PREFIX + hashlib.sha256(encoded).hexdigest()
 
 
 def delivery_path(provider: str, file_day: str, account: str, delivered_at: datetime) -> str:
     """The folder of one delivery within a landing. A naive time is taken as UTC."""
-    moment = delivered_at.astimezone(UTC) if delivered_at.tzinfo else delivered_at
-    stamp = f"{moment:%Y%m%dT%H%M%S.%fZ}"
-    return f"{provider}/file_day={_level(file_day)}/account={_level(account)}/delivered={stamp}"
+    level = quote(quote(short_label(account), safe="")) or EMPTY_LEVEL
+    return f"{provider}/file_day={file_day}/account={level}/delivered={time_stamp(delivered_at)}"
+
+
+def time_stamp(moment: datetime) -> str:
+    """A delivery time as it stands in a folder name. A naive time is taken as UTC."""
+    return f"{moment.astimezone(UTC) if moment.tzinfo else moment:%Y%m%dT%H%M%S.%fZ}"
+
 
+def shortened(name: Column) -> Column:
+    """`short_label` of a column."""
+    alias = F.concat(F.lit(_ALIAS_PREFIX), F.sha2(name, 256))
+    return F.when(F.octet_length(name) <= _LONGEST_NAME_BYTES, name).otherwise(alias)
 
-def escape_file_name(name: str) -> str:
-    """Percent-encode a name, so that it stays inside its folder and is read as plain text."""
-    return _MISLEADING.sub(lambda match: f"%{ord(match[0]):X}", quote(name, safe=""))
+
+def escaped(name: Column) -> Column:
+    """A name shortened and percent-encoded, so that it is plain ASCII and stays inside its folder."""
+    spaces_escaped = F.replace(F.url_encode(shortened(name)), F.lit("+"), F.lit("%20"))
+    return F.replace(spaces_escaped, F.lit("*"), F.lit("%2A"))
+
+
+def file_path() -> Column:
+    """The path within a landing of the file that a row with a landing's columns belongs to."""
+    name = escaped(F.col("file_name"))
+    for pattern, replacement in _MISLEADING.items():
+        name = F.regexp_replace(name, pattern, replacement)
+    # Unlike `date_format`, this does not depend on the session's time zone.
+    stamp = F.to_csv(F.struct("delivered_at"), {"timestampFormat": "yyyyMMdd'T'HHmmss.SSSSSSX", "timeZone": "UTC"})
+    levels = _level(F.col("file_day")), _level(F.col("source_system"))
+    return F.format_string("%s/file_day=%s/account=%s/delivered=%s/%s", "provider", *levels, stamp, name)
 
 
 def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write rows of (provider, file_day, account, delivery microseconds, name, bytes), sorted by file.
+    """Write rows of (path, content), in which a null path continues the last file, and yield the number of files.
 
-    A file gets its name only when it is whole, so a lost or repeated task leaves nothing half-written in
-    sight. Yields the number of files.
+    A file gets its name only when it is whole, so a lost or repeated task leaves nothing half-written in sight.
     """
     file_system, base = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root))
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch), strict=True))
     files = 0
-    for (provider, file_day, account, micros, name), pieces in groupby(rows, key=lambda row: row[:-1]):
-        delivered_at = _EPOCH + timedelta(microseconds=micros)
-        folder = f"{base}/{delivery_path(provider, file_day, account, delivered_at)}"
+    for path, pieces in groupby(_pieces(batches), itemgetter(0)):
+        folder = f"{base}/{path.rpartition('/')[0]}"
         unfinished = f"{folder}/_{uuid.uuid4().hex}"
         file_system.create_dir(folder)
-        with file_system.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as file:
-            for piece in pieces:
-                file.write(piece[-1])
-        file_system.move(unfinished, f"{folder}/{escape_file_name(name)}")
+        with file_system.open_output_stream(unfinished) as file:
+            for _, piece in pieces:
+                file.write(piece)
+        file_system.move(unfinished, f"{base}/{path}")
         files += 1
     yield pa.record_batch({"files": [files]})
 
 
-def _level(text: str) -> str:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each file's rows in each batch, as one slice of the batch's bytes."""
+    path = None
+    for batch in batches:
+        content = batch["content"].cast(pa.large_binary())
+        _, offsets, data = content.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[content.offset :]
+        firsts = pc.indices_nonzero(batch["path"].is_valid()).to_pylist()
+        for first, end in pairwise(sorted({0, *firsts, len(batch)})):
+            path = batch["path"][first].as_py() or path
+            yield path, data[offsets[first] : offsets[end]]
+
+
+def _level(name: Column) -> Column:
     """Spark unescapes a folder name once, and only as ASCII. The landing's reader undoes the inner escaping."""
-    return quote(quote(text, safe="")) or _EMPTY_LEVEL
+    return F.when(name == "", EMPTY_LEVEL).otherwise(F.replace(escaped(name), F.lit("%"), F.lit("%25")))

@@ -1,10 +1,12 @@
 """Parquet folders that are appended to in batches or rewritten by partition.
 
-Both rely on Spark's own writers and expect one writing job at a time.
+Both rely on Spark's own writers and expect one writing job at a time. Rows that are to replace stored ones are first
+written in full beside them, and are read from there until the swap is confirmed, so a stop never hides any.
 """
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
@@ -18,6 +20,10 @@ from billfold.sources.folders import Folder
 NO_BATCH = -1
 
 _COMPLETE = "_COMPLETE"
+_NOTE = "_note.json"
+# Says "staged" from when new rows are whole beside a table until they have taken the place of the old ones.
+_SWAP = "_swap"
+_STAGED = "staged"
 # More than any bigint, so that new ids also lie above those of adopted rows.
 _IDS_PER_BATCH = 10**19
 # Groups of accounts that may be written side by side even where a partition would fit into one task.
@@ -99,10 +105,9 @@ class BatchTable(_Table):
     id above those of all earlier batches.
     """
 
-    def batches(self, after: int = NO_BATCH) -> list[int]:
+    def batches(self, after: int = NO_BATCH, without_mark: str | None = None) -> list[int]:
         """The complete batches, in order."""
-        markers = self.folder.find(f"batch=*/{_COMPLETE}")
-        numbers = (int(marker.split("/")[0].removeprefix("batch=")) for marker in markers)
+        numbers = self._marked(_COMPLETE) - (self._marked(without_mark) if without_mark else set())
         return sorted(number for number in numbers if number > after)
 
     def last_batch(self) -> int:
@@ -111,21 +116,35 @@ class BatchTable(_Table):
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
-        paths = [self._batch(number).path for number in (self.batches() if batches is None else batches)]
-        if not paths:
-            return self.empty()
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._read_folders([f"batch={number}" for number in (self.batches() if batches is None else batches)])
+
+    def read_where(self, column: str, values: Collection[object], batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows that have one of `values` in a partition column. Other partitions' files are not even listed."""
+        return self._read_folders(self._partition_folders(column, values, batches))
+
+    def has_partition(self, column: str, value: str, batches: Sequence[int] | None = None) -> bool:
+        """Whether any of the batches has rows with that value in a partition column."""
+        return bool(self._partition_folders(column, [value], batches))
+
+    def note(self, batch: int) -> dict:
+        """What the writer of a batch noted about it."""
+        return json.loads(self._batch(batch).text_of(_NOTE) or "{}")
 
-    def has_partition(self, batches: Sequence[int], column: str, value: str) -> bool:
-        """Whether any of the batches has rows with that value in its first partition column."""
-        return any((self._batch(number) / f"{column}={value}").exists() for number in batches)
+    def mark(self, batch: int, name: str) -> None:
+        """Leave a marker on a batch. Its name must start with an underscore."""
+        self._batch(batch).mark(name)
 
-    def write(self, rows: DataFrame, batch: int) -> None:
+    def write(self, rows: DataFrame, batch: int, note: Mapping | None = None) -> None:
         """Store `rows` as a batch."""
         _overwrite(self._numbered(rows, batch), self._batch(batch).path, self.partition_by)
+        if note:
+            self._batch(batch).mark(_NOTE, json.dumps(note))
         self._batch(batch).mark(_COMPLETE)
 
+    def append(self, rows: DataFrame) -> None:
+        """Store `rows` as the next batch."""
+        self.write(rows, self.last_batch() + 1)
+
     def replace_all(self, rows: DataFrame, batch: int) -> None:
         """Make `rows`, which must not be read from this table, its only batch."""
         whole = self._numbered(rows, batch).withColumn("batch", F.lit(batch))
@@ -138,11 +157,70 @@ class BatchTable(_Table):
             return arranged
         # Drawn after the last shuffle, where a task that is run again cannot repeat another's numbers.
         new_id = F.lit(Decimal(batch * _IDS_PER_BATCH)) + F.monotonically_increasing_id()
-        return arranged.withColumn("id", F.coalesce("id", new_id))
+        return arranged.withColumn("id", F.coalesce("id", new_id).cast(self.schema["id"].dataType))
 
     def _batch(self, number: int) -> Folder:
         return self.folder / f"batch={number}"
 
+    def _readable_folder(self) -> Folder:
+        return self.folder
+
+    def _marked(self, name: str) -> set[int]:
+        markers = self._readable_folder().find(f"batch=*/{name}")
+        return {int(marker.split("/")[0].removeprefix("batch=")) for marker in markers}
+
+    def _partition_folders(self, column: str, values: Collection[object], batches: Sequence[int] | None) -> list[str]:
+        wanted = {f"batch={number}" for number in (self.batches() if batches is None else batches)}
+        above, folder = "*/" * self.partition_by.index(column), self._readable_folder()
+        found = (path for value in values for path in folder.find(f"batch=*/{above}{column}={value}"))
+        return [path for path in found if path.split("/")[0] in wanted]
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return self.empty()
+        folder = self._readable_folder()
+        reader = folder.spark.read.schema(self.schema).option("basePath", folder.path)
+        return reader.parquet(*((folder / name).path for name in names)).select(*self.schema.names)
+
+
+@dataclass(frozen=True, kw_only=True)
+class RewritableTable(BatchTable):
+    """A batch table whose whole contents can be replaced by rows derived from them.
+
+    They are staged under `staging_folder`, outside the table, and may have `staged_extras` as further columns there.
+    """
+
+    staging_folder: Folder
+    staged_extras: Sequence[str] = ()
+
+    @cached_property
+    def staging(self) -> BatchTable:
+        """The rows of the last rewrite."""
+        columns = ", ".join([self.columns, *self.staged_extras])
+        return BatchTable(self.staging_folder / "rows", columns, self.partition_by)
+
+    def rewrite(self, rows: DataFrame, batch: int) -> None:
+        """Make `rows` the only batch. After a stop at any point, the table reads as the old rows or as the new."""
+        self.staging.replace_all(rows, batch)
+        self.staging_folder.mark(_SWAP, _STAGED)
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite that was stopped. A job must call this before it writes to the table."""
+        if self._is_being_swapped():
+            self.replace_all(self.staging.read(), self.staging.last_batch())
+
+    def replace_all(self, rows: DataFrame, batch: int) -> None:
+        """Make `rows`, which must not be read from this table's own folder, its only batch."""
+        super().replace_all(rows, batch)
+        self.staging_folder.mark(_SWAP)
+
+    def _is_being_swapped(self) -> bool:
+        return self.staging_folder.text_of(_SWAP) == _STAGED
+
+    def _readable_folder(self) -> Folder:
+        return self.staging.folder if self._is_being_swapped() else self.folder
+
 
 @dataclass(frozen=True)
 class PartitionedTable(_Table, ABC):
@@ -152,28 +230,62 @@ class PartitionedTable(_Table, ABC):
 
     def is_empty(self) -> bool:
         """Whether the table has no partition yet."""
-        return not self.folder.find(f"{self.partition_by[0]}=*")
+        return not self._has_partitions(self.folder) and not self._is_being_swapped()
 
     def read(self) -> DataFrame:
         """All rows."""
-        if self.is_empty():
-            return self.empty()
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        stored = self._rows_in(self.folder)
+        if not self._is_being_swapped():
+            return stored
+        staged = self._rows_in(self._staging)
+        return stored.where(~in_partitions_of(staged, self.partition_by)).unionByName(staged)
 
     @abstractmethod
     def placed(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns to `rows`."""
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` fall into."""
+        """The stored rows of the partitions that `rows` fall into, for a job that is about to replace them."""
+        self.finish_swap()
         if self.is_empty():
             return self.empty()
         return self.read().where(in_partitions_of(self.placed(rows), self.partition_by))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into. Old files go only once all new ones are written."""
-        _overwrite(self._arranged(self.placed(rows)), self.folder.path, self.partition_by, "dynamic")
+        """Replace the partitions that `rows` fall into. After a stop, the table reads as the old rows or as the new.
+
+        An empty table has nothing to lose, and is written directly.
+        """
+        self.finish_swap()
+        arranged = self._arranged(self.placed(rows))
+        if self.is_empty():
+            _overwrite(arranged, self.folder.path, self.partition_by, "dynamic")
+            return
+        _overwrite(arranged, self._staging.path, self.partition_by)
+        self.folder.mark(_SWAP, _STAGED)
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Put staged partitions in the place of the stored ones, if that has yet to be done."""
+        if self._is_being_swapped():
+            _overwrite(self._rows_in(self._staging), self.folder.path, self.partition_by, "dynamic")
+            self.folder.mark(_SWAP)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole contents."""
         _overwrite(self._arranged(self.placed(rows)), _table_path(self.folder), self.partition_by)
+
+    @property
+    def _staging(self) -> Folder:
+        return self.folder / "_staging/rows"
+
+    def _is_being_swapped(self) -> bool:
+        return self.folder.text_of(_SWAP) == _STAGED
+
+    def _has_partitions(self, folder: Folder) -> bool:
+        return bool(folder.find("/".join(f"{name}=*" for name in self.partition_by)))
+
+    def _rows_in(self, folder: Folder) -> DataFrame:
+        if not self._has_partitions(folder):
+            return self.empty()
+        return folder.spark.read.schema(self.schema).parquet(folder.path)

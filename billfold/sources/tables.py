@@ -4,12 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billfold.sources.folders import Folder
-
 # A stream that starts with a backlog works through it in micro-batches of about this size.
 MICRO_BATCH_BYTES = 256 * 2**30
-# With less than this per core, a table is unlikely to have a row group for each.
-_SMALL_BYTES_PER_CORE = 4 * 2**20
 
 
 def stream_options(max_files: int | None) -> dict[str, int | str]:
@@ -30,16 +26,6 @@ class InputTable:
         """Read the whole table."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read a table whose rows are costly to process.
-
-        JSON compresses so well that a lot of parsing fits in one split. A table too small to give
-        every core a split is therefore dealt out by its first column; a larger one is never shuffled.
-        """
-        rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
-        is_small = Folder(spark, f"{data_dir}/{self.name}.parquet").size() < cores * _SMALL_BYTES_PER_CORE
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
-
     def stream(self, spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
         """Follow the table's files as a stream."""
         reader = spark.readStream.schema(self.schema).options(**stream_options(max_files))

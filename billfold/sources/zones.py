@@ -4,11 +4,12 @@
 - conform keeps every version of every daily cost.
 - clean keeps one row per day, service, account and region. The reports read it.
 
-Beside them, quarantine keeps what could not be loaded; gcp_lines keeps the parsed hourly lines, so that a
-restated day can be summed again without parsing old payloads; and compacted keeps the rows that survived
-the last compaction of conform.
+Beside them, quarantine keeps what could not be loaded, and set_aside the whole files that were barred from loading.
+gcp_lines keeps the parsed hourly lines, so that a restated day can be summed again without parsing old payloads.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
@@ -16,15 +17,19 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billfold.domain import GCP, GcpMode
 from billfold.functions.dates import DateRange, instant, month_of
 from billfold.functions.money import MONEY, TOTAL
+from billfold.session import READING_SETTINGS, borrowed_settings, scratch_scope
 from billfold.sources.folders import Folder
-from billfold.sources.storage import NO_BATCH, BatchTable, PartitionedTable
+from billfold.sources.lock import WriterLock
+from billfold.sources.storage import BatchTable, PartitionedTable, RewritableTable
 
 DEFAULT_ACCOUNT_BUCKETS = 4
 # Rows taken over from an earlier system. Loads count up from the next number.
 ADOPTED_BATCH = 0
 
+_GCP_MODE = "_gcp_mode"
 _STAMPS = "created_at timestamp, updated_at timestamp"
 # `version_at` is the delivery time of an amount. `revision` is the batch that summed a GCP day.
 _DAILY_COST = f"""
@@ -33,21 +38,21 @@ _DAILY_COST = f"""
 """
 
 RAW_COLUMNS = f"""
-    id decimal(38,0), {_STAMPS}, source_system string, delivered_at timestamp, delivery_day date,
-    file_name string, payload string, provider string
+    id decimal(38,0), {_STAMPS}, source_system string, delivered_at timestamp, file_name string, payload string,
+    provider string, delivery_month date
 """
 # `record_id` is the id of the raw or conform row that was refused.
 QUARANTINE_COLUMNS = """
     provider string, source_system string, delivered_at timestamp, record_id decimal(38,0),
     reason string, rejects bigint, payload string
 """
+REFUSED_FILE_COLUMNS = f"{QUARANTINE_COLUMNS}, file_name string, delivery_month date"
 # A rejected line has no start_date or month, so these lie in a partition of their own.
 GCP_LINE_COLUMNS = f"""
     {QUARANTINE_COLUMNS}, usage_start timestamp, usage_end timestamp, service string, sku_id string,
     project_id string, region string, cost {MONEY}, start_date date, month date
 """
 CONFORM_COLUMNS = f"id decimal(38,0), {_STAMPS}, {_DAILY_COST}, month date"
-COMPACTED_COLUMNS = f"{CONFORM_COLUMNS}, run_length bigint, first_seen_at timestamp"
 CLEAN_COLUMNS = f"""
     id string, {_STAMPS}, {_DAILY_COST}, last_action string, previous_amount {TOTAL},
     month date, account_bucket int
@@ -102,13 +107,14 @@ class CleanTable(PartitionedTable):
         super().replace_all(rows)
         self.folder.mark(f"_buckets/{buckets}")
 
-    def last_merged(self) -> int:
-        """The newest conform batch that the table reflects."""
-        return max(self._marked_numbers("_merged"), default=NO_BATCH)
+    def merged_batches(self) -> set[int]:
+        """The conform batches that the table reflects in full."""
+        return set(self._marked_numbers("_merged"))
 
-    def mark_merged(self, batch: int) -> None:
-        """Record that the table reflects all conform batches up to this one."""
-        self.folder.mark(f"_merged/{batch}")
+    def mark_merged(self, batches: Iterable[int]) -> None:
+        """Record that the table reflects these conform batches in full."""
+        for batch in batches:
+            self.folder.mark(f"_merged/{batch}")
 
     def _bucket_of(self, account: Column) -> Column:
         return F.pmod(F.xxhash64(account), self.account_buckets())
@@ -117,16 +123,29 @@ class CleanTable(PartitionedTable):
         return [int(number) for number in (self.folder / name).find("*")]
 
 
+@dataclass(frozen=True, kw_only=True)
+class QuarantineTable(BatchTable):
+    """The rejects of each conform batch, and the `empty_files`, which are rejected before they reach raw."""
+
+    empty_files: BatchTable
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rejects of the given batches, by default all rejects."""
+        rejects = super().read(batches)
+        return rejects.union(self.empty_files.read().select(*self.schema.names)) if batches is None else rejects
+
+
 @dataclass(frozen=True)
 class Zones:
     """The tables of one cost warehouse. All accounts of both providers share them."""
 
     raw: BatchTable
-    conform: BatchTable
+    conform: RewritableTable
     clean: CleanTable
-    quarantine: BatchTable
+    quarantine: QuarantineTable
+    set_aside: BatchTable
     gcp_lines: BatchTable
-    compacted: BatchTable
+    lock: WriterLock
 
     @classmethod
     def at(
@@ -149,13 +168,47 @@ class Zones:
             location.create()
             return location
 
-        zones = cls(
-            raw=BatchTable(folder("raw", raw_dir), RAW_COLUMNS, ("provider",)),
-            conform=BatchTable(folder("conform", conform_dir), CONFORM_COLUMNS, ("month",)),
-            clean=CleanTable(folder("clean", clean_dir), buckets_if_new=account_buckets),
-            quarantine=BatchTable(folder("quarantine"), QUARANTINE_COLUMNS, rebalance=True),
+        def refused_files(name: str) -> BatchTable:
+            return BatchTable(folder(name), REFUSED_FILE_COLUMNS, ("delivery_month",))
+
+        clean = CleanTable(folder("clean", clean_dir), buckets_if_new=account_buckets)
+        clean.account_buckets()
+        return cls(
+            raw=BatchTable(folder("raw", raw_dir), RAW_COLUMNS, ("provider", "delivery_month")),
+            conform=RewritableTable(
+                folder("conform", conform_dir),
+                CONFORM_COLUMNS,
+                ("month",),
+                staging_folder=folder("compacted"),
+                staged_extras=("run_length bigint", "first_seen_at timestamp"),
+            ),
+            clean=clean,
+            quarantine=QuarantineTable(
+                folder("quarantine"), QUARANTINE_COLUMNS, rebalance=True, empty_files=refused_files("empty_files")
+            ),
+            set_aside=refused_files("set_aside"),
             gcp_lines=BatchTable(folder("gcp_lines"), GCP_LINE_COLUMNS, ("month",)),
-            compacted=BatchTable(folder("compacted"), COMPACTED_COLUMNS, ("month",)),
+            lock=WriterLock(folder("_writers")),
         )
-        zones.clean.account_buckets()
-        return zones
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Wait until no other job writes to the zones, and complete any swap that a stopped one left undone."""
+        spark = self.raw.folder.spark
+        with self.lock.held(), borrowed_settings(spark, READING_SETTINGS), scratch_scope(spark):
+            self.conform.finish_rewrite()
+            self.clean.finish_swap()
+            yield
+
+    def use_gcp_mode(self, mode: GcpMode | None, *, rebuilding: bool = False) -> GcpMode:
+        """Settle how GCP lines are summed: as asked, or else as so far, or else by picking one.
+
+        Once the zones hold GCP lines only a rebuild may change that, since a load sums stored days again.
+        """
+        recorded = self.raw.folder.text_of(_GCP_MODE) if self.raw.has_partition("provider", GCP) else None
+        mode = GcpMode(mode or recorded or GcpMode.PICK_ONE)
+        if mode != recorded:
+            if recorded and not rebuilding:
+                raise ValueError(f"These zones sum GCP lines in {recorded} mode. Rebuild them to change to {mode}.")
+            self.raw.folder.mark(_GCP_MODE, mode)
+        return mode

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billfold.domain import AWS, CLEAN_KEY, GCP
 from billfold.functions.money import as_doubles
+from billfold.operators.validation import InvalidInputError
 from billfold.plans.dry_runs import landed_files, scratch_zones
+from billfold.plans.loads import set_aside_bad_files
 from billfold.plans.maintenance import adopt_clean
 from billfold.session import scratch_dir
 from billfold.sources.tables import AWS_LINE_ITEMS, CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_LINE_ITEMS
@@ -25,6 +27,17 @@ def stream_gcp_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(_clean_after_stream(spark, data_dir, GCP).select(*CLEAN_KEY, "amount", "line_count"))
 
 
+def stream_strict_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table after a strict stream has failed on bad files, and resumed once they were set aside."""
+    landing, zones, checkpoint = landed_files(spark, data_dir), scratch_zones(spark), scratch_dir(spark, "stream")
+    try:
+        refresh.await_load(refresh.follow_landing(landing, zones, checkpoint, strict=True))
+    except InvalidInputError:
+        set_aside_bad_files(landing, zones)
+        refresh.await_load(refresh.follow_landing(landing, zones, checkpoint, strict=True))
+    return as_doubles(zones.clean.read().select(*CLEAN_KEY, "amount"))
+
+
 def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after following the conform zone as a stream."""
     zones, folder = scratch_zones(spark), scratch_dir(spark, "clean-stream")

@@ -1,25 +1,29 @@
 """Streams that keep the zones, and the panel that reads them, current."""
 
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billfold.domain import CLEAN_KEY, PROVIDERS, GcpMode
+from billfold.domain import AWS, CLEAN_KEY, PROVIDERS, GcpMode
 from billfold.functions.money import TOTAL, total
 from billfold.operators.relations import union_all
 from billfold.operators.upsert import upsert
+from billfold.operators.validation import InvalidInputError
 from billfold.operators.versions import keyed, keyless_versions, latest_costs
 from billfold.plans.loads import load
 from billfold.plans.maintenance import as_versions
-from billfold.session import cached
+from billfold.plans.scope import Scope
+from billfold.quality.landed import require_valid
+from billfold.session import cached, materialized
 from billfold.sources.folders import Folder
 from billfold.sources.landing import LandingFolder
-from billfold.sources.storage import in_partitions_of
-from billfold.sources.zones import Zones
-from billfold.streaming.sinks import WITHDRAWN, LiveTable, start_stream, with_schedule
+from billfold.sources.zones import DEFAULT_ACCOUNT_BUCKETS, Zones
+from billfold.streaming.sinks import LiveTable, start_stream, with_schedule
 
 
 def follow_landing(
@@ -30,20 +34,45 @@ def follow_landing(
     providers: Sequence[str] = PROVIDERS,
     max_files: int | None = None,
     interval: str | None = None,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Load files as they land, with the steps of the batch load. The zones are the only state.
 
     GCP lines are summed losslessly, and a key whose lines were all replaced leaves the clean zone: if it
     stayed, the table would depend on the order in which files arrive.
+
+    With `strict`, a bad file ends the stream before anything of its micro-batch is written. Start it again
+    after `set_aside_bad_files`.
     """
 
     def apply(deliveries: DataFrame, _batch: int) -> None:
-        load(deliveries, zones, datetime.now(UTC), mode=GcpMode.LOSSLESS, drop_replaced_gcp_keys=True)
+        if AWS in providers:
+            deliveries = deliveries.union(landing.empty_pages())
+        load(
+            landing.with_full_names(deliveries),
+            zones,
+            datetime.now(UTC),
+            scope=Scope(providers),
+            mode=GcpMode.LOSSLESS,
+            checks=[require_valid] if strict else [],
+            drop_replaced_gcp_keys=True,
+        )
 
     arrivals = union_all(landing.stream(provider, max_files) for provider in providers)
     return start_stream(arrivals, apply, checkpoint_dir, interval)
 
 
+def await_load(query: StreamingQuery) -> None:
+    """Wait for a stream of `follow_landing` to end. If a bad file ended it, raise `InvalidInputError`."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        # Spark hands on only the text of an error in a micro-batch.
+        if refusal := re.search(rf"{InvalidInputError.__name__}: (.*)", str(error)):
+            raise InvalidInputError(refusal[1]) from error
+        raise
+
+
 def follow_conform(
     versions: DataFrame, zones: Zones, folder: str, *, interval: str | None = None
 ) -> list[StreamingQuery]:
@@ -69,14 +98,14 @@ def regional_panel(spark: SparkSession, folder: str) -> LiveTable:
     """The table that `follow_regional_spend` keeps."""
     columns = f"value {TOTAL}, source_system string, region string, time date, services bigint"
     key = ("source_system", "region", "time")
-    return LiveTable.declare(Folder(spark, folder) / "panel", columns, key, F.col("time"))
+    return LiveTable.declare(Folder(spark, folder) / "panel", columns, key, F.col("time"), DEFAULT_ACCOUNT_BUCKETS)
 
 
 def follow_regional_spend(versions: DataFrame, folder: str, *, interval: str | None = None) -> StreamingQuery:
     """Keep daily spend per account and region current from a conform stream, as versions replace each other.
 
     The latest version of each key is kept in a table beside the panel. A micro-batch folds its versions
-    into the weeks they touch, which is harmless to repeat, and sums those weeks again.
+    into the accounts and days they touch, which is harmless to repeat, and sums only those again.
     """
     spark = versions.sparkSession
     panel = regional_panel(spark, folder)
@@ -84,17 +113,15 @@ def follow_regional_spend(versions: DataFrame, folder: str, *, interval: str | N
         start_date date, resource_group string, source_system string, region string,
         end_date date, tags string, amount {TOTAL}, updated_at timestamp
     """
-    latest = LiveTable.declare(Folder(spark, folder) / "latest", columns, CLEAN_KEY, F.col("start_date"))
+    latest_dir, account_day = Folder(spark, folder) / "latest", ["source_system", "start_date"]
+    latest = LiveTable.declare(latest_dir, columns, CLEAN_KEY, F.col("start_date"), DEFAULT_ACCOUNT_BUCKETS)
 
     def apply(new: DataFrame, _batch: int) -> None:
-        weeks = in_partitions_of(latest.placed(new), latest.partition_by)
-        winners = latest_costs(union_all([latest.current(weeks), new]))
-        latest.replace_partitions(winners.withColumn(WITHDRAWN, F.lit(False)))
-        totals = (
-            latest.current(weeks)
-            .groupBy("source_system", "region", F.col("start_date").alias("time"))
-            .agg(total("amount").alias("value"), F.count("*").alias("services"))
-        )
-        panel.replace_partitions(totals.withColumn(WITHDRAWN, F.lit(False)))
+        with cached(latest_costs(new)) as newest:
+            stored = latest.read_partitions_of(newest).join(newest.select(account_day).distinct(), account_day, "semi")
+            winners = materialized(latest_costs(union_all([stored, newest])))
+        latest.upsert(winners)
+        by_region = winners.groupBy("source_system", "region", F.col("start_date").alias("time"))
+        panel.upsert(by_region.agg(total("amount").alias("value"), F.count("*").alias("services")))
 
     return start_stream(keyed(versions), apply, f"{folder}/checkpoint", interval)

@@ -16,6 +16,7 @@ from billfold.operators.relations import union_all
 from billfold.session import cached
 from billfold.sources.folders import Folder
 from billfold.sources.storage import BatchTable
+from billfold.sources.zones import DEFAULT_ACCOUNT_BUCKETS
 from billfold.streaming.arrivals import first_arrivals
 from billfold.streaming.sinks import WITHDRAWN, LiveTable, start_stream
 
@@ -29,7 +30,8 @@ def resource_sessions(spark: SparkSession, folder: str) -> LiveTable:
         items bigint, cost {TOTAL}
     """
     key = (*_RESOURCE_KEY, "session_end")
-    return LiveTable.declare(Folder(spark, folder) / "sessions", columns, key, utc_day("session_end"))
+    sessions = Folder(spark, folder) / "sessions"
+    return LiveTable.declare(sessions, columns, key, utc_day("session_end"), DEFAULT_ACCOUNT_BUCKETS)
 
 
 def merge_intervals(pieces: DataFrame) -> DataFrame:
@@ -56,13 +58,15 @@ def follow_resource_sessions(aws_items: DataFrame, folder: str, *, interval: str
     def apply(pieces: DataFrame, batch: int) -> None:
         with cached(pieces):
             # Reading the micro-batch is also what commits its ids to the stream's state, on a replay too.
-            first_week = pieces.agg(week_of(utc_day(F.min("session_start")))).first()[0]
-            if first_week is None:
+            by_bucket = table.placed(pieces).groupBy("account_bucket")
+            first_weeks = dict(by_bucket.agg(week_of(utc_day(F.min("session_start")))).collect())
+            if not first_weeks:
                 return
             # Adding items to sessions must not happen twice, so the outcome is written down before it is
             # applied, and a replay applies what was written.
             if planned.batches() != [batch]:
-                stored = table.current(F.col("week") >= F.lit(first_week))
+                first_week = F.lit([first_weeks.get(bucket) for bucket in range(table.account_buckets)])
+                stored = table.current(F.col("week") >= first_week[F.col("account_bucket")])
                 planned.replace_all(_changes(stored, pieces), batch)
         table.upsert(planned.read())
 

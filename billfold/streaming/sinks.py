@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from billfold.functions.dates import week_of
 from billfold.operators.relations import join_null_safe, union_all
-from billfold.session import set_defaults
+from billfold.session import READING_SETTINGS, borrowed_settings, scratch_scope
 from billfold.sources.folders import Folder
 from billfold.sources.storage import PartitionedTable
 
@@ -35,42 +35,49 @@ def with_schedule(writer: DataStreamWriter, checkpoint_dir: str, interval: str |
 def start_stream(
     changes: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a stream that hands each micro-batch's new or changed rows, and its number, to `apply`."""
-    writer = changes.writeStream.outputMode("update").foreachBatch(apply)
+    """Start a stream that hands each micro-batch's new or changed rows, and its number, to `apply`.
+
+    The scratch folders that `apply` makes last only as long as its micro-batch.
+    """
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(changes.sparkSession):
+            apply(rows, batch)
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
     # A stream copies the session's settings when it starts.
-    borrowed = set_defaults(changes.sparkSession, _STATE_SETTINGS)
-    try:
+    with borrowed_settings(changes.sparkSession, _STATE_SETTINGS | READING_SETTINGS):
         return with_schedule(writer, checkpoint_dir, interval).start()
-    finally:
-        for name in borrowed:
-            changes.sparkSession.conf.unset(name)
 
 
 @dataclass(frozen=True, kw_only=True)
 class LiveTable(PartitionedTable):
-    """A table with one row per `key`, partitioned by the week of `day`, which must follow from the key.
+    """A table with one row per `key`, partitioned by the week of `day` and a hash of the account.
 
-    Spark's writer cannot empty a partition. A row that no longer holds is therefore flagged as withdrawn,
-    and disappears when its week is next rewritten.
+    Both must follow from the key. Spark's writer cannot empty a partition, so a row that no longer holds is
+    flagged as withdrawn, and disappears when its partition is next rewritten.
     """
 
     key: Sequence[str]
     day: Column
-    partition_by: Sequence[str] = ("week",)
+    account_buckets: int = 1
+    partition_by: Sequence[str] = ("week", "account_bucket")
 
     @classmethod
-    def declare(cls, folder: Folder, columns: str, key: Sequence[str], day: Column) -> Self:
-        """A table of the given columns, plus the flag and the week."""
-        return cls(folder, f"{columns}, {WITHDRAWN} boolean, week date", key=key, day=day)
+    def declare(cls, folder: Folder, columns: str, key: Sequence[str], day: Column, account_buckets: int = 1) -> Self:
+        """A table of the given columns, plus the flag and the partition columns."""
+        stored_columns = f"{columns}, {WITHDRAWN} boolean, week date, account_bucket int"
+        return cls(folder, stored_columns, key=key, day=day, account_buckets=account_buckets)
 
     def placed(self, rows: DataFrame) -> DataFrame:
-        """Add the week."""
-        return rows.withColumn("week", week_of(self.day))
-
-    def current(self, weeks: Column | None = None) -> DataFrame:
-        """The rows that hold, in all weeks or in those that meet a condition on `week`."""
-        rows = self.read() if weeks is None else self.read().where(weeks)
-        return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, "week")
+        """Add the week and the account's bucket."""
+        bucket = F.pmod(F.xxhash64("source_system"), self.account_buckets).cast("int")
+        return rows.withColumns({"week": week_of(self.day), "account_bucket": bucket})
+
+    def current(self, partitions: Column | None = None) -> DataFrame:
+        """The rows that hold, in all partitions or in those that meet a condition on `week` and `account_bucket`."""
+        rows = self.read() if partitions is None else self.read().where(partitions)
+        return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, *self.partition_by)
 
     def upsert(self, changes: DataFrame) -> None:
         """Store `changes` in place of the rows with their keys. Those flagged as withdrawn retract a row."""

@@ -9,8 +9,10 @@ from billfold.catalog import QUERIES
 from billfold.cli import main
 from billfold.defaults import AS_OF
 from billfold.functions.money import as_doubles
+from billfold.operators.validation import InvalidInputError
 from billfold.plans.maintenance import adopt_clean
-from billfold.session import scratch_dir, shared_root
+from billfold.session import materialized, scratch_dir, scratch_scope, shared_root
+from billfold.sources.folders import Folder
 from billfold.sources.tables import CLEAN_SPENDINGS
 from billfold.sources.zones import Zones
 from tests.building import at, aws_day, aws_group, aws_page, gcp_line, land_lines, land_page, values
@@ -29,15 +31,21 @@ def test_from_landed_files_to_dashboard_and_extract(spark, landing, tmp_path):
     run(f"load --landing {landing.root} --run-date 2024-05-02 --mode lossless --run-time 2024-05-02T03:00")
     assert values(spark.read.parquet(f"{tmp_path}/mart"), "amount", "updated_at") == [(1, at(2, 3)), (6, at(2, 3))]
 
-    run(f"follow --landing {landing.root} --checkpoint {tmp_path}/checkpoint")
+    land_lines(landing, 3, gcp_line(2, 16), "{cut off for the test", shard=1)
+    follow = f"follow --landing {landing.root} --checkpoint {tmp_path}/checkpoint --strict"
+    with pytest.raises(InvalidInputError, match="bad_payload in 20240502000000000001.json"):
+        run(follow)
+    run(f"set-aside --landing {landing.root}")
+    run(follow)
     for command in ("compact", "merge", "rebuild", f"backfill --landing {landing.root}"):
         run(command)
-    run(f"dashboard --output {tmp_path}/panels --as-of 2024-05-03")
+    run(f"dashboard --output {tmp_path}/panels --between 2024-05-01T15:30 2024-05-02")
     run(f"extract acme --output {tmp_path}/extract --between 2024-05-01 2024-05-01 --format csv")
     run(f"totals --output {tmp_path}/totals")
     run(f"report projection --as-of 2024-05-01 --save-to {tmp_path}/projection")
     assert values(spark.read.parquet(f"{tmp_path}/projection"), "projected") == [(31,), (14 * 31,)]
     assert values(spark.read.parquet(f"{tmp_path}/panels/accounts"), "*") == [(1, "shop"), (14, "acme")]
+    assert values(spark.read.parquet(f"{tmp_path}/panels/top_series"), "series.value") == [([1],), ([14],)]
     assert values(spark.read.csv(f"{tmp_path}/extract", header=True), "amount") == [("14.0000000000",)]
     assert values(spark.read.parquet(f"{tmp_path}/totals").where("zone = 'raw'"), "row_count") == [(1,), (3,)]
 
@@ -46,7 +54,7 @@ def test_adopting_existing_tables_keeps_the_clean_rows(spark, sample_dir, tmp_pa
     main(["adopt", "--data", sample_dir, "--zones", str(tmp_path)])
     zones = Zones.at(spark, str(tmp_path))
     assert values(zones.clean.read(), "amount") == values(CLEAN_SPENDINGS.read(spark, sample_dir), "amount")
-    assert not zones.raw.read().isEmpty() and not zones.conform.batches(after=zones.clean.last_merged())
+    assert not zones.raw.read().isEmpty() and set(zones.conform.batches()) <= zones.clean.merged_batches()
 
 
 @pytest.mark.parametrize(
@@ -86,6 +94,15 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and Path(first).parent == Path(shared_root(spark))
 
 
+def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
+    earlier = materialized(spark.range(3))
+    shared = Folder(spark, shared_root(spark))
+    before = shared.find("*")
+    with scratch_scope(spark):
+        assert materialized(earlier).count() == 3
+    assert shared.find("*") == before and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

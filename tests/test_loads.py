@@ -1,5 +1,6 @@
 """The batch loads, from landed files to the stored zones. Broken payloads are made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,13 @@ from billfold.domain import AWS, GCP, GcpMode
 from billfold.functions.dates import DateRange
 from billfold.operators.validation import InvalidInputError
 from billfold.plans.backfill import backfill_gcp
-from billfold.plans.loads import Stage, control_totals, load_landed
+from billfold.plans.dry_runs import landed_files
+from billfold.plans.loads import Stage, control_totals, load_landed, set_aside_bad_files
+from billfold.plans.maintenance import rebuild_from_raw
+from billfold.quality.landed import rejected_input
+from billfold.session import READING_SETTINGS
 from billfold.sources.folders import Folder
-from billfold.sources.landing import export_shards
+from billfold.sources.landing import LandingTables, export_shards
 from billfold.sources.zones import Zones
 from tests.building import (
     RUN_TIME,
@@ -18,6 +23,7 @@ from tests.building import (
     aws_day,
     aws_group,
     aws_page,
+    frame,
     gcp_line,
     land_lines,
     land_page,
@@ -164,7 +170,7 @@ def test_a_load_that_stops_while_writing_a_zone_is_finished_by_the_next(landing,
     land_page(landing, 2, one_cost(1), "other")
     land_lines(landing, 2, gcp_line(0, 2), gcp_line(0, 2), "{cut off")
     path = getattr(zones, zone).folder.path
-    with pytest.raises(Stop), stopping_at(Folder, "mark", lambda folder, _: folder.path.startswith(path)):
+    with pytest.raises(Stop), stopping_at(Folder, "mark", lambda folder, *_: folder.path.startswith(path)):
         load_landed(landing, zones, RUN_TIME, mode=GcpMode.LOSSLESS)
     if zone != "clean":
         assert data_files(getattr(zones, zone)) and getattr(zones, zone).read().isEmpty()
@@ -178,6 +184,113 @@ def test_a_load_that_stops_while_writing_a_zone_is_finished_by_the_next(landing,
     assert zones.conform.read().where("provider = 'aws'").count() == 1
 
 
+def test_empty_pages_are_quarantined_once_like_all_other_rejects(spark, awkward_dir, zones):
+    expected = rejected_input(LandingTables(spark, awkward_dir).read(AWS))
+    landing, columns = landed_files(spark, awkward_dir, [AWS]), ("source_system", "delivered_at", "reason", "payload")
+    assert not expected.where("payload = ''").isEmpty()
+    for _ in range(2):
+        load_landed(landing, zones, RUN_TIME)
+        assert values(zones.quarantine.read(), *columns) == values(expected, *columns)
+
+
+def test_long_names_and_byte_order_marks_survive_as_files(spark, landing):
+    file = {"provider": GCP, "source_system": "請求" * 60, "delivered_at": at(2), "file_day": "20240501"}
+    rows = [file | {"file_name": name, "payload": "\ufeff{}"} for name in ("é" * 200, "_a b*.gz", ".json")] * 2
+    schema = ", ".join(f"{name} {'timestamp' if name == 'delivered_at' else 'string'}" for name in rows[0])
+    landing.put(frame(spark, schema, rows))
+    assert values(landing.read(GCP).where("payload <> ''"), *rows[0]) == values(frame(spark, schema, rows), "*")
+    land_page(landing, 2, "", "口座" * 60)
+    assert values(landing.read(AWS), "source_system", "file_name", "payload") == [("口座" * 60, "0.json", "")]
+
+
+def test_a_run_opens_no_file_of_other_months(landing, zones):
+    for day in (-40, -10):
+        land_page(landing, day, one_cost(1, day - 1))
+        land_lines(landing, day, gcp_line(24 * (day - 2), 2))
+        load_landed(landing, zones, RUN_TIME, run_date=may(day))
+    for table in (zones.raw, zones.gcp_lines, zones.conform, zones.clean):
+        for path in data_files(table):
+            # Damage made up for the test: opening any of these files fails the load.
+            path.write_bytes(b"not parquet")
+    land_page(landing, 2, one_cost(4), "other")
+    land_lines(landing, 2, gcp_line(0, 8))
+    load_landed(landing, zones, RUN_TIME, run_date=may(2))
+    assert values(zones.clean.read().where("month = '2024-05-01'"), "amount") == [(4,), (8,)]
+
+
+def test_a_load_leaves_the_session_as_it_was(spark, landing, tmp_path):
+    session = spark.newSession()
+    for name in READING_SETTINGS:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    land_lines(landing, 2, gcp_line(0, 1))
+    load_landed(type(landing)(session, landing.root), Zones.at(session, str(tmp_path / "zones")), RUN_TIME)
+    assert session.conf.getAll == before
+
+
+def test_a_bad_file_that_is_set_aside_never_loads(landing, zones):
+    land_lines(landing, 2, gcp_line(0, 1))
+    land_lines(landing, 3, gcp_line(0, 2), gcp_line(1, "n/a"))
+    with pytest.raises(InvalidInputError, match="bad_amount in 20240502000000000000.json"):
+        backfill_gcp(landing, zones, RUN_TIME, strict=True)
+    for _ in range(2):
+        set_aside_bad_files(landing, zones)
+    backfill_gcp(landing, zones, RUN_TIME, strict=True)
+    assert values(zones.clean.read(), "amount") == [(1,)]
+    assert values(zones.set_aside.read(), "payload", "reason") == [
+        (gcp_line(0, 2), "bad_amount"),
+        (gcp_line(1, "n/a"), "bad_amount"),
+    ]
+
+
+class TestSharedZones:
+    def test_jobs_that_start_together_lose_no_account(self, spark, landing, zones, tmp_path):
+        def job(account):
+            load_landed(landing, Zones.at(spark, str(tmp_path / "zones")), RUN_TIME, accounts=[account])
+
+        for amount, account in enumerate(("one", "two"), 1):
+            land_page(landing, 2, one_cost(amount), account)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(job, ["one", "two", "two"]))
+        for table in (zones.conform, zones.clean):
+            assert values(table.read(), "source_system", "amount") == [("one", 1), ("two", 2)]
+
+    def test_a_stopped_load_keeps_its_mode_whatever_runs_in_between(self, landing, zones):
+        land_lines(landing, 2, gcp_line(0, 1), gcp_line(0, 2, sku="b"), gcp_line(0, 4, sku="c"))
+        land_page(landing, 2, one_cost(8), "shop")
+        load_landed(landing, zones, RUN_TIME, providers=[GCP], mode=GcpMode.LOSSLESS, through=Stage.RAW)
+        load_landed(landing, zones, RUN_TIME, providers=[AWS], accounts=["shop"])
+        assert values(zones.conform.read(), "amount") == values(zones.clean.read(), "amount") == [(8,)]
+        with pytest.raises(ValueError, match="lossless mode"):
+            load_landed(landing, zones, RUN_TIME, mode=GcpMode.PICK_ONE)
+        load_landed(landing, zones, RUN_TIME)
+        assert values(zones.clean.read(), "amount") == [(7,), (8,)]
+        rebuild_from_raw(zones, RUN_TIME, GcpMode.PICK_ONE)
+        load_landed(landing, zones, RUN_TIME, mode=GcpMode.PICK_ONE)
+        assert values(zones.clean.read(), "amount") == [(1,), (8,)]
+
+    @pytest.mark.parametrize("stage", [Stage.RAW, Stage.CONFORM])
+    def test_a_job_finishes_only_its_own_part_of_a_wider_load(self, landing, zones, stage):
+        for account in ("acme", "other"):
+            land_lines(landing, 2, gcp_line(0, 1), account=account)
+        load_landed(landing, zones, RUN_TIME, mode=GcpMode.LOSSLESS, through=stage)
+        land_lines(landing, 3, gcp_line(1, 2))
+        load_landed(landing, zones, RUN_TIME, left_out=["other"])
+        assert values(zones.clean.read(), "source_system", "amount") == [("acme", 3)]
+        load_landed(landing, zones, RUN_TIME)
+        assert values(zones.clean.read(), "source_system", "amount") == [("acme", 3), ("other", 1)]
+        assert values(zones.conform.read(), "source_system", "amount") == [("acme", 1), ("acme", 3), ("other", 1)]
+
+    def test_lines_of_a_stopped_job_do_not_count_twice_after_another_took_its_batch(self, landing, zones):
+        land_lines(landing, 2, gcp_line(0, 1))
+        land_page(landing, 2, one_cost(8), "shop")
+        with pytest.raises(Stop), stopping_at(Folder, "mark", lambda folder, *_: "/zones/conform" in folder.path):
+            load_landed(landing, zones, RUN_TIME, providers=[GCP], mode=GcpMode.LOSSLESS)
+        for provider in (AWS, GCP):
+            load_landed(landing, zones, RUN_TIME, providers=[provider])
+        assert values(zones.clean.read(), "amount") == [(1,), (8,)]
+
+
 class TestBackfill:
     COLUMNS = ("region", "tags", "amount")
     EXPECTED = [("east", "p3", 64), ("north", "p1", 12), ("south", "p3", 2)]

@@ -1,4 +1,4 @@
-"""Adopting, merging, rebuilding, compacting and exporting."""
+"""Adopting, merging, rebuilding, compacting, archiving and exporting."""
 
 import json
 from pathlib import Path
@@ -6,18 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from billfold.defaults import AS_OF
-from billfold.domain import CLEAN_KEY, COST_COLUMNS, GCP, GcpMode
-from billfold.functions.dates import DateRange
-from billfold.operators.line_items import aws_daily_costs
-from billfold.operators.versions import keyed, latest_costs
+from billfold.domain import COST_COLUMNS, GCP, GcpMode
+from billfold.operators.versions import latest_costs
 from billfold.plans import maintenance
-from billfold.plans.exports import export_aws_responses, export_gcp_ledger
+from billfold.plans.archival import FetchStore, archive_replaced_fetches
+from billfold.plans.exports import export_gcp_ledger
 from billfold.plans.loads import load_landed
 from billfold.plans.queries import gcp_export_write
+from billfold.sources import storage
 from billfold.sources.folders import Folder
-from billfold.sources.landing import export_shards
-from billfold.sources.tables import AWS_LINE_ITEMS, CONFORM_SPENDINGS, GCP_LINE_ITEMS
+from billfold.sources.tables import CONFORM_SPENDINGS, GCP_LINE_ITEMS, RAW_DATA
 from billfold.statements import statement
 from tests.building import (
     RUN_TIME,
@@ -98,17 +96,49 @@ def test_compaction_orders_loaded_versions_by_delivery_and_not_by_load(landing,
     assert maintenance.compact_conform(zones).count() == 3
 
 
-@pytest.mark.parametrize("table", ["compacted", "conform"])
-def test_a_stopped_compaction_loses_no_kept_row(spark, zones, table):
+@pytest.mark.parametrize(("folder_name", "rows_in_sight"), [("compacted", 4), ("conform", 3)])
+def test_a_stopped_compaction_shows_the_old_rows_or_the_new(spark, zones, folder_name, rows_in_sight):
     versions = [cost(1, amount, updated_at=at(day)) for day, amount in enumerate([1, 1, 2, 1])]
     maintenance.adopt_conform(costs(spark, versions), zones)
-    path = getattr(zones, table).folder.path
-    with pytest.raises(Stop), stopping_at(Folder, "mark", lambda folder, _: folder.path.startswith(path)):
+    with pytest.raises(Stop), stopping_at(Folder, "mark", lambda folder, *_: f"/zones/{folder_name}" in folder.path):
         maintenance.compact_conform(zones)
+    assert zones.conform.read().count() == rows_in_sight
+    maintenance.merge_versions(zones.conform.read(), zones, RUN_TIME)
+    assert values(zones.clean.read(), "amount") == [(1,)]
     maintenance.compact_conform(zones)
     assert values(zones.conform.read(), "id") == [(2,), (3,), (4,)]
 
 
+def test_a_stop_inside_the_clean_swap_hides_no_adopted_row(spark, landing, zones):
+    maintenance.adopt_clean(costs(spark, [cost(2, 5), cost(40, 7)]), zones)
+    land_lines(landing, 2, gcp_line(0, 1))
+    with pytest.raises(Stop), stopping_at(storage, "_overwrite", lambda *given: "dynamic" in given[3:]):
+        load_landed(landing, zones, RUN_TIME)
+    # As if the job had died after Spark removed the old partition, and before it moved the new one in.
+    for path in Path(zones.clean.folder.path).glob("month=2024-05-01/*/*.parquet"):
+        path.unlink()
+    assert values(zones.clean.read(), "amount") == [(1,), (5,), (7,)]
+    load_landed(landing, zones, RUN_TIME)
+    assert values(spark.read.parquet(zones.clean.folder.path), "amount") == [(1,), (5,), (7,)]
+
+
+@pytest.mark.parametrize("folder_name", ["archive", "kept", "raw"])
+def test_a_stopped_archival_loses_no_fetch_and_archives_none_twice(spark, tmp_path, folder_name):
+    payloads = [f"[{gcp_line(0, 1)}]", f"[{gcp_line(0, 2)},{gcp_line(1, 4)}]", f"[{gcp_line(0, 8)}]", "[]", None]
+    rows = [
+        {"id": number, "updated_at": at(number), "source_system": "acme", "payload": payload}
+        for number, payload in enumerate(payloads)
+    ]
+    store, fetches = FetchStore.at(spark, f"{tmp_path}/store"), frame(spark, RAW_DATA.schema, rows)
+    store.raw.append(fetches)
+    with pytest.raises(Stop), stopping_at(Folder, "mark", lambda folder, *_: f"/store/{folder_name}" in folder.path):
+        archive_replaced_fetches(store)
+    assert set(values(store.located(), *fetches.columns)) == set(values(fetches, "*"))
+    archive_replaced_fetches(store)
+    assert values(store.archive.read(), "*") + values(store.raw.read(), "*") == values(fetches, "*")
+    assert store.archive.read().count() == 1
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_exported_files_add_up_to_the_ledger(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
@@ -130,15 +160,6 @@ def test_a_busy_day_is_sharded_and_found_by_the_next_run_even_when_exported_twic
     ledger = frame(spark, GCP_LINE_ITEMS.schema, rows)
     for _ in range(2):
         export_gcp_ledger(ledger, landing, str(tmp_path / "aside"), RUN_TIME, lines_per_shard=30)
-    lines = values(export_shards(landing, may(2)), "payload", "shard")
-    assert len(lines) == 90 and {shard for _, shard in lines} == {0, 1, 2}
+    lines = values(landing.read(GCP, may(2)), "payload", "file_name")
+    assert len(lines) == 90 and len({name for _, name in lines}) == 3
     assert json.loads(lines[0][0]) == {"export_time": "2024-05-01T00:00:00.000000+00:00"}
-
-
-def test_paged_responses_made_from_line_items_load_to_their_daily_costs(spark, landing, zones, awkward_dir):
-    items = AWS_LINE_ITEMS.read(spark, awkward_dir)
-    export_aws_responses(items, landing, AS_OF, RUN_TIME, groups_per_page=5)
-    load_landed(landing, zones, RUN_TIME, run_date=AS_OF)
-    expected = keyed(aws_daily_costs(items, DateRange.month_before_run(AS_OF)))
-    assert values(keyed(zones.conform.read()), *CLEAN_KEY, "amount") == values(expected, *CLEAN_KEY, "amount")
-    assert zones.raw.read().where("source_system = 'gcloud'").count() > 3

@@ -3,6 +3,8 @@
 import json
 from decimal import Decimal
 
+import pytest
+
 from billfold.operators import aws, gcp
 from billfold.operators.fetches import split_fetches
 from billfold.plans.queries import raw_zone_split
@@ -76,6 +78,7 @@ def test_amounts_keep_every_digit_and_round_half_up(spark):
         "-0.00000000005": "-0.0000000001",
         "0.000000000049999999999999999999": "0",
         "1.5E+3": "1500",
+        "1.234567890123456789e8": "123456789.0123456789",
         "1.2e-5": "0.000012",
         "1e-999999999": "0",
     }
@@ -100,6 +103,13 @@ def test_only_one_whole_object_is_a_line(spark):
     assert parsed_lines(spark, ["", " \t ", f"  {line}\t"], "reason") == [None]
 
 
+@pytest.mark.parametrize("tail", ['],"x":[1', '],"closed":true} junk', ",{}]} junk", ',"seal"] junk', '],"body":[{}'])
+def test_text_cannot_break_out_of_the_frame(spark, tail):
+    assert parsed_lines(spark, [gcp_line(0, 1) + tail], "reason") == ["bad_payload"]
+    pages = payloads(spark, [aws_page(aws_day(1, aws_group("1"))) + tail])
+    assert values(aws.parse_pages(pages), "reason") == [("bad_payload",)]
+
+
 def test_times_need_an_offset_which_is_honoured(spark, far_time_zone):
     times = {
         "2024-05-01T23:30:00-02:00": at(2, 1.5),
@@ -149,7 +159,8 @@ def assert_split_loses_nothing(fetches, items):
 def test_splitting_a_fetch_keeps_every_kind_of_element(spark):
     mixed = """ [{"service": {"description": "Ü"}, "cost": 123456789.0123456789},
                  {"service": {"description": 5}}, "te\\"xt", null, [1], true, true]"""
-    texts = [mixed, "[]", None, '{"a": [1]}', "[1, 2", "[1] 2"]
+    numbers = '[1.234567890123456789e8, {"big": 1e400, "text": "1e5 \\\\", "small": -2.50E-400}]'
+    texts = [mixed, numbers, "[]", None, '{"a": [1]}', "[1, 2", "[1] 2", "[01]", "[{1: 2}]", "[1.]"]
     fetches = frame(spark, RAW_DATA.schema, ({"id": number, "payload": text} for number, text in enumerate(texts)))
     assert_split_loses_nothing(fetches, split_fetches(fetches))
     assert values(split_fetches(fetches).dropna(subset="service"), "item_index", "service") == [(1, "Ü")]

@@ -24,8 +24,8 @@ def plan_of(capsys):
     return explain
 
 
-def required_shuffles(plan):
-    return plan.count("ENSURE_REQUIREMENTS")
+def exchanges(plan):
+    return plan.count("Exchange ")
 
 
 @pytest.mark.parametrize(
@@ -44,7 +44,7 @@ def required_shuffles(plan):
 )
 def test_shuffles(spark, sample_dir, plan_of, name, shuffles):
     plan = plan_of(QUERIES[name](spark, sample_dir))
-    assert required_shuffles(plan) == shuffles
+    assert exchanges(plan) == shuffles
     assert "Python" not in plan
 
 
@@ -71,7 +71,7 @@ def test_only_the_needed_nested_fields_are_read(spark, sample_dir, plan_of):
 def test_an_upsert_shuffles_each_side_once_and_a_range_prunes_months(spark, sample_dir, zones, plan_of):
     adopt_clean(CLEAN_SPENDINGS.read(spark, sample_dir), zones)
     winners = winning_versions(as_versions(CONFORM_SPENDINGS.read(spark, sample_dir)))
-    assert required_shuffles(plan_of(upsert(zones.clean.read(), winners, RUN_TIME))) == 2
+    assert exchanges(plan_of(upsert(zones.clean.read(), winners, RUN_TIME))) == 2
     plan = plan_of(within(zones.clean.read(), DateRange(may(-40), may(-35))), "formatted")
     assert re.search(r"PartitionFilters: .*month#\d+ >= 2024-03-01", plan)
 
@@ -79,7 +79,7 @@ def test_an_upsert_shuffles_each_side_once_and_a_range_prunes_months(spark, samp
 def test_an_upsert_into_an_empty_zone_needs_no_join(spark, sample_dir, zones, plan_of):
     winners = winning_versions(as_versions(CONFORM_SPENDINGS.read(spark, sample_dir)))
     plan = plan_of(upsert(zones.clean.read(), winners, RUN_TIME))
-    assert required_shuffles(plan) == 1 and "Join" not in plan
+    assert exchanges(plan) == 1 and "Join" not in plan
 
 
 def test_one_account_is_read_from_its_own_bucket(spark, sample_dir, zones, plan_of):
