@@ -20,7 +20,7 @@ _CHARACTER_CLASSES: dict[str, Callable[[str], bool]] = {
     "full_stop": lambda char: char in ".。",
     "comma": lambda char: char in ",，、",
     "exclamation": lambda char: char in "!?",
-    "unprintable": lambda char: char == "�" or not (char.isprintable() or char.isspace()),
+    "unprintable": lambda char: char == "\N{REPLACEMENT CHARACTER}" or not (char.isprintable() or char.isspace()),
 }
 
 

@@ -54,7 +54,16 @@ def with_clashes(docs: DataFrame, *more_names: str) -> DataFrame:
     return docs.select("*", *extra, F.create_map(F.lit("k"), F.lit(1)).alias("tags"))
 
 
-ODD_TEXTS = (None, "", " \t\n\v\f\r", "x", "123 ... !!!", "\x00 ﻿ 😀 İ ß é", "a" * 20_000, prose("long", 60_000))
+ODD_TEXTS = (
+    None,
+    "",
+    " \t\n\v\f\r",
+    "x",
+    "123 ... !!!",
+    "\x00\xa0\N{ZERO WIDTH NO-BREAK SPACE} 😀 İ ß e\N{COMBINING ACUTE ACCENT}",
+    "a" * 20_000,
+    prose("long", 60_000),
+)
 ODD_ROWS = (
     *(document(place, text) for place, text in enumerate(ODD_TEXTS)),
     document(None, None, None, None),

@@ -94,7 +94,8 @@ def test_every_class_is_recognised_in_held_out_rows(spark, large_sample_dir, nam
     rows = values(query(spark, large_sample_dir).join(truth, "doc_id"), "doc_id", "held_out", column, guess)
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold) for doc_id, held_out, *_ in rows)
     for label in {row[2] for row in rows}:
-        assert np.mean([said == label for _, held_out, true, said in rows if held_out and true == label]) >= least_recall
+        guesses = [said for _, held_out, true, said in rows if held_out and true == label]
+        assert guesses.count(label) >= least_recall * len(guesses)
 
 
 @pytest.mark.parametrize("name", LEARNERS)

@@ -35,7 +35,7 @@ def plain_counts(text):
     }
 
 
-PIECES = st.sampled_from(["a ", "a a a ", "b ", "a", "\n", "\r", "\x1c", " ", "#", "😀"])
+PIECES = st.sampled_from(["a ", "a a a ", "b ", "a", "\n", "\r", "\x1c", "\xa0", "#", "😀"])
 
 
 @settings(deadline=None, max_examples=200)

@@ -56,7 +56,8 @@ def test_shards_hold_their_quotas_of_disjoint_blocks_in_shuffled_order(spark):
 def test_repeated_rows_count_apart_and_wordless_ones_are_never_taken(spark):
     rows = [*[document(1, "two words", source=None)] * 10, document(2, None, source=None), document(3, " ")]
     planned = plan_mix(documents(spark, rows), Recipe({None: 1, "web": 1}, scale=0.5))
-    assert values(planned.selectExpr("doc_id", "size(placements)"), "*") == [*[(1, 0)] * 5, *[(1, 1)] * 5, (2, 0), (3, 0)]
+    uses = values(planned.selectExpr("doc_id", "size(placements)"), "*")
+    assert uses == [*[(1, 0)] * 5, *[(1, 1)] * 5, (2, 0), (3, 0)]
 
 
 def test_sample_sources_miss_their_targets_by_at_most_half_a_document(spark, sample_dir):

@@ -1,5 +1,7 @@
 """The count-only Viterbi search against two real unigram tokenizers with the same vocabulary."""
 
+import struct
+
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -10,7 +12,7 @@ from tokenizers.models import Unigram
 from billfold.llm.queries import PIECE_MODEL, read_table, token_counts
 from billfold.llm.token_counts import UnigramCounter, count_tokens
 from billfold.llm.vocabularies import PieceVocabulary, tokenizer_path
-from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, numbered
 
 # Appended to a model file, this sets its type to unigram and leaves all else as it is.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
@@ -46,12 +48,14 @@ def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
     assert UnigramCounter(scores, byte_fallback=False).count("abcd") == 3
 
 
-def test_words_count_as_in_sentencepiece():
-    path = tokenizer_path(PIECE_MODEL)
-    vocabulary, model = PieceVocabulary(path), path.read_bytes() + AS_UNIGRAM
-    counter, words = UnigramCounter(vocabulary.scores, True), prose(0, 300).split() + prose(0, 300, "bb").split()
-    expected = map(len, sentencepiece.SentencePieceProcessor(model_proto=model).encode(words))
-    assert [counter.count(*vocabulary.words(word)) for word in words] == list(expected)
+def test_sample_documents_count_as_in_sentencepiece(spark, sample_dir, tmp_path):
+    # SentencePiece adds in single precision, where the BPE model's stand-in score of -1e9 would drown all others.
+    stand_in, moderate = (b"\x15" + struct.pack("<f", score) for score in (-1e9, -4e4))
+    path = tmp_path / "unigram.model"
+    path.write_bytes(tokenizer_path(PIECE_MODEL).read_bytes().replace(stand_in, moderate) + AS_UNIGRAM)
+    docs = read_table(spark, sample_dir, "documents")
+    expected = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(by_id(docs, "text"))
+    assert by_id(count_tokens(docs, path), "n_tokens") == list(map(len, expected))
 
 
 def test_odd_texts(spark, expected_count):
