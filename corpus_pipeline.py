@@ -4,6 +4,8 @@ A stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input t
 returns exactly the columns it was given, and an empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billfold.llm.decontamination import drop_contaminated
@@ -11,8 +13,8 @@ from billfold.llm.language import drop_unidentified, fit_language_model
 from billfold.llm.mixing import mix_sources
 from billfold.llm.near_duplicates import drop_near_duplicates
 from billfold.llm.queries import RECIPE, SHARD_DIMENSIONS, SHARDS, read_table
-from billfold.llm.sharding import shard_documents
-from billfold.session import materialized
+from billfold.llm.sharding import shard_documents, write_shards
+from billfold.session import build_session, materialized
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write its shards to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="folder to create")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.tables), args.shards)
+
+
+if __name__ == "__main__":
+    main()
