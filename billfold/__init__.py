@@ -1,3 +1,3 @@
 """Multi-cloud cost loads, reports and forecasts on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

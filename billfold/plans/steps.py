@@ -41,12 +41,15 @@ def of_new_files(deliveries: DataFrame, zones: Zones) -> DataFrame:
     """
     rows = deliveries.where((F.col("provider") == AWS) | ~is_blank(F.col("payload")))
     rows = rows.withColumn("delivery_month", month_of(utc_day("delivered_at")))
-    records = [table for table in (zones.raw, zones.quarantine.empty_files, zones.set_aside) if table.batches()]
-    if not records:
+    refusals = [table for table in (zones.quarantine.empty_files, zones.set_aside) if table.batches()]
+    if not refusals and not zones.raw.batches():
         return rows
-    offered = materialized(rows.select(*FILE_KEY, "delivery_month").distinct())
-    months = [month for (month,) in offered.select("delivery_month").distinct().collect()]
-    known = union_all(table.read_where("delivery_month", months).select(*FILE_KEY) for table in records)
+    offered = materialized(rows.groupBy(*FILE_KEY, "delivery_month").agg(F.max(F.col("payload") != "").alias("filled")))
+    months = dict(offered.groupBy("delivery_month").agg(F.max("filled")).collect())
+    # A stream offers all empty files again and again, which must not make it open their months of the raw zone.
+    records = [zones.raw.read_where("delivery_month", [month for month, filled in months.items() if filled])]
+    records += [table.read_where("delivery_month", months) for table in refusals]
+    known = union_all(files.select(*FILE_KEY) for files in records)
     matched = join_null_safe(offered, known.distinct().withColumn("is_known", F.lit(True)), FILE_KEY, "left")
     offered_count, known_count = matched.agg(F.count("*"), F.count("is_known")).first()
     new_count = offered_count - known_count

@@ -63,7 +63,7 @@ def task_count(spark: SparkSession) -> int:
 def shared_root(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out, and is then given a temporary folder.
+    Only a local session may leave the setting out, and is then given a folder that lasts until it ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -71,7 +71,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="billfold-"))
+    context.setCheckpointDir(Folder(spark, tempfile.gettempdir()).temporary_child(f"billfold-{uuid.uuid4().hex}").path)
     return context.getCheckpointDir()
 
 

@@ -28,9 +28,8 @@ from billfold.sources.folders import Folder
 from billfold.sources.storage import no_rows
 from billfold.sources.tables import AWS_COST_REPORTS, GCP_EXPORT_LINES, stream_options
 
-_DELIVERY_SCHEMA = """
-    provider string, source_system string, delivered_at timestamp, file_day string, file_name string,
-    payload string, record_id bigint
+_FILE_ROW_SCHEMA = """
+    provider string, source_system string, delivered_at timestamp, file_day string, file_name string, payload string
 """
 _PATH_KEY = ("provider", "file_day", "source_system", "delivered_at", "file_name")
 _NAMED_COLUMNS = ("source_system", "file_name")
@@ -101,18 +100,18 @@ class LandingFolder:
 
     def read(self, provider: str, run_date: date | None = None) -> DataFrame:
         """Read landed files. With a run date, the folders of other days are not even listed."""
-        files, paths = self._list(provider, run_date)
-        if not paths:
-            return no_rows(self.spark, _DELIVERY_SCHEMA)
-        rows = _from_files(files, provider)
+        files = self._scan(provider, run_date)
+        parts = [no_rows(self.spark, _FILE_ROW_SCHEMA)]
+        # Without any file, Spark would not know the folder levels as columns.
+        if not files.select("content").isEmpty():
+            parts.append(_from_files(files, provider))
         if provider == AWS:
-            rows = rows.union(_empty_pages(files, paths))
-        return self.with_full_names(rows).withColumn("record_id", F.monotonically_increasing_id())
+            parts.append(_empty_pages(files))
+        return self.with_full_names(union_all(parts)).withColumn("record_id", F.monotonically_increasing_id())
 
     def empty_pages(self) -> DataFrame:
         """The AWS files of zero bytes, for which `stream` gives no row. Long names are still aliases."""
-        files, paths = self._list(AWS)
-        return _empty_pages(files, paths) if paths else no_rows(self.spark, _DELIVERY_SCHEMA).drop("record_id")
+        return _empty_pages(self._scan(AWS))
 
     def stream(self, provider: str, max_files: int | None = None) -> DataFrame:
         """Follow a provider's folder as a stream, without `record_id`. No file spans two micro-batches.
@@ -169,15 +168,14 @@ class LandingFolder:
     def _names(self) -> Folder:
         return Folder(self.spark, self.root) / layout.NAMES_FOLDER
 
-    def _list(self, provider: str, run_date: date | None = None) -> tuple[DataFrame | None, list[str]]:
-        """A scan of a provider's files, and their paths."""
+    def _scan(self, provider: str, run_date: date | None = None) -> DataFrame:
         base = Folder(self.spark, self.root) / provider
         folder = base if run_date is None else base / f"file_day={file_day_of(provider, run_date)}"
+        file_format, schema = _FORMATS[provider]
         if not folder.exists():
-            return None, []
+            return no_rows(self.spark, schema)
         with borrowed_settings(self.spark, READING_SETTINGS):
-            files = self.spark.read.load(folder.path, *_FORMATS[provider], basePath=base.path)
-        return files, files.inputFiles()
+            return self.spark.read.load(folder.path, file_format, schema, basePath=base.path)
 
     def _put_names(self, rows: DataFrame, *columns: str) -> None:
         names = rows.select(F.explode(F.array(*columns)).alias("name"))
@@ -263,8 +261,11 @@ def _from_files(files: DataFrame, provider: str, name: str = "_metadata.file_nam
     )
 
 
-def _empty_pages(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+def _empty_pages(files: DataFrame) -> DataFrame:
     """A row for each listed file that the scan passes over because it has no bytes. No file is opened."""
+    paths = files.inputFiles()
+    if not paths:
+        return no_rows(files.sparkSession, _FILE_ROW_SCHEMA)
     listed = files.sparkSession.createDataFrame(pa.table({"file_path": paths}))
     scanned = broadcast_if_small(files.select("_metadata.file_path"), len(paths))
     place = F.regexp_extract("file_path", _PATH_LEVELS, 0).alias("place")

@@ -283,7 +283,7 @@ class PartitionedTable(_Table, ABC):
         return self.folder.text_of(_SWAP) == _STAGED
 
     def _has_partitions(self, folder: Folder) -> bool:
-        return bool(folder.find("/".join(f"{name}=*" for name in self.partition_by)))
+        return bool(folder.find(f"{self.partition_by[0]}=*"))
 
     def _rows_in(self, folder: Folder) -> DataFrame:
         if not self._has_partitions(folder):

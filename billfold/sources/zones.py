@@ -139,6 +139,7 @@ class QuarantineTable(BatchTable):
 class Zones:
     """The tables of one cost warehouse. All accounts of both providers share them."""
 
+    root: Folder
     raw: BatchTable
     conform: RewritableTable
     clean: CleanTable
@@ -174,6 +175,7 @@ class Zones:
         clean = CleanTable(folder("clean", clean_dir), buckets_if_new=account_buckets)
         clean.account_buckets()
         return cls(
+            root=Folder(spark, root),
             raw=BatchTable(folder("raw", raw_dir), RAW_COLUMNS, ("provider", "delivery_month")),
             conform=RewritableTable(
                 folder("conform", conform_dir),
@@ -194,7 +196,7 @@ class Zones:
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Wait until no other job writes to the zones, and complete any swap that a stopped one left undone."""
-        spark = self.raw.folder.spark
+        spark = self.root.spark
         with self.lock.held(), borrowed_settings(spark, READING_SETTINGS), scratch_scope(spark):
             self.conform.finish_rewrite()
             self.clean.finish_swap()
@@ -205,10 +207,10 @@ class Zones:
 
         Once the zones hold GCP lines only a rebuild may change that, since a load sums stored days again.
         """
-        recorded = self.raw.folder.text_of(_GCP_MODE) if self.raw.has_partition("provider", GCP) else None
+        recorded = self.root.text_of(_GCP_MODE) if self.raw.has_partition("provider", GCP) else None
         mode = GcpMode(mode or recorded or GcpMode.PICK_ONE)
         if mode != recorded:
             if recorded and not rebuilding:
                 raise ValueError(f"These zones sum GCP lines in {recorded} mode. Rebuild them to change to {mode}.")
-            self.raw.folder.mark(_GCP_MODE, mode)
+            self.root.mark(_GCP_MODE, mode)
         return mode

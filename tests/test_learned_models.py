@@ -113,9 +113,9 @@ class TestSettlement:
 class TestProfiles:
     @pytest.mark.parametrize("copies", [1, 8])
     def test_clusters_are_stable_and_beat_cutting_by_weekend_share(self, spark, large_sample_dir, tmp_path, copies):
-        varied = {"region": F.expr("region || copy"), "amount": F.expr("amount + pmod(hash(id, copy), copy + 1) * 0.01")}
+        noise = F.expr("pmod(hash(id, copy), copy + 1) * 0.01")
         clean = CLEAN_SPENDINGS.read(spark, large_sample_dir).withColumn("copy", F.explode(F.lit([*range(copies)])))
-        clean = clean.withColumns(varied)
+        clean = clean.withColumns({"region": F.concat("region", "copy"), "amount": F.col("amount") + noise})
         days = clean.where("amount > 0").selectExpr(*SERIES_KEY, "weekday(start_date) day", "double(amount)")
         by_weekday = days.toPandas().groupby([*SERIES_KEY, "day"]).amount
         means = by_weekday.mean()[by_weekday.count() >= 2].unstack().dropna()

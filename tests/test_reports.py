@@ -41,12 +41,12 @@ def test_the_range_only_ranks_and_an_unknown_total_comes_first(spark):
 
 def test_a_refresh_limits_rows_and_replaces_the_last_one(spark, tmp_path):
     clean = costs(spark, [cost(day, 1, source_system=account) for day in (1, 2) for account in "cab"])
-    panels = dashboard.refresh_dashboard(clean, str(tmp_path), may(2), row_limit=2)
+    panels = dashboard.refresh_dashboard(clean, str(tmp_path), DateRange.trailing(may(2)), row_limit=2)
     assert values(panels.regions, "source_system", "time") == [("a", may(1)), ("a", may(2))]
     assert values(panels.accounts, "source_system", "value") == [("a", 2), ("b", 2)]
     assert panels.top_services.count() == 6
 
-    dashboard.refresh_dashboard(costs(spark, []), str(tmp_path), may(2))
+    dashboard.refresh_dashboard(costs(spark, []), str(tmp_path), DateRange.trailing(may(2)))
     for name in ("regions", "accounts", "top_services"):
         stored = spark.read.parquet(str(tmp_path / name))
         assert stored.isEmpty() and stored.dtypes == getattr(panels, name).dtypes
@@ -134,7 +134,7 @@ def test_the_gate_writes_only_whole_deliveries_or_fails_first(spark, landing, tm
     land_lines(landing, 2, gcp_line(0, 4))
     land_lines(landing, 3, " ")
     folder = tmp_path / "gate"
-    with pytest.raises(InvalidInputError, match="bad_payload in the aws delivery for acme"):
+    with pytest.raises(InvalidInputError, match="bad_payload in 1.json of the aws delivery for acme"):
         landed.gate_deliveries(read_all(landing), str(folder), fail=True)
     assert not folder.exists()
 
