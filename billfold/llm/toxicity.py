@@ -4,8 +4,8 @@ The risk is the non-negative estimator of Kiryo et al., "Positive-Unlabeled Lear
 (2017). Unlabelled text is a mixture, so the loss on clean text is that on the mixture less the prior times that on
 toxic text. Where that estimate falls below zero the model is overfitting, and the step is taken against it.
 
-The model is linear in the words and word stems that a text holds. Their weights are never negative, so padding an
-insult with harmless text does not hide it.
+The model is linear in the words and word stems that a text holds at all, and in those it holds more than once. Their
+weights are never negative, so padding an insult with harmless text does not hide it.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from billfold.llm.boosting import sigmoid
 from billfold.llm.frames import text_function, with_fields
 from billfold.llm.sampling import SampleBound, draw_sample
-from billfold.llm.texts import Bags, Characters, count_elements
+from billfold.llm.texts import Bags, Characters, count_elements, places_in
 
 _STEM_LETTERS = (4, 5, 6)
 
@@ -35,19 +35,22 @@ class ToxicityTraining:
 
     sample: SampleBound = SampleBound(rows=16_000)
     evidence: float = 4.0
-    specificity: float = 0.3
+    specificity: float = 0.5
     sparsity: float = 1.0
     steps: int = 300
     learning_rate: float = 0.1
 
 
 def _terms(texts: list[str]) -> Bags:
-    """The hashes of each text's lower-cased words and of their first few letters."""
+    """The hashes of each text's lower-cased words and of their first few letters. A repeated one gives two terms."""
     words = Characters([text.lower() for text in texts]).words(str.isalpha)
     terms = np.column_stack([~words.hashes, *map(words.stems, _STEM_LETTERS)])
     exists = words.lengths[:, np.newaxis] >= (1, *_STEM_LETTERS)
     owner = np.repeat(words.owner, exists.sum(axis=1))
-    return count_elements(len(texts), owner, (terms[exists] >> 32).astype(np.uint32))
+    counted = count_elements(len(texts), owner, (terms[exists] >> 33).astype(np.uint32))
+    copies = np.minimum(counted.weights, 2)
+    numbered = 2 * np.repeat(counted.elements, copies) + places_in(copies).astype(np.uint32)
+    return Bags(len(texts), np.repeat(counted.owner, copies), numbered, np.ones(len(numbered)))
 
 
 def _look_up(vocabulary: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
