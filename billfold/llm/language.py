@@ -25,7 +25,8 @@ _HASH_FACTOR = 0x9E3779B1
 _SUBWORD = np.dtype([("bucket", np.uint32), ("count", np.float32)])
 _CALIBRATION_EVERY = 5
 # Whatever the calibration says, a guess below the first confidence is rejected and one above the second is kept.
-_THRESHOLD_RANGE = (0.55, 0.9)
+# A text that quotes a passage in another language is less sure than a pure one, and must not go for that.
+_THRESHOLD_RANGE = (0.51, 0.65)
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class LanguageTraining:
     dimensions: int = 16
     steps: int = 8_000
     learning_rate: float = 0.5
-    false_rejections: float = 0.005
+    false_rejections: float = 0.001
     seed: int = 0
 
 

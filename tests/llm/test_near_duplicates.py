@@ -12,6 +12,7 @@ from billfold.llm.darts import NO_DART, dart_signatures, shingle_bags
 from billfold.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from billfold.llm.statements import NEAR_DUPLICATE_CLASSES_SQL
 from billfold.llm.texts import Bags
+from billfold.operators import relations
 from tests.building import values
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import by_id, document, documents, numbered, prose, with_clashes
@@ -85,7 +86,8 @@ def test_repeats_can_be_ignored():
     assert Similarity().bags(["spam " * 9]).weights.tolist() == [5]
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays_also_without_any_broadcast_hint(spark, monkeypatch):
+    monkeypatch.setattr(relations, "MAX_BROADCAST_ROWS", 0)
     text, other = prose("kept", 200), prose("other", 50)
     rows = [document(None, text), *[document(5, edited(text, 1, 1))] * 2, document(9, text), document(5, other)]
     docs = with_clashes(documents(spark, [*rows, document(None, "no id"), document(8, None), document(7, "")]))
