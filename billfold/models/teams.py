@@ -64,9 +64,8 @@ def predict_teams(counts: DataFrame, model: DataFrame) -> DataFrame:
     )
     guess = F.struct("predicted_team", "confidence")
     guesses = model.select("context", guess.alias("guess"))
-    matches = charges.select("*", F.posexplode(_contexts()).alias("width", "context")).join(
-        guesses, "context", "left"
-    )
+    known_contexts = F.posexplode_outer(F.array_compact(_contexts())).alias("width", "context")
+    matches = charges.select("*", known_contexts).join(guesses, "context", "left")
     narrowest = F.min_by("guess", F.when(F.isnotnull("guess"), F.col("width")))
     # Looked up once, since joining on it would send every charge to one task.
     commonest = overall(guesses.where(F.col("context") == _ANY_CONTEXT), F.max("guess"))
