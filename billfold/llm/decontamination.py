@@ -75,8 +75,8 @@ def _with_findings(
     rows, text = carried(docs, findings=F.lit(None).cast("string")), F.col(carried_name(docs, "text"))
     for scan in range(scans):
         own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), scans) == scan).distinct().collect()
-        automaton = docs.sparkSession.sparkContext.broadcast(_build_automaton(own_items, window))
-        rows = (materialized(rows) if scan else rows).withColumn("findings", _scan(automaton, text))
+        sought = docs.sparkSession.sparkContext.broadcast({"items": list(map(tuple, own_items)), "window": window})
+        rows = (materialized(rows) if scan else rows).withColumn("findings", _scan(sought, text))
     return rows
 
 
@@ -103,11 +103,14 @@ def _build_automaton(items: Iterable[tuple[str | None, bytes]], window: int) ->
     return automaton if owners else None
 
 
-def _scan(automaton: Broadcast, text: Column) -> Column:
+def _scan(sought: Broadcast, text: Column) -> Column:
     """What one automaton finds, merged with the findings of earlier scans."""
 
     def scan(texts: list[str], earlier: list[dict | None]) -> dict[str, list]:
-        findings = [_scan_text(automaton.value, *pair) for pair in zip(texts, earlier, strict=True)]
+        # A worker keeps a broadcast value from task to task, so it builds the automaton only once.
+        if "automaton" not in (own := sought.value):
+            own["automaton"] = _build_automaton(own["items"], own["window"])
+        findings = [_scan_text(own["automaton"], *pair) for pair in zip(texts, earlier, strict=True)]
         return {name: [found[name] for found in findings] for name in findings[0]}
 
     return text_function(scan, _FINDINGS)(text, F.col("findings"))

@@ -80,8 +80,8 @@ def row_hash(seed: int) -> Column:
 def small_table(spark: SparkSession, rows: Sequence[Sequence], fields: str) -> DataFrame:
     """Rows of a plan or model, whose number the caller has bounded, as the broadcast side of a join."""
     struct = StructType.fromDDL(fields)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
-    return F.broadcast(spark.createDataFrame(table, struct))
+    records = constant([dict(zip(struct.names, row, strict=True)) for row in rows], f"array<{struct.simpleString()}>")
+    return F.broadcast(spark.tvf.inline(records))
 
 
 def constant(value: object, kind: str) -> Column:

@@ -7,6 +7,7 @@ zero and there is no bias, so text made of unseen subwords gets equal odds for a
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.llm.frames import text_function, with_fields
-from billfold.llm.sampling import SampleBound, draw_sample
+from billfold.llm.sampling import Sample, SampleBound, fit_on_sample
 from billfold.llm.texts import Characters, count_elements
 
 UNDETERMINED = "und"
@@ -111,22 +112,8 @@ def fit_language_model(docs: DataFrame, training: LanguageTraining = LanguageTra
     without an id, a language or a letter teach nothing; with no others, the model calls every text undetermined.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = draw_sample(docs.where(F.col("lang").isNotNull()), labels, _subword_counts, _SUBWORD, training.sample)
-    examples = [subwords for subwords in sample.features if len(subwords)]
-    if not examples:
-        return LanguageModel(np.array([UNDETERMINED]), np.zeros((1, 2**_BUCKET_BITS + 1), np.float32), np.ones((1, 1)))
-    languages, targets = np.unique(sample.labels[[len(row) > 0 for row in sample.features]], return_inverse=True)
-    per_language = (np.flatnonzero(targets == target) for target in range(len(languages)))
-    spared = np.concatenate([own[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY] for own in per_language])
-    taught = np.setdiff1d(np.arange(len(examples)), spared)
-
-    embeddings, weights = _descend([examples[i] for i in taught], targets[taught], len(languages), training)
-    # Only the part of an embedding that the softmax can see matters, and it has at most a dimension per language.
-    basis, weights = np.linalg.qr(weights)
-    model = LanguageModel(languages, np.ascontiguousarray((embeddings @ basis).T), weights.astype(float))
-    if not len(spared):
-        return model
-    return _calibrate(model, [examples[i] for i in spared], targets[spared], training.false_rejections)
+    fit = partial(_fit, training=training)
+    return fit_on_sample(docs.where(F.isnotnull("lang")), labels, _subword_counts, _SUBWORD, training.sample, fit)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -147,6 +134,24 @@ def _prediction(model: LanguageModel) -> Column:
     return text_function(model.predict, "lang_pred string, score double, rejected boolean")(F.col("text"))
 
 
+def _fit(sample: Sample, training: LanguageTraining) -> LanguageModel:
+    examples = [subwords for subwords in sample.features if len(subwords)]
+    if not examples:
+        return LanguageModel(np.array([UNDETERMINED]), np.zeros((1, 2**_BUCKET_BITS + 1), np.float32), np.ones((1, 1)))
+    languages, targets = np.unique(sample.labels[[len(row) > 0 for row in sample.features]], return_inverse=True)
+    per_language = (np.flatnonzero(targets == target) for target in range(len(languages)))
+    spared = np.concatenate([own[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY] for own in per_language])
+    taught = np.setdiff1d(np.arange(len(examples)), spared)
+
+    embeddings, weights = _descend([examples[i] for i in taught], targets[taught], len(languages), training)
+    # Only the part of an embedding that the softmax can see matters, and it has at most a dimension per language.
+    basis, weights = np.linalg.qr(weights)
+    model = LanguageModel(languages, np.ascontiguousarray((embeddings @ basis).T), weights.astype(float))
+    if not len(spared):
+        return model
+    return _calibrate(model, [examples[i] for i in spared], targets[spared], training.false_rejections)
+
+
 def _descend(
     examples: Sequence[np.ndarray], targets: np.ndarray, classes: int, training: LanguageTraining
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from billfold.llm.boosting import Boosting, Forest, fit_forest
 from billfold.llm.frames import text_function, with_fields
-from billfold.llm.sampling import SampleBound, draw_sample
+from billfold.llm.sampling import Sample, SampleBound, fit_on_sample
 from billfold.llm.text_statistics import TextStatistics
 
 
@@ -22,9 +22,12 @@ def fit_quality_model(
     Both labels are drawn about equally often and weighted back to their true shares, so scores are probabilities.
     Other labels are ignored, and a document labelled both ways counts for both. Without examples all scores are 0.5.
     """
+
+    def fit(drawn: Sample) -> Forest:
+        return fit_forest(np.array(drawn.features), drawn.labels, drawn.weights, boosting)
+
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    drawn = draw_sample(docs, marked, _feature_rows, float, sample)
-    return fit_forest(np.array(drawn.features), drawn.labels, drawn.weights, boosting)
+    return fit_on_sample(docs, marked, _feature_rows, float, sample, fit)
 
 
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:

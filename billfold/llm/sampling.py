@@ -1,24 +1,27 @@
 """The bounded samples of labelled documents on which the classifiers are fitted."""
 
+import pickle
 from collections import Counter
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.llm.frames import collect_at_most, small_table, text_function
-from billfold.session import cached
+
+Model = TypeVar("Model")
 
 MAX_LABELS = 1_000
 
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that a fit may bring into one process: so many documents, and so many bytes of features."""
+    """The most that a fit may bring into one task: so many documents, and so many bytes of features."""
 
     rows: int
     feature_bytes: int = 64 * 2**20
@@ -33,18 +36,19 @@ class Sample:
     weights: np.ndarray
 
 
-def draw_sample(
+def fit_on_sample(
     docs: DataFrame,
     labels: DataFrame,
     features: Callable[[list[str]], Iterable[np.ndarray]],
     dtype: DTypeLike,
     bound: SampleBound,
-) -> Sample:
-    """Draw documents named by `labels` (doc_id, label), about equally many per label, and extract features.
+    fit: Callable[[Sample], Model],
+) -> Model:
+    """Draw documents named by `labels` (doc_id, label), about equally many per label, and `fit` a dataclass to them.
 
     Ids are drawn first and broadcast, so the corpus is scanned but not shuffled. Features come from whole texts,
-    as one array of `dtype` each. Null ids and labels are ignored, and a repeated id gives one example per label.
-    The sample does not depend on row order or partitioning.
+    as one array of `dtype` each. The fit runs in a task, and only the model comes back. Null ids and labels are
+    ignored, and a repeated id gives one example per label. The sample does not depend on row order or partitioning.
     """
     labels = labels.select("doc_id", "label").dropna()
     sizes = collect_at_most(labels.groupBy("label").count(), MAX_LABELS, "different labels")
@@ -57,17 +61,25 @@ def draw_sample(
     extract = text_function(lambda texts: {"blob": [row.tobytes() for row in features(texts)]}, "blob binary")
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     blobs = found.select(*chosen.columns, extract(F.col("text"))["blob"].alias("blob"))
-    with cached(blobs.groupBy(*chosen.columns).agg(F.min("blob").alias("blob"))) as examples:
-        lengths = sorted(examples.select("place", F.length("blob")).collect())
-        used = accumulate(length for _, length in lengths)
-        beyond = (place for (place, _), total in zip(lengths, used, strict=True) if total > bound.feature_bytes)
-        table = examples.where(F.col("place") < next(beyond, np.inf)).toArrow()
-
-    table = table.sort_by([(name, "ascending") for name in chosen.columns])
-    drawn, size_of = table["label"].to_pylist(), dict(sizes)
-    drawn_of = Counter(drawn)
-    return Sample(
-        np.array(drawn),
-        [np.frombuffer(blob, dtype) for blob in table["blob"].to_pylist()],
-        np.array([size_of[label] / drawn_of[label] for label in drawn]),
-    )
+    examples, size_of = blobs.groupBy(*chosen.columns).agg(F.min("blob").alias("blob")), dict(sizes)
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(_read_sample(batches, dtype, bound, size_of))
+        yield pa.record_batch({"fields": [pickle.dumps(vars(model))]})
+
+    fitted = examples.coalesce(1).sortWithinPartitions(*chosen.columns).mapInArrow(fit_in_task, "fields binary").first()
+    untrained = fit(_read_sample([], dtype, bound, size_of))
+    return replace(untrained, **pickle.loads(fitted.fields)) if fitted else untrained
+
+
+def _read_sample(batches: Iterable[pa.RecordBatch], dtype: DTypeLike, bound: SampleBound, size_of: Mapping) -> Sample:
+    """The first examples, for as long as their features stay within the bound."""
+    labels, features, room = [], [], bound.feature_bytes
+    for batch in batches:
+        for label, blob in zip(batch["label"].to_pylist(), batch["blob"], strict=True):
+            room -= blob.as_buffer().size
+            if room >= 0:
+                labels.append(label)
+                features.append(np.frombuffer(blob.as_py(), dtype))
+    drawn_of = Counter(labels)
+    return Sample(np.array(labels), features, np.array([size_of[label] / drawn_of[label] for label in labels]))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from billfold.llm.boosting import sigmoid
 from billfold.llm.frames import text_function, with_fields
-from billfold.llm.sampling import SampleBound, draw_sample
+from billfold.llm.sampling import Sample, SampleBound, fit_on_sample
 from billfold.llm.texts import Bags, Characters, count_elements, places_in
 
 _STEM_LETTERS = (4, 5, 6)
@@ -90,9 +90,11 @@ def fit_toxicity_model(
         bags = _terms(texts)
         return bags.split(bags.elements)
 
+    def fit(sample: Sample) -> ToxicityModel:
+        return fit_positive_unlabelled(sample.features, sample.labels.astype(bool), prior, training)
+
     labels = confirmed.select("doc_id", F.lit(True).alias("label")).union(docs.select("doc_id", F.lit(False)))
-    sample = draw_sample(docs, labels, distinct_terms, np.uint32, training.sample)
-    return fit_positive_unlabelled(sample.features, sample.labels.astype(bool), prior, training)
+    return fit_on_sample(docs, labels, distinct_terms, np.uint32, training.sample, fit)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -10,7 +10,7 @@ from billfold.llm import queries
 from billfold.llm.boosting import Boosting, fit_forest, sigmoid
 from billfold.llm.language import LanguageTraining, drop_unidentified, fit_language_model, identify_language
 from billfold.llm.quality import fit_quality_model, score_quality
-from billfold.llm.sampling import SampleBound, draw_sample
+from billfold.llm.sampling import SampleBound, fit_on_sample
 from billfold.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.building import frame, values
 from tests.llm.corpus import SYLLABLES, by_id, document, documents, numbered, prose
@@ -27,8 +27,11 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     docs = documents(spark, [*(document(n, f"{n:04}") for n in range(1000)), *[document(7, "zzzz")] * 500])
     labels = spark.range(1000).selectExpr("id AS doc_id", "int(id < 10) AS label")
 
+    def lengths(texts):
+        return [np.array([len(text)]) for text in texts]
+
     def drawn(rows, bound):
-        return draw_sample(rows, labels, lambda texts: [np.array([len(text)]) for text in texts], np.int64, bound)
+        return fit_on_sample(rows, labels, lengths, np.int64, bound, lambda sample: sample)
 
     sample = drawn(docs, SampleBound(rows=60))
     assert 45 <= len(sample.labels) <= 60 and sample.labels.sum() == 10 and sample.weights.sum() == pytest.approx(1000)
