@@ -8,7 +8,7 @@ from billfold.functions.dates import parse_instant, utc_day
 from billfold.functions.json_text import is_blank, survives_double, with_object, with_value
 from billfold.functions.money import parse_amount, total
 from billfold.operators.validation import reject_reason, unreadable, valid_only
-from billfold.operators.versions import fields_of, lowest_first, newest_first, with_default_region
+from billfold.operators.versions import fields_of, lowest_first, with_default_region
 
 # The parts of an export line that the loads read. Times and cost stay text until they are validated.
 LINE_SCHEMA = """struct<
@@ -70,9 +70,10 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 def picked_lines(lines: DataFrame) -> DataFrame:
     """One line per hour, service and project: the newest, then the lowest SKU, region, end and cost."""
-    winner = F.min(newest_first("delivered_at", LINE_TIE_BREAK)).alias("winner")
-    picked = lines.groupBy(*HOUR_KEY).agg(winner)
-    return picked.select(*HOUR_KEY, *fields_of("winner", "delivered_at", *LINE_TIE_BREAK))
+    order = (F.desc("delivered_at"), *map(F.asc_nulls_last, LINE_TIE_BREAK))
+    # Spark applies this filter within each task too, so only one line of a hot key leaves a task.
+    picked = lines.withColumn("place", F.row_number().over(Window.partitionBy(*HOUR_KEY).orderBy(*order)))
+    return picked.where(F.col("place") == 1).select(*HOUR_KEY, "delivered_at", *LINE_TIE_BREAK)
 
 
 def contested_lines(lines: DataFrame) -> DataFrame:

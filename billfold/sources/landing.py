@@ -106,7 +106,8 @@ class LandingFolder:
         if not files.select("content").isEmpty():
             parts.append(_from_files(files, provider))
         if provider == AWS:
-            parts.append(_empty_pages(files))
+            # No scanned page is empty. Saying so lets the optimizer answer a search for empty ones without the scan.
+            parts = [*(part.where(F.col("payload") != "") for part in parts), _empty_pages(files)]
         return self.with_full_names(union_all(parts)).withColumn("record_id", F.monotonically_increasing_id())
 
     def empty_pages(self) -> DataFrame:
