@@ -2,29 +2,34 @@
 
 Texts are normalised to their words, A-Z lower-cased and every other ASCII character that is no letter or digit a
 separator. The automaton holds every window of every test question and answer, so one scan of a document finds them
-all, and the hits are mapped back to the original text. The corpus is never shuffled.
+all, and the hits are mapped back to the original text.
 """
 
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain, count, repeat, zip_longest
 
-import ahocorasick
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.llm.frames import carried, carried_name, restored, text_function
+from billfold.llm.automaton import OTHER_WORD, WordAutomaton
+from billfold.llm.frames import carried, restored, text_function
+from billfold.llm.texts import places_in, starts_of
+from billfold.operators.relations import join_splittable, union_all
 from billfold.session import materialized
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+# The benchmark text that one automaton holds by default.
+AUTOMATON_BYTES = 8 * 2**20
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _NORMAL_BYTES = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS, string.ascii_lowercase.encode() + b" " * len(_SEPARATORS)
 )
+_OUTPUTS = ("n_words", "n_hit", "items", "passages")
 _FINDINGS = """
     n_words bigint, n_hit bigint, items array<string>,
     passages array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>
@@ -36,7 +41,7 @@ def find_contamination(
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 2**20,
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `items` and `passages`: where each document repeats the benchmark.
 
@@ -46,11 +51,14 @@ def find_contamination(
     code point of the original text, from 0 and without their ends.
 
     Null and wordless texts match nothing. Rows that share an id are one item; one without an id hits but is not
-    listed. A benchmark of over `automaton_bytes` is dealt over as many automata and scans as it takes, with the
-    same result; an automaton needs about 40 * `window` times its text's bytes in each worker.
+    listed.
+
+    The corpus is read once and not shuffled. An automaton takes about 3 * `window` times its text's bytes in each
+    worker, so a benchmark of over `automaton_bytes` is dealt over several, with the same result. Each further one
+    reads the corpus again and stores only its hits, which are joined to the corpus once.
     """
     rows = _with_findings(docs, benchmark, text_columns, window, automaton_bytes)
-    return restored(rows.select("*", "findings.*"), docs, "n_words", "n_hit", "items", "passages")
+    return restored(rows.select("*", "findings.*"), docs, *_OUTPUTS)
 
 
 def drop_contaminated(
@@ -58,7 +66,7 @@ def drop_contaminated(
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 2**20,
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` hits no word."""
     rows = _with_findings(docs, benchmark, text_columns, window, automaton_bytes)
@@ -72,72 +80,94 @@ def _with_findings(
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(texts).alias("text")).dropna(subset="text")
     total_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
     scans = total_bytes // automaton_bytes + 1
-    rows, text = carried(docs, findings=F.lit(None).cast("string")), F.col(carried_name(docs, "text"))
-    for scan in range(scans):
-        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), scans) == scan).distinct().collect()
-        sought = docs.sparkSession.sparkContext.broadcast({"items": list(map(tuple, own_items)), "window": window})
-        rows = (materialized(rows) if scan else rows).withColumn("findings", _scan(sought, text))
-    return rows
+    *overflow, last = (items.where(F.pmod(F.xxhash64("item_id", "text"), scans) == scan) for scan in range(scans))
+    rows, elsewhere = carried(docs, text=F.col("text"), digest=F.unhex(F.sha2("text", 256))), []
+    if overflow:
+        hits = union_all(materialized(_hits(rows, part, window)) for part in overflow)
+        per_text = hits.groupBy("digest").agg(F.collect_list("findings").alias("elsewhere"))
+        rows, elsewhere = join_splittable(rows, materialized(per_text), "digest", "left"), [F.col("elsewhere")]
+    return rows.withColumn("findings", _scanner(last, window)(F.col("text"), *elsewhere))
 
 
-def _words(encoded: bytes) -> list[bytes]:
-    return encoded.translate(_NORMAL_BYTES).split()
+def _hits(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The findings in each distinct text that repeats some of `items`."""
+    scanned = rows.select("digest", _scanner(items, window)(F.col("text")).alias("findings"))
+    return scanned.where(F.col("findings.n_hit") > 0).distinct()
+
 
+def _scanner(items: DataFrame, window: int) -> Callable[..., Column]:
+    """`_Windows.scan` as a column function. The caller has bounded the bytes of `items`."""
+    sought = items.sparkSession.sparkContext.broadcast({"items": list(map(tuple, items.distinct().collect()))})
 
-def _spaced(words: Sequence[bytes]) -> str:
-    """Words with a space on either side, so that only whole words match, and with a character per byte."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+    def scan(*columns: list) -> dict[str, list]:
+        # A worker keeps a broadcast value from task to task, so it builds the automaton only once.
+        if "windows" not in (own := sought.value):
+            own["windows"] = _Windows(own["items"], window)
+        return own["windows"].scan(*columns)
 
+    return text_function(scan, _FINDINGS)
 
-def _build_automaton(items: Iterable[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton | None:
-    """An automaton that gives each window's number of words and its items, or None if there is no window."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        if words := _words(text):
-            for first in range(max(len(words) - window, 0) + 1):
-                owners[_spaced(words[first : first + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton if owners else None
 
+def _words(encoded: bytes) -> list[bytes]:
+    return encoded.translate(_NORMAL_BYTES).split()
 
-def _scan(sought: Broadcast, text: Column) -> Column:
-    """What one automaton finds, merged with the findings of earlier scans."""
 
-    def scan(texts: list[str], earlier: list[dict | None]) -> dict[str, list]:
-        # A worker keeps a broadcast value from task to task, so it builds the automaton only once.
-        if "automaton" not in (own := sought.value):
-            own["automaton"] = _build_automaton(own["items"], own["window"])
-        findings = [_scan_text(own["automaton"], *pair) for pair in zip(texts, earlier, strict=True)]
-        return {name: [found[name] for found in findings] for name in findings[0]}
-
-    return text_function(scan, _FINDINGS)(text, F.col("findings"))
-
-
-def _scan_text(automaton: ahocorasick.Automaton | None, text: str, earlier: dict | None) -> dict:
-    words = _words(text.encode())
-    findings = earlier or {"n_words": len(words), "n_hit": 0, "items": [], "passages": []}
-    matches = list(automaton.iter(_spaced(words))) if automaton else []
-    if not matches:
-        return findings
-
-    spaces_after = np.cumsum([len(word) + 1 for word in words])
-    ends = spaces_after.searchsorted([last for last, _ in matches]) + 1
-    is_hit = np.zeros(len(words) + 1, bool)
-    for end, (_, (width, _)) in zip(ends, matches, strict=True):
-        is_hit[end - width : end] = True
-    for passage in findings["passages"]:
-        is_hit[passage["first_word"] : passage["end_word"]] = True
-
-    spans = [word.span() for word in WORD.finditer(text)]
-    runs = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).tolist()
-    return findings | {
-        "n_hit": int(is_hit.sum()),
-        "items": sorted(set(findings["items"]).union(*{item_ids for _, (_, item_ids) in matches})),
-        "passages": [
-            {"first_word": first, "end_word": end, "start": spans[first][0], "end": spans[end - 1][1]}
-            for first, end in runs
-        ],
-    }
+class _Windows:
+    """The windows of some benchmark texts in one automaton, and the items that each belongs to."""
+
+    def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int) -> None:
+        numbers = defaultdict(count(OTHER_WORD + 1).__next__)
+        numbered = [[numbers[word] for word in _words(text)] for _, text in items]
+        lengths = np.array([len(words) for words in numbered], np.int64)
+        windows = np.maximum(lengths - window + 1, lengths > 0)
+        owner = np.repeat(np.arange(len(items)), windows)
+        starts, widths = starts_of(lengths)[owner] + places_in(windows), np.minimum(lengths, window)[owner]
+        self._automaton = WordAutomaton(np.fromiter(chain.from_iterable(numbered), np.int64), starts, widths)
+        self._numbers = dict(numbers)
+        order = self._automaton.accepting.argsort()
+        self._states = self._automaton.accepting[order]
+        self._item_ids = np.array([item_id for item_id, _ in items], object)[owner[order]]
+
+    def scan(self, texts: list[str], elsewhere: Sequence[list[dict] | None] = ()) -> dict[str, list]:
+        """The findings in each text, merged with those that other automata made in it."""
+        words = [_words(text.encode()) for text in texts]
+        # An empty word after each text keeps a match from running on into the next.
+        joined = chain.from_iterable(own + [b""] for own in words)
+        numbered = np.fromiter(map(self._numbers.get, joined, repeat(OTHER_WORD)), np.int64)
+        firsts, ends, states = self._automaton.matches(numbered)
+        offsets = np.cumulative_sum([len(own) + 1 for own in words], include_initial=True)
+        bounds = ends.searchsorted(offsets, "right").tolist()
+
+        findings = []
+        for place, (text, others) in enumerate(zip_longest(texts, elsewhere)):
+            own, runs, item_ids = slice(bounds[place], bounds[place + 1]), [], set()
+            if own.start < own.stop:
+                runs = (np.column_stack([firsts[own], ends[own]]) - offsets[place]).tolist()
+                item_ids = self._items_of(np.unique(states[own]))
+            for other in others or ():
+                runs += [[passage["first_word"], passage["end_word"]] for passage in other["passages"]]
+                item_ids.update(other["items"])
+            passages = _passages(text, runs)
+            n_hit = sum(passage["end_word"] - passage["first_word"] for passage in passages)
+            findings.append((len(words[place]), n_hit, sorted(item_ids), passages))
+        return dict(zip(_OUTPUTS, map(list, zip(*findings, strict=True)), strict=True))
+
+    def _items_of(self, states: np.ndarray) -> set[str]:
+        firsts = self._states.searchsorted(states)
+        sharers = self._states.searchsorted(states, "right") - firsts
+        return set(self._item_ids[np.repeat(firsts, sharers) + places_in(sharers)]) - {None}
+
+
+def _passages(text: str, runs: list[list[int]]) -> list[dict]:
+    """Join the runs of words that overlap or touch, and find them in the original text."""
+    joined = []
+    for first, end in sorted(runs):
+        if joined and first <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([first, end])
+    spans = [word.span() for word in WORD.finditer(text)] if joined else []
+    return [
+        {"first_word": first, "end_word": end, "start": spans[first][0], "end": spans[end - 1][1]}
+        for first, end in joined
+    ]

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from billfold.operators.relations import broadcast_if_small
 from billfold.session import materialized, task_count
 
+# Up to so many copies of one row, equal in every column, are placed side by side.
+COPIES_KEPT_TOGETHER = 8
+
 # Texts are worked on in slices of about this many bytes, which keeps the arrays made from them small.
 _SLICE_BYTES = 2**18
 # What a row counts for in a slice besides its text, so that a slice of tiny texts has few rows.
@@ -97,19 +100,48 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def line_up(rows: DataFrame, group: str, weight: Column) -> tuple[DataFrame, DataFrame]:
+def outlined(rows: DataFrame, row_key: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """`rows`, and their stored outline: just `row_key` and `columns`, to plan on without reading the texts again.
+
+    `row_key` is a `row_hash`. In both results, the copies of a row that occurs more than `COPIES_KEPT_TOGETHER` times
+    get different keys, so that they can go to different tasks. As copies are equal, it is of no account which gets
+    which, and the results do not depend on row order or partitioning.
+    """
+    outline = materialized(rows.select(row_key, *columns))
+    counted = outline.groupBy(row_key).agg(F.count("*").alias("copies"))
+    repeated = materialized(counted.where(F.col("copies") > COPIES_KEPT_TOGETHER))
+    if not (groups := repeated.count()):
+        return rows, outline
+    repeated = broadcast_if_small(repeated, groups)
+    return _copies_apart(rows, row_key, repeated), materialized(_copies_apart(outline, row_key, repeated))
+
+
+def _copies_apart(rows: DataFrame, row_key: str, repeated: DataFrame) -> DataFrame:
+    """Make the copies of each `repeated` row anew from one of them, in two steps of the square root of their number."""
+    # Spark applies this limit before the shuffle too, so each task sends one copy.
+    place = F.row_number().over(Window.partitionBy(row_key).orderBy("copies"))
+    originals = rows.join(repeated, row_key).withColumn("place", place).where(F.col("place") == 1)
+    stride = F.ceil(F.sqrt("copies"))
+    seeds = originals.withColumn("first_copy", F.explode(F.sequence(F.lit(0), stride - 1)))
+    spread = seeds.repartition(task_count(rows.sparkSession), row_key, "first_copy")
+    copies = spread.withColumn("copy", F.explode(F.sequence("first_copy", F.col("copies") - 1, stride)))
+    apart = copies.withColumn(row_key, F.xxhash64(row_key, "copy")).select(*rows.columns)
+    return apart.unionByName(rows.join(repeated, row_key, "left_anti"))
+
+
+def line_up(rows: DataFrame, outline: DataFrame, group: str, weight: Column) -> tuple[DataFrame, DataFrame]:
     """Lay each group's rows end to end by their `order`, an evenly spread 64-bit hash.
 
-    Returns the rows with `offset`, the weight that lies before them, and the groups with their `total`. Each
-    group is cut into ranges of the hash that are summed side by side, so a large one uses all tasks.
+    Returns the rows with `offset`, the weight that lies before them, and the groups with their `total`. Each group
+    is cut into ranges of the hash, whose weights come from the rows' `outline`, so a large one uses all tasks.
     """
     bits = (_LANES_PER_TASK * task_count(rows.sparkSession)).bit_length()
-    laned = rows.withColumn("lane", F.struct(group, F.shiftright("order", 64 - bits).alias("range")))
-    lanes = materialized(laned.groupBy("lane").agg(F.sum(weight).alias("total")))
+    lane = F.struct(group, F.shiftright("order", 64 - bits).alias("range"))
+    lanes = materialized(outline.groupBy(lane.alias("lane")).agg(F.sum(weight).alias("total")))
     earlier_lanes = F.sum("total").over(Window.partitionBy(f"lane.{group}").orderBy("lane.range")) - F.col("total")
     bases = broadcast_if_small(lanes.select("lane", earlier_lanes.alias("base")), lanes.count())
     so_far = Window.partitionBy("lane").orderBy("order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = laned.withColumn("offset", F.sum(weight).over(so_far) - weight).join(bases, "lane")
+    placed = rows.withColumn("lane", lane).withColumn("offset", F.sum(weight).over(so_far) - weight).join(bases, "lane")
     return (
         placed.withColumn("offset", F.col("base") + F.col("offset")).drop("lane", "base"),
         lanes.groupBy(F.col(f"lane.{group}").alias(group)).agg(F.sum("total").alias("total")),

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.llm.frames import carried, collect_at_most, line_up, restored, row_hash, small_table
+from billfold.llm.frames import carried, collect_at_most, line_up, outlined, restored, row_hash, small_table
 
 Source = str | None
 
@@ -82,8 +82,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A placement (epoch, shard, position) is one use of the whole document. The words taken from a source miss its
     target by at most half a document. A null `source` is a source of its own; sources without a weight and
-    documents without words get no placement. Repeated rows count as different documents. The result depends on the
-    rows and the seed, not on their order or partitioning.
+    documents without words get no placement. Repeated rows count as different documents, and a large group of them is
+    spread over all tasks. The result depends on the rows and the seed, not on their order or partitioning.
     """
     return restored(_placed(docs, recipe), docs, "size", "source_size", "target", "placements")
 
@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, with_places: bool = True) -> Da
 def _placed(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
     rows = carried(docs, source=F.col("source").cast("string"), size=size, order=row_hash(recipe.seed))
-    lined_up, totals = line_up(rows, "source", F.col("size"))
+    lined_up, totals = line_up(*outlined(rows, "order", "source", "size"), "source", F.col("size"))
     found = collect_at_most(totals, MAX_PLAN_CELLS // recipe.shards, "sources to mix")
     sizes = dict(sorted(found, key=lambda row: (row.source is None, row.source)))
     plan = small_table(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from billfold.llm.frames import carried, constant, line_up, restored, row_hash
+from billfold.llm.frames import carried, constant, line_up, outlined, restored, row_hash
 from billfold.session import materialized
 
 # What a row takes besides its text: its id.
@@ -89,19 +89,21 @@ def shard_documents(
 
     `dimensions` are metadata columns. The width of a number, date or time is its range, that of anything else its
     number of distinct values, each relative to the whole corpus; ties go to the first. Nulls, and numbers that are
-    not finite or reach 1e20, sort first. Rows equal in every column share a shard and get different slots. The
-    result does not depend on row order or partitioning.
+    not finite or reach 1e20, sort first. Rows equal in every column get different slots. Up to
+    `COPIES_KEPT_TOGETHER` of them share a shard, as if they were one document; a cut may run through a larger group.
+    The result does not depend on row order or partitioning.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
     values = {
         f"value_{place}": _comparable(F.col(name), docs.select(name).schema[0].dataType)
         for place, name in enumerate(dimensions)
     }
-    rows = carried(docs, size=size, hash=row_hash(seed), **values)
+    rows, outline = outlined(carried(docs, size=size, hash=row_hash(seed), **values), "hash", "size", *values)
     is_text = {name: kind == "string" for name, kind in rows.select(*values).dtypes}
-    rows = rows.withColumn("keys", F.array(*(_sort_key(F.col(name), is_text[name]) for name in values)))
-    tree = _grow_tree(materialized(rows.select("size", "keys", *values)), is_text, shards, target_bytes)
-    slotted, _ = line_up(rows.withColumns({"shard": tree.shard(), "order": F.xxhash64("hash")}), "shard", F.lit(1))
+    keys = F.array(*(_sort_key(F.col(name), is_text[name]) for name in values))
+    points = materialized(outline.withColumn("keys", keys))
+    place = {"shard": _grow_tree(points, is_text, shards, target_bytes).shard(), "order": F.xxhash64("hash")}
+    slotted, _ = line_up(rows.withColumn("keys", keys).withColumns(place), points.withColumns(place), "shard", F.lit(1))
     return restored(slotted.withColumnRenamed("offset", "slot"), docs, "size", "shard", "slot")
 
 

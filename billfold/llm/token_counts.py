@@ -6,8 +6,8 @@ search keeps only the best score and the number of pieces on that path, so nothi
 
 import heapq
 import math
-from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Mapping
+from functools import cached_property
 from operator import itemgetter
 from pathlib import Path
 
@@ -22,6 +22,8 @@ from billfold.llm.vocabularies import PieceVocabulary
 UNKNOWN_PENALTY = 10.0
 
 _CACHED_WORDS = 2**18
+# In a script without spaces a word is a whole paragraph, which would fill the memory and never come again.
+_LONGEST_CACHED_WORD = 32
 
 
 class UnigramCounter:
@@ -63,6 +65,22 @@ class UnigramCounter:
         return pieces[-1]
 
 
+class WordCounts(dict[str, int]):
+    """Counts a word when it is first looked up. Only short words are remembered, and only so many at a time."""
+
+    def __init__(self, counter: UnigramCounter, capacity: int = _CACHED_WORDS) -> None:
+        super().__init__()
+        self._counter, self._capacity = counter, capacity
+
+    def __missing__(self, word: str) -> int:
+        pieces = self._counter.count(word)
+        if len(word) <= _LONGEST_CACHED_WORD:
+            if len(self) == self._capacity:
+                self.clear()
+            self[word] = pieces
+        return pieces
+
+
 class _TextCounter:
     """Counts whole texts. The automaton and the cache of frequent words are made inside the task."""
 
@@ -70,12 +88,12 @@ class _TextCounter:
         self._vocabulary = vocabulary
 
     @cached_property
-    def _count_word(self) -> Callable[[str], int]:
-        counter = UnigramCounter(self._vocabulary.scores, self._vocabulary.is_fallback.any())
-        return lru_cache(_CACHED_WORDS)(counter.count)
+    def _word_counts(self) -> WordCounts:
+        return WordCounts(UnigramCounter(self._vocabulary.scores, self._vocabulary.is_fallback.any()))
 
     def __call__(self, texts: list[str]) -> dict[str, list[int]]:
-        return {"n_tokens": [sum(map(self._count_word, self._vocabulary.words(text))) for text in texts]}
+        count_word = self._word_counts.__getitem__
+        return {"n_tokens": [sum(map(count_word, self._vocabulary.words(text))) for text in texts]}
 
 
 def count_tokens(docs: DataFrame, model_path: str | Path) -> DataFrame:

@@ -2,20 +2,49 @@
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from billfold.llm.automaton import WordAutomaton
 from billfold.llm.decontamination import drop_contaminated, find_contamination
 from billfold.llm.queries import benchmark_overlap
 from billfold.llm.statements import BENCHMARK_OVERLAP_SQL
+from billfold.llm.texts import starts_of
 from tests.building import frame, records, values
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpus import numbered, prose
+from tests.llm.corpus import by_id, numbered, prose
 
 
 def benchmark(spark, items):
     return frame(spark, "item_id bigint, text string", ({"item_id": item_id, "text": text} for item_id, text in items))
 
 
+@settings(deadline=None, max_examples=200)
+@given(
+    patterns=st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6), max_size=12),
+    length=st.integers(0, 200),
+    seed=st.integers(0, 100),
+)
+def test_the_automaton_finds_every_occurrence_once(patterns, length, seed):
+    text = random.Random(seed).choices(range(4), [1, 9, 9, 3], k=length)
+    widths = np.array([len(pattern) for pattern in patterns], np.int64)
+    automaton = WordAutomaton(np.array(sum(patterns, []), np.int64), starts_of(widths), widths)
+    expected = {
+        (first, first + len(pattern), state)
+        for pattern, state in zip(patterns, automaton.accepting, strict=True)
+        for first in range(length)
+        if text[first : first + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.matches(np.array(text, np.int64)), strict=True)) == sorted(expected)
+
+
+def test_a_match_does_not_run_from_one_document_into_the_next(spark):
+    docs = numbered(spark, ["one two", "three", "one two", "", "three", "one two three"]).coalesce(1)
+    assert by_id(find_contamination(docs, benchmark(spark, [(1, "one two three")])), "n_hit") == [0, 0, 0, 0, 0, 3]
+
+
 def test_passages_point_into_the_original_text(spark):
     item = {"item_id": 7, "question": "Which Émile wrote it?", "answer": "the 2nd one"}
     items = frame(spark, "item_id int, question string, answer string", [item])

@@ -60,6 +60,15 @@ def test_repeated_rows_count_apart_and_wordless_ones_are_never_taken(spark):
     assert uses == [*[(1, 0)] * 5, *[(1, 1)] * 5, (2, 0), (3, 0)]
 
 
+def test_the_many_copies_of_one_row_are_shuffled_like_different_documents(spark):
+    rows = [document(1, "two words")] * 150 + [document(n, "other words") for n in range(2, 152)]
+    recipe = Recipe({"web": 1}, shards=3, block_words=2)
+    mixed = records(mix_sources(documents(spark, rows), recipe))
+    assert Counter(row["doc_id"] for row in mixed) == Counter(row["doc_id"] for row in rows)
+    assert len({row["position"] for row in mixed}) == 300
+    assert records(mix_sources(documents(spark, rows[::-1]).repartition(5), recipe)) == mixed
+
+
 def test_sample_sources_miss_their_targets_by_at_most_half_a_document(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     sources, texts, by_source = by_id(docs, "source"), by_id(docs, "text"), defaultdict(list)

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 from billfold.llm.queries import document_shards, read_table
@@ -69,6 +69,16 @@ def test_nulls_sort_first_and_repeated_rows_stay_together(spark):
     ]
 
 
+def test_a_row_repeated_for_half_the_table_is_cut_like_any_other_rows(spark):
+    rows = [document(n, "x" * (n % 50)) for n in range(200)] + [document(7, "y" * 30)] * 211 + [document(8, None)] * 9
+    docs = documents(spark, rows)
+    sharded = shard_documents(docs, ["source", "n_chars"], shards=4)
+    assert_even_and_gapless(records(sharded), 4)
+    assert Counter(sharded.select(*docs.columns).collect()) == Counter(docs.collect())
+    again = shard_documents(docs.repartition(5), ["source", "n_chars"], shards=4)
+    assert Counter(again.collect()) == Counter(sharded.collect())
+
+
 def test_sample_documents(spark, sample_dir):
     rows, texts = records(document_shards(spark, sample_dir)), by_id(read_table(spark, sample_dir, "documents"), "text")
     assert_even_and_gapless(rows, 24)

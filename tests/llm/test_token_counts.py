@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
 from billfold.llm.queries import PIECE_MODEL, read_table, token_counts
-from billfold.llm.token_counts import UnigramCounter, count_tokens
+from billfold.llm.token_counts import UnigramCounter, WordCounts, count_tokens
 from billfold.llm.vocabularies import PieceVocabulary, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered
 
@@ -48,6 +48,12 @@ def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
     assert UnigramCounter(scores, byte_fallback=False).count("abcd") == 3
 
 
+def test_only_a_bounded_number_of_short_words_is_remembered():
+    counts = WordCounts(UnigramCounter({"a": -1.0}, byte_fallback=False), capacity=10)
+    assert [counts["a" * length] for length in range(200)] == list(range(200))
+    assert 0 < len(counts) <= 10 and max(map(len, counts)) <= 32
+
+
 def test_sample_documents_count_as_in_sentencepiece(spark, sample_dir, tmp_path):
     # SentencePiece adds in single precision, where the BPE model's stand-in score of -1e9 would drown all others.
     stand_in, moderate = (b"\x15" + struct.pack("<f", score) for score in (-1e9, -4e4))
