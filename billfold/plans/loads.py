@@ -15,7 +15,7 @@ from billfold.plans import steps
 from billfold.plans.scope import Scope
 from billfold.quality.landed import rejected_input, require_valid, require_widths
 from billfold.reports.dashboard import top_services_by_day
-from billfold.session import materialized
+from billfold.session import materialized, scratch_scope
 from billfold.sources.landing import Landing, read_all
 from billfold.sources.zones import Zones
 
@@ -59,9 +59,11 @@ def load_landed(
         strict: Raise `InvalidInputError` before writing anything, where bad input would be quarantined.
         strict_widths: Raise it for text beyond `COLUMN_WIDTHS`. The zones themselves hold any length.
     """
-    deliveries, scope = read_all(landing, providers, run_date), Scope(providers, accounts, left_out)
+    scope = Scope(providers, accounts, left_out)
     checks = [check for check, is_asked in ((require_valid, strict), (require_widths, strict_widths)) if is_asked]
-    load(deliveries, zones, run_time, scope=scope, mode=mode, through=through, checks=checks)
+    with scratch_scope(zones.root.spark):
+        deliveries = read_all(landing, providers, run_date)
+        load(deliveries, zones, run_time, scope=scope, mode=mode, through=through, checks=checks)
 
 
 def load(

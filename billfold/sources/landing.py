@@ -7,6 +7,8 @@ Every kind of landing gives the same columns, with one row per AWS response page
 - `record_id` tells the rows of one provider apart, and `payload` is the text as fetched.
 """
 
+import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -22,11 +24,11 @@ from billfold.functions.dates import utc_day
 from billfold.functions.json_text import is_blank
 from billfold.operators.fetches import looks_like_array, split_fetches
 from billfold.operators.relations import broadcast_if_small, union_all
-from billfold.session import READING_SETTINGS, borrowed_settings, task_count
+from billfold.session import READING_SETTINGS, borrowed_settings, materialized, scratch_scope, task_count
 from billfold.sources import layout
 from billfold.sources.folders import Folder
 from billfold.sources.storage import no_rows
-from billfold.sources.tables import AWS_COST_REPORTS, GCP_EXPORT_LINES, stream_options
+from billfold.sources.tables import AWS_COST_REPORTS, GCP_EXPORT_LINES, MICRO_BATCH_BYTES, stream_options
 
 _FILE_ROW_SCHEMA = """
     provider string, source_system string, delivered_at timestamp, file_day string, file_name string, payload string
@@ -38,8 +40,16 @@ _FORMATS = {
     AWS: ("binaryFile", f"path string, modificationTime timestamp, length bigint, content binary, {_LEVELS}"),
     GCP: ("text", f"content string, {_LEVELS}"),
 }
-_PATH_LEVELS = "/file_day=([^/]*)/account=([^/]*)/delivered=([^/]*)/([^/]*)$"
+_PATH_LEVELS = "/file_day=([^/]*)/account=([^/]*)/delivered=([^/]*)/(?:[^/=]*/)*([^/]*)$"
 _STAMP_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
+_ENTRY_SCHEMA = "path string, size bigint"
+# A GCP file that is larger than this, or compressed, goes to Spark's text reader, which splits or unpacks it.
+_WHOLE_FILE_BYTES = 16 * 2**20
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+# What one task reads, where opening a file counts as so many bytes.
+_TASK_BYTES = 128 * 2**20
+_OPEN_COST_BYTES = 16 * 2**10
+_LISTS_PER_MICRO_BATCH = 16
 
 # A GCP export shard is named by its day, a twelve-digit shard number and the suffix.
 SHARD_NAME_FORMAT = "%s%012d.json"
@@ -99,16 +109,58 @@ class LandingFolder:
         return f"{self.root}/{layout.delivery_path(provider, file_day_of(provider, run_date), account, delivered_at)}"
 
     def read(self, provider: str, run_date: date | None = None) -> DataFrame:
-        """Read landed files. With a run date, the folders of other days are not even listed."""
-        files = self._scan(provider, run_date)
-        parts = [no_rows(self.spark, _FILE_ROW_SCHEMA)]
-        # Without any file, Spark would not know the folder levels as columns.
-        if not files.select("content").isEmpty():
-            parts.append(_from_files(files, provider))
+        """Read landed files. With a run date, the folders of other days are not even listed.
+
+        Spark's readers keep every file's status on the driver, which suits one day. A whole landing is listed by
+        tasks, unless it lies on a file system that only Spark can open.
+        """
+        if run_date is None and self.is_open_to_tasks():
+            rows = self.read_paths(self._account_folders(provider), provider)
+        else:
+            rows = self._scanned_rows(provider, run_date)
+        return self.with_full_names(rows).withColumn("record_id", F.monotonically_increasing_id())
+
+    def is_open_to_tasks(self) -> bool:
+        """Whether tasks can list and open the files themselves, as `read_paths` and `stream_paths` need."""
+        return layout.file_system_type(self._uri) is not None
+
+    def read_paths(self, paths: DataFrame, provider: str) -> DataFrame:
+        """Read the files that now lie at or below each `path`, without `record_id`. Long names are still aliases."""
+        files = materialized(self._entries(paths))
         if provider == AWS:
-            # No scanned page is empty. Saying so lets the optimizer answer a search for empty ones without the scan.
-            parts = [*(part.where(F.col("payload") != "") for part in parts), _empty_pages(files)]
-        return self.with_full_names(union_all(parts)).withColumn("record_id", F.monotonically_increasing_id())
+            is_empty = F.col("size") == 0
+            # No opened page is empty. Saying so lets the optimizer answer a search for empty ones from the list.
+            pages = self._opened(files.where(~is_empty), AWS).where(F.col("payload") != "")
+            return pages.union(files.where(is_empty).select(F.lit(AWS), *_named_by(F.col("path")), F.lit("")))
+        is_bulky = (F.col("size") > _WHOLE_FILE_BYTES) | F.col("path").rlike(_COMPRESSED)
+        lines = self._opened(files.where(~is_bulky), GCP)
+        bulky = [f"{self.root}/{_glob_escaped(file.path)}" for file in files.where(is_bulky).collect()]
+        if not bulky:
+            return lines
+        with borrowed_settings(self.spark, READING_SETTINGS):
+            scanned = self.spark.read.load(bulky, *_FORMATS[GCP], basePath=f"{self.root}/{GCP}")
+        return lines.union(_from_files(scanned, GCP))
+
+    def stream_paths(self, provider: str, lists_dir: str, max_files: int | None = None) -> DataFrame:
+        """A stream of the (provider, path) of the files that have landed by now. Pass micro-batches to `read_paths`.
+
+        Each call adds the files that are new to the lists under `lists_dir`, and the stream follows those lists.
+        The driver thus remembers a few lists per call, however many files they name.
+        """
+        lists = Folder(self.spark, lists_dir) / provider
+        lists.create()
+        listed = self.spark.read.schema(_ENTRY_SCHEMA).parquet(lists.path)
+        with scratch_scope(self.spark):
+            landed = self._entries(self._account_folders(provider))
+            new = materialized(landed.join(listed.hint("merge"), "path", "anti"))
+            count, size = new.agg(F.count("*"), F.sum("size")).first()
+            per_batch = 1 if max_files else _LISTS_PER_MICRO_BATCH
+            if count:
+                batches = math.ceil(count / max_files) if max_files else size // MICRO_BATCH_BYTES + 1
+                writer = new.repartition(batches * per_batch).write.option("maxRecordsPerFile", max_files or 0)
+                writer.parquet(lists.path, "append")
+        reader = self.spark.readStream.schema(_ENTRY_SCHEMA).options(**stream_options(per_batch))
+        return reader.parquet(lists.path).select(F.lit(provider).alias("provider"), "path")
 
     def empty_pages(self) -> DataFrame:
         """The AWS files of zero bytes, for which `stream` gives no row. Long names are still aliases."""
@@ -169,6 +221,44 @@ class LandingFolder:
     def _names(self) -> Folder:
         return Folder(self.spark, self.root) / layout.NAMES_FOLDER
 
+    @property
+    def _uri(self) -> str:
+        return Folder(self.spark, self.root).uri()
+
+    def _account_folders(self, top: str) -> DataFrame:
+        """The folder of each day and account under `top`. The driver lists only the days."""
+        days = [f"{top}/{day}" for day in (Folder(self.spark, self.root) / top).find("file_day=*")]
+        if not days:
+            return no_rows(self.spark, _ENTRY_SCHEMA)
+        return self._entries(self.spark.createDataFrame(pa.table({"path": days})), depth=1)
+
+    def _entries(self, paths: DataFrame, depth: float = math.inf) -> DataFrame:
+        spread = paths.select("path").repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return spread.mapInArrow(partial(layout.list_entries, self._uri, depth), _ENTRY_SCHEMA)
+
+    def _opened(self, files: DataFrame, provider: str) -> DataFrame:
+        """The rows of listed files, each of which is read whole by a task."""
+        cost = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0]
+        if not cost:
+            return no_rows(files.sparkSession, _FILE_ROW_SCHEMA)
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(cost / _TASK_BYTES))
+        named = files.repartition(tasks, "path").select(*_named_by(F.col("path")), "path", "size")
+        schema = named.drop("path", "size").withColumn("content", F.lit(None).cast("binary")).schema
+        rows = named.mapInArrow(partial(layout.read_files, self._uri, provider == GCP), schema)
+        payload = F.col("content").cast("string").alias("payload")
+        return rows.select(F.lit(provider).alias("provider"), "*", payload).drop("content")
+
+    def _scanned_rows(self, provider: str, run_date: date | None) -> DataFrame:
+        files = self._scan(provider, run_date)
+        parts = [no_rows(self.spark, _FILE_ROW_SCHEMA)]
+        # Without any file, Spark would not know the folder levels as columns.
+        if not files.select("content").isEmpty():
+            parts.append(_from_files(files, provider))
+        if provider == AWS:
+            # No scanned page is empty. Saying so lets the optimizer answer a search for empty ones without the scan.
+            parts = [*(part.where(F.col("payload") != "") for part in parts), _empty_pages(files)]
+        return union_all(parts)
+
     def _scan(self, provider: str, run_date: date | None = None) -> DataFrame:
         base = Folder(self.spark, self.root) / provider
         folder = base if run_date is None else base / f"file_day={file_day_of(provider, run_date)}"
@@ -185,7 +275,7 @@ class LandingFolder:
         self._write(names.where(alias != name).distinct().select(path, name))
 
     def _write(self, pieces: DataFrame) -> None:
-        write = partial(layout.write_files, Folder(self.spark, self.root).uri())
+        write = partial(layout.write_files, self._uri)
         typed = pieces.toDF("path", "content").withColumn("content", F.col("content").cast("binary"))
         typed.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
@@ -250,18 +340,32 @@ def _deliveries(
     )
 
 
-def _from_files(files: DataFrame, provider: str, name: str = "_metadata.file_name") -> DataFrame:
+def _from_files(files: DataFrame, provider: str) -> DataFrame:
     return files.select(
         F.lit(provider).alias("provider"),
         _unescaped(F.col("account")).alias("source_system"),
         F.to_timestamp("delivered", _STAMP_PATTERN).alias("delivered_at"),
         _unescaped(F.col("file_day")).alias("file_day"),
         # Spark reports the name as part of a URI, which escapes it once more.
-        _unescaped(_url_decoded(F.col(name))).alias("file_name"),
+        _unescaped(_url_decoded(F.col("_metadata.file_name"))).alias("file_name"),
         F.col("content").cast("string").alias("payload"),
     )
 
 
+def _named_by(path: Column) -> list[Column]:
+    """The source_system, delivered_at, file_day and file_name that a file's path stands for."""
+    file_day, account, delivered = (
+        F.nullif(_unescaped(F.regexp_extract(path, _PATH_LEVELS, level)), F.lit(layout.EMPTY_LEVEL))
+        for level in (1, 2, 3)
+    )
+    return [
+        _unescaped(account).alias("source_system"),
+        F.to_timestamp(delivered, _STAMP_PATTERN).alias("delivered_at"),
+        _unescaped(file_day).alias("file_day"),
+        _unescaped(F.regexp_extract(path, _PATH_LEVELS, 4)).alias("file_name"),
+    ]
+
+
 def _empty_pages(files: DataFrame) -> DataFrame:
     """A row for each listed file that the scan passes over because it has no bytes. No file is opened."""
     paths = files.inputFiles()
@@ -271,12 +375,12 @@ def _empty_pages(files: DataFrame) -> DataFrame:
     scanned = broadcast_if_small(files.select("_metadata.file_path"), len(paths))
     place = F.regexp_extract("file_path", _PATH_LEVELS, 0).alias("place")
     skipped = listed.select(place).join(scanned.select(place), "place", "anti")
-    levels = (
-        F.nullif(_unescaped(_url_decoded(F.regexp_extract("place", _PATH_LEVELS, level))), F.lit(layout.EMPTY_LEVEL))
-        for level in (1, 2, 3)
-    )
-    empty = skipped.select(*levels, F.regexp_extract("place", _PATH_LEVELS, 4), F.lit(""))
-    return _from_files(empty.toDF("file_day", "account", "delivered", "name", "content"), AWS, "name")
+    names = _named_by(_url_decoded(F.col("place")))
+    return skipped.select(F.lit(AWS).alias("provider"), *names, F.lit("").alias("payload"))
+
+
+def _glob_escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _url_decoded(text: Column) -> Column:

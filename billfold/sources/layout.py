@@ -1,4 +1,4 @@
-"""The names of landed files, and the part of writing them that runs inside a task.
+"""The names of landed files, and the part of listing, reading and writing them that runs inside a task.
 
 A file lies at `<provider>/file_day=<yyyyMMdd>/account=<label>/delivered=<time>/<name>`. Labels and names are
 percent-encoded. One that would be too long for a file system is replaced by an alias, and stored in full in the file
@@ -9,16 +9,17 @@ import hashlib
 import re
 import sys
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,10 @@ _LONGEST_NAME_BYTES = 48
 _ALIAS_PREFIX = "sha256-"
 # Spark would skip a name that starts with a dot or underscore, and take another suffix for a compression format.
 _MISLEADING = {r"\.(?!json\z)|\A\.": "%2E", r"\A_": "%5F"}
+# The names that Spark's readers skip, such as those of markers, checksums and unfinished files.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+_BATCH_ENTRIES = 10_000
+_BATCH_BYTES = 4 * 2**20
 
 
 def short_label(label: str) -> str:
@@ -77,12 +82,52 @@ def file_path() -> Column:
     return F.format_string("%s/file_day=%s/account=%s/delivered=%s/%s", "provider", *levels, stamp, name)
 
 
+def file_system_type(root: str) -> str | None:
+    """Arrow's name for the file system of a folder, or None if Arrow cannot see the folder."""
+    try:
+        file_system, base = _resolve(root)
+        return file_system.type_name if file_system.get_file_info(base).type == FileType.Directory else None
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def list_entries(root: str, depth: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The (path, size) of what lies `depth` levels below each path, and of the files met on the way there."""
+    file_system, base = _resolve(root)
+    tops = (top for batch in batches for top in file_system.get_file_info(_below(base, batch["path"])))
+    entries = (entry for top in tops for entry in _descend(file_system, top, depth))
+    for some in batched(entries, _BATCH_ENTRIES):
+        paths = [entry.path.removeprefix(f"{base}/") for entry in some]
+        yield pa.record_batch({"path": paths, "size": pa.array([entry.size for entry in some], pa.int64())})
+
+
+def read_files(root: str, by_line: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the `path` and `size` of each row by the file's `content`, whole or in one row per line.
+
+    As with Spark's text reader, a line ends at LF, CR or both, and a leading byte-order mark is no part of it.
+    """
+    file_system, base = _resolve(root)
+
+    def pieces_of(path: str) -> list[bytes]:
+        with file_system.open_input_file(path) as file:
+            content = file.read()
+        return content.removeprefix(BOM_UTF8).splitlines() if by_line else [content]
+
+    for batch in batches:
+        _, firsts = np.unique(np.cumsum(batch["size"].to_numpy()) // _BATCH_BYTES, return_index=True)
+        for first, end in pairwise([*firsts.tolist(), len(batch)]):
+            files = batch[first:end]
+            pieces = pa.array([pieces_of(path) for path in _below(base, files["path"])], pa.list_(pa.binary()))
+            rows = files.drop_columns(["path", "size"]).take(pc.list_parent_indices(pieces))
+            yield rows.append_column("content", pieces.flatten())
+
+
 def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write rows of (path, content), in which a null path continues the last file, and yield the number of files.
 
     A file gets its name only when it is whole, so a lost or repeated task leaves nothing half-written in sight.
     """
-    file_system, base = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root))
+    file_system, base = _resolve(root)
     files = 0
     for path, pieces in groupby(_pieces(batches), itemgetter(0)):
         folder = f"{base}/{path.rpartition('/')[0]}"
@@ -96,6 +141,23 @@ def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     yield pa.record_batch({"files": [files]})
 
 
+def _resolve(root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root))
+
+
+def _below(base: str, paths: pa.Array) -> list[str]:
+    return [f"{base}/{path}" for path in paths.to_pylist()]
+
+
+def _descend(file_system: FileSystem, entry: FileInfo, depth: float) -> Iterator[FileInfo]:
+    if entry.type == FileType.Directory and depth:
+        for child in file_system.get_file_info(FileSelector(entry.path, allow_not_found=True)):
+            if not _HIDDEN.fullmatch(child.base_name):
+                yield from _descend(file_system, child, depth - 1)
+    elif entry.type != FileType.NotFound:
+        yield entry
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Each file's rows in each batch, as one slice of the batch's bytes."""
     path = None

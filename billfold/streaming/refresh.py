@@ -21,7 +21,7 @@ from billfold.plans.scope import Scope
 from billfold.quality.landed import require_valid
 from billfold.session import cached, materialized
 from billfold.sources.folders import Folder
-from billfold.sources.landing import LandingFolder
+from billfold.sources.landing import LandingFolder, from_provider
 from billfold.sources.zones import DEFAULT_ACCOUNT_BUCKETS, Zones
 from billfold.streaming.sinks import LiveTable, start_stream, with_schedule
 
@@ -43,13 +43,20 @@ def follow_landing(
 
     With `strict`, a bad file ends the stream before anything of its micro-batch is written. Start it again
     after `set_aside_bad_files`.
+
+    Without an `interval`, tasks list the landing once and the stream works off what is new, so a backlog may have
+    any number of files. With one, Spark's file source watches the landing and keeps its listing on the driver.
     """
+    is_listed = interval is None and landing.is_open_to_tasks()
+
+    def deliveries_of(arrived: DataFrame) -> DataFrame:
+        if is_listed:
+            return union_all(landing.read_paths(from_provider(arrived, provider), provider) for provider in providers)
+        return arrived.union(landing.empty_pages()) if AWS in providers else arrived
 
-    def apply(deliveries: DataFrame, _batch: int) -> None:
-        if AWS in providers:
-            deliveries = deliveries.union(landing.empty_pages())
+    def apply(arrived: DataFrame, _batch: int) -> None:
         load(
-            landing.with_full_names(deliveries),
+            landing.with_full_names(deliveries_of(arrived)),
             zones,
             datetime.now(UTC),
             scope=Scope(providers),
@@ -58,6 +65,9 @@ def follow_landing(
             drop_replaced_gcp_keys=True,
         )
 
+    if is_listed:
+        paths = union_all(landing.stream_paths(name, f"{checkpoint_dir}/lists", max_files) for name in providers)
+        return start_stream(paths, apply, f"{checkpoint_dir}/listed", interval)
     arrivals = union_all(landing.stream(provider, max_files) for provider in providers)
     return start_stream(arrivals, apply, checkpoint_dir, interval)
 
