@@ -50,6 +50,12 @@ _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 16 * 2**10
 _LISTS_PER_MICRO_BATCH = 16
+_EXPORTS_FOLDER = "_exports"
+_STAGED = "_STAGED"
+# Object stores cannot rename a folder.
+_RENAMING_FILE_SYSTEMS = ("local", "hdfs")
+# On a mounted disk, Hadoop would write a checksum file beside each shard and so double the number of files.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 # A GCP export shard is named by its day, a twelve-digit shard number and the suffix.
 SHARD_NAME_FORMAT = "%s%012d.json"
@@ -205,17 +211,26 @@ class LandingFolder:
         """Write rows of (source_system, file_day, payload) as one GCP delivery per account, with Spark's writer.
 
         The files get new names each time, so an export that was finished for that delivery time is not repeated.
+        They are staged in full and then moved into place by tasks, since Spark would replace the folders one by one
+        on the driver. An export that was stopped after staging goes on with the folders that are left.
         """
-        finished, stamp = Folder(self.spark, self.root) / "_exports", layout.time_stamp(delivered_at)
-        if (finished / stamp).exists():
+        exports, stamp = Folder(self.spark, self.root) / _EXPORTS_FOLDER, layout.time_stamp(delivered_at)
+        if (exports / stamp).exists():
             return
+        exports.create()
         self._put_names(lines, "source_system")
-        levels = {"account": layout.escaped(F.col("source_system")), "delivered": F.lit(stamp)}
+        account = layout.escaped(F.col("source_system")).alias("account")
         # Gathers a quiet day into one file, and spreads a busy one over as many tasks as it needs.
-        rows = lines.hint("rebalance", "file_day", "source_system").withColumns(levels)
-        writer = rows.select("payload", "file_day", *levels).write.mode("overwrite").partitionBy("file_day", *levels)
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=lines_per_file).text(f"{self.root}/{GCP}")
-        finished.mark(stamp)
+        rows = lines.hint("rebalance", "file_day", "source_system").select("payload", "file_day", account)
+        if layout.file_system_type(self._uri) in _RENAMING_FILE_SYSTEMS:
+            staging = exports / f"staged/{stamp}"
+            if not (staging / _STAGED).exists():
+                _write_shards(rows, staging.path, "static", lines_per_file)
+                staging.mark(_STAGED)
+            self._deliver(f"{_EXPORTS_FOLDER}/staged/{stamp}", stamp)
+        else:
+            _write_shards(rows.withColumn("delivered", F.lit(stamp)), f"{self.root}/{GCP}", "dynamic", lines_per_file)
+        exports.mark(stamp)
 
     @property
     def _names(self) -> Folder:
@@ -268,6 +283,14 @@ class LandingFolder:
         with borrowed_settings(self.spark, READING_SETTINGS):
             return self.spark.read.load(folder.path, file_format, schema, basePath=base.path)
 
+    def _deliver(self, staging: str, stamp: str) -> None:
+        """Make each staged folder of a day and account the GCP delivery with that time stamp."""
+        day_and_account = F.substring_index("path", "/", -2)
+        target = F.concat_ws("/", F.lit(GCP), day_and_account, F.lit(f"delivered={stamp}"))
+        moves = self._account_folders(staging).repartition(self.spark.sparkContext.defaultParallelism, "path")
+        moved = moves.withColumn("target", target).mapInArrow(partial(layout.move_folders, self._uri), "folders bigint")
+        moved.write.format("noop").mode("append").save()
+
     def _put_names(self, rows: DataFrame, *columns: str) -> None:
         names = rows.select(F.explode(F.array(*columns)).alias("name"))
         name, alias = F.col("name"), layout.shortened(F.col("name"))
@@ -340,6 +363,14 @@ def _deliveries(
     )
 
 
+def _write_shards(rows: DataFrame, path: str, overwrite_mode: str, lines_per_file: int) -> None:
+    """Write each `payload` as a line, with a level of folders for each of the columns after it."""
+    writer = rows.write.mode("overwrite").partitionBy(*rows.columns[1:]).options(**_NO_CHECKSUM_FILES)
+    # The work follows the number of files, so tasks must not be merged because they hold few bytes.
+    with borrowed_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        writer.options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=lines_per_file).text(path)
+
+
 def _from_files(files: DataFrame, provider: str) -> DataFrame:
     return files.select(
         F.lit(provider).alias("provider"),

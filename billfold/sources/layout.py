@@ -141,6 +141,17 @@ def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     yield pa.record_batch({"files": [files]})
 
 
+def move_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rename the folder at each `path` to its `target`, unless an earlier attempt has, and yield their number."""
+    file_system, base = _resolve(root)
+    for batch in batches:
+        for path, target in zip(_below(base, batch["path"]), _below(base, batch["target"]), strict=True):
+            if file_system.get_file_info(path).type == FileType.Directory:
+                file_system.create_dir(target.rpartition("/")[0])
+                file_system.move(path, target)
+        yield pa.record_batch({"folders": [len(batch)]})
+
+
 def _resolve(root: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root))
 

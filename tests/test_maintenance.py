@@ -15,6 +15,8 @@ from billfold.plans.loads import load_landed
 from billfold.plans.queries import gcp_export_write
 from billfold.sources import storage
 from billfold.sources.folders import Folder
+from billfold.sources.landing import LandingFolder
+from billfold.sources.layout import time_stamp
 from billfold.sources.tables import CONFORM_SPENDINGS, GCP_LINE_ITEMS, RAW_DATA
 from billfold.statements import statement
 from tests.building import (
@@ -163,3 +165,20 @@ def test_a_busy_day_is_sharded_and_found_by_the_next_run_even_when_exported_twic
     lines = values(landing.read(GCP, may(2)), "payload", "file_name")
     assert len(lines) == 90 and len({name for _, name in lines}) == 3
     assert json.loads(lines[0][0]) == {"export_time": "2024-05-01T00:00:00.000000+00:00"}
+
+
+def test_an_export_stopped_between_deliveries_moves_the_rest_without_writing_again(spark, landing, tmp_path):
+    rows = ({"source_system": account, "export_time": at(day)} for account in ("a", "b", "c") for day in (1, 2))
+    ledger, aside = frame(spark, GCP_LINE_ITEMS.schema, rows), str(tmp_path / "aside")
+    with pytest.raises(Stop), stopping_at(LandingFolder, "_account_folders"):
+        export_gcp_ledger(ledger, landing, aside, RUN_TIME)
+    assert landing.read(GCP).isEmpty()
+    staged = sorted(Path(landing.root).rglob("*part-*"))
+    first = Path(landing.root, GCP, *staged[0].parts[-3:-1], f"delivered={time_stamp(RUN_TIME)}")
+    first.parent.mkdir(parents=True)
+    staged[0].parent.rename(first)
+
+    export_gcp_ledger(ledger, landing, aside, RUN_TIME)
+    expected = [(account, day) for account in ("a", "b", "c") for day in ("20240501", "20240502")]
+    assert values(landing.read(GCP), "source_system", "file_day") == expected
+    assert values(landing.read(GCP), "file_name") == sorted((path.name,) for path in staged)
