@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from billfold.domain import PROVIDERS
+from billfold.domain import AWS, PROVIDERS
 from billfold.operators.validation import InvalidInputError
 from billfold.plans.loads import set_aside_bad_files
 from billfold.sources.landing import read_all
@@ -39,3 +39,19 @@ def test_a_strict_recovery_keeps_no_landed_file_in_memory(landing, zones, tmp_pa
     assert zones.set_aside.read().count() == 3
     assert not [entry for entry in remembered_files(checkpoint) if "/file_day=" in entry]
     assert not files_on_driver(read_all(landing, PROVIDERS))
+
+
+def test_a_stream_remembers_lists_of_pages_and_resumes_with_the_unread_ones(landing, zones, tmp_path):
+    checkpoint, page = str(tmp_path / "checkpoint"), aws_page(aws_day(1, aws_group("1")))
+    for number in range(100):
+        land_page(landing, 2, page, account=f"account {number}")
+    follow_landing(landing, zones, checkpoint, providers=[AWS]).awaitTermination()
+    assert 0 < len(remembered_files(checkpoint)) <= 16
+
+    land_page(landing, 2, page, account="late")
+    land_page(landing, 2, "", account="late", page=1)
+    query = follow_landing(landing, zones, checkpoint, providers=[AWS], max_files=1)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [1, 1]
+    assert zones.raw.read().count() == zones.clean.read().count() == 101
+    assert values(zones.quarantine.read(), "source_system", "reason") == [("late", "bad_payload")]
