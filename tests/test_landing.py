@@ -1,15 +1,17 @@
 """A landing of many files is listed and read by tasks, with the rows that Spark's own readers give."""
 
+import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from billfold.domain import AWS, PROVIDERS
+from billfold.domain import AWS, GCP, PROVIDERS
 from billfold.operators.validation import InvalidInputError
 from billfold.plans.loads import set_aside_bad_files
 from billfold.sources.landing import read_all
 from billfold.streaming.refresh import await_load, follow_landing
-from tests.building import aws_day, aws_group, aws_page, gcp_line, land_lines, land_page, values
+from tests.building import at, aws_day, aws_group, aws_page, gcp_line, land_lines, land_page, may, values
 
 
 def files_on_driver(rows):
@@ -55,3 +57,26 @@ def test_a_stream_remembers_lists_of_pages_and_resumes_with_the_unread_ones(land
     assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [1, 1]
     assert zones.raw.read().count() == zones.clean.read().count() == 101
     assert values(zones.quarantine.read(), "source_system", "reason") == [("late", "bad_payload")]
+
+
+def test_tasks_read_small_shards_as_spark_does_and_leave_it_the_bulky_ones(landing):
+    # All contents are made up for the test, the invalid UTF-8 included.
+    shards = {
+        "ends.json": b"\xef\xbb\xbfa\r\nb\rc\n\n\xef\xbb\xbfd\x0b\xe2\x80\xa8\xff",
+        "odd + 100%.json": b"e\n",
+        "empty.json": b"",
+        "_unfinished": b"f\n",
+        ".hidden": b"g\n",
+        "packed [1].json.gz": gzip.compress(b"h\ni\n"),
+        "large.json": (b"j" * 2**20 + b"\n") * 17,
+    }
+    for account in ("", "a/b é+%41"):
+        folder = Path(landing.delivery_dir(GCP, may(2), account, at(2)))
+        folder.mkdir(parents=True)
+        for name, content in shards.items():
+            (folder / name).write_bytes(content)
+    columns = ("provider", "source_system", "delivered_at", "file_day", "file_name", F.md5("payload"))
+    lines = landing.read(GCP)
+    assert values(lines, *columns) == values(landing.read(GCP, may(2)), *columns)
+    assert lines.count() == 2 * (5 + 1 + 2 + 17)
+    assert len(files_on_driver(lines)) == 2 * 2
