@@ -54,6 +54,7 @@ def load_landed(
         accounts: Load only these account labels, matched exactly. Other accounts' rows stay as they are.
         left_out: Load all accounts but these.
         run_date: Load only one scheduled day: its AWS responses and the GCP export of the day before.
+            Each provider then refreshes only the usage days that its own new input touches.
         mode: How GCP lines become daily costs; by default as in the zones so far. Another mode is refused.
         through: The last zone to write.
         strict: Raise `InvalidInputError` before writing anything, where bad input would be quarantined.
@@ -62,8 +63,8 @@ def load_landed(
     scope = Scope(providers, accounts, left_out)
     checks = [check for check, is_asked in ((require_valid, strict), (require_widths, strict_widths)) if is_asked]
     with scratch_scope(zones.root.spark):
-        deliveries = read_all(landing, providers, run_date)
-        load(deliveries, zones, run_time, scope=scope, mode=mode, through=through, checks=checks)
+        deliveries, is_daily = read_all(landing, providers, run_date), run_date is not None
+        load(deliveries, zones, run_time, scope=scope, mode=mode, through=through, checks=checks, by_provider=is_daily)
 
 
 def load(
@@ -76,6 +77,7 @@ def load(
     through: Stage = Stage.CLEAN,
     checks: Sequence[Callable[[DataFrame], None]] = (),
     drop_replaced_gcp_keys: bool = False,
+    by_provider: bool = False,
 ) -> None:
     """Load rows read from a landing, and finish whatever earlier runs left undone in `scope`.
 
@@ -93,7 +95,7 @@ def load(
             steps.conform(zones, run_time, mode, scope)
         if through >= Stage.CLEAN:
             zones.lock.confirm()
-            steps.merge(zones, run_time, scope, drop_replaced_gcp_keys=drop_replaced_gcp_keys)
+            steps.merge(zones, run_time, scope, drop_replaced_gcp_keys=drop_replaced_gcp_keys, by_provider=by_provider)
 
 
 def set_aside_bad_files(landing: Landing, zones: Zones, providers: Sequence[str] = PROVIDERS) -> None:

@@ -132,11 +132,14 @@ def derive_daily_costs(
     store(zones.conform, stamped(with_month(union_all(versions)), run_time), batch)
 
 
-def merge(zones: Zones, run_time: datetime, scope: Scope, *, drop_replaced_gcp_keys: bool = False) -> None:
+def merge(
+    zones: Zones, run_time: datetime, scope: Scope, *, drop_replaced_gcp_keys: bool = False, by_provider: bool = False
+) -> None:
     """Upsert into the clean zone the days in `scope` that the conform batches not merged yet have touched.
 
     All AWS versions of a touched day compete, so an old delivery that arrives late cannot win. A key that
     newer deliveries no longer report keeps its amount, unless it is GCP's and `drop_replaced_gcp_keys` is set.
+    With `by_provider`, a day counts as touched only for the providers that have new versions of it.
     """
     pending = unmerged_batches(zones, scope)
     if not pending:
@@ -144,7 +147,8 @@ def merge(zones: Zones, run_time: datetime, scope: Scope, *, drop_replaced_gcp_k
     new_versions = keyed(zones.conform.read(pending).where(scope.has_row()))
     stored = zones.clean.read_partitions_of(new_versions)
     may_outrank = (F.col("provider") == AWS) | (F.col("revision") > pending[0])
-    candidates = _with_history(new_versions, zones.conform, pending, may_outrank)
+    day_key = ["provider", *_ACCOUNT_DAY] if by_provider else _ACCOUNT_DAY
+    candidates = _with_history(new_versions, zones.conform, pending, may_outrank, day_key)
     merged = upsert(stored, winning_versions(candidates), run_time)
     if drop_replaced_gcp_keys:
         merged = _without_replaced_keys(merged, candidates)
@@ -186,17 +190,19 @@ def _next_batch(table: BatchTable) -> int:
     return max(table.last_batch(), ADOPTED_BATCH) + 1
 
 
-def _with_history(new: DataFrame, table: BatchTable, batches: Sequence[int], is_needed: Column) -> DataFrame:
+def _with_history(
+    new: DataFrame, table: BatchTable, batches: Sequence[int], is_needed: Column, day_key: list[str] = _ACCOUNT_DAY
+) -> DataFrame:
     """The `new` rows, which come from `batches`, and the needed rows of other batches for their accounts and days."""
     other_batches = [number for number in table.batches() if number not in batches]
     if not other_batches:
         return new
-    touched = new.select(_ACCOUNT_DAY).dropna().distinct()
+    touched = new.select(day_key).dropna().distinct()
     accounts_by_day = dict(touched.groupBy("start_date").count().collect())
     in_months = table.read_where("month", {day.replace(day=1) for day in accounts_by_day}, other_batches)
     on_days = in_months.where(is_needed & F.col("start_date").isin(set(accounts_by_day)))
     sized = broadcast_if_small(touched, sum(accounts_by_day.values()))
-    return new.unionByName(on_days.join(sized, _ACCOUNT_DAY, "semi"))
+    return new.unionByName(on_days.join(sized, day_key, "semi"))
 
 
 def _without_replaced_keys(clean_rows: DataFrame, versions: DataFrame) -> DataFrame:
