@@ -46,8 +46,12 @@ def follow_landing(
 
     Without an `interval`, tasks list the landing once and the stream works off what is new, so a backlog may have
     any number of files. With one, Spark's file source watches the landing and keeps its listing on the driver.
+    A checkpoint that the file source has begun stays with it.
     """
-    is_listed = interval is None and landing.is_open_to_tasks()
+    checkpoint = Folder(landing.spark, checkpoint_dir)
+    lists = checkpoint / "lists"
+    began_watching = (checkpoint / "offsets").exists() and not lists.exists()
+    is_listed = interval is None and not began_watching and landing.is_open_to_tasks()
 
     def deliveries_of(arrived: DataFrame) -> DataFrame:
         if is_listed:
@@ -66,10 +70,10 @@ def follow_landing(
         )
 
     if is_listed:
-        paths = union_all(landing.stream_paths(name, f"{checkpoint_dir}/lists", max_files) for name in providers)
-        return start_stream(paths, apply, f"{checkpoint_dir}/listed", interval)
+        paths = union_all(landing.stream_paths(provider, lists.path, max_files) for provider in providers)
+        return start_stream(paths, apply, checkpoint_dir, interval)
     arrivals = union_all(landing.stream(provider, max_files) for provider in providers)
-    return start_stream(arrivals, apply, checkpoint_dir, interval)
+    return start_stream(arrivals, apply, f"{checkpoint_dir}/watched" if lists.exists() else checkpoint_dir, interval)
 
 
 def await_load(query: StreamingQuery) -> None:
