@@ -207,6 +207,7 @@ def _with_history(
 
 def _without_replaced_keys(clean_rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Drop GCP rows that the newest sum of their day did not yield."""
-    days = versions.groupBy(_ACCOUNT_DAY).agg(F.max("revision").alias("day_revision"))
+    # Only GCP sums have a revision. The days of all other accounts would be gathered and broadcast for nothing.
+    days = versions.where(F.isnotnull("revision")).groupBy(_ACCOUNT_DAY).agg(F.max("revision").alias("day_revision"))
     is_replaced = F.coalesce(F.col("revision") < F.col("day_revision"), F.lit(False))
     return clean_rows.join(days, _ACCOUNT_DAY, "left").where(~is_replaced)

@@ -5,13 +5,15 @@ import re
 import pytest
 
 from billfold.catalog import QUERIES
+from billfold.domain import AWS
 from billfold.functions.dates import DateRange
 from billfold.operators.upsert import upsert
 from billfold.plans.maintenance import adopt_clean, as_versions
 from billfold.plans.steps import winning_versions
 from billfold.sources.tables import CLEAN_SPENDINGS, CONFORM_SPENDINGS
-from billfold.sources.zones import within
-from tests.building import RUN_TIME, may
+from billfold.sources.zones import CleanTable, within
+from billfold.streaming.refresh import follow_landing
+from tests.building import RUN_TIME, aws_day, aws_group, aws_page, land_page, may
 
 
 @pytest.fixture
@@ -88,3 +90,14 @@ def test_one_account_is_read_from_its_own_bucket(spark, sample_dir, zones, plan_
     rows = zones.clean.read_account("gcloud")
     assert re.search(r"PartitionFilters: .*account_bucket#\d+ = \d", plan_of(rows, "formatted"))
     assert rows.count() == clean.where("source_system = 'gcloud'").count()
+
+
+def test_a_stream_of_pages_broadcasts_no_account_days(landing, zones, tmp_path, monkeypatch, plan_of):
+    written = []
+    monkeypatch.setattr(CleanTable, "replace_partitions", lambda _, rows: written.append(rows))
+    land_page(landing, 3, aws_page(aws_day(1, aws_group("1")), aws_day(2, aws_group("2"))))
+    follow_landing(landing, zones, str(tmp_path / "checkpoint"), providers=[AWS]).awaitTermination()
+    (clean,) = written
+    assert sorted(row.amount for row in clean.collect()) == [1, 2]
+    final_plan, _ = plan_of(clean).split("== Initial Plan ==")
+    assert "Broadcast" not in final_plan and "Join" not in final_plan
