@@ -29,7 +29,8 @@ _NEXT_NUMBER = (
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) == ""
+    # Trimming the right end too would make Spark walk through every character of the line.
+    return F.ltrim(line, F.lit(" \t")) == ""
 
 
 def quote_numbers(text: Column, prefix: str = "") -> Column:
@@ -95,9 +96,12 @@ def with_object(
 
 def survives_double(number: Column) -> Column:
     """Whether a number that was printed from a double is certain to be right to ten places."""
-    value = number.try_cast("double")
-    is_short = (F.abs(value) < 10 ** (_DOUBLE_DIGITS - SCALE)) & (F.round(value, SCALE) == value)
-    return value.isNull() | is_short
+
+    def survives(value: Column) -> Column:
+        is_short = (F.abs(value) < 10 ** (_DOUBLE_DIGITS - SCALE)) & (F.round(value, SCALE) == value)
+        return value.isNull() | is_short
+
+    return _applied_to(number.try_cast("double"), survives)
 
 
 def _applied_to(value: Column, function: Callable[[Column], Column]) -> Column:

@@ -23,7 +23,7 @@ from billfold.operators.upsert import upsert
 from billfold.operators.validation import rejected_only, valid_only
 from billfold.operators.versions import TIE_BREAK, keyed
 from billfold.plans.scope import Scope
-from billfold.session import materialized
+from billfold.session import borrowed_settings, materialized
 from billfold.sources.landing import from_provider
 from billfold.sources.storage import BatchTable
 from billfold.sources.zones import ADOPTED_BATCH, Zones, stamped
@@ -32,6 +32,13 @@ from billfold.sources.zones import ADOPTED_BATCH, Zones, stamped
 CONFORMED = "_CONFORMED"
 
 _ACCOUNT_DAY = ["source_system", "start_date"]
+# For the stages through which every payload passes.
+_PAYLOAD_SETTINGS = {
+    # A task keeps a file open for each month, and sorts its rows by month only if it meets more months than this.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # JSON shrinks many times in Parquet. Tasks of the usual size would be few and long, and leave cores idle.
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
 
 
 def of_new_files(deliveries: DataFrame, zones: Zones) -> DataFrame:
@@ -70,7 +77,8 @@ def land(new_rows: DataFrame, zones: Zones, run_time: datetime, scope: Scope) ->
         rejects = {"reason": F.lit("bad_payload"), "rejects": F.lit(1)}
         zones.quarantine.empty_files.append(from_provider(rows, AWS).where(is_empty).withColumns(rejects))
     note = {"last_conform_batch": zones.conform.last_batch(), **scope.as_note()}
-    zones.raw.write(stamped(rows.where(~is_empty), run_time), _next_batch(zones.raw), note)
+    with borrowed_settings(rows.sparkSession, _PAYLOAD_SETTINGS):
+        zones.raw.write(stamped(rows.where(~is_empty), run_time), _next_batch(zones.raw), note)
 
 
 def conform(zones: Zones, run_time: datetime, mode: GcpMode, scope: Scope) -> None:
@@ -112,13 +120,15 @@ def derive_daily_costs(
     raw = raw.select(*DELIVERY_KEY, F.col("id").alias("record_id"), "payload")
     versions, rejects = [zones.conform.empty()], [zones.quarantine.empty()]
     if AWS in providers:
-        groups = materialized(aws.parse_pages(from_provider(raw, AWS)))
+        with borrowed_settings(raw.sparkSession, _PAYLOAD_SETTINGS):
+            groups = materialized(aws.parse_pages(from_provider(raw, AWS)))
         rejects.append(rejected_only(groups))
         versions.append(valid_only(groups).withColumnRenamed("delivered_at", "version_at"))
     if GCP in providers:
         lines = gcp.parse_lines(from_provider(raw, GCP))
         day = F.when(F.isnull("reason"), utc_day("usage_start"))
-        store(zones.gcp_lines, with_month(lines.withColumn("start_date", day)), batch)
+        with borrowed_settings(raw.sparkSession, _PAYLOAD_SETTINGS):
+            store(zones.gcp_lines, with_month(lines.withColumn("start_date", day)), batch)
         lines = zones.gcp_lines.read([batch])
         rejects.append(rejected_only(lines.where(F.isnull("month"))))
         sums = gcp.daily_costs(valid_only(_with_history(lines, zones.gcp_lines, [batch], F.lit(True))), mode)

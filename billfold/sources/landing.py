@@ -198,8 +198,10 @@ class LandingFolder:
         The tasks write the files themselves, because Spark's text writer would choose its own names and
         add a line break to every AWS page.
         """
-        files = deliveries.repartition(task_count(self.spark), *_PATH_KEY)
-        is_first = F.row_number().over(Window.partitionBy(*_PATH_KEY).orderBy("provider")) == 1
+        # If rows were dealt by the key itself, a constant in it, such as the provider, would cost a second shuffle.
+        hashed = deliveries.withColumn("path_hash", F.xxhash64(*_PATH_KEY))
+        files = hashed.repartition(task_count(self.spark), "path_hash")
+        is_first = F.row_number().over(Window.partitionBy("path_hash", *_PATH_KEY).orderBy("provider")) == 1
         line_break = F.when(F.col("provider") == GCP, "\n")
         # A GCP file begins with a blank line, or the reader would take a byte-order mark off its first payload.
         content = F.concat_ws("", F.when(F.col("is_first"), line_break), "payload", line_break)

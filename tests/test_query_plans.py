@@ -5,15 +5,17 @@ import re
 import pytest
 
 from billfold.catalog import QUERIES
-from billfold.domain import AWS
+from billfold.domain import AWS, GCP, PROVIDERS
 from billfold.functions.dates import DateRange
 from billfold.operators.upsert import upsert
 from billfold.plans.maintenance import adopt_clean, as_versions
 from billfold.plans.steps import winning_versions
+from billfold.sources.landing import LandingFolder, LandingTables
+from billfold.sources.storage import BatchTable
 from billfold.sources.tables import CLEAN_SPENDINGS, CONFORM_SPENDINGS
 from billfold.sources.zones import CleanTable, within
 from billfold.streaming.refresh import follow_landing
-from tests.building import RUN_TIME, aws_day, aws_group, aws_page, land_page, may
+from tests.building import RUN_TIME, aws_day, aws_group, aws_page, gcp_line, land_lines, land_page, may
 
 
 @pytest.fixture
@@ -101,3 +103,28 @@ def test_a_stream_of_pages_broadcasts_no_account_days(landing, zones, tmp_path,
     assert sorted(row.amount for row in clean.collect()) == [1, 2]
     final_plan, _ = plan_of(clean).split("== Initial Plan ==")
     assert "Broadcast" not in final_plan and "Join" not in final_plan
+
+
+@pytest.mark.parametrize("provider", PROVIDERS)
+def test_payloads_are_shuffled_once_to_become_files(spark, awkward_dir, landing, monkeypatch, plan_of, provider):
+    written = []
+    monkeypatch.setattr(LandingFolder, "_write", lambda _, pieces: written.append(pieces))
+    landing.put(LandingTables(spark, awkward_dir).read(provider))
+    assert exchanges(plan_of(written[-1])) == 1
+
+
+def test_a_stream_stores_and_parses_lines_unsorted_in_short_tasks(spark, landing, zones, tmp_path, monkeypatch):
+    names = ("spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxPartitionBytes")
+    settings, write = {}, BatchTable.write
+
+    def note_settings(table, rows, *arguments, **options):
+        settings[table.folder.path] = [rows.sparkSession.conf.get(name, None) for name in names]
+        write(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(BatchTable, "write", note_settings)
+    for month in range(12):
+        land_lines(landing, 400, *(gcp_line(24 * 31 * number, 1) for number in range(month + 1)), shard=month)
+    follow_landing(landing, zones, str(tmp_path / "checkpoint"), providers=[GCP]).awaitTermination()
+    assert [row.amount for row in zones.clean.read().orderBy("start_date").collect()] == list(range(12, 0, -1))
+    assert settings[zones.raw.folder.path] == settings[zones.gcp_lines.folder.path] == ["8", "16m"]
+    assert [spark.conf.get(name, None) for name in names] == [None, None]
