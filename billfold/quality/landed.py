@@ -1,5 +1,7 @@
 """Checks on the contents of landed payloads. `deliveries` is a frame read from a landing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,20 @@ def rejected_input(deliveries: DataFrame, *more_columns: str) -> DataFrame:
     return union_all(rejected_only(items, *more_columns) for items in _parse_both(deliveries))
 
 
-def require_valid(deliveries: DataFrame) -> None:
-    """Raise `InvalidInputError` if any page, group or line would be rejected."""
-    _raise_on_any(union_all(_parse_both(deliveries)))
+def rejected_files(deliveries: DataFrame, *more_columns: str) -> DataFrame:
+    """One row per file that holds rejected input, with the number of its `rejects` and their least `reason`."""
+    # The rows of a stream have no record id.
+    rejects = rejected_input(deliveries.withColumn("record_id", F.lit(None)), "file_name", *more_columns)
+    totals = F.min("reason").alias("reason"), F.sum("rejects").alias("rejects")
+    return rejects.groupBy(*FILE_KEY, *more_columns).agg(*totals)
+
+
+def require_valid(deliveries: DataFrame, judge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Raise `InvalidInputError` if any page, group or line would be rejected.
+
+    A `judge` gives the `rejected_files` of `deliveries`, for a caller that may know some of them already.
+    """
+    _raise_on_any(judge(deliveries) if judge else union_all(_parse_both(deliveries)))
 
 
 def require_widths(deliveries: DataFrame) -> None:

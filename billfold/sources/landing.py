@@ -130,9 +130,22 @@ class LandingFolder:
         """Whether tasks can list and open the files themselves, as `read_paths` and `stream_paths` need."""
         return layout.file_system_type(self._uri) is not None
 
+    def list_files(self, provider: str, paths: DataFrame | None = None) -> DataFrame:
+        """The names, `path`, `size` and `modified` time of a provider's files, none of which is opened.
+
+        With `paths`, a micro-batch of `stream_paths`, only its files are listed.
+        """
+        tops = self._account_folders(provider) if paths is None else from_provider(paths, provider)
+        spread = tops.select("path").repartition(self.spark.sparkContext.defaultParallelism, "path")
+        files = spread.mapInArrow(partial(layout.list_files, self._uri), f"{_ENTRY_SCHEMA}, modified bigint")
+        return self.with_full_names(files.select(F.lit(provider).alias("provider"), *_named_by(F.col("path")), "*"))
+
     def read_paths(self, paths: DataFrame, provider: str) -> DataFrame:
         """Read the files that now lie at or below each `path`, without `record_id`. Long names are still aliases."""
-        files = materialized(self._entries(paths))
+        return self.read_files(materialized(self._entries(paths)), provider)
+
+    def read_files(self, files: DataFrame, provider: str) -> DataFrame:
+        """`read_paths` for files that have just been listed, into a stored table with their `path` and `size`."""
         if provider == AWS:
             is_empty = F.col("size") == 0
             # No opened page is empty. Saying so lets the optimizer answer a search for empty ones from the list.

@@ -6,6 +6,7 @@ percent-encoded. One that would be too long for a file system is replaced by an
 """
 
 import hashlib
+import math
 import re
 import sys
 import uuid
@@ -101,6 +102,14 @@ def list_entries(root: str, depth: float, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch({"path": paths, "size": pa.array([entry.size for entry in some], pa.int64())})
 
 
+def list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The (path, size) of the files at or below each path, and when they were last `modified`, in nanoseconds."""
+    file_system, base = _resolve(root)
+    for files in list_entries(root, math.inf, batches):
+        times = [entry.mtime_ns for entry in file_system.get_file_info(_below(base, files["path"]))]
+        yield files.append_column("modified", pa.array(times, pa.int64()))
+
+
 def read_files(root: str, by_line: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the `path` and `size` of each row by the file's `content`, whole or in one row per line.
 

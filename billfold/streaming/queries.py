@@ -12,6 +12,7 @@ from billfold.operators.validation import InvalidInputError
 from billfold.plans.dry_runs import landed_files, scratch_zones
 from billfold.plans.loads import set_aside_bad_files
 from billfold.plans.maintenance import adopt_clean
+from billfold.plans.verdicts import Verdicts
 from billfold.session import scratch_dir
 from billfold.sources.tables import AWS_LINE_ITEMS, CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_LINE_ITEMS
 from billfold.streaming import refresh, sessions, spend
@@ -30,11 +31,12 @@ def stream_gcp_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_strict_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after a strict stream has failed on bad files, and resumed once they were set aside."""
     landing, zones, checkpoint = landed_files(spark, data_dir), scratch_zones(spark), scratch_dir(spark, "stream")
+    verdicts = Verdicts.start(landing, zones)
     try:
-        refresh.await_load(refresh.follow_landing(landing, zones, checkpoint, strict=True))
+        refresh.await_load(refresh.follow_landing(landing, zones, checkpoint, strict=True, verdicts=verdicts))
     except InvalidInputError:
-        set_aside_bad_files(landing, zones)
-        refresh.await_load(refresh.follow_landing(landing, zones, checkpoint, strict=True))
+        set_aside_bad_files(landing, zones, verdicts=verdicts)
+        refresh.await_load(refresh.follow_landing(landing, zones, checkpoint, strict=True, verdicts=verdicts))
     return as_doubles(zones.clean.read().select(*CLEAN_KEY, "amount"))
 
 
