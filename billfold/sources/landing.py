gcp_export_write: write shards without a process per file

Symptom: Exporting 200,000 ledger rows as 9,632 files cost 1918 and 2196 CPU seconds per input GB in two runs.
Evidence: The write stage took 49 of 59 task seconds and 10 of 16 JVM CPU seconds. On a mounted disk, Hadoop without its native library starts chmod for every file and folder.
Fix: On a mounted disk, tasks write the shards with the landing's own Arrow file writer, in small batches and into a staging folder per attempt. Folders, lines and shard sizes stay the same. HDFS and object stores keep Spark's writer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1483 -> 388 s, shuffle 0.27 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7587 -> 1213 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 63 -> 58 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 1500 -> 408 s, shuffle 0.27 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -9,6 +9,7 @@ Every kind of landing gives the same columns, with one row per AWS response page
 
 import math
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -56,6 +57,8 @@ _STAGED = "_STAGED"
 _RENAMING_FILE_SYSTEMS = ("local", "hdfs")
 # On a mounted disk, Hadoop would write a checksum file beside each shard and so double the number of files.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# Spark's default of 10,000 lines per batch would take up several large buffers in the JVM and in Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
 
 # A GCP export shard is named by its day, a twelve-digit shard number and the suffix.
 SHARD_NAME_FORMAT = "%s%012d.json"
@@ -223,9 +226,9 @@ class LandingFolder:
         self._write(pieces)
 
     def put_export(self, lines: DataFrame, delivered_at: datetime, lines_per_file: int) -> None:
-        """Write rows of (source_system, file_day, payload) as one GCP delivery per account, with Spark's writer.
+        """Write rows of (source_system, file_day, payload) as one GCP delivery per account.
 
-        The files get new names each time, so an export that was finished for that delivery time is not repeated.
+        The files' names depend on the tasks, so an export that was finished for that delivery time is not repeated.
         They are staged in full and then moved into place by tasks, since Spark would replace the folders one by one
         on the driver. An export that was stopped after staging goes on with the folders that are left.
         """
@@ -237,12 +240,15 @@ class LandingFolder:
         account = layout.escaped(F.col("source_system")).alias("account")
         # Gathers a quiet day into one file, and spreads a busy one over as many tasks as it needs.
         rows = lines.hint("rebalance", "file_day", "source_system").select("payload", "file_day", account)
-        if layout.file_system_type(self._uri) in _RENAMING_FILE_SYSTEMS:
-            staging = exports / f"staged/{stamp}"
-            if not (staging / _STAGED).exists():
-                _write_shards(rows, staging.path, "static", lines_per_file)
-                staging.mark(_STAGED)
-            self._deliver(f"{_EXPORTS_FOLDER}/staged/{stamp}", stamp)
+        if (file_system := layout.file_system_type(self._uri)) in _RENAMING_FILE_SYSTEMS:
+            if markers := exports.find(f"staged/{stamp}*/{_STAGED}"):
+                staging = markers[0].removesuffix(f"/{_STAGED}")
+            else:
+                # A folder per attempt, so that the files of one that stopped midway are never delivered.
+                staging = f"staged/{stamp}-{uuid.uuid4().hex}"
+                _write_shards(rows, (exports / staging).path, "static", lines_per_file, direct=file_system == "local")
+                (exports / staging).mark(_STAGED)
+            self._deliver(f"{_EXPORTS_FOLDER}/{staging}", stamp)
         else:
             _write_shards(rows.withColumn("delivered", F.lit(stamp)), f"{self.root}/{GCP}", "dynamic", lines_per_file)
         exports.mark(stamp)
@@ -378,12 +384,27 @@ def _deliveries(
     )
 
 
-def _write_shards(rows: DataFrame, path: str, overwrite_mode: str, lines_per_file: int) -> None:
-    """Write each `payload` as a line, with a level of folders for each of the columns after it."""
-    writer = rows.write.mode("overwrite").partitionBy(*rows.columns[1:]).options(**_NO_CHECKSUM_FILES)
+def _write_shards(rows: DataFrame, path: str, overwrite_mode: str, lines_per_file: int, direct: bool = False) -> None:
+    """Write each `payload` as a line, with a level of folders for each of the columns after it.
+
+    With `direct`, for a new folder on a mounted disk, the tasks write the files themselves. Unless Hadoop's native
+    library is installed, Spark's writer starts a `chmod` process there for every file and folder.
+    """
+    levels = rows.columns[1:]
     # The work follows the number of files, so tasks must not be merged because they hold few bytes.
     with borrowed_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        writer.options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=lines_per_file).text(path)
+        if direct:
+            # Sorted by payload too, so that every attempt of a task puts the same lines into each file.
+            lines = rows.sortWithinPartitions(*levels, "payload").select(
+                layout.partition_folder(*levels).alias("folder"),
+                F.concat_ws("", "payload", F.lit("\n")).cast("binary").alias("content"),
+            )
+            write = partial(layout.write_shards, Folder(rows.sparkSession, path).uri(), lines_per_file)
+            with borrowed_settings(rows.sparkSession, _SMALL_BATCHES):
+                lines.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+        else:
+            writer = rows.write.mode("overwrite").partitionBy(*levels).options(**_NO_CHECKSUM_FILES)
+            writer.options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=lines_per_file).text(path)
 
 
 def _from_files(files: DataFrame, provider: str) -> DataFrame:

@@ -13,7 +13,7 @@ import uuid
 from codecs import BOM_UTF8
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import batched, groupby, pairwise
+from itertools import batched, count, groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,6 +83,16 @@ def file_path() -> Column:
     return F.format_string("%s/file_day=%s/account=%s/delivered=%s/%s", "provider", *levels, stamp, name)
 
 
+def partition_folder(*columns: str) -> Column:
+    """The folder that Spark's writer gives a row by these columns, whose values must be digits or `escaped`."""
+
+    def level(column: str) -> Column:
+        value = F.when(F.col(column) != "", F.replace(column, F.lit("%"), F.lit("%25"))).otherwise(EMPTY_LEVEL)
+        return F.concat(F.lit(f"{column}="), value)
+
+    return F.concat_ws("/", *map(level, columns))
+
+
 def file_system_type(root: str) -> str | None:
     """Arrow's name for the file system of a folder, or None if Arrow cannot see the folder."""
     try:
@@ -150,6 +160,16 @@ def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     yield pa.record_batch({"files": [files]})
 
 
+def write_shards(root: str, lines_per_file: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write sorted rows of (folder, content) as files of up to `lines_per_file` rows, if that is above zero.
+
+    A task that is run again gives its files the same names, and so replaces those of the earlier attempt.
+    """
+    task = TaskContext.get().partitionId()
+    names = (f"part-{task:05}-{number:05}.json" for number in count())
+    return write_files(root, _in_shards(batches, lines_per_file if lines_per_file > 0 else sys.maxsize, names))
+
+
 def move_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rename the folder at each `path` to its `target`, unless an earlier attempt has, and yield their number."""
     file_system, base = _resolve(root)
@@ -178,6 +198,22 @@ def _descend(file_system: FileSystem, entry: FileInfo, depth: float) -> Iterator
         yield entry
 
 
+def _in_shards(batches: Iterator[pa.RecordBatch], limit: int, names: Iterator[str]) -> Iterator[pa.RecordBatch]:
+    """Rows for `write_files`, in which a file begins with each folder and after every `limit` rows of it."""
+    last_folder, lines = None, 0
+    for batch in batches:
+        paths, runs = [None] * len(batch), pc.run_end_encode(batch["folder"])
+        bounds = pairwise([0, *runs.run_ends.to_pylist()])
+        for folder, (first, end) in zip(runs.values.to_pylist(), bounds, strict=True):
+            if folder != last_folder:
+                last_folder, lines = folder, 0
+            room_in_open_file = -lines % limit
+            for row in range(first + room_in_open_file, end, limit):
+                paths[row] = f"{folder}/{next(names)}"
+            lines += end - first
+        yield pa.record_batch({"path": pa.array(paths, pa.string()), "content": batch["content"]})
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Each file's rows in each batch, as one slice of the batch's bytes."""
     path = None
