stream_threshold_alerts: stop reshuffling the summed costs

Symptom: A stream of 300,000 line items, 8 MB of Parquet, wrote 54 MB of shuffle and read 74 MB.
Evidence: The sums per start instant missed their cache and were computed three times. They were then shuffled to be stored, and went through the same join with the touched days twice. The plans held 13 exchanges.
Fix: Each micro-batch's sums are computed once and stored without another shuffle. The join with the touched days runs once, and only when earlier days are stored. No broadcast is added, and checkpoints and tables keep their format.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 724 -> 510 s, shuffle 0.68 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 1718 -> 1073 s, shuffle 3.90 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.00 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 210 -> 201 MB; with hot keys, at 1 GB of input CPU 747 -> 511 s, shuffle 0.68 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -5,6 +5,7 @@ before they reach the state store, so a large account does not hold up a micro-b
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from billfold.functions.ledger import credit_amount
 from billfold.functions.money import TOTAL, or_zero, total, total_or_zero
 from billfold.operators.ordered import OrderedGroups, sum_of
 from billfold.operators.relations import join_null_safe
-from billfold.session import cached
+from billfold.session import borrowed_settings, cached, materialized
 from billfold.sources.folders import Folder
 from billfold.streaming.arrivals import first_arrivals
 from billfold.streaming.sinks import WITHDRAWN, LiveTable, start_stream
@@ -26,6 +27,8 @@ BURN_PERIOD_HOURS = 24
 BURN_STEP_HOURS = 6
 
 _ALERT_KEY = ("source_system", "service", "usage_day")
+# Instants are tiny in Parquet, and a task that stores them sorts all that it has read by week.
+_INSTANT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def hourly_spend(spark: SparkSession, folder: str) -> LiveTable:
@@ -110,15 +113,22 @@ def follow_threshold_alerts(
     spark, instant_key = aws_items.sparkSession, (*_ALERT_KEY, "usage_start")
     columns = f"source_system string, service string, usage_day date, usage_start timestamp, cost {TOTAL}"
     instants = LiveTable.declare(Folder(spark, folder) / "instants", columns, instant_key, F.col("usage_day"))
+    # The rows are already spread evenly by key, and only this job reads them, so fewer files are not worth a shuffle.
+    instants = replace(instants, rebalance=False)
     table = alerts(spark, folder)
 
-    def apply(changed: DataFrame, _batch: int) -> None:
-        with cached(changed):
+    def apply(sums: DataFrame, _batch: int) -> None:
+        # Spark misses a cached micro-batch in a plan that names it twice, as the upsert does, and sums it again.
+        changed, has_earlier_days = materialized(sums), not instants.is_empty()
+        with borrowed_settings(spark, _INSTANT_SETTINGS):
             instants.upsert(changed)
+        days = instants.read_partitions_of(changed)
+        if has_earlier_days:
             touched_days = changed.select(*_ALERT_KEY).distinct()
-            days = join_null_safe(instants.read_partitions_of(changed), touched_days, _ALERT_KEY, "semi")
-            with cached(threshold_crossings(days, threshold)) as judged:
-                table.upsert(judged.withColumn(WITHDRAWN, F.isnull("crossed_at")))
+            # Read twice: to find hot days, and to judge them.
+            days = materialized(join_null_safe(days.select(*changed.columns), touched_days, _ALERT_KEY, "semi"))
+        with cached(threshold_crossings(days, threshold)) as judged:
+            table.upsert(judged.withColumn(WITHDRAWN, F.isnull("crossed_at")))
 
     billed = aws_items.dropna(subset=["usage_start", "blended_cost"])
     costs = (

@@ -10,11 +10,12 @@ import pytest
 from billfold.domain import AWS, CLEAN_KEY, GCP
 from billfold.functions.money import as_doubles
 from billfold.plans.maintenance import adopt_clean
+from billfold.sources import storage
 from billfold.sources.landing import LandingTables
 from billfold.sources.tables import AWS_LINE_ITEMS, CLEAN_SPENDINGS, CONFORM_SPENDINGS, GCP_LINE_ITEMS
 from billfold.statements import statement
 from billfold.streaming import refresh, sessions, spend
-from tests.building import arrow_table, at, gcp_line, land_lines, values
+from tests.building import arrow_table, at, gcp_line, land_lines, may, values
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -144,6 +145,46 @@ def test_late_items_move_withdraw_and_restore_an_alert(spark, tmp_path):
         assert values(alerts, "crossed_at", "cost_at_crossing", "day_cost") == expected
 
 
+def test_instants_are_stored_unshuffled_and_only_touched_days_are_judged(spark, tmp_path, monkeypatch, capsys):
+    feed, folder = Feed(spark, AWS_LINE_ITEMS, tmp_path / "feed"), str(tmp_path / "out")
+    judged, overwrite, crossings = [], storage._overwrite, spend.threshold_crossings
+
+    def explain_write(rows, path, *arguments):
+        if path == f"{folder}/instants":
+            rows.explain()
+        overwrite(rows, path, *arguments)
+
+    def explain_days(days, threshold):
+        days.explain()
+        judged.append(values(days, "usage_day", "cost"))
+        return crossings(days, threshold)
+
+    monkeypatch.setattr(storage, "_overwrite", explain_write)
+    monkeypatch.setattr(spend, "threshold_crossings", explain_days)
+    for items in ([(1, 9, 10, 50), (2, 33, 34, 90)], [(3, 5, 6, 40)]):
+        feed.add(usage(*items))
+        spend.follow_threshold_alerts(feed.stream(), folder).awaitTermination()
+    assert judged == [[(may(1), 50), (may(2), 90)], [(may(1), 40), (may(1), 50)]]
+    assert values(spend.alerts(spark, folder).current(), "crossed_at") == [(at(1, 9),), (at(2, 9),)]
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan parquet") == 4 and "Exchange" not in plans
+
+
+def test_alerts_count_copies_once_skip_incomplete_items_and_group_null_services(spark, tmp_path):
+    feed, folder = Feed(spark, AWS_LINE_ITEMS, tmp_path / "feed"), str(tmp_path / "out")
+    columns = ("line_item_id", "source_system", "service", "usage_start", "blended_cost")
+    copy = (1, "acme", None, at(1, 9), Decimal(50))
+    for items in (
+        [(2, "acme", None, None, Decimal(90)), (3, "acme", None, at(1, 1), None)],
+        [copy, copy, (4, "acme", "", at(1, 9), Decimal(50))],
+        [copy, (5, "acme", None, at(1, 11), Decimal(40)), (6, "acme", None, at(1, 11), Decimal(-10))],
+    ):
+        feed.add(arrow_table(AWS_LINE_ITEMS.schema, (dict(zip(columns, item, strict=True)) for item in items)))
+        spend.follow_threshold_alerts(feed.stream(), folder).awaitTermination()
+    alerts = spend.alerts(spark, folder).current()
+    assert values(alerts, "service", "crossed_at", "cost_at_crossing", "day_cost") == [(None, at(1, 11), 80, 80)]
+
+
 def test_a_late_item_unites_sessions_of_different_weeks(spark, tmp_path):
     feed, folder = Feed(spark, AWS_LINE_ITEMS, tmp_path / "feed"), str(tmp_path / "out")
     for items, expected in [
